@@ -1,0 +1,83 @@
+"""Task-side reading of Parquet files whose columns aren't known in advance.
+
+Spark's reader wants one schema for all files and can only skip the rest of a damaged file. A load
+by name has to take each file as it is and know for certain whether all of it could be read.
+"""
+
+import json
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.fs
+import pyarrow.parquet as pq
+from pyspark import cloudpickle
+
+# Executors get these functions with the task, so the package needn't be installed on them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_TEXTS = pa.list_(pa.string())
+_ROWS_PER_BATCH = 10_000
+
+
+def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to each `uri` its `column_names` and the sizes of its `row_groups`; null if it can't be opened."""
+    for batch in batches:
+        footers = [_footer(uri) for uri in batch["uri"].to_pylist()]
+        batch = batch.append_column("column_names", pa.array([names for names, _ in footers], _TEXTS))
+        yield batch.append_column("row_groups", pa.array([sizes for _, sizes in footers], pa.list_(pa.int64())))
+
+
+def read_row_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of the given row groups with their cells as text. Damage shows as a row without cells."""
+    for batch in batches:
+        for group in batch.to_pylist():
+            row_no = group["rows_before"] + 1
+            with _open(group["uri"]) as source:
+                try:
+                    for rows in pq.ParquetFile(source).iter_batches(_ROWS_PER_BATCH, [group["row_group"]]):
+                        yield _numbered(group["stage_file_id"], row_no, _cells(rows))
+                        row_no += rows.num_rows
+                except (pa.ArrowException, OSError):
+                    yield _numbered(group["stage_file_id"], row_no, pa.nulls(1, _TEXTS))
+
+
+def _open(uri: str) -> pa.NativeFile:
+    """Open a file. Failing to reach the store is no fault of the file, so it is left to fail the task."""
+    scheme, _, rest = uri.partition(":")
+    system, path = pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+    return system.open_input_file(path)
+
+
+def _footer(uri: str) -> tuple[list[str] | None, list[int] | None]:
+    with _open(uri) as source:
+        try:
+            file = pq.ParquetFile(source)
+            return file.schema_arrow.names, [file.metadata.row_group(i).num_rows for i in range(file.num_row_groups)]
+        except (pa.ArrowException, OSError):
+            return None, None
+
+
+def _cells(rows: pa.RecordBatch) -> pa.Array:
+    count, width = rows.num_rows, rows.num_columns
+    by_column = pa.concat_arrays([_as_text(column) for column in rows.columns])
+    cell = pa.arange(0, count * width)
+    row = pc.divide(cell, width)
+    by_row = by_column.take(pc.add(pc.multiply(pc.subtract(cell, pc.multiply(row, width)), count), row))
+    return pa.FixedSizeListArray.from_arrays(by_row, width).cast(_TEXTS)
+
+
+def _as_text(column: pa.Array) -> pa.Array:
+    if pa.types.is_nested(column.type):
+        values = column.to_pylist()
+        return pa.array([None if value is None else json.dumps(value, default=str) for value in values], pa.string())
+    if pa.types.is_timestamp(column.type):
+        column = column.cast(pa.timestamp("us"), safe=False)
+    return column.cast(pa.string())
+
+
+def _numbered(stage_file_id: int, first_row_no: int, cells: pa.Array) -> pa.RecordBatch:
+    ids = pa.repeat(pa.scalar(stage_file_id, pa.int64()), len(cells))
+    numbers = pa.arange(first_row_no, first_row_no + len(cells))
+    return pa.record_batch({"stage_file_id": ids, "row_no": numbers, "cells": cells})
