@@ -6,7 +6,7 @@ counted as one. The functions here give null unless the text is exactly one stri
 """
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,112 +15,88 @@ from pyspark.sql import types as T
 from tallyhour.schemas import TEXT, columns
 
 # A field name that no input can know, and so cannot forge.
-_SEAL = f"s{secrets.token_hex(8)}"
+_SEAL = f"s{secrets.token_hex(6)}"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
-_STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
-_STRING_MARK = "s"
+_WHITESPACE = " \t\r\n"
+_STRING_BODY = r'[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u\p{XDigit}{4})[^"\\\x00-\x1f]*+)*+'
+_UP_TO_VALUE = rf'\G((?:[^"\d]++|"{_STRING_BODY}"(?=\s*+:))*+)'
+_STRING_VALUE = rf'("){_STRING_BODY}"'
+_NUMBER_DIGITS = r"(?:0|[1-9]\d{0,14}+(?:(\d)\d*+)?+)(?:(\.\d)\d*+)?+([eE][+-]?+\d++)?+(?![\d.eE])"
 
-_PLAIN_VARIANT_TYPES = ["STRING", "BOOLEAN", "VOID", "ARRAY<BOOLEAN>", "ARRAY<BIGINT>", "ARRAY<VOID>"]
-_FRACTION = r"(DOUBLE|DECIMAL\(\d+,[1-9]\d*\)|DECIMAL\((\d|1[0-5]),0\))"
-_EXACT_DOUBLE_DIGITS = 15
+_ESCAPED_PAIR = r"\\uD[89AB]\p{XDigit}{2}\\uD[C-F]\p{XDigit}{2}"
 
 
-def _strict_object(text: Column, shape: T.DataType) -> Column:
-    """Parse `text` as the first of two array items, of which the second is the seal.
+def parse_object(text: Column, schema: T.StructType) -> Column:
+    """`text` as a struct with the fields of `schema`. A text field takes any value: a string's content, or else its JSON.
 
-    Anything after the object then breaks the syntax, adds an item or cuts the seal off.
+    The text is parsed as the first of two array items, of which the second is a seal. Anything
+    after the object then breaks the syntax, adds an item or cuts the seal off.
     """
-    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))
-    parsed = F.from_json(sealed, columns(**{_SEAL: T.ArrayType(shape)}, damage=TEXT), _STRICT)
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    item = T.StructType([*schema, T.StructField(_SEAL, T.BooleanType())])
+    parsed = F.from_json(sealed, columns(**{_SEAL: T.ArrayType(item)}, damage=TEXT), _STRICT)
 
     def unseal(document: Column) -> Column:
         items = document[_SEAL]
-        intact = document["damage"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_SEAL].isNotNull()
-        return F.when(intact, F.get(items, 0))
+        return F.when(document["damage"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_SEAL], F.get(items, 0))
 
     return _let(parsed, unseal)
 
 
-def _let(value: Column, use) -> Column:
-    """`use(value)`, with `value` evaluated once however often `use` refers to it."""
-    return F.get(F.transform(F.array(value), use), 0)
-
-
 def object_values(text: Column, names: Sequence[str]) -> Column:
-    """A struct of the named top-level fields as text: a string's content, or another value's JSON."""
-    return _strict_object(text, columns(**dict.fromkeys([*names, _SEAL], TEXT)))
-
-
-def object_fields(text: Column) -> Column:
-    """An array of `(field_name, json_type)` for the top-level fields. Of a name used twice, the first counts."""
-    # Read as text, 12 and "12" look alike, so every string gets a mark that no other value starts with.
-    marked = F.regexp_replace(text, _STRING_TOKEN, f'"{_STRING_MARK}$1')
+    """A struct of the named top-level fields as text."""
+    return parse_object(text, columns(**dict.fromkeys(names, TEXT)))
 
-    def describe(fields: Column) -> Column:
-        return F.transform(
-            F.array_distinct(F.map_keys(fields)),
-            lambda name: F.struct(
-                F.substr(name, F.lit(2)).alias("field_name"),
-                _let(F.substring(fields[name], 1, 1), _type_by_first_character).alias("json_type"),
-            ),
-        )
 
-    return _let(_strict_object(marked, T.MapType(TEXT, TEXT)), describe)
+def unescape_pairs(json_text: Column) -> Column:
+    """Write characters beyond U+FFFF, such as emoji, as themselves. Spark escapes them when it copies nested JSON."""
+    tokens = F.regexp_extract_all(json_text, F.lit(rf"(?s){_ESCAPED_PAIR}|\\.?|[^\\]+"), 0)
 
+    def plain(token: Column) -> Column:
+        return F.when(token.rlike(f"^{_ESCAPED_PAIR}"), F.decode(F.unhex(F.replace(token, F.lit("\\u"))), "UTF-16BE"))
 
-def _type_by_first_character(first: Column) -> Column:
-    return (
-        F.when(first == _STRING_MARK, "string")
-        .when(first.isNull(), "null")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
-        .otherwise("number")
-    )
+    rewritten = F.array_join(F.transform(tokens, lambda token: F.coalesce(plain(token), token)), "")
+    return F.when(json_text.contains("\\uD"), rewritten).otherwise(json_text)
 
 
-def object_leaves(text: Column, depth: int = 3) -> Column:
-    """An array of `(path, kind, text)` for the values of an object, with nested objects opened down to `depth`.
+def json_shape(text: Column) -> Column:
+    """`text` with its string and number values blanked out, which leaves its names, types and validity as they are.
 
-    The path is a JSON Pointer such as `/ctx/arm`. The kind is `void` for null, `boolean`, `int`
-    (which a double holds exactly), `bigint`, `double` or `string`, or an `array<...>` of one of
-    them. What is nested deeper is a string of JSON. An object that uses a name twice gives null.
+    Millions of documents come in a few shapes, so counting shapes first spares parsing each
+    document. A string becomes `"1"`. A number becomes `1` and keeps its sign, one fraction digit
+    and its exponent; an integer of over 15 digits keeps a second digit. Replacing stops at the
+    first token that isn't valid.
     """
+    return F.regexp_replace(text, f"{_UP_TO_VALUE}(?:{_STRING_VALUE}|{_NUMBER_DIGITS})", r"$1$2\1$3$4$5$2")
 
-    def members(parent: Column) -> Column:
-        fields = F.try_variant_get(parent["value"], "$", "map<string,variant>")
-
-        def member(field: Column) -> Column:
-            escaped = F.replace(F.replace(field["key"], F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
-            return F.struct(F.concat(parent["path"], F.lit("/"), escaped).alias("path"), field["value"].alias("value"))
 
-        return F.transform(F.map_entries(fields), member)
+def shape_fields(shape: Column) -> Column:
+    """An array of `(field_name, json_type)` for the top-level fields of a shape. Of a name used twice, the first counts."""
+    # Read as text, 1 and "1" look alike, so the values that are strings are set apart first.
+    marked = F.regexp_replace(shape, rf'\G((?:[^"]++|"{_STRING_BODY}"(?=\s*+:))*+)"1"', '$1"s"')
 
-    def opened(leaf: Column) -> Column:
-        return _let(members(leaf), lambda inner: F.when(F.size(inner) > 0, inner).otherwise(F.array(leaf)))
+    def describe(fields: Column) -> Column:
+        return F.transform(
+            F.array_distinct(F.map_keys(fields)),
+            lambda name: F.struct(name.alias("field_name"), _let(fields[name], _json_type).alias("json_type")),
+        )
 
-    def described(leaf: Column) -> Column:
-        value = leaf["value"]
-        return F.struct(leaf["path"].alias("path"), _kind(value).alias("kind"), value.cast("string").alias("text"))
+    return F.when(object_values(shape, []).isNotNull(), _let(F.from_json(marked, T.MapType(TEXT, TEXT)), describe))
 
-    leaves = members(F.struct(F.lit("").alias("path"), F.try_parse_json(text).alias("value")))
-    for _ in range(depth - 1):
-        leaves = F.flatten(F.transform(leaves, opened))
-    return F.when(object_values(text, []).isNotNull(), F.transform(leaves, described))
 
+def _json_type(value: Column) -> Column:
+    return (
+        F.when(value.isNull(), "null")
+        .when(value == "s", "string")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .otherwise("number")
+    )
 
-def _kind(value: Column) -> Column:
-    def by_name(name: Column) -> Column:
-        is_short = F.length(value.cast("string")) <= _EXACT_DOUBLE_DIGITS
-        return (
-            F.when(name == "BIGINT", F.when(is_short, "int").otherwise("bigint"))
-            .when(name.isin(_PLAIN_VARIANT_TYPES), F.lower(name))
-            .when(name.rlike(rf"^{_FRACTION}$"), "double")
-            .when(name.rlike(rf"^ARRAY<{_FRACTION}>$"), "array<double>")
-            .when(name.startswith("ARRAY<"), "array<string>")
-            .otherwise("string")
-        )
 
-    return _let(F.schema_of_variant(value), by_name)
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` evaluated once however often `use` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhour.execution import with_columns_once
-from tallyhour.functions.json_objects import object_values
+from tallyhour.functions.json_objects import object_values, unescape_pairs
 from tallyhour.functions.text import matches_whole, parse_id
 from tallyhour.functions.times import date_text, day_number, hour_number, hour_text, parse_event_time
 from tallyhour.schemas import DATE, EVENT, HOUR, IDENTIFIER
@@ -27,16 +27,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The verdict is `good`, `blank`, `malformed` (not exactly one strict JSON object) or names the
     first field that doesn't convert. A missing or null field is null, and others are ignored.
     """
-    parsed = with_columns_once(lines, _fields=object_values(F.col("line_text"), EVENT.names))
     fields = F.col("_fields")
-    typed = with_columns_once(parsed, **{name: convert(fields[name]) for name, convert, _ in _CONVERSIONS})
+    parsed = lines.withColumn("_fields", object_values(F.col("line_text"), EVENT.names))
+    typed = parsed.withColumns({f"_{name}": convert(fields[name]) for name, convert, _ in _CONVERSIONS})
 
     is_blank = matches_whole(F.col("line_text"), r"[ \t\r]*")
     verdict = F.when(fields.isNull(), F.when(is_blank, BLANK).otherwise(MALFORMED))
+    values = {name: fields[name] for name in EVENT.names}
     for name, _, reason in _CONVERSIONS:
-        verdict = verdict.when(fields[name].isNotNull() & F.col(name).isNull(), reason)
-    as_text = {name: fields[name] for name in EVENT.names if name not in typed.columns}
-    return typed.withColumns({**as_text, "verdict": verdict.otherwise(GOOD)}).drop("_fields")
+        converted = F.col(f"_{name}")
+        verdict = verdict.when(values[name].isNotNull() & converted.isNull(), reason)
+        values[name] = converted
+    return with_columns_once(typed, **values, verdict=verdict.otherwise(GOOD)).select(*lines.columns, *values, "verdict")
 
 
 def is_good() -> Column:
@@ -59,7 +61,8 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
 
 def good_events(parsed: DataFrame) -> DataFrame:
     """The events of the good lines, ready for the lake. Each was received when its file arrived."""
-    return with_partition_columns(parsed.where(is_good())).withColumnRenamed("last_modified", "received_at")
+    events = parsed.where(is_good()).withColumn("raw", unescape_pairs(F.col("raw")))
+    return with_partition_columns(events).withColumnRenamed("last_modified", "received_at")
 
 
 def with_partition_columns(events: DataFrame) -> DataFrame:
