@@ -2,19 +2,25 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tallyhour.sources.folders import FILE_FORMAT, escape_glob
+
 # Below this many bytes per core, a scan tends to have fewer splits than there are cores.
 _BYTES_PER_CORE = 4 << 20
 
+_CONCURRENT_JOBS = 8
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder name below `spark.checkpoint.dir`, which every executor can reach.
@@ -37,8 +43,8 @@ def _local_scratch() -> tempfile.TemporaryDirectory:
 
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` to a new Parquet folder and return what was written."""
-    rows.write.parquet(path, compression="snappy")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.options(**FILE_FORMAT).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -72,6 +78,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def run_together(spark: SparkSession, jobs: Sequence[Callable[[], object]]) -> None:
+    """Run independent Spark jobs side by side, so that small ones don't leave the cluster idle."""
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+        for started in [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]:
+            started.result()
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the size of `rows`. It runs no job and takes no credit for filters."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

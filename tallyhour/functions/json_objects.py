@@ -1,8 +1,8 @@
 """Strict reading of JSON objects with Spark's own parser.
 
 `from_json` is forgiving: it takes single quotes and NaN, returns what it understood of a broken
-document, and ignores whatever follows the first value. An event glued to another would be
-counted as one. The functions here give null unless the text is exactly one strict JSON object.
+document, and ignores whatever follows the first value, so that an event glued to another would be
+counted as one. Here a text is an object only if it is exactly one strict JSON object.
 """
 
 import secrets
@@ -14,118 +14,53 @@ from pyspark.sql import types as T
 
 from tallyhour.schemas import TEXT, columns
 
-# A field name that no input can know, and so cannot forge.
-_SEAL = f"s{secrets.token_hex(8)}"
+# Field names that no input can know, and so cannot forge.
+_SEAL = f"s{secrets.token_hex(6)}"
+_DAMAGE = f"d{_SEAL}"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
-
-_STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
-_STRING_MARK = "s"
-
-_PLAIN_VARIANT_TYPES = ["STRING", "BOOLEAN", "VOID", "ARRAY<BOOLEAN>", "ARRAY<BIGINT>", "ARRAY<VOID>"]
-_FRACTION = r"(DOUBLE|DECIMAL\(\d+,[1-9]\d*\)|DECIMAL\((\d|1[0-5]),0\))"
-_EXACT_DOUBLE_DIGITS = 15
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _DAMAGE}
 
+_WHITESPACE = " \t\r\n"
+_EMPTY_OBJECT = rf"\A[{_WHITESPACE}]*+\{{[{_WHITESPACE}]*+\}}"
 _ESCAPED_PAIR = r"\\uD[89AB]\p{XDigit}{2}\\uD[C-F]\p{XDigit}{2}"
 
 
-def _strict_object(text: Column, shape: T.DataType) -> Column:
-    """Parse `text` as the first of two array items, of which the second is the seal.
+def parse_object(text: Column, schema: T.StructType) -> Column:
+    """`text` as a struct with the fields of `schema`. They mean something only where `is_whole` holds.
 
-    Anything after the object then breaks the syntax, adds an item or cuts the seal off.
+    A seal is slipped in as one more field before the text's last brace. The parser finds it at the
+    top level only if that brace closes the object that the text began with.
     """
-    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))
-    parsed = F.from_json(sealed, columns(**{_SEAL: T.ArrayType(shape)}, damage=TEXT), _STRICT)
-
-    def unseal(document: Column) -> Column:
-        items = document[_SEAL]
-        intact = document["damage"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_SEAL].isNotNull()
-        return F.when(intact, F.get(items, 0))
-
-    return _let(parsed, unseal)
-
-
-def _let(value: Column, use) -> Column:
-    """`use(value)`, with `value` evaluated once however often `use` refers to it."""
-    return F.get(F.transform(F.array(value), use), 0)
-
-
-def object_values(text: Column, names: Sequence[str]) -> Column:
-    """A struct of the named top-level fields as text: a string's content, or another value's JSON."""
-    return _strict_object(text, columns(**dict.fromkeys([*names, _SEAL], TEXT)))
-
+    trimmed = F.when(text.endswith("}"), text).otherwise(F.rtrim(text, F.lit(_WHITESPACE))).cast("binary")
+    comma = F.when(text.startswith('{"') | ~text.rlike(_EMPTY_OBJECT), F.lit(b",")).otherwise(F.lit(b""))
+    opened = F.substring(trimmed, 1, F.length(trimmed) - 1)
+    sealed = F.concat(opened, comma, F.lit(f'"{_SEAL}":true '.encode()), F.substring(trimmed, -1, 1))
+    return F.from_json(sealed.cast("string"), with_checks(schema), _STRICT)
 
-def object_fields(text: Column) -> Column:
-    """An array of `(field_name, json_type)` for the top-level fields. Of a name used twice, the first counts."""
-    # Read as text, 12 and "12" look alike, so every string gets a mark that no other value starts with.
-    marked = F.regexp_replace(text, _STRING_TOKEN, f'"{_STRING_MARK}$1')
-
-    def describe(fields: Column) -> Column:
-        return F.transform(
-            F.array_distinct(F.map_keys(fields)),
-            lambda name: F.struct(
-                F.substr(name, F.lit(2)).alias("field_name"),
-                _let(F.substring(fields[name], 1, 1), _type_by_first_character).alias("json_type"),
-            ),
-        )
-
-    return _let(_strict_object(marked, T.MapType(TEXT, TEXT)), describe)
-
-
-def _type_by_first_character(first: Column) -> Column:
-    return (
-        F.when(first == _STRING_MARK, "string")
-        .when(first.isNull(), "null")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
-        .otherwise("number")
-    )
-
-
-def object_leaves(text: Column, depth: int = 3) -> Column:
-    """An array of `(path, kind, text)` for the values of an object, with nested objects opened down to `depth`.
-
-    The path is a JSON Pointer such as `/ctx/arm`. The kind is `void` for null, `boolean`, `int`
-    (which a double holds exactly), `bigint`, `double` or `string`, or an `array<...>` of one of
-    them. What is nested deeper is a string of JSON. An object that uses a name twice gives null.
-    """
 
-    def members(parent: Column) -> Column:
-        fields = F.try_variant_get(parent["value"], "$", "map<string,variant>")
+def with_checks(schema: T.StructType) -> T.StructType:
+    """The type of what `parse_object` returns for `schema`."""
+    return T.StructType([*schema, T.StructField(_SEAL, T.BooleanType()), T.StructField(_DAMAGE, TEXT)])
 
-        def member(field: Column) -> Column:
-            escaped = F.replace(F.replace(field["key"], F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
-            return F.struct(F.concat(parent["path"], F.lit("/"), escaped).alias("path"), field["value"].alias("value"))
 
-        return F.transform(F.map_entries(fields), member)
+def parse_fields(text: Column, names: Sequence[str]) -> Column:
+    """`parse_object` with the named top-level fields as text: a string's content, or another value's JSON."""
+    return parse_object(text, columns(**dict.fromkeys(names, TEXT)))
 
-    def opened(leaf: Column) -> Column:
-        return _let(members(leaf), lambda inner: F.when(F.size(inner) > 0, inner).otherwise(F.array(leaf)))
 
-    def described(leaf: Column) -> Column:
-        value = leaf["value"]
-        return F.struct(leaf["path"].alias("path"), _kind(value).alias("kind"), value.cast("string").alias("text"))
+def is_whole(parsed: Column) -> Column:
+    """Whether `parsed` came from exactly one strict JSON object; never null."""
+    return parsed[_SEAL].isNotNull() & parsed[_DAMAGE].isNull()
 
-    leaves = members(F.struct(F.lit("").alias("path"), F.try_parse_json(text).alias("value")))
-    for _ in range(depth - 1):
-        leaves = F.flatten(F.transform(leaves, opened))
-    return F.when(object_values(text, []).isNotNull(), F.transform(leaves, described))
 
+def whole_field(parsed: Column, name: str) -> Column:
+    """A field of `parsed`, or null unless that is whole."""
+    return F.when(is_whole(parsed), parsed[name])
 
-def _kind(value: Column) -> Column:
-    def by_name(name: Column) -> Column:
-        is_short = F.length(value.cast("string")) <= _EXACT_DOUBLE_DIGITS
-        return (
-            F.when(name == "BIGINT", F.when(is_short, "int").otherwise("bigint"))
-            .when(name.isin(_PLAIN_VARIANT_TYPES), F.lower(name))
-            .when(name.rlike(rf"^{_FRACTION}$"), "double")
-            .when(name.rlike(rf"^ARRAY<{_FRACTION}>$"), "array<double>")
-            .when(name.startswith("ARRAY<"), "array<string>")
-            .otherwise("string")
-        )
 
-    return _let(F.schema_of_variant(value), by_name)
+def keep_minus_zero(text: Column) -> Column:
+    """JSON in which the number `-0` is written `-0.0`, since the parser would hand the former back as plain `0`."""
+    return F.when(text.contains("-0"), F.regexp_replace(text, r"([:\s]-0)(?=[,}\s])", "$1.0")).otherwise(text)
 
 
 def unescape_pairs(json_text: Column) -> Column:

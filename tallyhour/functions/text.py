@@ -21,7 +21,8 @@ def matches_whole(text: Column, pattern: str) -> Column:
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z only, so that letters such as the Kelvin sign don't turn into ASCII."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(text.rlike("[A-Z]"), lowered).otherwise(text)
 
 
 def comparable(text: Column) -> Column:

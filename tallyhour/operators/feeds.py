@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhour.execution import with_columns_once
-from tallyhour.functions.json_objects import object_values
+from tallyhour.functions.json_objects import parse_fields, whole_field
 from tallyhour.functions.text import parse_digits
 from tallyhour.partitions import ORIGINS
 from tallyhour.schemas import IDENTIFIER, ORIGIN
@@ -22,9 +21,10 @@ def map_user_feed(feed: DataFrame) -> DataFrame:
     """
     user = F.col("user_id")
     origin = F.get(F.lit(list(ORIGINS)), F.pmod(user, F.lit(len(ORIGINS))).cast("int"))
-    return with_columns_once(feed, k=object_values(F.col("props"), ["k"])["k"]).select(
+    k = whole_field(F.col("fields"), "k")
+    return feed.withColumn("fields", parse_fields(F.col("props"), ["k"])).select(
         F.nullif(F.pmod(user, F.lit(_IDENTIFIER_CLASSES)), F.lit(0)).alias(IDENTIFIER),
-        F.pmod(parse_digits(F.col("k"), "int"), F.lit(_DEVICE_CLASSES)).alias("another_id"),
+        F.pmod(parse_digits(k, "int"), F.lit(_DEVICE_CLASSES)).alias("another_id"),
         "event_type",
         F.col("ts").alias("occurred_at"),
         F.col("props").alias("raw"),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhour.execution import with_columns_once
-from tallyhour.functions.json_objects import object_values, unescape_pairs
+from tallyhour.functions.json_objects import is_whole, parse_fields, unescape_pairs
 from tallyhour.functions.text import matches_whole, parse_id
 from tallyhour.functions.times import date_text, day_number, hour_number, hour_text, parse_event_time
 from tallyhour.schemas import DATE, EVENT, HOUR, IDENTIFIER
@@ -25,14 +25,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the six declared fields of each `line_text`, typed, and a `verdict`.
 
     The verdict is `good`, `blank`, `malformed` (not exactly one strict JSON object) or names the
-    first field that doesn't convert. A missing or null field is null, and others are ignored.
+    first field that doesn't convert. A missing or null field is null, and others are ignored. The
+    fields mean something only in good lines.
     """
     fields = F.col("_fields")
-    parsed = lines.withColumn("_fields", object_values(F.col("line_text"), EVENT.names))
+    parsed = lines.withColumn("_fields", parse_fields(F.col("line_text"), EVENT.names))
     typed = parsed.withColumns({f"_{name}": convert(fields[name]) for name, convert, _ in _CONVERSIONS})
 
     is_blank = matches_whole(F.col("line_text"), r"[ \t\r]*")
-    verdict = F.when(fields.isNull(), F.when(is_blank, BLANK).otherwise(MALFORMED))
+    verdict = F.when(~is_whole(fields), F.when(is_blank, BLANK).otherwise(MALFORMED))
     values = {name: fields[name] for name in EVENT.names}
     for name, _, reason in _CONVERSIONS:
         converted = F.col(f"_{name}")
@@ -50,8 +51,8 @@ def is_bad() -> Column:
 
 
 def drop_good_text(parsed: DataFrame) -> DataFrame:
-    """Keep `line_text` only where quarantine needs it, which halves what has to be cached."""
-    return parsed.withColumn("line_text", F.when(is_bad(), F.col("line_text")))
+    """Keep a line's text and its file's key only where quarantine needs them, which leaves a third to be cached."""
+    return parsed.withColumns({name: F.when(is_bad(), F.col(name)) for name in ("line_text", "object_key")})
 
 
 def bad_lines(parsed: DataFrame) -> DataFrame:

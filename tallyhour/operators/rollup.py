@@ -34,6 +34,12 @@ def with_hour(events: DataFrame) -> DataFrame:
     return events.where(F.col("occurred_at").isNotNull()).withColumn("hour", hour_number("occurred_at"))
 
 
+def partitions_of(events: DataFrame) -> DataFrame:
+    """The distinct hours and origins that the rollup of `events` has rows for."""
+    cells = with_hour(events).select("hour", ORIGIN).distinct()
+    return cells.select(hour_text(F.col("hour")).alias(HOUR), ORIGIN)
+
+
 def roll_up(events: DataFrame) -> DataFrame:
     """Count events per grain, repeats included. Events without a time belong to no hour and are left out.
 

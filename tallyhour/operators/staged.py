@@ -1,7 +1,7 @@
 """Matching staged files to a table by column name, and judging which of them can be loaded.
 
 Files come as rows with a `stage_file_id` and their `column_names`; their content comes as rows
-with that id, a `row_no` and the `cells` as text.
+with that id, a `row_no` and the `cells` as text. Files pass through `match_columns` first.
 """
 
 from functools import reduce
@@ -47,6 +47,16 @@ def lowered_names() -> Column:
     return F.transform("column_names", ascii_lower)
 
 
+def match_columns(files: DataFrame, schema: T.StructType) -> DataFrame:
+    """Add each file's `width` and the `positions` of the table's columns in it, so that a row costs only array lookups.
+
+    A column is the first of its name in any ASCII case. One that the file lacks is at -1.
+    """
+    positions = F.array(*[F.array_position("lowered", name) - 1 for name in schema.names]).cast("array<int>")
+    header = {"width": F.array_size("lowered"), "positions": positions}
+    return files.withColumn("lowered", lowered_names()).withColumns(header).drop("lowered")
+
+
 def judge_files(files: DataFrame, rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Add each file's `outcome`, `row_count` and, for a bad value, `first_error_row`.
 
@@ -56,7 +66,7 @@ def judge_files(files: DataFrame, rows: DataFrame, schema: T.StructType) -> Data
     typed = [field for field in schema if field.dataType != TEXT]
     fails = reduce(or_, [F.col(field.name).isNotNull() & _converted(field).isNull() for field in typed], F.lit(False))
     findings = (
-        _cells_by_name(files, rows, [field.name for field in typed])
+        _cells_by_name(files, rows, schema)
         .groupBy("stage_file_id")
         .agg(
             F.count("*").alias("row_count"),
@@ -76,24 +86,17 @@ def judge_files(files: DataFrame, rows: DataFrame, schema: T.StructType) -> Data
 
 def table_rows(files: DataFrame, rows: DataFrame, schema: T.StructType) -> DataFrame:
     """The rows of `files` with their `stage_file_id` and the columns of `schema`."""
-    cells = _cells_by_name(files, rows, schema.names)
+    cells = _cells_by_name(files, rows, schema)
     return cells.select("stage_file_id", *[_converted(field).alias(field.name) for field in schema])
 
 
-def _cells_by_name(files: DataFrame, rows: DataFrame, names: list[str]) -> DataFrame:
-    """Each row's cells under the wanted `names`: the first column of that name in any ASCII case, or null.
-
-    Names are resolved to positions once per file, so a row costs only array lookups.
-    """
-    positions = F.transform(F.lit(names).cast("array<string>"), lambda name: F.array_position("lowered", name) - 1)
-    headers = files.withColumn("lowered", lowered_names()).select(
-        "stage_file_id", F.array_size("lowered").alias("width"), positions.cast("array<int>").alias("positions")
-    )
+def _cells_by_name(files: DataFrame, rows: DataFrame, schema: T.StructType) -> DataFrame:
+    headers = files.select("stage_file_id", "width", "positions")
     return lookup(rows, headers, ["stage_file_id"], ["row_no"]).select(
         "stage_file_id",
         "row_no",
         (~F.array_size("cells").eqNullSafe(F.col("width"))).alias("damaged"),
-        *[F.get("cells", F.get("positions", index)).alias(name) for index, name in enumerate(names)],
+        *[F.get("cells", F.get("positions", index)).alias(name) for index, name in enumerate(schema.names)],
     )
 
 

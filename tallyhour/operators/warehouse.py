@@ -12,6 +12,9 @@ from tallyhour.operators.joins import lookup
 from tallyhour.operators.rollup import surrogate_key
 from tallyhour.schemas import COUNT, DATE, GRAIN, HOUR, IDENTIFIER, ORIGIN, STAMP, SURROGATE_KEY, WAREHOUSE_ROLLUP
 
+# The grain, led by its most varied columns: sorting then settles most comparisons on the first few bytes.
+_SORT_KEYS = ("another_id", IDENTIFIER, HOUR, "event_type", ORIGIN, DATE)
+
 
 def summed_count() -> Column:
     """The sum of `event_count`, taking null as 0."""
@@ -31,7 +34,7 @@ def latest_loads(rollups: DataFrame) -> DataFrame:
 def latest_per_grain(rollups: DataFrame) -> DataFrame:
     """One row per grain: that with the greatest stamp and then the greatest count, nulls lowest."""
     latest = F.max(F.struct(STAMP, "event_count", SURROGATE_KEY)).alias("latest")
-    return rollups.groupBy(*GRAIN).agg(latest).select(*GRAIN, "latest.*").select(*WAREHOUSE_ROLLUP.names)
+    return rollups.groupBy(*_SORT_KEYS).agg(latest).select(*GRAIN, "latest.*").select(*WAREHOUSE_ROLLUP.names)
 
 
 def without_partitions(rollups: DataFrame, other: DataFrame) -> DataFrame:
@@ -48,32 +51,33 @@ def merge_on_grain(target: DataFrame, source: DataFrame, stamp: str) -> DataFram
     Each row gets its `previous_count` and a `merge_action`: `inserted`, `updated`, `unchanged`, or
     `kept` where the source lacks it. Inserted and updated rows get `stamp` and a fresh surrogate key.
     """
-    grain = F.struct(*GRAIN).alias("grain")
-    old = target.select(grain, F.struct("event_count", STAMP, SURROGATE_KEY).alias("old"))
-    new = source.select(grain, F.struct(F.col("event_count").cast(COUNT).alias("event_count")).alias("new"))
+    old = target.withColumn("existed", F.lit(True)).alias("old")
+    new = source.select(*GRAIN, F.col("event_count").cast(COUNT).alias("new_count")).alias("new")
+    same_grain = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in _SORT_KEYS]
     action = (
-        F.when(F.col("old").isNull(), "inserted")
-        .when(F.col("new").isNull(), "kept")
-        .when(F.col("old.event_count").eqNullSafe(F.col("new.event_count")), "unchanged")
+        F.when(F.col("existed").isNull(), "inserted")
+        .when(F.col("new_count").isNull(), "kept")
+        .when(F.col("event_count") == F.col("new_count"), "unchanged")
         .otherwise("updated")
     )
-    paired = old.join(new, "grain", "full").select("grain.*", "old", "new", action.alias("merge_action"))
-    changed = F.col("merge_action").isin("inserted", "updated")
-    fresh = {"event_count": F.col("new.event_count"), STAMP: F.lit(stamp), SURROGATE_KEY: surrogate_key()}
-    return paired.select(
-        *GRAIN,
-        *[F.when(changed, value).otherwise(F.col("old")[name]).alias(name) for name, value in fresh.items()],
-        F.col("old.event_count").alias("previous_count"),
-        "merge_action",
+    merged = old.join(new, same_grain, "full").select(
+        *[F.coalesce(f"old.{name}", f"new.{name}").alias(name) for name in GRAIN],
+        F.coalesce("new_count", "event_count").alias("event_count"),
+        STAMP,
+        SURROGATE_KEY,
+        F.col("event_count").alias("previous_count"),
+        action.alias("merge_action"),
     )
+    changed = F.col("merge_action").isin("inserted", "updated")
+    fresh = {STAMP: F.lit(stamp), SURROGATE_KEY: surrogate_key()}
+    return merged.withColumns({name: F.when(changed, value).otherwise(F.col(name)) for name, value in fresh.items()})
 
 
 def add_counts(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Add the stamped rollup `batch` to `stored`, summing every column whose name ends in `_count`."""
-    counts = [name for name in stored.columns if name.endswith("_count")]
-    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts]
+    """Add the rollup `batch` to `stored`, summing every column whose name ends in `_count`. Stamps are dropped."""
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in stored.columns if name.endswith("_count")]
     both = stored.unionByName(batch, allowMissingColumns=True)
-    return both.groupBy(*GRAIN).agg(*sums, F.max(STAMP).alias(STAMP)).withColumn(SURROGATE_KEY, surrogate_key())
+    return both.groupBy(*GRAIN).agg(*sums).withColumn(SURROGATE_KEY, surrogate_key())
 
 
 def typed_rollups(rollups: DataFrame) -> DataFrame:

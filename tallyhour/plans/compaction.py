@@ -19,6 +19,8 @@ def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     `row_count` and `file_count`.
     """
     folders = list(table.layout.folders)
+    if not folders:
+        raise ValueError(f"{table.path} has no partition folders to compact")
     journal = Journal(table)
     per_file = table.scan(with_files=True).groupBy(*folders, "file_name").count()
     sizes = F.sum("count").alias("row_count"), F.count("*").alias("file_count")
@@ -30,13 +32,14 @@ def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
         return found
 
     # A struct lets the folder of null values join like any other.
-    folder = F.struct(F.lit(0).alias("root"), *folders).alias("folder")
+    folder = F.struct(*folders).alias("folder")
     place = ["file_name", "file_row"]
     rows = table.scan(fragmented, with_files=True).select("*", folder)
     rows = lookup(rows, fragmented.select(folder, "files_needed"), ["folder"], place)
     with journal.change() as change:
-        copy = change.replace_folders(table, rows.withColumn(FILE_SLOT, F.pmod(F.xxhash64(*place), "files_needed")))
-        _require_same_counts(fragmented, copy, folders)
+        copy = change.save(table.as_stored(rows.withColumn(FILE_SLOT, F.pmod(F.xxhash64(*place), "files_needed"))))
+        _require_same_counts(fragmented, copy.read(), folders)
+        change.replace_folders_from(table, copy)
     return found
 
 

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhour.deployment import Deployment
-from tallyhour.execution import cached, local_frame
+from tallyhour.execution import cached, local_frame, session_settings
 from tallyhour.operators.grid import events_in
 from tallyhour.operators.lines import bad_lines, drop_good_text, good_events, is_bad, parse_lines
 from tallyhour.schemas import BIGINT, DATE, ORIGIN, TEXT, columns
 from tallyhour.sources.journal import Change, Journal
-from tallyhour.sources.landing import FOLDER, Folder, Landing, input_prefix
+from tallyhour.sources.landing import FOLDER, READ_SETTINGS, Folder, Landing, input_prefix
 from tallyhour.sources.run_log import FAILURE, SKIPPED, SUCCESS, new_run_id
 
 _OUTCOME = columns(
@@ -52,6 +53,14 @@ def outcome_frame(spark: SparkSession, outcomes: Sequence[FolderOutcome]) -> Dat
     return local_frame(spark, [dict(zip(_OUTCOME.names, row)) for row in values], _OUTCOME)
 
 
+@contextmanager
+def parsed_once(lines: DataFrame, without: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """Parse landing lines for all actions of a block, and keep every column except those named in `without`."""
+    parsed = drop_good_text(parse_lines(lines)).drop(*without)
+    with session_settings(lines.sparkSession, READ_SETTINGS), cached(parsed):
+        yield parsed
+
+
 def ingest_folders(
     deployment: Deployment, folders: Sequence[Folder], own_day_only: bool = True, cells: DataFrame | None = None
 ) -> list[FolderOutcome]:
@@ -69,7 +78,7 @@ def ingest_folders(
 
     Journal(deployment.lake)
     prefix = input_prefix(*map(F.col, FOLDER))
-    with cached(parse_lines(landing.read_folders(filled)).drop("line_text", "object_key")) as parsed:
+    with parsed_once(landing.read_folders(filled), without=["line_no", "line_text", "object_key"]) as parsed:
         # At most four reasons for each of the given folders.
         for name, reason, count in parsed.where(is_bad()).groupBy(prefix, "verdict").count().collect():
             outcomes[name].bad_lines[reason] = count
@@ -97,7 +106,7 @@ def ingest_landing(deployment: Deployment) -> list[FolderOutcome]:
 
 def append_lines(deployment: Deployment, change: Change, lines: DataFrame) -> None:
     """As part of `change`, add the good landing lines to the lake and the bad ones to quarantine."""
-    with cached(drop_good_text(parse_lines(lines))) as parsed:
+    with parsed_once(lines) as parsed:
         change.append(deployment.lake, good_events(parsed))
         change.append(deployment.quarantine, bad_lines(parsed).hint("rebalance"))
 

@@ -9,18 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhour.deployment import Deployment
-from tallyhour.execution import cached
-from tallyhour.operators.lines import BLANK, bad_lines, drop_good_text, is_bad, is_good, parse_lines
-from tallyhour.operators.rollup import roll_up, run_stamp, stamped
+from tallyhour.operators.lines import BLANK, bad_lines, is_bad, is_good
+from tallyhour.operators.rollup import partitions_of, roll_up, run_stamp, stamped
 from tallyhour.operators.warehouse import add_counts, merge_on_grain
+from tallyhour.plans.ingest import parsed_once
 from tallyhour.plans.loading import load_partitions
-from tallyhour.schemas import COUNT, GRAIN, QUARANTINED_LINE, STAMP, TEXT, columns
+from tallyhour.schemas import GRAIN, QUARANTINED_LINE, STAMP, SURROGATE_KEY
 from tallyhour.sources.journal import Journal
 from tallyhour.sources.landing import Landing
 from tallyhour.sources.tables import Table
 
-_MERGE_REPORT = columns(**dict.fromkeys(GRAIN, TEXT), event_count=COUNT, previous_count=COUNT, merge_action=TEXT)
-
 
 def replay(table: Table, events: DataFrame) -> str:
     """Replace every hour and origin that `events` fall in by their rollup, and return the new rows' stamp."""
@@ -35,28 +33,34 @@ def upsert(deployment: Deployment, events: DataFrame) -> DataFrame:
     Only the folders that the events fall in are read and rewritten. Returns every row of the
     merged table with its `previous_count` and `merge_action`.
     """
-    table = deployment.rollups.create_if_absent()
-    report = deployment.table(f"logs/merges/{uuid.uuid4().hex}", _MERGE_REPORT)
-    with Journal(table).change() as change, cached(roll_up(events).select(*GRAIN, "event_count")) as source:
-        with cached(merge_on_grain(table.read_touched(source), source, run_stamp())) as merged:
-            change.replace_folders(table, merged)
-            change.append(report, merged)
-    touched = report.read()
-    kept = {"previous_count": F.col("event_count"), "merge_action": F.lit("kept")}
-    return touched.unionByName(table.read_untouched(touched).withColumns(kept).select(*_MERGE_REPORT.names))
+    table, verdicts = deployment.rollups.create_if_absent(), ["previous_count", "merge_action"]
+    with Journal(table).change() as change:
+        touched = change.keep(partitions_of(events))
+        merged = table.as_stored(merge_on_grain(table.read_touched(touched), roll_up(events), run_stamp()), *verdicts)
+        # The log of the merge is also the copy from which the table is rewritten.
+        log = deployment.table(f"logs/merges/{uuid.uuid4().hex}", merged.schema)
+        log.overwrite(merged)
+        change.replace_folders_from(table, log)
+    kept = table.read_untouched(log.read()).withColumns(dict(zip(verdicts, (F.col("event_count"), F.lit("kept")))))
+    report = [*GRAIN, "event_count", *verdicts]
+    return log.read().select(*report).union(kept.select(*report))
 
 
 def merge_batch(table: Table, batch_id: str, rollup: DataFrame) -> bool:
     """Add the counts of a batch of new arrivals to a stored rollup; False if that batch was added before.
 
     Events of any age go to their own hour. History isn't recounted: the batch meets only the
-    stored rows of the folders it touches.
+    stored rows of the folders it touches, all of which get a new stamp.
     """
     journal = Journal(table.create_if_absent())
     if journal.has_applied(batch_id):
         return False
-    with journal.change(batch_id) as change, cached(stamped(rollup)) as batch:
-        change.replace_folders(table, add_counts(table.read_touched(batch), batch))
+    with journal.change(batch_id) as change:
+        if table.is_empty():
+            change.append(table, stamped(add_counts(table.read(), rollup)))
+        else:
+            batch = change.keep(rollup.drop(SURROGATE_KEY))
+            change.replace_folders(table, stamped(add_counts(table.read_touched(batch), batch)))
     return True
 
 
@@ -83,8 +87,8 @@ def rebuild_rollups(deployment: Deployment, landing: Landing | None = None) -> L
     failing its folder, and an event in another day's folder counts in its own hour.
     """
     table, log = deployment.rollups.create_if_absent(), deployment.run_log
-    lines = drop_good_text(parse_lines((landing or deployment.landing).lines())).drop("raw", "source")
-    with log.step("rebuild", log.new_run(), table.path) as step, cached(lines) as parsed:
+    lines = (landing or deployment.landing).lines()
+    with log.step("rebuild", log.new_run(), table.path) as step, parsed_once(lines, ["raw", "source"]) as parsed:
         with Journal(table).change() as change:
             change.overwrite(table, stamped(roll_up(parsed.where(is_good()))))
             change.overwrite(rebuild_quarantine(deployment), bad_lines(parsed))

@@ -1,9 +1,8 @@
 """Turning the opaque JSON payloads into typed tables, one per event type.
 
-Nested objects are flattened into columns. A column gets the narrowest type that holds every value
-the field has ever had, so when a field drifts, its column widens: from bigint to double to text.
-Nothing is lost on the way: fields that get no column are kept in `_other_fields`, and payloads that
-aren't objects in `_unshredded`.
+Objects become structs and arrays stay arrays. A field gets the narrowest type that holds every
+value it has ever had, so when it drifts its column widens: from bigint to double to text. Nothing
+is lost on the way: a payload that the columns can't hold in full is also kept as it came, in `raw`.
 """
 
 from __future__ import annotations
@@ -12,44 +11,73 @@ import hashlib
 import json
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhour.deployment import Deployment
-from tallyhour.execution import local_frame, materialize, scratch_folder, use_all_cores, with_columns_once
-from tallyhour.functions.json_objects import object_leaves
+from tallyhour.execution import local_frame, materialize, run_together, scratch_folder, use_all_cores
+from tallyhour.functions.json_objects import is_whole, parse_object, with_checks
+from tallyhour.functions.json_shapes import nested_shape, nested_values
 from tallyhour.operators.joins import lookup
-from tallyhour.schemas import BIGINT, IDENTIFIER, INT, ORIGIN, TEXT, columns
-from tallyhour.sources.tables import FILE_FORMAT, Table, write_folders
+from tallyhour.schemas import BIGINT, INT, RECEIVED_EVENT, TEXT, columns
+from tallyhour.sources.folders import escape_glob
+from tallyhour.sources.tables import Table, parquet_writer, write_folders
 
-# Types beyond the most frequent share one table, and fields beyond a table's most frequent share one map column.
+# Types beyond the most frequent share one table, and fields beyond a table's most frequent stay in `raw`.
 MAX_TABLES = 500
-MAX_COLUMNS = 200
+MAX_FIELDS = 200
 SHARED_TABLE = "other_types"
 
-_CONTEXT = [IDENTIFIER, "another_id", "event_type", "occurred_at", "source", ORIGIN, "received_at"]
+_CONTEXT = [name for name in RECEIVED_EVENT.names if name != "raw"]
+_TAKEN_NAMES = [*RECEIVED_EVENT.names, "table_name"]
+
 _CATALOG = columns(
     table_name=TEXT,
     event_type=TEXT,
     row_count=BIGINT,
     column_name=TEXT,
-    field_path=TEXT,
+    field_name=TEXT,
     data_type=TEXT,
+    kinds_seen=TEXT,
     value_count=BIGINT,
 )
-_CONCURRENT_WRITES = 8
 
+# Each type, with the kinds of values that it holds exactly. Any other mix is text.
+_SCALAR_TYPES = ((T.BooleanType(), {"boolean"}), (BIGINT, {"int", "bigint"}), (T.DoubleType(), {"int", "number"}))
+
+
+@dataclass
+class _Place:
+    """What the payloads of a table hold at one path, and at those below it. Array items are under None."""
+
+    kinds: set[str] = field(default_factory=set)
+    value_count: int = 0
+    inner: dict[str | None, _Place] = field(default_factory=lambda: defaultdict(_Place))
+
+    def fields(self) -> T.StructType:
+        return T.StructType([T.StructField(name, self.inner[name].data_type()) for name in sorted(self.inner)])
+
+    def data_type(self) -> T.DataType:
+        kinds = self.kinds - {"null"}
+        if kinds == {"object"} and self.inner:
+            return self.fields()
+        if kinds == {"array"}:
+            return T.ArrayType(self.inner[None].data_type())
+        return next((scalar for scalar, holds in _SCALAR_TYPES if kinds and kinds <= holds), TEXT)
 
-class PayloadColumn(NamedTuple):
+
+@dataclass
+class _PayloadTable:
     name: str
-    path: str
-    data_type: str
+    event_type: str | None
+    row_count: int
+    payload: _Place = field(default_factory=_Place)
+    has_all_fields: bool = True
 
 
 def payload_catalog(deployment: Deployment) -> Table:
@@ -58,126 +86,115 @@ def payload_catalog(deployment: Deployment) -> Table:
 
 
 def read_payload_table(deployment: Deployment, table_name: str) -> DataFrame:
-    return deployment.spark.read.parquet(deployment.path(f"payloads/tables/table_name={table_name}"))
+    return deployment.spark.read.parquet(escape_glob(deployment.path(f"payloads/tables/table_name={table_name}")))
 
 
 def shred(
-    deployment: Deployment, events: DataFrame, max_tables: int = MAX_TABLES, max_columns: int = MAX_COLUMNS
+    deployment: Deployment, events: DataFrame, max_tables: int = MAX_TABLES, max_fields: int = MAX_FIELDS
 ) -> None:
-    """Write the tables of the types in `events`, replacing earlier ones, and then their catalog.
-
-    Payloads are parsed once. Tables with the same columns are written by one job.
-    """
-    spark = deployment.spark
-    types = events.groupBy("event_type").count().orderBy(F.desc("count"), "event_type").take(max_tables)
-    type_of = {_table_name(row.event_type): row.event_type for row in types}
-    flat = materialize(_flattened(events, type_of), "payload-leaves")
-
-    row_counts = dict(flat.groupBy("table_name").count().collect())
-    fields = defaultdict(list)
-    for field in _frequent_fields(flat, max_columns).collect():
-        fields[field.table_name].append(field)
-    layouts = {table: _columns_for(fields[table]) for table in sorted(row_counts)}
-    _write_tables(flat, layouts, deployment.path("payloads/tables"))
-
-    catalog = []
-    for table, layout in layouts.items():
-        values = {field.path: field.value_count for field in fields[table]}
-        described = [(*column, values[column.path]) for column in layout] or [()]
-        catalog += [dict(zip(_CATALOG.names, (table, type_of.get(table), row_counts[table], *row))) for row in described]
-    payload_catalog(deployment).overwrite(local_frame(spark, catalog, _CATALOG).coalesce(1))
-
-
-def widest_type(kinds: Iterable[str]) -> str:
-    """The narrowest type that holds values of all `kinds` exactly."""
-    kinds = set(kinds) - {"void"}
-    if kinds and all(kind.startswith("array<") for kind in kinds):
-        return f"array<{widest_type(kind[6:-1] for kind in kinds)}>"
-    for data_type, holds in (("boolean", {"boolean"}), ("bigint", {"int", "bigint"}), ("double", {"int", "double"})):
-        if kinds and kinds <= holds:
-            return data_type
-    return "string"
-
-
-def _flattened(events: DataFrame, type_of: dict[str, str | None]) -> DataFrame:
-    rows = [{"table_name": table, "event_type": event_type} for table, event_type in type_of.items()]
-    key = F.struct("event_type").alias("key")
-    names = local_frame(events.sparkSession, rows, columns(table_name=TEXT, event_type=TEXT)).select(key, "table_name")
-    parsed = with_columns_once(use_all_cores(events).select("*", key), leaves=object_leaves(F.col("raw")))
-    return lookup(parsed, names, ["key"], ["received_at"], "left").select(
-        F.coalesce("table_name", F.lit(SHARED_TABLE)).alias("table_name"),
-        *_CONTEXT,
-        "leaves",
-        F.when(F.col("leaves").isNull(), F.col("raw")).alias("_unshredded"),
-    )
-
+    """Infer and write the tables of the types in `events`, replacing earlier ones, and then their catalog."""
+    payloads = use_all_cores(events.select("event_type", "raw"))
+    shapes = materialize(payloads.groupBy("event_type", nested_shape(F.col("raw")).alias("shape")).count(), "shapes")
+    sizes = shapes.groupBy("event_type").agg(F.sum("count").alias("events"))
+    frequent = sizes.orderBy(F.desc("events"), "event_type").take(max_tables)
+    type_of = {_table_name(row.event_type): row.event_type for row in frequent}
 
-def _frequent_fields(flat: DataFrame, max_columns: int) -> DataFrame:
-    per_kind = flat.select("table_name", F.inline("leaves")).groupBy("table_name", "path", "kind").count()
-    values = F.sum(F.when(F.col("kind") != "void", F.col("count")).otherwise(0)).alias("value_count")
-    per_field = per_kind.groupBy("table_name", "path").agg(F.collect_set("kind").alias("kinds"), values)
-    rank = F.row_number().over(Window.partitionBy("table_name").orderBy(F.desc("value_count"), "path"))
-    return per_field.withColumn("rank", rank).where(F.col("rank") <= max_columns)
+    tables = _infer_tables(_with_table_name(shapes, type_of), type_of, max_fields)
+    _write_tables(_with_table_name(events.select(*_CONTEXT, "raw"), type_of), tables, deployment.path("payloads/tables"))
+    entries = [dict(zip(_CATALOG.names, entry)) for table in tables for entry in _catalog_entries(table)]
+    payload_catalog(deployment).overwrite(local_frame(deployment.spark, entries, _CATALOG).coalesce(1))
 
 
-def _columns_for(fields: Sequence[T.Row]) -> tuple[PayloadColumn, ...]:
-    return tuple(sorted(PayloadColumn(_column_name(f.path), f.path, widest_type(f.kinds)) for f in fields))
-
-
-def _write_tables(flat: DataFrame, layouts: dict[str, tuple[PayloadColumn, ...]], path: str) -> None:
-    spark = flat.sparkSession
-    numbers = {layout: number for number, layout in enumerate(dict.fromkeys(layouts.values()))}
-    rows = [{"table_name": table, "layout": numbers[layout]} for table, layout in layouts.items()]
-    routes = local_frame(spark, rows, columns(table_name=TEXT, layout=INT))
-    # Sorting the rows into folders first lets each job read its own rows only.
-    routed = scratch_folder(spark, "payload-layouts")
-    write_folders(lookup(flat, routes, ["table_name"], ["received_at"]), routed, ["layout"], keep_others=False)
-
-    def write(layout: tuple[PayloadColumn, ...]) -> None:
-        own_rows = spark.read.schema(flat.schema).parquet(f"{routed}/layout={numbers[layout]}")
-        writer = _typed(own_rows, layout).write.options(**FILE_FORMAT, partitionOverwriteMode="dynamic")
-        writer.mode("overwrite").partitionBy("table_name").parquet(path)
-
-    with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-        for job in [pool.submit(inheritable_thread_target(spark)(write), layout) for layout in numbers]:
-            job.result()
-
-
-def _typed(flat: DataFrame, layout: Sequence[PayloadColumn]) -> DataFrame:
-    values = F.col("values")
-    paths = [column.path for column in layout]
-    return with_columns_once(flat, values=F.map_from_arrays("leaves.path", "leaves.text")).select(
-        "table_name",
-        *_CONTEXT,
-        *[_as_type(values[column.path], column.data_type).alias(column.name) for column in layout],
-        F.map_filter(values, lambda path, _: ~path.isin(paths)).alias("_other_fields"),
-        "_unshredded",
+def _with_table_name(rows: DataFrame, type_of: dict[str, str | None]) -> DataFrame:
+    names = [{"table_name": table, "event_type": event_type} for table, event_type in type_of.items()]
+    key = F.struct("event_type").alias("key")
+    named = local_frame(rows.sparkSession, names, columns(table_name=TEXT, event_type=TEXT)).select(key, "table_name")
+    placed = lookup(rows.select("*", key), named, ["key"], rows.columns, "left")
+    return placed.drop("key").fillna({"table_name": SHARED_TABLE})
+
+
+def _infer_tables(shapes: DataFrame, type_of: dict[str, str | None], max_fields: int) -> list[_PayloadTable]:
+    sizes = sorted(shapes.groupBy("table_name").agg(F.sum("count")).collect())
+    tables = {name: _PayloadTable(name, type_of.get(name), row_count) for name, row_count in sizes}
+
+    values = F.sum(F.when(F.col("kind") != "null", F.col("count")).otherwise(0)).alias("value_count")
+    by_frequency = Window.partitionBy("table_name").orderBy(F.desc("value_count"), "path")
+    places = (
+        shapes.select("table_name", "count", F.inline(nested_values("shape")))
+        .groupBy("table_name", "path")
+        .agg(F.collect_set("kind").alias("kinds"), values)
+        .withColumn("rank", F.row_number().over(by_frequency))
+    )
+    for row in places.where(F.col("rank") <= max_fields + 1).collect():
+        table = tables[row.table_name]
+        if row.rank > max_fields:
+            table.has_all_fields = False
+            continue
+        place = table.payload
+        for step in row.path:
+            place = place.inner[step]
+        place.kinds, place.value_count = set(row.kinds), row.value_count
+    return list(tables.values())
+
+
+def _write_tables(events: DataFrame, tables: Sequence[_PayloadTable], path: str) -> None:
+    """Tables with the same columns are written by one job. Events are sorted into a folder per job first."""
+    spark, alike = events.sparkSession, defaultdict(list)
+    for table in tables:
+        alike[table.payload.fields(), table.has_all_fields].append(table.name)
+    jobs = [{"table_name": name, "job": job} for job, names in enumerate(alike.values()) for name in names]
+    routes = local_frame(spark, jobs, columns(table_name=TEXT, job=INT))
+    routed = scratch_folder(spark, "payloads")
+    write_folders(lookup(events, routes, ["table_name"], _CONTEXT), routed, ["job"], keep_others=False)
+
+    def write(job: int, schema: T.StructType, has_all_fields: bool) -> None:
+        rows = spark.read.schema(events.schema).parquet(escape_glob(f"{routed}/job={job}"))
+        parquet_writer(_typed(rows, schema, has_all_fields), ["table_name"], keep_others=True).save(path)
+
+    run_together(spark, [partial(write, job, *layout) for job, layout in enumerate(alike)])
+
+
+def _typed(events: DataFrame, schema: T.StructType, has_all_fields: bool) -> DataFrame:
+    parsed, renamed = F.col("parsed"), _with_column_names(schema, _TAKEN_NAMES)
+    parts = {
+        "payload": F.when(is_whole(parsed), parsed.cast(with_checks(renamed))),
+        "raw": F.when(~(is_whole(parsed) & F.lit(has_all_fields)), F.col("raw")),
+    }
+    return (
+        events.withColumn("parsed", parse_object(F.col("raw"), schema))
+        .withColumns(parts)
+        .selectExpr("table_name", *_CONTEXT, *[f"payload.`{name}`" for name in renamed.names], "raw")
     )
 
 
-def _as_type(text: Column, data_type: str) -> Column:
-    return F.from_json(text, data_type) if data_type.startswith("array<") else text.cast(data_type)
-
-
-def _table_name(event_type: str | None) -> str:
-    return _safe_name(event_type or "untyped", json.dumps(event_type), bool(event_type) and event_type != SHARED_TABLE)
+def _catalog_entries(table: _PayloadTable) -> Iterator[tuple]:
+    about_table, schema = (table.name, table.event_type, table.row_count), table.payload.fields()
+    if not schema:
+        yield about_table
+    for name, column in zip(schema.names, _with_column_names(schema, _TAKEN_NAMES)):
+        place = table.payload.inner[name]
+        kinds = ",".join(sorted(place.kinds))
+        yield *about_table, column.name, name, column.dataType.simpleString(), kinds, place.value_count
 
 
-def _column_name(path: str) -> str:
-    keys = path[1:].split("/")
-    return _safe_name("__".join(keys), path, all(map(_is_plain, keys)) and keys[0] not in _CONTEXT)
+def _with_column_names(data_type: T.DataType, taken: Sequence[str] = ()) -> T.DataType:
+    if isinstance(data_type, T.ArrayType):
+        return T.ArrayType(_with_column_names(data_type.elementType))
+    if isinstance(data_type, T.StructType):
+        return columns(**{_safe_name(each.name, taken): _with_column_names(each.dataType) for each in data_type})
+    return data_type
 
 
-def _is_plain(name: str) -> bool:
-    return re.fullmatch(r"[a-z][a-z0-9]*(_[a-z0-9]+)*", name) is not None
+def _table_name(event_type: str | None) -> str:
+    return _safe_name(event_type, [SHARED_TABLE])
 
 
-def _safe_name(wanted: str, identity: str, may_stand_alone: bool) -> str:
-    """`wanted` if it is a short lower-case identifier, or else what is left of it with a hash of `identity`.
+def _safe_name(wanted: str | None, taken: Sequence[str]) -> str:
+    """`wanted` if it is a short lower-case identifier that isn't taken, or else what is left of it with its hash.
 
-    Names depend on nothing else, so they stay the same from run to run, and `ms` and `MS` never clash.
+    A name depends on no other, so it stays the same from run to run, and `ms` and `MS` never clash.
     """
-    if may_stand_alone and len(wanted) <= 60 and all(map(_is_plain, wanted.split("__"))):
+    if wanted and wanted not in taken and len(wanted) <= 60 and re.fullmatch(r"[a-z][a-z0-9]*(_[a-z0-9]+)*", wanted):
         return wanted
-    stem = re.sub(r"[^a-z0-9]+", "_", wanted.lower())[:40].strip("_") or "unnamed"
-    return f"{stem}__0{hashlib.sha256(identity.encode()).hexdigest()[:11]}"
+    stem = re.sub(r"[^a-z0-9]+", "_", (wanted or "").lower())[:40].strip("_") or "unnamed"
+    return f"{stem}__{hashlib.sha256(json.dumps(wanted).encode()).hexdigest()[:12]}"

@@ -21,7 +21,8 @@ from tallyhour.plans.shredding import payload_catalog, shred
 from tallyhour.queries import sql_parts as sql
 from tallyhour.queries.extract import Extract
 from tallyhour.schemas import BIGINT, HOUR, INT, ORIGIN, STAGED_ROLLUP, STAMP, columns
-from tallyhour.sources.tables import BY_DAY, FILE_FORMAT, Table
+from tallyhour.sources.folders import FILE_FORMAT
+from tallyhour.sources.tables import BY_DAY, Table
 
 
 def rebuild_rollups_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhour.execution import materialize, use_all_cores, with_columns_once
-from tallyhour.functions.json_objects import object_fields
+from tallyhour.functions.json_shapes import top_level_fields, top_level_shape
 from tallyhour.functions.times import date_text, day_of_hour, hour_text
 from tallyhour.operators.joins import lookup
 from tallyhour.operators.lines import BLANK, bad_lines, is_bad, is_good, parse_lines
@@ -48,20 +48,20 @@ def lines_to_repair(landing: LandingExtract) -> DataFrame:
 
 def field_drift(landing: LandingExtract) -> DataFrame:
     """The top-level fields and JSON types that each folder's lines have, and the declared fields they lack."""
-    objects = with_columns_once(use_all_cores(landing.raw_lines), fields=object_fields(F.col("line_text")))
-    # Most lines of a file have the same shape, so shapes are counted before they are taken apart.
-    shapes = objects.where(F.col("fields").isNotNull()).groupBy("file_id", "fields").count()
+    shape = top_level_shape(F.col("line_text")).alias("shape")
+    shapes = use_all_cores(landing.raw_lines).groupBy("file_id", shape).count()
     missing = F.transform(
         F.array_except(F.lit(EVENT.names), "fields.field_name"),
         lambda name: F.struct(name.alias("field_name"), F.lit("missing").alias("json_type")),
     )
     per_file = (
-        shapes.select("file_id", "count", F.inline(F.concat("fields", missing)))
+        with_columns_once(shapes, fields=top_level_fields("shape"))
+        .select("file_id", "count", F.inline(F.concat("fields", missing)))
         .groupBy("file_id", "field_name", "json_type")
         .agg(F.sum("count").alias("lines"))
     )
     return (
-        per_file.join(landing.files(), "file_id")
+        lookup(per_file, landing.files().select("file_id", *FOLDER), ["file_id"], ["field_name"])
         .groupBy(*FOLDER, "field_name", "json_type", F.col("field_name").isin(EVENT.names).alias("is_declared"))
         .agg(F.sum("lines").alias("line_count"), F.count("*").alias("file_count"))
     )
@@ -98,25 +98,36 @@ def never_listed(landing: LandingExtract) -> DataFrame:
 
 
 def redeliveries(landing: LandingExtract, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
-    """The landing files that repeat, line for line, an earlier file of the same origin."""
-    contents = content_digests(landing.raw_lines, lines_per_block)
-    files = materialize(landing.files().select("file_id", ORIGIN, "last_modified").join(contents, "file_id"), "digests")
-    same = [ORIGIN, "line_count", "digest"]
-    first = F.min(F.struct("last_modified", "file_id"))["file_id"].alias("original_file_id")
-    originals = files.groupBy(*same).agg(first, F.count("*").alias("copies")).where(F.col("copies") > 1)
-    return (
-        lookup(files, originals, same, ["file_id"])
-        .where(F.col("file_id") != F.col("original_file_id"))
-        .select("file_id", "original_file_id", ORIGIN, "line_count")
-    )
+    """The landing files that repeat, line for line, an earlier file of the same origin.
+
+    A sum of line hashes, which needs no shuffle of lines, clears most files. Only those that share
+    it with another have their lines put in order and digested.
+    """
+    files = landing.files().select("file_id", ORIGIN, "last_modified")
+    sums = F.count("*").alias("line_count"), F.sum(F.hash("line_text").cast("decimal(20,0)")).alias("content")
+    suspects = _with_originals(files.join(landing.raw_lines.groupBy("file_id").agg(*sums), "file_id"))
+    suspects = materialize(suspects.select(*files.columns), "suspect-files")
+
+    lines = lookup(landing.raw_lines, suspects.select("file_id"), ["file_id"], ["line_no"], "left_semi")
+    copies = _with_originals(suspects.join(content_digests(lines, lines_per_block), "file_id"))
+    later = copies.where(F.col("file_id") != F.col("original_file_id"))
+    return later.select("file_id", "original_file_id", ORIGIN, "line_count")
+
+
+def _with_originals(files: DataFrame) -> DataFrame:
+    """The files that agree with another in origin, `line_count` and `content`, each with the earliest of its kind."""
+    files, same = materialize(files, "file-contents"), [ORIGIN, "line_count", "content"]
+    earliest = F.min(F.struct("last_modified", "file_id"))["file_id"].alias("original_file_id")
+    originals = files.groupBy(*same).agg(earliest, F.count("*").alias("copies")).where(F.col("copies") > 1)
+    return lookup(files, originals, same, ["file_id"])
 
 
 def content_digests(raw_lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
-    """Each file's `line_count` and a 240-bit `digest` of its lines in order, without gathering a file in one task.
+    """Each file's `line_count` and as `content` a 240-bit digest of its lines in order.
 
     A line is hashed with SHA-256 together with its rank, and the hashes are combined by XOR. Line
     numbers may have gaps, so the rank is the line's place within a block of numbers plus the
-    sizes of the blocks before it.
+    sizes of the blocks before it. No task ever holds more of a file than one block.
     """
     block = ["file_id", "block"]
     blocks = raw_lines.withColumn("block", F.expr(f"line_no div {lines_per_block}"))
@@ -128,4 +139,4 @@ def content_digests(raw_lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK
     ranked = hashed.join(offsets, block).withColumn("rank", rank)
     placed = with_columns_once(ranked, hex=F.sha2(F.concat("text_hash", F.encode(F.hex("rank"), "utf-8")), 256))
     words = [F.bit_xor(F.conv(F.substring("hex", start, 15), 16, 10).cast("long")) for start in (1, 16, 31, 46)]
-    return placed.groupBy("file_id").agg(F.count("*").alias("line_count"), F.array(*words).alias("digest"))
+    return placed.groupBy("file_id").agg(F.count("*").alias("line_count"), F.array(*words).alias("content"))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhour.execution import use_all_cores, with_columns_once
-from tallyhour.functions.json_objects import object_fields, object_values
+from tallyhour.execution import use_all_cores
+from tallyhour.functions.json_objects import keep_minus_zero, parse_fields, whole_field
+from tallyhour.functions.json_shapes import top_level_fields, top_level_shape
 from tallyhour.functions.text import matches_whole
 from tallyhour.functions.times import hour_text
 from tallyhour.operators.rollup import with_hour
@@ -14,12 +15,11 @@ from tallyhour.schemas import HOUR, ORIGIN
 def key_profile(events: DataFrame) -> DataFrame:
     """The top-level fields and JSON types per event type, with when each first and last arrived."""
     payloads = use_all_cores(events.select("event_type", "raw", "received_at"))
-    # Payloads come in few shapes, so shapes are counted before they are taken apart.
-    shapes = payloads.groupBy("event_type", object_fields(F.col("raw")).alias("fields")).agg(
+    shapes = payloads.groupBy("event_type", top_level_shape(F.col("raw")).alias("shape")).agg(
         F.count("*").alias("events"), F.min("received_at").alias("first"), F.max("received_at").alias("last")
     )
     return (
-        shapes.select("*", F.inline("fields"))
+        shapes.select("*", F.inline(top_level_fields("shape")))
         .groupBy("event_type", "field_name", "json_type")
         .agg(
             F.sum("events").alias("event_count"),
@@ -31,12 +31,8 @@ def key_profile(events: DataFrame) -> DataFrame:
 
 def latency_rollup(events: DataFrame) -> DataFrame:
     """Response times per hour, origin and type, from the payloads whose field `ms` is written as 1 to 9 digits."""
-    raw = F.col("raw")
-    # The parser would hand back the number -0 as 0, although it isn't written as plain digits.
-    signed = F.when(raw.contains("-0"), F.regexp_replace(raw, r"([:\s]-0)(?=[,}\s])", "$1.0")).otherwise(raw)
     timed = use_all_cores(with_hour(events).select("hour", ORIGIN, "event_type", "raw"))
-    texts = with_columns_once(timed, text=object_values(signed, ["ms"])["ms"])
-    millis = F.when(matches_whole(F.col("text"), r"\d{1,9}"), F.col("text").try_cast("long"))
+    text = whole_field(F.col("fields"), "ms")
     measures = {
         "event_count": F.count("*"),
         "measured_events": F.count("ms"),
@@ -45,7 +41,8 @@ def latency_rollup(events: DataFrame) -> DataFrame:
         "mean_ms": F.try_divide(F.sum("ms"), F.count("ms")),
     }
     return (
-        texts.withColumn("ms", millis)
+        timed.withColumn("fields", parse_fields(keep_minus_zero(F.col("raw")), ["ms"]))
+        .withColumn("ms", F.when(matches_whole(text, r"\d{1,9}"), text.try_cast("long")))
         .groupBy("hour", ORIGIN, "event_type")
         .agg(*[measure.alias(name) for name, measure in measures.items()])
         .select(hour_text(F.col("hour")).alias(HOUR), ORIGIN, "event_type", *measures)

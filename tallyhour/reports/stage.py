@@ -4,13 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhour.operators.staged import FILE_VERSION, LOADED, judge_files, loaded_versions, lowered_names, path_matches
+from tallyhour.operators.staged import (
+    FILE_VERSION,
+    LOADED,
+    judge_files,
+    loaded_versions,
+    lowered_names,
+    match_columns,
+    path_matches,
+)
 from tallyhour.sources.stage import Stage
 
 
 def file_outcomes(stage: Stage, ledger: DataFrame, pattern: str, table_name: str, schema: T.StructType) -> DataFrame:
     """For every staged file, whether a load into the table would take it and if not, why."""
-    files = stage.describe(stage.listing())
+    files = match_columns(stage.describe(stage.listing()), schema)
     loaded = loaded_versions(ledger, table_name).distinct().withColumn("is_loaded", F.lit(True))
     passed_over = F.when(~path_matches(pattern), "not_matched").when(F.col("is_loaded"), "already_loaded")
     return (

@@ -8,6 +8,15 @@ from functools import cached_property
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# The options of every Parquet write. Pages carry checksums of their own, so on a mounted file system
+# Hadoop is kept from adding a checksum file beside each data file. Other file systems aren't affected.
+FILE_FORMAT = {
+    "compression": "snappy",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 
 def escape_glob(path: str) -> str:
     """`path` for Spark's readers, which would otherwise take characters such as `*` as a pattern."""

@@ -19,9 +19,8 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tallyhour.execution import write_and_read
-from tallyhour.sources.folders import Location, WorkFolder
-from tallyhour.sources.tables import Table, write_folders
+from tallyhour.sources.folders import Location, WorkFolder, escape_glob
+from tallyhour.sources.tables import FILE_SLOT, Table, write_folders
 
 _MANIFEST = "manifest.json"
 
@@ -36,28 +35,48 @@ class Change:
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once, for use within this change."""
-        return write_and_read(rows, (self._folder / f"kept-{uuid.uuid4().hex}").path)
+        return self.save(rows).read()
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add `rows` as new files. They are written once and later moved into the table."""
         saved = self._add_step("append", table)
         write_folders(table.as_stored(rows), saved, table.layout.folders, keep_others=False)
 
-    def replace_folders(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace the folders that `rows` belong in. Returns the saved rows, to be checked within the change."""
-        stored = table.as_stored(rows)
-        return write_and_read(stored, self._add_step("replace", table, schema=stored.schema.jsonValue()))
+    def replace_folders(self, table: Table, rows: DataFrame) -> None:
+        """Replace the folders that `rows` belong in."""
+        if table.is_empty():
+            self.append(table, rows)
+        else:
+            self.replace_folders_from(table, self.save(table.as_stored(rows)))
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Replace the whole content, which stays readable while `rows` are being computed."""
-        stored = table.as_stored(rows)
-        write_and_read(stored, self._add_step("overwrite", table, schema=stored.schema.jsonValue()))
+        if table.is_empty():
+            self.append(table, rows)
+        else:
+            self._add_copy("overwrite", table, self.save(table.as_stored(rows)))
+
+    def save(self, rows: DataFrame) -> Table:
+        """Write `rows` to a table that lasts until this change has been applied."""
+        saved = Table(rows.sparkSession, (self._folder / f"saved-{uuid.uuid4().hex}").path, rows.schema)
+        write_folders(rows, saved.path, [], keep_others=False)
+        return saved
+
+    def replace_folders_from(self, table: Table, source: Table) -> None:
+        """Replace folders by the rows of an unpartitioned `source` that has the stored columns of `table`, or more."""
+        self._add_copy("replace", table, source)
+
+    def _add_copy(self, action: str, table: Table, source: Table) -> None:
+        wanted = {*table.schema.names, *table.layout.folders, FILE_SLOT}
+        schema = T.StructType([column for column in source.schema if column.name in wanted])
+        self._add_step(action, table, source=source.path, schema=schema.jsonValue())
 
     def _add_step(self, action: str, table: Table, **details) -> str:
-        name = f"step-{len(self.steps)}"
+        step = {"action": action, "path": table.path, "folders": table.layout.folders, **details}
+        step.setdefault("source", (self._folder / f"step-{len(self.steps)}").path)
         self.tables.append(table)
-        self.steps.append({"action": action, "rows": name, "path": table.path, "folders": table.layout.folders, **details})
-        return (self._folder / name).path
+        self.steps.append(step)
+        return step["source"]
 
 
 class Journal:
@@ -98,16 +117,16 @@ class Journal:
         if self.has_applied(manifest["id"]):
             return
         for step in manifest["steps"]:
-            self._apply_step(folder / step["rows"], step)
+            self._apply_step(step)
         self._marker(manifest["id"]).create_text("")
 
-    def _apply_step(self, saved: Location, step: dict) -> None:
+    def _apply_step(self, step: dict) -> None:
         if step["action"] == "append":
             target = Location(self._spark, step["path"])
             target.make_folder()
-            saved.merge_into(target)
+            Location(self._spark, step["source"]).merge_into(target)
         else:
-            rows = self._spark.read.schema(T.StructType.fromJson(step["schema"])).parquet(saved.path)
+            rows = self._spark.read.schema(T.StructType.fromJson(step["schema"])).parquet(escape_glob(step["source"]))
             write_folders(rows, step["path"], step["folders"], keep_others=step["action"] == "replace")
 
     def _marker(self, change_id: str) -> Location:

@@ -15,7 +15,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhour.execution import collect_at_most, local_frame, use_all_cores, with_columns_once
+from tallyhour.execution import collect_at_most, estimated_bytes, local_frame, use_all_cores, with_columns_once
 from tallyhour.functions.times import parse_date
 from tallyhour.operators.joins import lookup
 from tallyhour.schemas import BUCKET_OBJECT, ORIGIN, RAW_LINE, TEXT, columns
@@ -30,6 +30,13 @@ LINE_COLUMNS = [*FILE_COLUMNS, "line_no", "line_text"]
 # Folders grow with the calendar and the configured origins; this is 30 origins for nine years.
 MAX_FOLDERS = 100_000
 
+# A zipped byte costs far more to parse than a file costs to open, so files are dealt out to tasks by size.
+READ_SETTINGS = {"spark.sql.files.openCostInBytes": "32k", "spark.sql.files.maxPartitionBytes": "32m"}
+
+# Between these sizes, a file is too large for one task if it holds over twice a core's share of the input.
+_SMALL_FILE_BYTES = 1 << 20
+_LARGE_FILE_BYTES = 64 << 20
+
 
 class Folder(NamedTuple):
     origin: str
@@ -46,11 +53,15 @@ def input_prefix(origin: Column, day: Column) -> Column:
 
 def with_folder(objects: DataFrame) -> DataFrame:
     """Add the `event_origin` and `folder_day` of each `object_key`; both are null unless it has the landing layout."""
-    parts = F.split("object_key", "/", 4)
-    prefix, origin, day = (F.get(parts, index) for index in range(3))
-    laid_out = (F.size(parts) == 4) & (prefix == LANDING_PREFIX) & (origin != "") & parse_date(day).isNotNull()
-    folder = F.when(laid_out, F.struct(origin.alias(ORIGIN), day.alias("folder_day")))
-    return with_columns_once(objects, _folder=folder).select(*objects.columns, "_folder.*")
+    parts = _folder_columns()
+    laid_out = F.col("object_key").rlike(f"^{LANDING_PREFIX}/[^/]+/[^/]+/") & parse_date(parts["folder_day"]).isNotNull()
+    return with_columns_once(objects, **{name: F.when(laid_out, part) for name, part in parts.items()})
+
+
+def _folder_columns() -> dict[str, Column]:
+    """The second and third part of `object_key`."""
+    prefixes = [F.substring_index("object_key", "/", parts) for parts in (2, 3)]
+    return {name: F.substring_index(prefix, "/", -1) for name, prefix in zip(FOLDER, prefixes)}
 
 
 def folders_of(rows: DataFrame) -> list[Folder]:
@@ -112,7 +123,10 @@ class LandingBucket:
         """The lines of all files at any depth below `folders`, which must exist."""
         if not folders:
             return self._nothing().select(*LINE_COLUMNS)
-        return self._as_lines(self.spark.read.text(self._paths(folders), lineSep="\n", recursiveFileLookup=True))
+        scan = self.spark.read.text(self._paths(folders), lineSep="\n", recursiveFileLookup=True)
+        share = estimated_bytes(scan) // self.spark.sparkContext.defaultParallelism
+        large = min(max(2 * share, _SMALL_FILE_BYTES), _LARGE_FILE_BYTES)
+        return self._as_lines(self._with_files(scan).withColumns(_folder_columns()), large)
 
     def stream(self, files_per_batch: int = 10_000) -> DataFrame:
         """The lines of the files that are there and of those that arrive, as a stream."""
@@ -120,14 +134,15 @@ class LandingBucket:
         # A late upload can carry an old modification time, and must not be passed over for it.
         reader = reader.option("maxFileAge", "36500d")
         path = escape_glob((self._location / LANDING_PREFIX).path)
-        return self._as_lines(reader.text(path, lineSep="\n", recursiveFileLookup=True))
+        objects = with_folder(self._with_files(reader.text(path, lineSep="\n", recursiveFileLookup=True)))
+        return self._as_lines(objects.where(F.col(ORIGIN).isin(*self.origins)), _LARGE_FILE_BYTES)
 
     def files(self) -> DataFrame:
         paths = self._paths(self.folders())
         if not paths:
             return self._nothing().select(*BUCKET_OBJECT.names, *FOLDER)
         listing = self.spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
-        return self._with_files(listing).select(*BUCKET_OBJECT.names, *FOLDER)
+        return self._with_files(listing).withColumns(_folder_columns()).select(*BUCKET_OBJECT.names, *FOLDER)
 
     def lines(self, files: DataFrame | None = None) -> DataFrame:
         if files is None:
@@ -153,18 +168,19 @@ class LandingBucket:
         return [escape_glob(f"{self._location.path}/{folder.prefix}") for folder in folders]
 
     def _with_files(self, scan: DataFrame) -> DataFrame:
-        described = scan.select(
+        return scan.select(
             "*",
             path_below(self._location).alias("object_key"),
             F.col("_metadata.file_size").alias("size_bytes"),
             F.col("_metadata.file_modification_time").alias("last_modified"),
-        )
-        landed = with_folder(described).where(F.col(ORIGIN).isin(*self.origins))
-        return landed.withColumn("file_id", F.xxhash64("object_key"))
-
-    def _as_lines(self, scan: DataFrame) -> DataFrame:
-        line = F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line_text")
-        return self._with_files(scan).select(*FILE_COLUMNS, *line)
+        ).withColumn("file_id", F.xxhash64("object_key"))
+
+    def _as_lines(self, scan: DataFrame, large_bytes: int) -> DataFrame:
+        """One task has to unzip a whole file, but the lines of a large one are then shared out for parsing."""
+        line = *FILE_COLUMNS, F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line_text")
+        is_large = F.col("size_bytes") > large_bytes
+        shared = scan.where(is_large).select(*line).repartition(self.spark.sparkContext.defaultParallelism)
+        return scan.where(~is_large).select(*line).union(shared)
 
     def _nothing(self) -> DataFrame:
         return local_frame(self.spark, [], columns(BUCKET_OBJECT, RAW_LINE, event_origin=TEXT, folder_day=TEXT))

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tallyhour.execution import local_frame
 from tallyhour.schemas import BIGINT, RUN_LOG_ENTRY, TEXT, columns
-from tallyhour.sources.folders import Location, escape_glob
-from tallyhour.sources.tables import FILE_FORMAT, by_name
+from tallyhour.sources.folders import FILE_FORMAT, Location, escape_glob
+from tallyhour.sources.tables import by_name
 
 SUCCESS = "SUCCESS"
 FAILURE = "FAILURE"

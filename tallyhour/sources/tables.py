@@ -7,20 +7,17 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhour.execution import local_frame, session_settings
-from tallyhour.operators.joins import lookup
 from tallyhour.schemas import DATE, HOUR, ORIGIN, TEXT, columns
-from tallyhour.sources.folders import Location, escape_glob
+from tallyhour.sources.folders import FILE_FORMAT, Location, escape_glob
 
 # An optional column of written rows: the rows of a folder that agree in it share one file.
 FILE_SLOT = "_file_slot"
 
-FILE_FORMAT = {"compression": "snappy"}
-
 _WRITE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Creating many small files costs time per file, not per byte, so few bytes must not mean few tasks.
@@ -64,6 +61,13 @@ def by_name(rows: DataFrame, schema: T.StructType) -> list[Column]:
     ]
 
 
+def parquet_writer(rows: DataFrame, folders: Sequence[str], keep_others: bool) -> DataFrameWriter:
+    """A writer that replaces the partition folders which `rows` belong in, or else everything at its path."""
+    mode = "dynamic" if keep_others else "static"
+    writer = rows.write.format("parquet").options(**FILE_FORMAT, partitionOverwriteMode=mode)
+    return writer.mode("overwrite").partitionBy(*folders)
+
+
 def write_folders(rows: DataFrame, path: str, folders: Sequence[str], keep_others: bool) -> None:
     """Write `rows` into the partition folders below `path`, replacing only those or everything there.
 
@@ -71,12 +75,11 @@ def write_folders(rows: DataFrame, path: str, folders: Sequence[str], keep_other
     execution splits an hour or origin that is too large for one task.
     """
     with session_settings(rows.sparkSession, _WRITE_SETTINGS):
-        if FILE_SLOT in rows.columns:
+        if folders and FILE_SLOT in rows.columns:
             rows = rows.repartition(*folders, FILE_SLOT).drop(FILE_SLOT)
         elif folders:
             rows = rows.hint("rebalance", *folders[:2])
-        writer = rows.write.options(**FILE_FORMAT, partitionOverwriteMode="dynamic" if keep_others else "static")
-        writer.mode("overwrite").partitionBy(*folders).parquet(path)
+        parquet_writer(rows, folders, keep_others).save(path)
 
 
 @dataclass(frozen=True)
@@ -93,6 +96,9 @@ class Table:
     def location(self) -> Location:
         return Location(self.spark, self.path)
 
+    def is_empty(self) -> bool:
+        return not self.location.children()
+
     def create_if_absent(self) -> Table:
         """Create the empty table, or check that the existing one has these columns and folders."""
         definition = {"columns": self.schema.simpleString(), "folders": list(self.layout.folders)}
@@ -128,42 +134,41 @@ class Table:
         """The stored rows of all other folders than those that `rows` belong in."""
         if not self.layout.folders:
             return self._declared(self._scan([]))
-        folder = F.struct(*self.layout.folders).alias("_folder")
-        touched = rows.withColumns(self._folder_columns()).select(folder).distinct()
-        return self._declared(lookup(self.scan().select("*", folder), touched, ["_folder"], self.schema.names, "left_anti"))
+        touched = self._folder_ids(rows.withColumns(self._folder_columns()))
+        named = touched.take(MAX_NAMED_FOLDERS + 1)
+        if len(named) > MAX_NAMED_FOLDERS:
+            return self._declared(self.scan().join(touched, F.expr(f"{self._folder_id} = folder_id"), "left_anti"))
+        return self._declared(self.scan().where(~self._is_among(named)))
 
     def scan(self, folders: DataFrame | None = None, with_files: bool = False) -> DataFrame:
         """Rows as stored, with their folder columns and optionally their `file_name` and `file_row`.
 
         With `folders`, only those whose values occur in its folder columns are read.
         """
-        levels = self.layout.folders
         everything = [self.location] if self.location.exists() else []
-        if folders is None or not levels:
+        if folders is None or not self.layout.folders:
             return self._scan(everything, with_files)
         top_folders = self.location.children()
         if not top_folders:
             return self._scan([], with_files)
-        folder_id = f"xxhash64({', '.join(levels)})"
-        wanted = folders.selectExpr(f"{levels[0]} AS top", f"{folder_id} AS folder_id").distinct()
-        named = wanted.limit(MAX_NAMED_FOLDERS + 1).collect()
+        wanted = self._folder_ids(folders)
+        named = wanted.take(MAX_NAMED_FOLDERS + 1)
         if len(named) > MAX_NAMED_FOLDERS:
-            return self._scan(everything, with_files).join(wanted, F.expr(f"{folder_id} = folder_id"), "left_semi")
+            is_wanted = F.expr(f"{self._folder_id} = folder_id")
+            return self._scan(everything, with_files).join(wanted, is_wanted, "left_semi")
         tops = {"" if row.top == _EMPTY_FOLDER else row.top for row in named}
         found = [folder for folder in top_folders if _folder_value(folder) in tops]
-        ids = ", ".join(str(row.folder_id) for row in named) or "NULL"
-        return self._scan(found, with_files).where(f"{folder_id} IN ({ids})")
+        return self._scan(found, with_files).where(self._is_among(named))
 
     def with_folder_values(self, stored: DataFrame) -> DataFrame:
         """Give the folder columns of scanned rows the values they were written with."""
         names = [name for name in self.layout.folders if name in stored.columns]
         return stored.withColumns({name: F.when(F.col(name) == _EMPTY_FOLDER, "").otherwise(F.col(name)) for name in names})
 
-    def as_stored(self, rows: DataFrame) -> DataFrame:
-        """`rows` matched to the table's columns by name, with their folder columns."""
+    def as_stored(self, rows: DataFrame, *extra: str) -> DataFrame:
+        """`rows` matched to the table's columns by name, with their folder columns and those named in `extra`."""
         slot = [FILE_SLOT] if FILE_SLOT in rows.columns else []
-        matched = rows.select(*by_name(rows, self.schema), *slot)
-        return matched.withColumns(self._folder_columns())
+        return rows.select(*by_name(rows, self.schema), *slot, *extra).withColumns(self._folder_columns())
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole content."""
@@ -188,6 +193,20 @@ class Table:
         values = zip(self.layout.folders, self.layout.values())
         return {name: F.when(value == "", _EMPTY_FOLDER).otherwise(value) for name, value in values}
 
+    @property
+    def _folder_id(self) -> str:
+        """SQL for one text that tells a folder from all others, null values included."""
+        return f"hex(to_json(array({', '.join(self.layout.folders)})))"
+
+    def _folder_ids(self, folders: DataFrame) -> DataFrame:
+        found = folders.select(*self.layout.folders).distinct()
+        return found.selectExpr(f"{self.layout.folders[0]} AS top", f"{self._folder_id} AS folder_id")
+
+    def _is_among(self, named: Sequence[T.Row]) -> Column:
+        """A test of the folder columns alone, which Spark applies to the listing and not to the rows."""
+        ids = ", ".join(f"'{row.folder_id}'" for row in named)
+        return F.expr(f"{self._folder_id} IN ({ids})") if named else F.lit(False)
+
     def _scan(self, locations: Sequence[Location], with_files: bool = False) -> DataFrame:
         # Declaring the folder columns keeps Spark from turning their text into dates and timestamps.
         schema = columns(self.schema, **dict.fromkeys(self.layout.folders, TEXT))

@@ -7,13 +7,12 @@ it touches, so no state store grows with history.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhour.deployment import ROLLUP_TABLE, Deployment
-from tallyhour.execution import cached
 from tallyhour.operators.lines import with_partition_columns
 from tallyhour.operators.rollup import roll_up
 from tallyhour.operators.warehouse import summed_count
@@ -115,11 +114,12 @@ def start_dedup(deployment: Deployment, events: DataFrame, every: str | None = N
         journal = Journal(table)
         if journal.has_applied(batch_id):
             return
-        firsts = batch.groupBy(*EVENT_IDENTITY).agg(F.min("received_at").alias("received_at"))
-        digested = with_partition_columns(firsts).withColumn("event_digest", _event_digest())
-        with journal.change(batch_id) as change, cached(digested) as candidates:
-            seen = table.read_touched(candidates).select("event_digest")
-            change.append(table, candidates.join(seen, "event_digest", "left_anti"))
+        # Spark applies this limit in every task before it shuffles, so a flood of copies reaches no single task.
+        delivery = F.row_number().over(Window.partitionBy("event_digest").orderBy("received_at"))
+        firsts = batch.withColumn("event_digest", _event_digest()).withColumn("delivery", delivery).where("delivery = 1")
+        with journal.change(batch_id) as change:
+            seen = table.read_touched(with_partition_columns(batch)).select("event_digest")
+            change.append(table, with_partition_columns(firsts.join(seen, "event_digest", "left_anti")))
 
     return start_batches(events, deployment.path("checkpoints/dedup"), write, every)
 
