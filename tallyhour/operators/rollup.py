@@ -11,6 +11,9 @@ from tallyhour.schemas import DATE, HOUR, IDENTIFIER, ORIGIN, STAGED_ROLLUP, STA
 
 ROLLUP_COLUMNS = [name for name in STAGED_ROLLUP.names if name != STAMP]
 
+# All that a rollup reads of an event.
+COUNTED_COLUMNS = ("occurred_at", IDENTIFIER, "another_id", "event_type", ORIGIN)
+
 _GROUP = ("hour", IDENTIFIER, "another_id", "event_type", ORIGIN)
 
 

@@ -85,8 +85,12 @@ def judge_files(files: DataFrame, rows: DataFrame, schema: T.StructType) -> Data
 
 
 def table_rows(files: DataFrame, rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """The rows of `files` with their `stage_file_id` and the columns of `schema`."""
-    cells = _cells_by_name(files, rows, schema)
+    """The rows of loadable `files` with their `stage_file_id` and the columns of `schema`.
+
+    A file that has become unreadable since it was judged fails the job, so no part of it is loaded.
+    """
+    intact = F.assert_true(~F.col("damaged"), "a staged file could not be read a second time").isNull()
+    cells = _cells_by_name(files, rows, schema).where(intact)
     return cells.select("stage_file_id", *[_converted(field).alias(field.name) for field in schema])
 
 

@@ -1,5 +1,6 @@
 """Cleaning, typing and merging rollup rows. Keys compare as exact text, with null equal to null."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
@@ -73,10 +74,16 @@ def merge_on_grain(target: DataFrame, source: DataFrame, stamp: str) -> DataFram
     return merged.withColumns({name: F.when(changed, value).otherwise(F.col(name)) for name, value in fresh.items()})
 
 
+def count_columns(names: Sequence[str]) -> list[str]:
+    """The columns of a stored rollup that are added up when rows are merged."""
+    return [name for name in names if name.endswith("_count")]
+
+
 def add_counts(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Add the rollup `batch` to `stored`, summing every column whose name ends in `_count`. Stamps are dropped."""
-    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in stored.columns if name.endswith("_count")]
-    both = stored.unionByName(batch, allowMissingColumns=True)
+    """Add the rollup `batch` to `stored`, grain by grain. Stamps are dropped."""
+    counts = count_columns(stored.columns)
+    both = stored.select(*GRAIN, *counts).union(batch.select(*GRAIN, *counts))
+    sums = [F.sum(name).alias(name) for name in counts]
     return both.groupBy(*GRAIN).agg(*sums).withColumn(SURROGATE_KEY, surrogate_key())
 
 

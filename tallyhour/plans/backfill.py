@@ -1,4 +1,4 @@
-"""Running many partitions at once: a backfill from the landing files, and a catch-up from the lake.
+"""Running many partitions at once: a backfill from the landing files, and a catch-up or refresh from the lake.
 
 The run log records the partitions in runs of at most twelve. They are computed together, though:
 a day's folder is parsed once and not once for each of its hours.
@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from tallyhour.deployment import Deployment
 from tallyhour.execution import materialize
 from tallyhour.functions.times import key_text
-from tallyhour.operators.grid import events_in, grid, in_batches, named, unfinished
+from tallyhour.operators.grid import CELL, events_in, grid, in_batches, named, unfinished
 from tallyhour.partitions import FIRST_KEY, Hour, HourRange
 from tallyhour.plans.ingest import ingest_folders, outcome_frame
 from tallyhour.plans.loading import load_partitions
 from tallyhour.plans.staging import stage_rollups
+from tallyhour.reports.schedule import stale_cells
 from tallyhour.schemas import DATE, HOUR, ORIGIN
-from tallyhour.sources.journal import Journal
+from tallyhour.sources.journal import recover
 from tallyhour.sources.landing import Folder, folders_of
 from tallyhour.sources.run_log import SKIPPED, SUCCESS, new_run_id
 
@@ -52,14 +53,14 @@ def run_backfill(
         runs = _unfinished_runs(deployment, part, origins)
         with deployment.run_log.step("ingest", runs) as step:
             needed = folders.intersection(folders_of(runs.withColumnRenamed(DATE, "folder_day")))
-            outcomes = ingest_folders(deployment, sorted(needed), cells=runs)
+            outcomes = ingest_folders(deployment, sorted(needed), cells=runs, sole_writer=True)
             by_folder = outcome_frame(deployment.spark, outcomes)
             without_folder = {"status": SKIPPED, "total_target_files": 0}
             step.runs = runs.join(by_folder, [ORIGIN, DATE], "left").fillna(without_folder)
         failed += [outcome.folder for outcome in outcomes if outcome.bad_lines]
         if any(outcome.status == SUCCESS for outcome in outcomes):
             ingested = runs.join(by_folder.where(F.col("status") == SUCCESS), [ORIGIN, DATE], "left_semi")
-            finish_runs(deployment, ingested)
+            _finish_runs(deployment, ingested)
     return failed
 
 
@@ -68,14 +69,20 @@ def catch_up(deployment: Deployment, hours: HourRange, events: DataFrame | None
 
     The events come from the lake unless they are given.
     """
-    runs = _unfinished_runs(deployment, hours)
-    count = runs.count()
-    if count:
-        finish_runs(deployment, runs, events)
-    return count
+    return _finish_runs(deployment, _unfinished_runs(deployment, hours), events)
+
+
+def refresh_stale(deployment: Deployment, events: DataFrame) -> int:
+    """Run the loaded partitions again that received `events` after their last run began, and return their number."""
+    return _finish_runs(deployment, _as_runs(stale_cells(events, deployment.run_log.read()).select(*CELL)), events)
 
 
-def as_runs(cells: DataFrame) -> DataFrame:
+def lake_events(deployment: Deployment, hours: HourRange, origins: Sequence[str] | None = None) -> DataFrame:
+    """The lake's events of `hours`. No folder of another day is listed."""
+    return recover(deployment.lake).read_touched(named(grid(deployment.origin_frame(origins), hours)))
+
+
+def _as_runs(cells: DataFrame) -> DataFrame:
     """Deal grid cells out to new runs. The plan is written down, so it holds while the log grows."""
     parameters = {
         "run_id": F.xxhash64(F.lit(new_run_id()), ORIGIN, "batch_no"),
@@ -86,19 +93,19 @@ def as_runs(cells: DataFrame) -> DataFrame:
     return materialize(named(in_batches(cells)).withColumns(parameters), "runs")
 
 
-def finish_runs(deployment: Deployment, runs: DataFrame, events: DataFrame | None = None) -> None:
-    """Take the rollup and load steps for `runs`. A partition without events is logged as loaded too."""
-    if events is None:
-        Journal(deployment.lake)
-        stage_rollups(deployment, deployment.lake.read_touched(runs), runs)
-    else:
-        stage_rollups(deployment, events_in(events, runs), runs)
-    with deployment.run_log.step("load", runs, deployment.rollups.path):
-        load_partitions(deployment.rollups, deployment.staged_rollups.read_touched(runs))
+def _finish_runs(deployment: Deployment, runs: DataFrame, events: DataFrame | None = None) -> int:
+    """Take the rollup and load steps for the partitions of `runs`, and count them. An empty one is logged too."""
+    count = runs.count()
+    if count:
+        wanted = recover(deployment.lake).read_touched(runs) if events is None else events_in(events, runs)
+        stage_rollups(deployment, wanted, runs)
+        with deployment.run_log.step("load", runs, deployment.rollups.path):
+            load_partitions(deployment.rollups, deployment.staged_rollups.read_touched(runs), sole_writer=True)
+    return count
 
 
 def _unfinished_runs(deployment: Deployment, hours: HourRange, origins: Sequence[str] | None = None) -> DataFrame:
-    return as_runs(unfinished(grid(deployment.origin_frame(origins), hours), deployment.run_log.read()))
+    return _as_runs(unfinished(grid(deployment.origin_frame(origins), hours), deployment.run_log.read()))
 
 
 def _passes(hours: HourRange, days_with_input: Sequence[date], days_per_pass: int) -> Iterator[HourRange]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhour.execution import materialize
 from tallyhour.operators.joins import lookup
-from tallyhour.sources.journal import Journal
+from tallyhour.sources.journal import changing, recover
 from tallyhour.sources.tables import FILE_SLOT, Table
 
 ROWS_PER_FILE = 4_000_000
@@ -21,8 +21,7 @@ def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     folders = list(table.layout.folders)
     if not folders:
         raise ValueError(f"{table.path} has no partition folders to compact")
-    journal = Journal(table)
-    per_file = table.scan(with_files=True).groupBy(*folders, "file_name").count()
+    per_file = recover(table).scan(with_files=True).groupBy(*folders, "file_name").count()
     sizes = F.sum("count").alias("row_count"), F.count("*").alias("file_count")
     found = materialize(per_file.groupBy(*folders).agg(*sizes), "folder-sizes")
 
@@ -36,7 +35,7 @@ def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     place = ["file_name", "file_row"]
     rows = table.scan(fragmented, with_files=True).select("*", folder)
     rows = lookup(rows, fragmented.select(folder, "files_needed"), ["folder"], place)
-    with journal.change() as change:
+    with changing(table) as change:
         copy = change.save(table.as_stored(rows.withColumn(FILE_SLOT, F.pmod(F.xxhash64(*place), "files_needed"))))
         _require_same_counts(fragmented, copy.read(), folders)
         change.replace_folders_from(table, copy)

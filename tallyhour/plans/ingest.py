@@ -14,10 +14,13 @@ from tallyhour.execution import cached, local_frame, session_settings
 from tallyhour.operators.grid import events_in
 from tallyhour.operators.lines import bad_lines, drop_good_text, good_events, is_bad, parse_lines
 from tallyhour.schemas import BIGINT, DATE, ORIGIN, TEXT, columns
-from tallyhour.sources.journal import Change, Journal
+from tallyhour.sources.journal import Change, changing, recover
 from tallyhour.sources.landing import FOLDER, READ_SETTINGS, Folder, Landing, input_prefix
 from tallyhour.sources.run_log import FAILURE, SKIPPED, SUCCESS, new_run_id
 
+# Parsed lines are read only twice, and compressing them for the cache would take as long as parsing them.
+_PARSE_SETTINGS = {**READ_SETTINGS, "spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 _OUTCOME = columns(
     event_origin=TEXT, occurred_at_date_utc=TEXT, status=TEXT, total_target_files=BIGINT, location=TEXT, detail=TEXT
 )
@@ -57,12 +60,16 @@ def outcome_frame(spark: SparkSession, outcomes: Sequence[FolderOutcome]) -> Dat
 def parsed_once(lines: DataFrame, without: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Parse landing lines for all actions of a block, and keep every column except those named in `without`."""
     parsed = drop_good_text(parse_lines(lines)).drop(*without)
-    with session_settings(lines.sparkSession, READ_SETTINGS), cached(parsed):
+    with session_settings(lines.sparkSession, _PARSE_SETTINGS), cached(parsed):
         yield parsed
 
 
 def ingest_folders(
-    deployment: Deployment, folders: Sequence[Folder], own_day_only: bool = True, cells: DataFrame | None = None
+    deployment: Deployment,
+    folders: Sequence[Folder],
+    own_day_only: bool = True,
+    cells: DataFrame | None = None,
+    sole_writer: bool = False,
 ) -> list[FolderOutcome]:
     """Write the events of `folders` to the lake, replacing the partitions they fall in.
 
@@ -76,7 +83,7 @@ def ingest_folders(
     if not filled:
         return list(outcomes.values())
 
-    Journal(deployment.lake)
+    lake = recover(deployment.lake)
     prefix = input_prefix(*map(F.col, FOLDER))
     with parsed_once(landing.read_folders(filled), without=["line_no", "line_text", "object_key"]) as parsed:
         # At most four reasons for each of the given folders.
@@ -87,7 +94,7 @@ def ingest_folders(
             events = good_events(parsed.where(~prefix.isin(rejected)))
             if own_day_only:
                 events = events.where(F.col(DATE) == F.col("folder_day"))
-            deployment.lake.replace_folders(events if cells is None else events_in(events, cells))
+            lake.replace_folders(events if cells is None else events_in(events, cells), sole_writer)
     return list(outcomes.values())
 
 
@@ -95,7 +102,7 @@ def ingest_landing(deployment: Deployment) -> list[FolderOutcome]:
     """Convert the whole landing bucket, each event into the partition of its own time, and log every folder."""
     log = deployment.run_log
     with log.step("ingest", log.new_run(), deployment.lake.path) as step:
-        outcomes = ingest_folders(deployment, deployment.landing.folders(), own_day_only=False)
+        outcomes = ingest_folders(deployment, deployment.landing.folders(), own_day_only=False, sole_writer=True)
         if outcomes:
             runs = outcome_frame(deployment.spark, outcomes).withColumnRenamed(ORIGIN, "data_origin")
             step.runs = runs.withColumn("run_id", F.lit(new_run_id()))
@@ -118,7 +125,7 @@ def append_deliveries(deployment: Deployment, landing: Landing | None = None) ->
     partition. The events, the quarantined lines and the record of the files appear together.
     """
     landing = landing or deployment.landing
-    with Journal(deployment.lake).change() as change:
+    with changing(deployment.lake) as change:
         files = change.keep(landing.files().join(deployment.ingested_files.read(), "object_key", "left_anti"))
         count = files.count()
         if count:

@@ -7,22 +7,22 @@ from tallyhour.deployment import EVENTS_TABLE, ROLLUP_TABLE, Deployment
 from tallyhour.operators.staged import LOAD_FAILED, LOADABLE, LOADED, judge_files, match_columns, new_files, table_rows
 from tallyhour.operators.warehouse import without_partitions
 from tallyhour.schemas import WAREHOUSE_ROLLUP
-from tallyhour.sources.journal import Change, Journal
+from tallyhour.sources.journal import Change, changing, recover
 from tallyhour.sources.run_log import new_run_id
 from tallyhour.sources.stage import Stage
 from tallyhour.sources.tables import BY_PARTITION, Table, by_name
 
 
-def load_partitions(table: Table, rollup: DataFrame) -> None:
+def load_partitions(table: Table, rollup: DataFrame, sole_writer: bool = False) -> None:
     """Create the table if it is absent, and put `rollup` in place of the old rows of its hours and origins.
 
     All other rows stay as they are. Loading the same rollup again has the same result.
     """
-    journal = Journal(table.create_if_absent())
+    table.create_if_absent()
     if table.layout == BY_PARTITION:
-        table.replace_folders(rollup)
+        recover(table).replace_folders(rollup, sole_writer)
         return
-    with journal.change() as change:
+    with changing(table) as change:
         new = change.keep(rollup.select(*by_name(rollup, table.schema)))
         change.replace_folders(table, without_partitions(table.read_touched(new), new).unionByName(new))
 
@@ -41,7 +41,7 @@ def load_stage(deployment: Deployment, stage: Stage, pattern: str, table_name: s
     the same change as the table's rows, so a restart neither loses nor doubles any.
     """
     table = target_table(deployment, table_name).create_if_absent()
-    with Journal(table).change() as change:
+    with changing(table) as change:
         append_files(deployment, change, stage, stage.listing(), pattern, table_name)
     return table
 

@@ -1,4 +1,4 @@
-"""Keeping the rollup table right after the fact: replays, merges, late arrivals and full rebuilds."""
+"""Keeping the rollup table right after the fact: replays, repairs, merges, late arrivals and full rebuilds."""
 
 from __future__ import annotations
 
@@ -9,13 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhour.deployment import Deployment
+from tallyhour.execution import materialize
+from tallyhour.functions.times import hour_number, parse_utc_time
+from tallyhour.operators.grid import events_in
 from tallyhour.operators.lines import BLANK, bad_lines, is_bad, is_good
 from tallyhour.operators.rollup import partitions_of, roll_up, run_stamp, stamped
-from tallyhour.operators.warehouse import add_counts, merge_on_grain
+from tallyhour.operators.warehouse import add_counts, count_columns, merge_on_grain
 from tallyhour.plans.ingest import parsed_once
 from tallyhour.plans.loading import load_partitions
-from tallyhour.schemas import GRAIN, QUARANTINED_LINE, STAMP, SURROGATE_KEY
-from tallyhour.sources.journal import Journal
+from tallyhour.reports.warehouse import reconcile
+from tallyhour.schemas import GRAIN, HOUR, QUARANTINED_LINE, STAMP
+from tallyhour.sources.journal import Change, apply_once, changing, recover
 from tallyhour.sources.landing import Landing
 from tallyhour.sources.tables import Table
 
@@ -27,6 +31,18 @@ def replay(table: Table, events: DataFrame) -> str:
     return stamp
 
 
+def repair(table: Table, events: DataFrame) -> DataFrame:
+    """Replay only the hours and origins whose total in `table` differs from their number of `events`.
+
+    That mends missing, outdated and doubled loads. Partitions without events are left alone, since
+    the table may reach further back than the lake. Returns the differences that were found.
+    """
+    stored = recover(table).read_touched(partitions_of(events))
+    wrong = materialize(reconcile(events, stored).where(F.col("verdict").isin("lake_only", "over", "under")), "repairs")
+    replay(table, events_in(events, wrong.withColumn("hour", hour_number(parse_utc_time(F.col(HOUR))))))
+    return wrong
+
+
 def upsert(deployment: Deployment, events: DataFrame) -> DataFrame:
     """Merge the rollup of `events` into the rollup table, which must have one row per grain.
 
@@ -34,34 +50,34 @@ def upsert(deployment: Deployment, events: DataFrame) -> DataFrame:
     merged table with its `previous_count` and `merge_action`.
     """
     table, verdicts = deployment.rollups.create_if_absent(), ["previous_count", "merge_action"]
-    with Journal(table).change() as change:
-        touched = change.keep(partitions_of(events))
+    with changing(table) as change:
+        touched = materialize(partitions_of(events), "merged-partitions")
         merged = table.as_stored(merge_on_grain(table.read_touched(touched), roll_up(events), run_stamp()), *verdicts)
         # The log of the merge is also the copy from which the table is rewritten.
         log = deployment.table(f"logs/merges/{uuid.uuid4().hex}", merged.schema)
         log.overwrite(merged)
         change.replace_folders_from(table, log)
-    kept = table.read_untouched(log.read()).withColumns(dict(zip(verdicts, (F.col("event_count"), F.lit("kept")))))
+    kept = table.read_untouched(touched).withColumns(dict(zip(verdicts, (F.col("event_count"), F.lit("kept")))))
     report = [*GRAIN, "event_count", *verdicts]
     return log.read().select(*report).union(kept.select(*report))
 
 
-def merge_batch(table: Table, batch_id: str, rollup: DataFrame) -> bool:
-    """Add the counts of a batch of new arrivals to a stored rollup; False if that batch was added before.
+def merge_batch(table: Table, batch_id: str, events: DataFrame, also_count_in: str | None = None) -> bool:
+    """Add a batch of newly arrived `events` to a stored rollup; False if that batch was added before.
 
     Events of any age go to their own hour. History isn't recounted: the batch meets only the
-    stored rows of the folders it touches, all of which get a new stamp.
+    stored rows of the folders it touches, all of which get a new stamp. If the table has further
+    counts beside `event_count`, the batch adds to the one named by `also_count_in`.
     """
-    journal = Journal(table.create_if_absent())
-    if journal.has_applied(batch_id):
-        return False
-    with journal.change(batch_id) as change:
-        if table.is_empty():
-            change.append(table, stamped(add_counts(table.read(), rollup)))
-        else:
-            batch = change.keep(rollup.drop(SURROGATE_KEY))
-            change.replace_folders(table, stamped(add_counts(table.read_touched(batch), batch)))
-    return True
+    added = {name: F.lit(0) for name in count_columns(table.schema.names)}
+    added.update({name: F.col("event_count") for name in ("event_count", also_count_in) if name})
+    batch = roll_up(events).withColumns(added)
+
+    def write(change: Change) -> None:
+        merged = batch if table.is_empty() else add_counts(table.read_touched(partitions_of(events)), batch)
+        change.replace_folders(table, stamped(merged))
+
+    return apply_once(table.create_if_absent(), batch_id, write)
 
 
 @dataclass(frozen=True)
@@ -88,10 +104,11 @@ def rebuild_rollups(deployment: Deployment, landing: Landing | None = None) -> L
     """
     table, log = deployment.rollups.create_if_absent(), deployment.run_log
     lines = (landing or deployment.landing).lines()
-    with log.step("rebuild", log.new_run(), table.path) as step, parsed_once(lines, ["raw", "source"]) as parsed:
-        with Journal(table).change() as change:
+    unused = ["raw", "source", "last_modified", "folder_day"]
+    with log.step("rebuild", log.new_run(), table.path) as step, parsed_once(lines, without=unused) as parsed:
+        with changing(table) as change:
             change.overwrite(table, stamped(roll_up(parsed.where(is_good()))))
-            change.overwrite(rebuild_quarantine(deployment), bad_lines(parsed))
+            change.overwrite(rebuild_quarantine(deployment), bad_lines(parsed).hint("rebalance"))
         timeless = F.col("occurred_at").isNull()
         kinds = F.col("verdict") == BLANK, is_bad(), is_good() & timeless, is_good() & ~timeless
         tally = LineTally(*parsed.agg(F.count("*"), *map(F.count_if, kinds)).first())

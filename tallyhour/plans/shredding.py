@@ -1,83 +1,53 @@
-"""Turning the opaque JSON payloads into typed tables, one per event type.
+"""Turning the opaque JSON payloads into typed tables, one per event type, batch after batch.
 
-Objects become structs and arrays stay arrays. A field gets the narrowest type that holds every
-value it has ever had, so when it drifts its column widens: from bigint to double to text. Nothing
-is lost on the way: a payload that the columns can't hold in full is also kept as it came, in `raw`.
+Schemas are inferred from the shapes of all payloads so far, which are kept as a small table. When
+a schema widens, new files go to a new `schema_version` folder. Old files are never rewritten: they
+are widened when they are read.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
-import re
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
-from functools import partial
+from collections.abc import Iterator, Mapping
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallyhour.deployment import Deployment
-from tallyhour.execution import local_frame, materialize, run_together, scratch_folder, use_all_cores
-from tallyhour.functions.json_objects import is_whole, parse_object, with_checks
-from tallyhour.functions.json_shapes import nested_shape, nested_values
+from tallyhour.execution import local_frame, run_together, session_settings, use_all_cores
+from tallyhour.functions.json_shapes import nested_shape
 from tallyhour.operators.joins import lookup
+from tallyhour.operators.payload_schemas import (
+    PayloadSchema,
+    infer_schemas,
+    safe_name,
+    seniority,
+    widened,
+    with_payload_columns,
+)
+from tallyhour.operators.rollup import run_stamp
 from tallyhour.schemas import BIGINT, INT, RECEIVED_EVENT, TEXT, columns
-from tallyhour.sources.folders import escape_glob
-from tallyhour.sources.tables import Table, parquet_writer, write_folders
+from tallyhour.sources.folders import Location, escape_glob
+from tallyhour.sources.journal import Change, apply_once, recover
+from tallyhour.sources.tables import WRITE_SETTINGS, Table, write_unshuffled
 
-# Types beyond the most frequent share one table, and fields beyond a table's most frequent stay in `raw`.
+# Further types share one table, and a table's further fields stay in `raw`.
 MAX_TABLES = 500
 MAX_FIELDS = 200
 SHARED_TABLE = "other_types"
 
-_CONTEXT = [name for name in RECEIVED_EVENT.names if name != "raw"]
-_TAKEN_NAMES = [*RECEIVED_EVENT.names, "table_name"]
+_FOLDERS = ["table_name", "schema_version"]
 
+_SHAPE = columns(event_type=TEXT, shape=TEXT, events=BIGINT, batch_stamp=TEXT)
+_NAME = columns(table_name=TEXT, event_type=TEXT)
+_ROUTE = columns(table_name=TEXT, schema_version=INT, job=INT)
 _CATALOG = columns(
-    table_name=TEXT,
-    event_type=TEXT,
-    row_count=BIGINT,
-    column_name=TEXT,
-    field_name=TEXT,
-    data_type=TEXT,
-    kinds_seen=TEXT,
-    value_count=BIGINT,
+    _NAME, row_count=BIGINT, column_name=TEXT, field_name=TEXT, data_type=TEXT, kinds_seen=TEXT, value_count=BIGINT
 )
 
-# Each type, with the kinds of values that it holds exactly. Any other mix is text.
-_SCALAR_TYPES = ((T.BooleanType(), {"boolean"}), (BIGINT, {"int", "bigint"}), (T.DoubleType(), {"int", "number"}))
-
-
-@dataclass
-class _Place:
-    """What the payloads of a table hold at one path, and at those below it. Array items are under None."""
-
-    kinds: set[str] = field(default_factory=set)
-    value_count: int = 0
-    inner: dict[str | None, _Place] = field(default_factory=lambda: defaultdict(_Place))
-
-    def fields(self) -> T.StructType:
-        return T.StructType([T.StructField(name, self.inner[name].data_type()) for name in sorted(self.inner)])
-
-    def data_type(self) -> T.DataType:
-        kinds = self.kinds - {"null"}
-        if kinds == {"object"} and self.inner:
-            return self.fields()
-        if kinds == {"array"}:
-            return T.ArrayType(self.inner[None].data_type())
-        return next((scalar for scalar, holds in _SCALAR_TYPES if kinds and kinds <= holds), TEXT)
-
-
-@dataclass
-class _PayloadTable:
-    name: str
-    event_type: str | None
-    row_count: int
-    payload: _Place = field(default_factory=_Place)
-    has_all_fields: bool = True
+# A compressed byte of payload takes far longer to parse than to scan, so tasks get fewer of them.
+_PARSE_SETTINGS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.openCostInBytes": "1m"}
 
 
 def payload_catalog(deployment: Deployment) -> Table:
@@ -86,115 +56,91 @@ def payload_catalog(deployment: Deployment) -> Table:
 
 
 def read_payload_table(deployment: Deployment, table_name: str) -> DataFrame:
-    return deployment.spark.read.parquet(escape_glob(deployment.path(f"payloads/tables/table_name={table_name}")))
+    """All rows of a table in the catalog, with its current schema."""
+    recover(payload_catalog(deployment))
+    folders = Location(deployment.spark, deployment.path(f"payloads/tables/table_name={table_name}")).children()
+    if not folders:
+        raise ValueError(f"there is no payload table {table_name!r}")
+    newest_first = sorted(folders, key=lambda folder: -int(folder.name.partition("=")[2]))
+    current, *earlier = [deployment.spark.read.parquet(escape_glob(folder.path)) for folder in newest_first]
+    return reduce(DataFrame.union, [widened(rows, current.schema) for rows in earlier], current)
 
 
 def shred(
-    deployment: Deployment, events: DataFrame, max_tables: int = MAX_TABLES, max_fields: int = MAX_FIELDS
-) -> None:
-    """Infer and write the tables of the types in `events`, replacing earlier ones, and then their catalog."""
-    payloads = use_all_cores(events.select("event_type", "raw"))
-    shapes = materialize(payloads.groupBy("event_type", nested_shape(F.col("raw")).alias("shape")).count(), "shapes")
-    sizes = shapes.groupBy("event_type").agg(F.sum("count").alias("events"))
-    frequent = sizes.orderBy(F.desc("events"), "event_type").take(max_tables)
-    type_of = {_table_name(row.event_type): row.event_type for row in frequent}
-
-    tables = _infer_tables(_with_table_name(shapes, type_of), type_of, max_fields)
-    _write_tables(_with_table_name(events.select(*_CONTEXT, "raw"), type_of), tables, deployment.path("payloads/tables"))
-    entries = [dict(zip(_CATALOG.names, entry)) for table in tables for entry in _catalog_entries(table)]
-    payload_catalog(deployment).overwrite(local_frame(deployment.spark, entries, _CATALOG).coalesce(1))
-
-
-def _with_table_name(rows: DataFrame, type_of: dict[str, str | None]) -> DataFrame:
-    names = [{"table_name": table, "event_type": event_type} for table, event_type in type_of.items()]
+    deployment: Deployment, batch_id: str, events: DataFrame, max_tables: int = MAX_TABLES, max_fields: int = MAX_FIELDS
+) -> bool:
+    """Add a batch of `events` to the payload tables and update their catalog; False if it was added before."""
+    catalog, history = payload_catalog(deployment), deployment.table("payloads/shapes", _SHAPE)
+
+    def write(change: Change) -> None:
+        new_shapes = change.keep(_count_shapes(events))
+        shapes = history.read().union(new_shapes)
+        type_of = _types_with_tables(shapes, max_tables)
+        shapes = _with_table_name(shapes, type_of)
+        inferred = infer_schemas(shapes, max_fields)
+        row_counts = dict(shapes.groupBy("table_name").sum("events").collect())
+        schemas = {name: inferred[name] for name in sorted(row_counts)}
+
+        named = _with_table_name(events.select(*RECEIVED_EVENT.names), type_of)
+        _write_tables(change, named, schemas, deployment.path("payloads/tables"))
+        entries = [
+            {"table_name": name, "event_type": type_of.get(name), "row_count": row_counts[name], **column}
+            for name, schema in schemas.items()
+            for column in list(_describe_columns(schema)) or [{}]
+        ]
+        change.append(history, new_shapes)
+        change.overwrite(catalog, local_frame(deployment.spark, entries, _CATALOG).coalesce(1))
+
+    return apply_once(catalog, batch_id, write)
+
+
+def _count_shapes(events: DataFrame) -> DataFrame:
+    counts = use_all_cores(events.select("event_type", "raw")).groupBy("event_type", nested_shape(F.col("raw"))).count()
+    return counts.select("*", F.lit(run_stamp())).toDF(*_SHAPE.names)
+
+
+def _types_with_tables(shapes: DataFrame, max_tables: int) -> dict[str, str | None]:
+    sizes = shapes.groupBy("event_type", "batch_stamp").agg(F.sum("events").alias("events"))
+    chosen = sizes.groupBy("event_type").agg(seniority("events")).orderBy("seniority", "event_type").take(max_tables)
+    return {safe_name(row.event_type, [SHARED_TABLE]): row.event_type for row in chosen}
+
+
+def _with_table_name(rows: DataFrame, type_of: Mapping[str, str | None]) -> DataFrame:
+    names = local_frame(rows.sparkSession, [dict(zip(_NAME.names, pair)) for pair in type_of.items()], _NAME)
+    # A struct lets the null type join like any other.
     key = F.struct("event_type").alias("key")
-    named = local_frame(rows.sparkSession, names, columns(table_name=TEXT, event_type=TEXT)).select(key, "table_name")
-    placed = lookup(rows.select("*", key), named, ["key"], rows.columns, "left")
+    placed = lookup(rows.select("*", key), names.select(key, "table_name"), ["key"], rows.columns, "left")
     return placed.drop("key").fillna({"table_name": SHARED_TABLE})
 
 
-def _infer_tables(shapes: DataFrame, type_of: dict[str, str | None], max_fields: int) -> list[_PayloadTable]:
-    sizes = sorted(shapes.groupBy("table_name").agg(F.sum("count")).collect())
-    tables = {name: _PayloadTable(name, type_of.get(name), row_count) for name, row_count in sizes}
-
-    values = F.sum(F.when(F.col("kind") != "null", F.col("count")).otherwise(0)).alias("value_count")
-    by_frequency = Window.partitionBy("table_name").orderBy(F.desc("value_count"), "path")
-    places = (
-        shapes.select("table_name", "count", F.inline(nested_values("shape")))
-        .groupBy("table_name", "path")
-        .agg(F.collect_set("kind").alias("kinds"), values)
-        .withColumn("rank", F.row_number().over(by_frequency))
-    )
-    for row in places.where(F.col("rank") <= max_fields + 1).collect():
-        table = tables[row.table_name]
-        if row.rank > max_fields:
-            table.has_all_fields = False
-            continue
-        place = table.payload
-        for step in row.path:
-            place = place.inner[step]
-        place.kinds, place.value_count = set(row.kinds), row.value_count
-    return list(tables.values())
-
-
-def _write_tables(events: DataFrame, tables: Sequence[_PayloadTable], path: str) -> None:
-    """Tables with the same columns are written by one job. Events are sorted into a folder per job first."""
+def _write_tables(change: Change, events: DataFrame, schemas: Mapping[str, PayloadSchema], path: str) -> None:
+    """Tables with the same columns are written by one job. One scan first sorts the events into a folder per job."""
     spark, alike = events.sparkSession, defaultdict(list)
-    for table in tables:
-        alike[table.payload.fields(), table.has_all_fields].append(table.name)
-    jobs = [{"table_name": name, "job": job} for job, names in enumerate(alike.values()) for name in names]
-    routes = local_frame(spark, jobs, columns(table_name=TEXT, job=INT))
-    routed = scratch_folder(spark, "payloads")
-    write_folders(lookup(events, routes, ["table_name"], _CONTEXT), routed, ["job"], keep_others=False)
-
-    def write(job: int, schema: T.StructType, has_all_fields: bool) -> None:
-        rows = spark.read.schema(events.schema).parquet(escape_glob(f"{routed}/job={job}"))
-        parquet_writer(_typed(rows, schema, has_all_fields), ["table_name"], keep_others=True).save(path)
-
-    run_together(spark, [partial(write, job, *layout) for job, layout in enumerate(alike)])
-
-
-def _typed(events: DataFrame, schema: T.StructType, has_all_fields: bool) -> DataFrame:
-    parsed, renamed = F.col("parsed"), _with_column_names(schema, _TAKEN_NAMES)
-    parts = {
-        "payload": F.when(is_whole(parsed), parsed.cast(with_checks(renamed))),
-        "raw": F.when(~(is_whole(parsed) & F.lit(has_all_fields)), F.col("raw")),
-    }
-    return (
-        events.withColumn("parsed", parse_object(F.col("raw"), schema))
-        .withColumns(parts)
-        .selectExpr("table_name", *_CONTEXT, *[f"payload.`{name}`" for name in renamed.names], "raw")
-    )
-
-
-def _catalog_entries(table: _PayloadTable) -> Iterator[tuple]:
-    about_table, schema = (table.name, table.event_type, table.row_count), table.payload.fields()
-    if not schema:
-        yield about_table
-    for name, column in zip(schema.names, _with_column_names(schema, _TAKEN_NAMES)):
-        place = table.payload.inner[name]
-        kinds = ",".join(sorted(place.kinds))
-        yield *about_table, column.name, name, column.dataType.simpleString(), kinds, place.value_count
-
-
-def _with_column_names(data_type: T.DataType, taken: Sequence[str] = ()) -> T.DataType:
-    if isinstance(data_type, T.ArrayType):
-        return T.ArrayType(_with_column_names(data_type.elementType))
-    if isinstance(data_type, T.StructType):
-        return columns(**{_safe_name(each.name, taken): _with_column_names(each.dataType) for each in data_type})
-    return data_type
-
-
-def _table_name(event_type: str | None) -> str:
-    return _safe_name(event_type, [SHARED_TABLE])
-
-
-def _safe_name(wanted: str | None, taken: Sequence[str]) -> str:
-    """`wanted` if it is a short lower-case identifier that isn't taken, or else what is left of it with its hash.
-
-    A name depends on no other, so it stays the same from run to run, and `ms` and `MS` never clash.
-    """
-    if wanted and wanted not in taken and len(wanted) <= 60 and re.fullmatch(r"[a-z][a-z0-9]*(_[a-z0-9]+)*", wanted):
-        return wanted
-    stem = re.sub(r"[^a-z0-9]+", "_", (wanted or "").lower())[:40].strip("_") or "unnamed"
-    return f"{stem}__{hashlib.sha256(json.dumps(wanted).encode()).hexdigest()[:12]}"
+    for name, schema in schemas.items():
+        alike[schema.json_fields, schema.has_all_fields].append(name)
+    jobs = list(alike.values())
+    routes = [(name, schemas[name].version, job) for job, names in enumerate(jobs) for name in names]
+    route_of_table = local_frame(spark, [dict(zip(_ROUTE.names, route)) for route in routes], _ROUTE)
+    routed = lookup(events, route_of_table, ["table_name"], RECEIVED_EVENT.names)
+    sorted_events = Location(spark, change.new_folder())
+
+    def write(source: Location, target: str) -> None:
+        schema = schemas[jobs[int(source.name.partition("=")[2])][0]]
+        rows = spark.read.schema(routed.drop("job").schema).parquet(escape_glob(source.path))
+        write_unshuffled(with_payload_columns(rows, schema), target, _FOLDERS)
+
+    with session_settings(spark, {**WRITE_SETTINGS, **_PARSE_SETTINGS}):
+        write_unshuffled(routed, sorted_events.path, ["job"])
+        run_together(spark, [partial(write, source, change.additions_to(path)) for source in sorted_events.children()])
+
+
+def _describe_columns(schema: PayloadSchema) -> Iterator[dict]:
+    for field_name, column in zip(schema.json_fields.names, schema.table_columns):
+        seen = schema.seen.inner[field_name]
+        yield {
+            "column_name": column.name,
+            "field_name": field_name,
+            "data_type": column.dataType.simpleString(),
+            "kinds_seen": ",".join(sorted(seen.kinds)),
+            "value_count": seen.value_count,
+        }

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhour.deployment import Deployment
 from tallyhour.operators.rollup import roll_up, stamped
+from tallyhour.sources.journal import recover
 from tallyhour.sources.tables import FILE_SLOT
 
 
@@ -15,24 +16,30 @@ def stage_rollups(deployment: Deployment, events: DataFrame, runs: DataFrame | N
     """
     log, stage = deployment.run_log, deployment.staged_rollups
     with log.step("rollup", log.new_run() if runs is None else runs, stage.path):
-        stage.replace_folders(stamped(roll_up(events)))
+        stage.replace_folders(stamped(roll_up(events)), sole_writer=True)
 
 
 def stage_partition(
-    deployment: Deployment, target_date: str, target_hour: str, origin: str, run: DataFrame | None = None
+    deployment: Deployment,
+    target_date: str,
+    target_hour: str,
+    origin: str,
+    run: DataFrame | None = None,
+    one_file: bool = False,
 ) -> DataFrame:
-    """Roll up one partition of the lake, stage it as a single file and return that file's rows.
+    """Roll up one partition of the lake, reading no other folder, stage it and return the staged rows.
 
-    Only the partition's own folder is read. The counting is parallel; just the finished counts
-    meet in the task that writes the file.
+    With `one_file` the counting is still parallel, but the finished counts meet in a single task.
+    Otherwise a large rollup is written as several files.
     """
     log, stage = deployment.run_log, deployment.staged_rollups
     if run is None:
         run = log.new_run(data_origin=origin, target_hour=target_hour)
     with log.step("rollup", run, stage.path) as step:
-        events = deployment.lake.read_folder(target_date, target_hour, origin)
+        events = recover(deployment.lake).read_folder(target_date, target_hour, origin)
         step.total_target_files = len(events.inputFiles())
-        stage.replace_folders(stamped(roll_up(events)).withColumn(FILE_SLOT, F.lit(0)))
+        rollup = stamped(roll_up(events))
+        stage.replace_folders(rollup.withColumn(FILE_SLOT, F.lit(0)) if one_file else rollup)
         staged = stage.read_folder(target_date, target_hour, origin)
-        step.location = next(iter(staged.inputFiles()), stage.path)
+        step.location = next((file.rpartition("/")[0] for file in staged.inputFiles()), stage.path)
     return staged

@@ -7,16 +7,17 @@ from tallyhour.execution import use_all_cores
 from tallyhour.operators.feeds import map_user_feed
 from tallyhour.operators.lines import with_partition_columns
 from tallyhour.operators.rollup import ROLLUP_COLUMNS, roll_up
-from tallyhour.plans.backfill import catch_up, run_backfill
+from tallyhour.plans.backfill import catch_up, refresh_stale, run_backfill
 from tallyhour.plans.hourly import run_hour
 from tallyhour.plans.ingest import ingest_landing
 from tallyhour.plans.loading import load_stage
 from tallyhour.plans.staging import stage_partition, stage_rollups
 from tallyhour.queries import sql_parts as sql
 from tallyhour.queries.extract import PERIOD, Extract
+from tallyhour.queries.schedule import STALE_PARTITIONS_SQL
 from tallyhour.schemas import PARTITIONED_EVENT, WAREHOUSE_ROLLUP
 from tallyhour.sources.stage import EVENT_FILES, ROLLUP_FILES
-from tallyhour.sources.tables import FLAT, by_name
+from tallyhour.sources.tables import BY_DAY, FLAT, by_name
 
 
 def hourly_activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +71,21 @@ WITH {sql.LAKE}, {sql.UNFINISHED}, behind AS (FROM lake SEMI JOIN unfinished USI
 {sql.rollup_of("behind", "DECIMAL(38, 0)")}"""
 
 
+def refresh_stale_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll up, stage and load again the partitions that got events after their last run, into an empty table."""
+    extract = Extract(spark, data_dir)
+    deployment = extract.trial(rollup_layout=BY_DAY)
+    deployment.run_log.append(extract["run_steps"])
+    refresh_stale(deployment, extract.events)
+    return deployment.rollups.read().select(*ROLLUP_COLUMNS)
+
+
+REFRESH_STALE_PARTITIONS_SQL = f"""
+WITH {sql.LAKE}, stale AS (SELECT target_hour::TIMESTAMP AS hour, event_origin FROM ({STALE_PARTITIONS_SQL})),
+outdated AS (FROM lake SEMI JOIN stale USING (hour, event_origin))
+{sql.rollup_of("outdated", "DECIMAL(38, 0)")}"""
+
+
 def ingest_partitioned_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the landing folders that have no bad line to a partitioned lake, and return its events."""
     deployment = Extract(spark, data_dir).trial_with_bucket()
@@ -108,7 +124,7 @@ def rollup_one_partition(
     extract = Extract(spark, data_dir)
     deployment = extract.trial()
     deployment.lake.overwrite(with_partition_columns(extract.events))
-    return stage_partition(deployment, target_date, target_hour, origin).select(*ROLLUP_COLUMNS)
+    return stage_partition(deployment, target_date, target_hour, origin, one_file=True).select(*ROLLUP_COLUMNS)
 
 
 ROLLUP_ONE_PARTITION_SQL = f"""
@@ -148,6 +164,17 @@ SELECT * REPLACE (try_cast(event_count AS DECIMAL(38, 0)) AS event_count)
 FROM (SELECT {_cells(WAREHOUSE_ROLLUP.names)} FROM loaded)"""
 
 
+def stage_and_load_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the lake's rollup, then append those Parquet files to an empty table with every check of a load."""
+    extract = Extract(spark, data_dir)
+    deployment = extract.trial(rollup_layout=FLAT)
+    stage_rollups(deployment, extract.events)
+    return load_stage(deployment, deployment.stage, ROLLUP_FILES, ROLLUP_TABLE).read().select(*ROLLUP_COLUMNS)
+
+
+STAGE_AND_LOAD_ROLLUPS_SQL = f"WITH {sql.LAKE} {sql.rollup_of('lake', 'DECIMAL(38, 0)')}"
+
+
 def load_events_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the staged event files that are new and sound to an empty `events_raw`, by column name."""
     return _load(Extract(spark, data_dir), EVENT_FILES, EVENTS_TABLE)

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhour.plans.run_history import purge_canceled
 from tallyhour.queries import sql_parts as sql
 from tallyhour.queries.extract import PERIOD, Extract
 from tallyhour.reports import schedule
+from tallyhour.schemas import RUN_STEP
 
 _TARGET_HOUR = f"{sql.hour_text('hour')} AS target_hour"
 
@@ -114,6 +116,21 @@ SELECT {sql.date_text(sql.utc("started_at"))} AS run_date, data_origin, step_nam
 FROM run_steps GROUP BY ALL"""
 
 
+def purge_canceled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the runs that were canceled before they loaded anything out of the run log, and return what is left."""
+    extract = Extract(spark, data_dir)
+    log = extract.trial().run_log
+    log.append(extract["run_steps"])
+    purge_canceled(log, dry_run=False)
+    return log.read().select(*RUN_STEP.names)
+
+
+PURGE_CANCELED_RUNS_SQL = """
+SELECT * FROM run_steps
+WHERE run_id NOT IN (SELECT run_id FROM run_steps WHERE status = 'CANCELED')
+    OR run_id IN (SELECT run_id FROM run_steps WHERE step_name = 'load' AND status = 'SUCCESS')"""
+
+
 def hourly_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partitions whose event count is far from what the origin usually sends at that hour of day."""
     extract = Extract(spark, data_dir)

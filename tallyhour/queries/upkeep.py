@@ -11,18 +11,17 @@ from tallyhour.execution import collect_at_most, local_frame, materialize
 from tallyhour.functions.times import day_number, hour_number, hour_text, start_of
 from tallyhour.operators.joins import lookup
 from tallyhour.operators.lines import with_partition_columns
-from tallyhour.operators.rollup import ROLLUP_COLUMNS, roll_up, roll_up_distinct
+from tallyhour.operators.rollup import ROLLUP_COLUMNS, roll_up_distinct
 from tallyhour.operators.warehouse import daily_rollup, latest_loads, latest_per_grain, typed_rollups
 from tallyhour.partitions import FIRST_HOUR, Hour
 from tallyhour.plans.compaction import ROWS_PER_FILE, compact
 from tallyhour.plans.ingest import append_deliveries
-from tallyhour.plans.maintenance import merge_batch, rebuild_rollups, replay, upsert
+from tallyhour.plans.maintenance import merge_batch, rebuild_rollups, repair, replay, upsert
 from tallyhour.plans.shredding import payload_catalog, shred
 from tallyhour.queries import sql_parts as sql
 from tallyhour.queries.extract import Extract
 from tallyhour.schemas import BIGINT, HOUR, INT, ORIGIN, STAGED_ROLLUP, STAMP, columns
-from tallyhour.sources.folders import FILE_FORMAT
-from tallyhour.sources.tables import BY_DAY, Table
+from tallyhour.sources.tables import BY_DAY, Table, write_unshuffled
 
 
 def rebuild_rollups_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +52,26 @@ UNION ALL
 SELECT {sql.ROLLUP_COLUMNS}, false FROM warehouse_rollups ANTI JOIN fresh USING (occurred_at_hour_utc, event_origin)"""
 
 
+def repair_warehouse_from_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay only the hours and origins whose total in the rollup table differs from the lake's; return the table."""
+    extract = Extract(spark, data_dir)
+    table = extract.trial(rollup_layout=BY_DAY).rollups
+    table.overwrite(extract["warehouse_rollups"])
+    repair(table, extract.events)
+    return table.read().select(*ROLLUP_COLUMNS)
+
+
+REPAIR_WAREHOUSE_FROM_LAKE_SQL = f"""
+WITH {sql.LAKE}, fresh AS ({sql.rollup_of("lake", "DECIMAL(38, 0)")}),
+wrong AS (
+    SELECT occurred_at_hour_utc, event_origin, sum(event_count) FROM fresh GROUP BY ALL
+    EXCEPT
+    SELECT occurred_at_hour_utc, event_origin, sum(event_count) FROM warehouse_rollups GROUP BY ALL)
+SELECT * FROM fresh SEMI JOIN wrong USING (occurred_at_hour_utc, event_origin)
+UNION ALL
+SELECT {sql.ROLLUP_COLUMNS} FROM warehouse_rollups ANTI JOIN wrong USING (occurred_at_hour_utc, event_origin)"""
+
+
 def upsert_rollups_on_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the lake's rollup into the table, first reduced to one row per grain, and tell what became of each row."""
     extract = Extract(spark, data_dir)
@@ -89,9 +108,9 @@ def merge_late_events(
     table = extract.trial().warehouse_table("running_rollup", columns(STAGED_ROLLUP, base_count=BIGINT), BY_DAY)
     before = [F.col("received_at") < start_of(Hour.first_of(day)) for day in batch_starts] + [F.lit(True)]
 
-    merge_batch(table, "base", roll_up(extract.events.where(before[0])).withColumn("base_count", F.col("event_count")))
+    merge_batch(table, "base", extract.events.where(before[0]), also_count_in="base_count")
     for day, before_start, before_end in zip(batch_starts, before, before[1:]):
-        merge_batch(table, f"from-{day}", roll_up(extract.events.where(~before_start & before_end)))
+        merge_batch(table, f"from-{day}", extract.events.where(~before_start & before_end))
     return table.read().select(*ROLLUP_COLUMNS, "base_count")
 
 
@@ -152,10 +171,10 @@ def _write_by_arrival_day(lake: Table, events: DataFrame) -> None:
     firsts = accumulate(tasks, initial=0)
     plan = [{"day": day, "tasks": count, "first_task": first} for (day, _), count, first in zip(days, tasks, firsts)]
 
-    planned = lookup(arrived, local_frame(lake.spark, plan, columns(day=BIGINT, tasks=INT, first_task=INT)), ["day"], ["raw"])
+    tasks_by_day = local_frame(lake.spark, plan, columns(day=BIGINT, tasks=INT, first_task=INT))
     task = F.col("first_task") + F.pmod(F.hash(*events.columns), "tasks")
-    rows = lake.as_stored(planned.repartitionById(max(sum(tasks), 1), task))
-    rows.write.options(**FILE_FORMAT).partitionBy(*lake.layout.folders).parquet(lake.path)
+    dealt_out = lookup(arrived, tasks_by_day, ["day"], ["raw"]).repartitionById(max(sum(tasks), 1), task)
+    write_unshuffled(lake.as_stored(dealt_out), lake.path, lake.layout.folders)
 
 
 def keep_latest_loads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,5 +239,5 @@ def shred_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the payloads into one typed table per event type, and return the catalog of those tables' columns."""
     extract = Extract(spark, data_dir)
     deployment = extract.trial()
-    shred(deployment, extract.events)
+    shred(deployment, "extract", extract.events)
     return payload_catalog(deployment).read()

@@ -28,19 +28,22 @@ def subtotals(events: DataFrame) -> DataFrame:
     """Events and distinct identifiers for every subset of day, origin and type.
 
     `total_level` adds 4, 2 and 1 for those of them that are summed over, which tells a subtotal
-    from a null type.
+    from a null type. An identifier's counts are brought into one task before they are repeated for
+    the eight levels, so the repeated rows are never shuffled.
     """
-    dimensions = ["day", ORIGIN, "event_type"]
+    dimensions = {"day": 4, ORIGIN: 2, "event_type": 1}
     dated = events.where(F.col("occurred_at").isNotNull()).withColumn("day", day_number("occurred_at"))
+    kept = {name: F.when(F.col("total_level").bitwiseAND(bit) == 0, F.col(name)) for name, bit in dimensions.items()}
     return (
         dated.groupBy(*dimensions, IDENTIFIER)
         .count()
-        .cube(*dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias("total_level"),
-            F.sum("count").alias("event_count"),
-            F.count_distinct(IDENTIFIER).alias("identifiers"),
-        )
+        .repartition(IDENTIFIER)
+        .withColumn("total_level", F.explode(F.sequence(F.lit(0), F.lit(7))))
+        .withColumns(kept)
+        .groupBy("total_level", *dimensions, IDENTIFIER)
+        .agg(F.sum("count").alias("events"))
+        .groupBy("total_level", *dimensions)
+        .agg(F.sum("events").alias("event_count"), F.count(IDENTIFIER).alias("identifiers"))
         .select("total_level", _activity_date(), ORIGIN, "event_type", "event_count", "identifiers")
     )
 

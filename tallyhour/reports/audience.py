@@ -13,6 +13,9 @@ _SKETCH_BITS = 14
 # With this many counters, a frequency is off by less than 0.02% of all events.
 _COUNTERS = 20_000
 
+# Every task of a scan hands in a sketch per group. Where groups are few, these are merged in this many lanes first.
+_MERGE_LANES = 256
+
 
 def hourly_sketches(events: DataFrame) -> DataFrame:
     """Per `hour` and origin, the `event_count` and a HyperLogLog sketch of the `identifiers` of at most 17 KB."""
@@ -38,11 +41,16 @@ def active_by_period(sketches: DataFrame) -> DataFrame:
 def heavy_identifiers(events: DataFrame, min_share: float = 0.0015) -> DataFrame:
     """The identifiers with about `min_share` or more of their origin's events, by a frequent-items sketch."""
     most_possible = int(1 / min_share) + _COUNTERS // 100
-    leaders = F.call_function("approx_top_k", F.col(IDENTIFIER), F.lit(most_possible), F.lit(_COUNTERS))
+    counters = F.lit(_COUNTERS)
+    sketch = F.call_function("approx_top_k_accumulate", F.col(IDENTIFIER), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(most_possible))
     return (
-        events.where(F.col(IDENTIFIER).isNotNull())
+        _in_lanes(events.where(F.col(IDENTIFIER).isNotNull()))
+        .groupBy(ORIGIN, "lane")
+        .agg(sketch.alias("sketch"), F.count("*").alias("events"))
         .groupBy(ORIGIN)
-        .agg(leaders.alias("leaders"), F.count("*").alias("origin_events"))
+        .agg(leaders.alias("leaders"), F.sum("events").alias("origin_events"))
         .select(ORIGIN, F.inline("leaders").alias(IDENTIFIER, "approx_events"), "origin_events")
         .where(F.col("approx_events") >= min_share * F.col("origin_events"))
     )
@@ -55,9 +63,11 @@ def origin_overlap(events: DataFrame) -> DataFrame:
     which is more precise than subtracting estimates.
     """
     weekly = (
-        attributed(events)
-        .groupBy(monday_of(F.col("day")).alias("monday"), ORIGIN)
-        .agg(F.theta_sketch_agg(IDENTIFIER, _SKETCH_BITS))
+        _in_lanes(attributed(events))
+        .groupBy(monday_of(F.col("day")).alias("monday"), ORIGIN, "lane")
+        .agg(F.theta_sketch_agg(IDENTIFIER, _SKETCH_BITS).alias("sketch"))
+        .groupBy("monday", ORIGIN)
+        .agg(F.theta_union_agg("sketch", _SKETCH_BITS))
     )
     either = _estimate(F.theta_union("a", "b", _SKETCH_BITS))
     both = F.least(_estimate(F.theta_intersection("a", "b")), either)
@@ -75,5 +85,9 @@ def origin_overlap(events: DataFrame) -> DataFrame:
     )
 
 
+def _in_lanes(events: DataFrame) -> DataFrame:
+    return events.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+
+
 def _estimate(sketch: Column) -> Column:
     return F.theta_sketch_estimate(sketch).cast("long")

@@ -2,21 +2,22 @@
 
 Repeating an append doubles rows, and a stop while a folder is rewritten from its own content
 loses them. So a change first saves all its rows beside the table and then writes a manifest. Only
-after that are the tables touched, in steps that can be repeated. The next job that opens the
-journal finishes a change that has a manifest, and never sees one that hasn't.
+after that are the tables touched, in steps that can be repeated. The next job on the table
+finishes a change that has a manifest, and never sees one that hasn't.
 
-One job at a time may change a table through its journal.
+One job at a time may change a table through its journal. Side tables, such as a ledger, change
+through the journal of the table they describe.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tallyhour.sources.folders import Location, WorkFolder, escape_glob
@@ -33,14 +34,30 @@ class Change:
         self.steps: list[dict] = []
         self.tables: list[Table] = []
 
+    def save(self, rows: DataFrame) -> Table:
+        """Write `rows` to a table that lasts until this change has been applied."""
+        saved = Table(rows.sparkSession, self.new_folder(), rows.schema)
+        write_folders(rows, saved.path, [])
+        return saved
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once, for use within this change."""
         return self.save(rows).read()
 
+    def new_folder(self) -> str:
+        """An unused path that lasts until this change has been applied."""
+        return (self._folder / uuid.uuid4().hex).path
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add `rows` as new files. They are written once and later moved into the table."""
-        saved = self._add_step("append", table)
-        write_folders(table.as_stored(rows), saved, table.layout.folders, keep_others=False)
+        self.tables.append(table)
+        write_folders(table.as_stored(rows), self.additions_to(table.path), table.layout.folders)
+
+    def additions_to(self, path: str) -> str:
+        """A new folder whose files, with their partition folders, will be moved to `path`."""
+        source = self.new_folder()
+        self.steps.append({"action": "append", "source": source, "path": path})
+        return source
 
     def replace_folders(self, table: Table, rows: DataFrame) -> None:
         """Replace the folders that `rows` belong in."""
@@ -49,6 +66,10 @@ class Change:
         else:
             self.replace_folders_from(table, self.save(table.as_stored(rows)))
 
+    def replace_folders_from(self, table: Table, source: Table) -> None:
+        """Replace folders by the rows of an unpartitioned `source` that has the stored columns of `table`, or more."""
+        self._add_copy("replace", table, source)
+
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Replace the whole content, which stays readable while `rows` are being computed."""
         if table.is_empty():
@@ -56,78 +77,74 @@ class Change:
         else:
             self._add_copy("overwrite", table, self.save(table.as_stored(rows)))
 
-    def save(self, rows: DataFrame) -> Table:
-        """Write `rows` to a table that lasts until this change has been applied."""
-        saved = Table(rows.sparkSession, (self._folder / f"saved-{uuid.uuid4().hex}").path, rows.schema)
-        write_folders(rows, saved.path, [], keep_others=False)
-        return saved
-
-    def replace_folders_from(self, table: Table, source: Table) -> None:
-        """Replace folders by the rows of an unpartitioned `source` that has the stored columns of `table`, or more."""
-        self._add_copy("replace", table, source)
-
     def _add_copy(self, action: str, table: Table, source: Table) -> None:
         wanted = {*table.schema.names, *table.layout.folders, FILE_SLOT}
         schema = T.StructType([column for column in source.schema if column.name in wanted])
-        self._add_step(action, table, source=source.path, schema=schema.jsonValue())
-
-    def _add_step(self, action: str, table: Table, **details) -> str:
-        step = {"action": action, "path": table.path, "folders": table.layout.folders, **details}
-        step.setdefault("source", (self._folder / f"step-{len(self.steps)}").path)
+        layout = {"schema": schema.jsonValue(), "folders": table.layout.folders}
         self.tables.append(table)
-        self.steps.append(step)
-        return step["source"]
-
-
-class Journal:
-    """The changes of one table and of the side tables, such as ledgers, that change with it."""
-
-    def __init__(self, table: Table) -> None:
-        """Open the journal and finish the change, if any, that an earlier job was stopped in."""
-        self._spark = table.spark
-        root = Location(table.spark, f"{table.path}.journal")
-        self._pending, self._applied = root / "pending", root / "applied"
-        for folder in self._pending.children():
-            if (folder / _MANIFEST).exists():
-                self._publish(folder)
-                table.refresh()
-
-    def has_applied(self, change_id: str) -> bool:
-        return self._marker(change_id).exists()
-
-    @contextmanager
-    def change(self, change_id: str | None = None) -> Iterator[Change]:
-        """Collect writes and apply them when the block ends. If it raises, no table has changed."""
-        name = uuid.uuid4().hex
-        folder = WorkFolder(self._pending, name)
-        change = Change(folder)
-        try:
-            yield change
-        except Exception:
-            folder.remove()
-            raise
-        (folder / _MANIFEST).create_text(json.dumps({"id": change_id or name, "steps": change.steps}))
-        self._publish(folder)
+        self.steps.append({"action": action, "source": source.path, "path": table.path, **layout})
+
+
+@contextmanager
+def changing(table: Table, change_id: str | None = None) -> Iterator[Change]:
+    """Collect writes and apply them when the block ends. If it raises, no table has changed."""
+    recover(table)
+    name = uuid.uuid4().hex
+    folder = WorkFolder(_journal(table) / "pending", name)
+    change = Change(folder)
+    try:
+        yield change
+    except Exception:
         folder.remove()
-        for table in change.tables:
-            table.create_if_absent().refresh()
-
-    def _publish(self, folder: Location) -> None:
-        manifest = json.loads((folder / _MANIFEST).read_text())
-        if self.has_applied(manifest["id"]):
-            return
+        raise
+    (folder / _MANIFEST).create_text(json.dumps({"id": change_id or name, "steps": change.steps}))
+    _publish(table, folder)
+    folder.remove()
+    for changed in change.tables:
+        changed.create_if_absent().refresh()
+
+
+def apply_once(table: Table, change_id: str, write: Callable[[Change], object]) -> bool:
+    """Make the change that `write` describes, unless one with this id was made before. Tells whether it was new."""
+    recover(table)
+    if _marker(table, change_id).exists():
+        return False
+    with changing(table, change_id) as change:
+        write(change)
+    return True
+
+
+def recover(table: Table) -> Table:
+    """Finish the change, if any, that an earlier job on `table` was stopped in."""
+    for folder in (_journal(table) / "pending").children():
+        if (folder / _MANIFEST).exists():
+            _publish(table, folder)
+            table.refresh()
+    return table
+
+
+def _publish(table: Table, folder: Location) -> None:
+    manifest = json.loads((folder / _MANIFEST).read_text())
+    applied = _marker(table, manifest["id"])
+    if not applied.exists():
         for step in manifest["steps"]:
-            self._apply_step(step)
-        self._marker(manifest["id"]).create_text("")
-
-    def _apply_step(self, step: dict) -> None:
-        if step["action"] == "append":
-            target = Location(self._spark, step["path"])
-            target.make_folder()
-            Location(self._spark, step["source"]).merge_into(target)
-        else:
-            rows = self._spark.read.schema(T.StructType.fromJson(step["schema"])).parquet(escape_glob(step["source"]))
-            write_folders(rows, step["path"], step["folders"], keep_others=step["action"] == "replace")
+            _apply_step(table.spark, step)
+        applied.create_text("")
+
+
+def _apply_step(spark: SparkSession, step: dict) -> None:
+    if step["action"] == "append":
+        target = Location(spark, step["path"])
+        target.make_folder()
+        Location(spark, step["source"]).merge_into(target)
+    else:
+        rows = spark.read.schema(T.StructType.fromJson(step["schema"])).parquet(escape_glob(step["source"]))
+        write_folders(rows, step["path"], step["folders"], keep_others=step["action"] == "replace")
+
+
+def _journal(table: Table) -> Location:
+    return Location(table.spark, f"{table.path}.journal")
+
 
-    def _marker(self, change_id: str) -> Location:
-        return self._applied / f"change-{quote(change_id, safe='')}"
+def _marker(table: Table, change_id: str) -> Location:
+    return _journal(table) / "applied" / f"change-{quote(change_id, safe='')}"

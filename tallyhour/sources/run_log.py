@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tallyhour.execution import local_frame
 from tallyhour.schemas import BIGINT, RUN_LOG_ENTRY, TEXT, columns
-from tallyhour.sources.folders import FILE_FORMAT, Location, escape_glob
-from tallyhour.sources.tables import by_name
+from tallyhour.sources.folders import escape_glob
+from tallyhour.sources.journal import recover
+from tallyhour.sources.tables import Table, write_folders
 
 SUCCESS = "SUCCESS"
 FAILURE = "FAILURE"
@@ -48,15 +49,19 @@ class RunLog:
     spark: SparkSession
     path: str
 
+    @property
+    def table(self) -> Table:
+        return Table(self.spark, self.path, RUN_LOG_ENTRY)
+
     def read(self) -> DataFrame:
-        if not Location(self.spark, self.path).exists():
+        if not recover(self.table).location.exists():
             return local_frame(self.spark, [], RUN_LOG_ENTRY)
         return self.spark.read.schema(RUN_LOG_ENTRY).parquet(escape_glob(self.path), recursiveFileLookup=True)
 
     def append(self, entries: DataFrame) -> None:
         """Add rows, matched by name. Each call has a folder to itself, so concurrent runs don't collide."""
         folder = f"{self.path}/{datetime.now(timezone.utc).date()}/{uuid.uuid4().hex}"
-        entries.select(*by_name(entries, RUN_LOG_ENTRY)).write.options(**FILE_FORMAT).parquet(folder)
+        write_folders(recover(self.table).as_stored(entries), folder, [])
 
     def new_run(self, **parameters: str) -> DataFrame:
         """A run with a fresh id and any of `partition_key`, `data_origin` and `target_hour`."""

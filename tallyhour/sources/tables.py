@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,7 +18,7 @@ from tallyhour.sources.folders import FILE_FORMAT, Location, escape_glob
 # An optional column of written rows: the rows of a folder that agree in it share one file.
 FILE_SLOT = "_file_slot"
 
-_WRITE_SETTINGS = {
+WRITE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Creating many small files costs time per file, not per byte, so few bytes must not mean few tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
@@ -61,25 +61,27 @@ def by_name(rows: DataFrame, schema: T.StructType) -> list[Column]:
     ]
 
 
-def parquet_writer(rows: DataFrame, folders: Sequence[str], keep_others: bool) -> DataFrameWriter:
-    """A writer that replaces the partition folders which `rows` belong in, or else everything at its path."""
-    mode = "dynamic" if keep_others else "static"
-    writer = rows.write.format("parquet").options(**FILE_FORMAT, partitionOverwriteMode=mode)
-    return writer.mode("overwrite").partitionBy(*folders)
+def write_unshuffled(rows: DataFrame, path: str, folders: Sequence[str], keep_others: bool = False) -> None:
+    """Write `rows` into the partition folders below `path`, replacing only those or everything there.
+
+    Each task writes a file into every folder that it has rows for.
+    """
+    writer = rows.write.options(**FILE_FORMAT, partitionOverwriteMode="dynamic" if keep_others else "static")
+    writer.parquet(path, mode="overwrite", partitionBy=list(folders))
 
 
-def write_folders(rows: DataFrame, path: str, folders: Sequence[str], keep_others: bool) -> None:
-    """Write `rows` into the partition folders below `path`, replacing only those or everything there.
+def write_folders(rows: DataFrame, path: str, folders: Sequence[str], keep_others: bool = False) -> None:
+    """Like `write_unshuffled`, but with few files in each folder.
 
     Rows are shuffled by the upper two levels, so a small folder gets one file, and adaptive
     execution splits an hour or origin that is too large for one task.
     """
-    with session_settings(rows.sparkSession, _WRITE_SETTINGS):
+    with session_settings(rows.sparkSession, WRITE_SETTINGS):
         if folders and FILE_SLOT in rows.columns:
             rows = rows.repartition(*folders, FILE_SLOT).drop(FILE_SLOT)
         elif folders:
             rows = rows.hint("rebalance", *folders[:2])
-        parquet_writer(rows, folders, keep_others).save(path)
+        write_unshuffled(rows, path, folders, keep_others)
 
 
 @dataclass(frozen=True)
@@ -162,8 +164,9 @@ class Table:
 
     def with_folder_values(self, stored: DataFrame) -> DataFrame:
         """Give the folder columns of scanned rows the values they were written with."""
-        names = [name for name in self.layout.folders if name in stored.columns]
-        return stored.withColumns({name: F.when(F.col(name) == _EMPTY_FOLDER, "").otherwise(F.col(name)) for name in names})
+        found = {name: F.col(name) for name in self.layout.folders if name in stored.columns}
+        written = {name: F.when(value == _EMPTY_FOLDER, "").otherwise(value) for name, value in found.items()}
+        return stored.withColumns(written)
 
     def as_stored(self, rows: DataFrame, *extra: str) -> DataFrame:
         """`rows` matched to the table's columns by name, with their folder columns and those named in `extra`."""
@@ -172,17 +175,22 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole content."""
-        write_folders(self.as_stored(rows), self.path, self.layout.folders, keep_others=False)
+        write_folders(self.as_stored(rows), self.path, self.layout.folders)
         self.create_if_absent().refresh()
 
-    def replace_folders(self, rows: DataFrame) -> None:
+    def replace_folders(self, rows: DataFrame, sole_writer: bool = False) -> None:
         """Replace the folders that `rows` belong in and leave the others.
 
-        Doing it again has the same result. If `rows` were derived from those folders, go through
-        the journal instead, since a stop during the swap would take their source away.
+        Doing it again has the same result, and jobs on different folders may do it at the same time.
+        A `sole_writer` that finds the table empty is spared the swap of one folder after the other.
+        If `rows` were derived from those folders, go through the journal instead, since a stop
+        during the swap would take their source away.
         """
-        write_folders(self.as_stored(rows), self.path, self.layout.folders, keep_others=True)
-        self.refresh()
+        if sole_writer and self.is_empty():
+            self.overwrite(rows)
+        else:
+            write_folders(self.as_stored(rows), self.path, self.layout.folders, keep_others=True)
+            self.refresh()
 
     def refresh(self) -> None:
         """Let SQL queries of this session see the current files."""

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhour.sources.folders import Location
+from tallyhour.sources.journal import Change, apply_once
+from tallyhour.sources.tables import Table
 
 
 def start_batches(
@@ -31,3 +33,18 @@ def start_batches(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).trigger(**trigger)
     return writer.foreachBatch(write_batch).start()
+
+
+def start_changes(
+    stream: DataFrame,
+    checkpoint: str,
+    table: Table,
+    write: Callable[[Change, DataFrame], object],
+    every: str | None = None,
+) -> StreamingQuery:
+    """Start a query that turns each micro-batch, by `write(change, rows)`, into exactly one change of `table`."""
+
+    def write_once(rows: DataFrame, batch_id: str) -> None:
+        apply_once(table, batch_id, lambda change: write(change, rows))
+
+    return start_batches(stream, checkpoint, write_once, every)

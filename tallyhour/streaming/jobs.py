@@ -13,22 +13,26 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhour.deployment import ROLLUP_TABLE, Deployment
+from tallyhour.execution import session_settings
 from tallyhour.operators.lines import with_partition_columns
-from tallyhour.operators.rollup import roll_up
+from tallyhour.operators.rollup import COUNTED_COLUMNS
 from tallyhour.operators.warehouse import summed_count
 from tallyhour.plans.ingest import append_lines
 from tallyhour.plans.loading import append_files
 from tallyhour.plans.maintenance import merge_batch
 from tallyhour.reports.events import origin_freshness
 from tallyhour.schemas import BIGINT, COUNT, EVENT, HOUR, INSTANT, ORIGIN, PARTITION, RECEIVED_EVENT, TEXT, columns
-from tallyhour.sources.journal import Journal
+from tallyhour.sources.journal import Change
 from tallyhour.sources.stage import ROLLUP_FILES, Stage
 from tallyhour.sources.tables import BY_DAY, BY_ORIGIN, Table
-from tallyhour.streaming.batches import start_batches
+from tallyhour.streaming.batches import start_batches, start_changes
 
 # Rows that agree in these are deliveries of one event.
 EVENT_IDENTITY = [*EVENT.names, ORIGIN]
 
+# Every partition of a stream's state is a file per batch, and the totals per origin and source are few.
+_STATE_PARTITIONS = 4
+
 _UNIQUE_EVENT = columns(RECEIVED_EVENT, PARTITION, event_digest=T.BinaryType())
 _RECEIPT = columns(occurred_at_hour_utc=TEXT, event_origin=TEXT, file_count=BIGINT, row_count=BIGINT, event_count=COUNT)
 _ORIGIN_STATUS = columns(
@@ -52,39 +56,34 @@ def start_ingest(
     For lines that don't carry their file and folder, `locate` adds them to each batch.
     """
 
-    def write(batch: DataFrame, batch_id: str) -> None:
-        journal = Journal(deployment.lake)
-        if not journal.has_applied(batch_id):
-            with journal.change(batch_id) as change:
-                append_lines(deployment, change, locate(batch))
+    def write(change: Change, batch: DataFrame) -> None:
+        append_lines(deployment, change, locate(batch))
 
-    return start_batches(lines, deployment.path("checkpoints/ingest"), write, every)
+    return start_changes(lines, deployment.path("checkpoints/ingest"), deployment.lake, write, every)
 
 
 def start_rollup(deployment: Deployment, events: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the rollup table current: each batch's counts are added to the partitions it touches."""
 
     def write(batch: DataFrame, batch_id: str) -> None:
-        merge_batch(deployment.rollups, batch_id, roll_up(batch))
+        merge_batch(deployment.rollups, batch_id, batch)
 
-    return start_batches(events, deployment.path("checkpoints/rollup"), write, every)
+    # Spark prunes no columns across the boundary of a micro-batch.
+    return start_batches(events.select(*COUNTED_COLUMNS), deployment.path("checkpoints/rollup"), write, every)
 
 
 def start_load(
     deployment: Deployment, stage: Stage, listing: DataFrame, pattern: str = ROLLUP_FILES, every: str | None = None
 ) -> StreamingQuery:
-    """Append the files of a streamed `listing` of the stage to the rollup table, under the rules of the batch load."""
+    """Append the files of a streamed `listing` of the stage to the rollup table, as the batch load would."""
 
-    def write(batch: DataFrame, batch_id: str) -> None:
-        journal = Journal(deployment.rollups)
-        if not journal.has_applied(batch_id):
-            with journal.change(batch_id) as change:
-                rows = append_files(deployment, change, stage, batch, pattern, ROLLUP_TABLE)
-                totals = F.count_distinct("stage_file_id"), F.count("*"), summed_count()
-                change.append(_receipts(deployment), rows.groupBy(HOUR, ORIGIN).agg(*totals).toDF(*_RECEIPT.names))
+    def write(change: Change, batch: DataFrame) -> None:
+        rows = append_files(deployment, change, stage, batch, pattern, ROLLUP_TABLE)
+        totals = F.count_distinct("stage_file_id"), F.count("*"), summed_count()
+        change.append(_receipts(deployment), rows.groupBy(HOUR, ORIGIN).agg(*totals).toDF(*_RECEIPT.names))
 
-    deployment.rollups.create_if_absent()
-    return start_batches(listing, deployment.path("checkpoints/load"), write, every)
+    table = deployment.rollups.create_if_absent()
+    return start_changes(listing, deployment.path("checkpoints/load"), table, write, every)
 
 
 def received_by_partition(deployment: Deployment) -> DataFrame:
@@ -110,25 +109,22 @@ def start_dedup(deployment: Deployment, events: DataFrame, every: str | None = N
     """
     table = unique_events(deployment)
 
-    def write(batch: DataFrame, batch_id: str) -> None:
-        journal = Journal(table)
-        if journal.has_applied(batch_id):
-            return
+    def write(change: Change, batch: DataFrame) -> None:
         # Spark applies this limit in every task before it shuffles, so a flood of copies reaches no single task.
         delivery = F.row_number().over(Window.partitionBy("event_digest").orderBy("received_at"))
-        firsts = batch.withColumn("event_digest", _event_digest()).withColumn("delivery", delivery).where("delivery = 1")
-        with journal.change(batch_id) as change:
-            seen = table.read_touched(with_partition_columns(batch)).select("event_digest")
-            change.append(table, with_partition_columns(firsts.join(seen, "event_digest", "left_anti")))
+        numbered = batch.withColumn("event_digest", _event_digest()).withColumn("delivery", delivery)
+        seen = table.read_touched(with_partition_columns(batch)).select("event_digest")
+        new = numbered.where(F.col("delivery") == 1).join(seen, "event_digest", "left_anti")
+        change.append(table, with_partition_columns(new))
 
-    return start_batches(events, deployment.path("checkpoints/dedup"), write, every)
+    return start_changes(events, deployment.path("checkpoints/dedup"), table, write, every)
 
 
 def _event_digest() -> Column:
     """The SHA-256 of an event's identity. Each value is preceded by its length, so none can run into the next."""
     texts = [(F.unix_micros(name) if name == "occurred_at" else F.col(name)).cast("string") for name in EVENT_IDENTITY]
-    framed = [F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-")) for text in texts]
-    return F.unhex(F.sha2(F.concat(*framed), 256))
+    framed = [F.concat(F.octet_length(text).cast("string"), F.lit(":"), text) for text in texts]
+    return F.unhex(F.sha2(F.concat(*[F.coalesce(value, F.lit("-")) for value in framed]), 256))
 
 
 def origin_status(deployment: Deployment) -> Table:
@@ -137,9 +133,11 @@ def origin_status(deployment: Deployment) -> Table:
 
 
 def start_freshness(deployment: Deployment, events: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep `origin_status` current. The running totals, one row per origin and source, are Spark's checkpointed state."""
+    """Keep `origin_status` current. The totals, one row per origin and source, are Spark's checkpointed state."""
 
     def write(totals: DataFrame, _: str) -> None:
         origin_status(deployment).replace_folders(totals)
 
-    return start_batches(origin_freshness(events), deployment.path("checkpoints/freshness"), write, every, "complete")
+    checkpoint = deployment.path("checkpoints/freshness")
+    with session_settings(events.sparkSession, {"spark.sql.shuffle.partitions": str(_STATE_PARTITIONS)}):
+        return start_batches(origin_freshness(events), checkpoint, write, every, "complete")
