@@ -1,6 +1,7 @@
 """Small helpers for how a plan runs: caching, sizing, scoped settings and shared scratch space."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -21,6 +22,10 @@ _BYTES_PER_CORE = 4 << 20
 
 _CONCURRENT_JOBS = 8
 
+# For each session and setting: its own value, followed by those of the blocks that are still open.
+_SETTINGS_IN_FORCE: dict[tuple[SparkSession, str], list[str | None]] = {}
+_SETTINGS_LOCK = threading.Lock()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder name below `spark.checkpoint.dir`, which every executor can reach.
@@ -64,18 +69,29 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for one block and then give the session back as it was."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Apply SQL settings for one block. When the last block on any thread ends, the session is as it was."""
+    with _SETTINGS_LOCK:
+        for name, value in settings.items():
+            _SETTINGS_IN_FORCE.setdefault((spark, name), [spark.conf.get(name, None)]).append(value)
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _SETTINGS_LOCK:
+            for name, value in settings.items():
+                _withdraw_setting(spark, name, value)
+
+
+def _withdraw_setting(spark: SparkSession, name: str, value: str) -> None:
+    original, *applied = _SETTINGS_IN_FORCE.pop((spark, name))
+    applied.remove(value)
+    if applied:
+        _SETTINGS_IN_FORCE[spark, name] = [original, *applied]
+        spark.conf.set(name, applied[-1])
+    elif original is None:
+        spark.conf.unset(name)
+    else:
+        spark.conf.set(name, original)
 
 
 def run_together(spark: SparkSession, jobs: Sequence[Callable[[], object]]) -> None:

@@ -47,7 +47,8 @@ def segment_identifiers(events: DataFrame, segments: int = 4, types: int = 10) -
         centres, means, sizes = _settle(points, _first_centres(points, segments))
 
     model = [
-        dict(zip(MODEL.names, (segment, size, frequent, mean))) for segment, (size, mean) in enumerate(zip(sizes, means))
+        {"segment": segment, "identifiers": size, "event_types": frequent, "mean": mean}
+        for segment, (size, mean) in enumerate(zip(sizes, means))
     ]
     distance = F.sqrt(F.get(_squared_distances(means), "segment")).alias("distance")
     members = profiles.withColumn("segment", _nearest(centres)).select(IDENTIFIER, "event_count", "segment", distance)
@@ -96,5 +97,5 @@ def _squared_distances(centres: list[list[float]]) -> Column:
 
 
 def _nearest(centres: list[list[float]]) -> Column:
-    numbered = F.transform(_squared_distances(centres), lambda distance, index: F.struct(distance, index.alias("index")))
+    numbered = F.transform(_squared_distances(centres), lambda square, index: F.struct(square, index.alias("index")))
     return F.array_min(numbered)["index"]

@@ -38,5 +38,6 @@ def lookup(
     )
     slices = F.coalesce("_slices", F.lit(1))
     sliced = facts.join(heavy_keys, keys, "left").withColumn("_slice", F.pmod(F.xxhash64(*spread_by), slices))
-    repeated = dimension.join(heavy_keys, keys, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    each_slice = F.explode(F.sequence(F.lit(0), slices - 1))
+    repeated = dimension.join(heavy_keys, keys, "left").withColumn("_slice", each_slice)
     return sliced.drop("_slices").join(repeated.drop("_slices"), [*keys, "_slice"], how).drop("_slice")

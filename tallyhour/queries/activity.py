@@ -29,7 +29,8 @@ def top_identifiers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_IDENTIFIERS_DAILY_SQL = f"""
-WITH {_KNOWN}, counts AS (SELECT day, event_origin, a_unique_identifier, count(*) AS event_count FROM known GROUP BY ALL)
+WITH {_KNOWN},
+counts AS (SELECT day, event_origin, a_unique_identifier, count(*) AS event_count FROM known GROUP BY ALL)
 SELECT {sql.date_text("day")} AS activity_date, event_origin,
     (row_number() OVER (daily ORDER BY event_count DESC, a_unique_identifier))::INTEGER AS activity_rank,
     a_unique_identifier, event_count, event_count / sum(event_count) OVER daily AS event_share
@@ -64,7 +65,8 @@ members AS (
     SELECT a_unique_identifier, min(week) AS cohort, count(*) OVER (PARTITION BY min(week)) AS cohort_size
     FROM weeks GROUP BY a_unique_identifier)
 SELECT {sql.date_text("cohort")} AS cohort_week, ((week - cohort) // 7)::INTEGER AS week_offset,
-    count(DISTINCT a_unique_identifier) AS active_identifiers, cohort_size, active_identifiers / cohort_size AS retention
+    count(DISTINCT a_unique_identifier) AS active_identifiers, cohort_size,
+    active_identifiers / cohort_size AS retention
 FROM weeks JOIN members USING (a_unique_identifier) GROUP BY cohort, week, cohort_size"""
 
 
@@ -74,7 +76,8 @@ def identifier_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 IDENTIFIER_ACTIVITY_SUMMARY_SQL = f"""
-WITH {_KNOWN}, rated AS (SELECT *, count(event_type) OVER (PARTITION BY a_unique_identifier, event_type) AS n FROM known)
+WITH {_KNOWN},
+rated AS (SELECT *, count(event_type) OVER (PARTITION BY a_unique_identifier, event_type) AS n FROM known)
 SELECT a_unique_identifier, min(occurred_at) AS first_seen_at, max(occurred_at) AS last_seen_at,
     count(*) AS event_count, count(DISTINCT day) AS active_days, count(DISTINCT another_id) AS another_ids,
     count(DISTINCT event_origin) AS origins, first(event_type ORDER BY n DESC, event_type) AS top_event_type

@@ -23,7 +23,8 @@ WITH {sql.LANDING},
 folders AS (
     SELECT event_origin, folder_day FROM landing_files
     UNION
-    SELECT event_origin, {sql.date_text("unnest(generate_series(DATE '2024-01-01', DATE '2024-02-02', INTERVAL 1 DAY))")}
+    SELECT event_origin,
+        {sql.date_text("unnest(generate_series(DATE '2024-01-01', DATE '2024-02-02', INTERVAL 1 DAY))")}
     FROM event_origins),
 listed AS (SELECT event_origin, folder_day, count(*) AS files, sum(size_bytes) AS bytes FROM landing_files GROUP BY ALL)
 SELECT event_origin, folder_day, coalesce(max(files), 0) AS total_target_files,
@@ -122,7 +123,7 @@ FROM judged"""
 
 
 def staged_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns that a rollup load by name would silently drop or fill with null, with the files and rows affected."""
+    """The columns that a load by name would silently drop or fill with null, with the files and rows affected."""
     return stage.column_drift(Extract(spark, data_dir).stage, ROLLUP_FILES, WAREHOUSE_ROLLUP)
 
 

@@ -182,7 +182,8 @@ def load_events_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _EVENT_CONVERSIONS = {"a_unique_identifier": sql.to_id, "another_id": sql.to_id, "occurred_at": sql.to_utc_time}
 _BAD_EVENT = " OR ".join(
-    f"{sql.cell(name)} IS NOT NULL AND {convert(sql.cell(name))} IS NULL" for name, convert in _EVENT_CONVERSIONS.items()
+    f"{sql.cell(name)} IS NOT NULL AND {convert(sql.cell(name))} IS NULL"
+    for name, convert in _EVENT_CONVERSIONS.items()
 )
 
 LOAD_EVENTS_RAW_SQL = f"""

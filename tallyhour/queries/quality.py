@@ -119,5 +119,6 @@ compared AS (
         sum(coalesce(event_count, 0)) FILTER (n < reload) AS old_count,
         sum(coalesce(event_count, 0)) FILTER (n = reload) AS new_count
     FROM reloads JOIN numbered USING (occurred_at_hour_utc, event_origin) WHERE n IN (reload - 1, reload) GROUP BY ALL)
-SELECT *, CASE WHEN old_count IS NULL THEN 'added' WHEN new_count IS NULL THEN 'removed' ELSE 'changed' END AS change_kind
+SELECT *,
+    CASE WHEN old_count IS NULL THEN 'added' WHEN new_count IS NULL THEN 'removed' ELSE 'changed' END AS change_kind
 FROM compared WHERE old_count IS DISTINCT FROM new_count"""

@@ -78,7 +78,8 @@ def backfill_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BACKFILL_BATCHES_SQL = f"""
 WITH {sql.LAKE}, {sql.UNFINISHED},
-batched AS (SELECT *, (row_number() OVER (PARTITION BY event_origin ORDER BY hour) - 1) // 12 AS batch_no FROM unfinished)
+batched AS (
+    SELECT *, (row_number() OVER (PARTITION BY event_origin ORDER BY hour) - 1) // 12 AS batch_no FROM unfinished)
 SELECT event_origin, batch_no, {_key("min(hour)")} AS first_key, {_key("max(hour)")} AS last_key,
     count(DISTINCT hour) AS partition_count, count(occurred) AS event_count
 FROM batched LEFT JOIN lake USING (hour, event_origin) GROUP BY ALL"""

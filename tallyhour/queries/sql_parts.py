@@ -5,7 +5,8 @@ ROLLUP_COLUMNS = """occurred_at_date_utc, occurred_at_hour_utc, a_unique_identif
 
 GRAIN = "occurred_at_date_utc, occurred_at_hour_utc, a_unique_identifier, another_id, event_type, event_origin"
 
-SURROGATE_KEY = "concat_ws('|', event_origin, event_type, occurred_at_date_utc, occurred_at_hour_utc, a_unique_identifier)"
+SURROGATE_KEY = """concat_ws(
+    '|', event_origin, event_type, occurred_at_date_utc, occurred_at_hour_utc, a_unique_identifier)"""
 
 DATE_PATTERN = r"\d{4}-\d\d-\d\d"
 CLOCK_PATTERN = r"([01]\d|2[0-3]):[0-5]\d"

@@ -40,7 +40,7 @@ def row_checks(rollups: DataFrame) -> DataFrame:
 
 
 def reconcile(events: DataFrame, rollups: DataFrame) -> DataFrame:
-    """The lake's events against the warehouse's totals per hour and origin, to find missing, outdated and doubled loads."""
+    """The lake's events against the warehouse's totals per partition, to find missing, outdated and doubled loads."""
     per_hour = with_hour(events).groupBy("hour", ORIGIN).agg(F.count("*").alias("lake"))
     in_lake = per_hour.select(hour_text(F.col("hour")).alias(HOUR), ORIGIN, "lake")
     in_warehouse = rollups.groupBy(HOUR, ORIGIN).agg(summed_count().alias("warehouse"))

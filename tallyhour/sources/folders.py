@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from functools import cached_property
 
 from pyspark.sql import Column, SparkSession
@@ -103,14 +104,15 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
-        """Write a new small file that appears whole or not at all."""
-        draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/_{self.name}.draft")
-        stream = self._system.create(draft._handle, True)
+        """Write a new small file that appears whole or not at all. Of two jobs that race to do so, one wins."""
+        draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+        stream = self._system.create(draft._handle, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.rename(self)
+        if not self._system.rename(draft._handle, self._handle) and not self.exists():
+            raise OSError(f"cannot create {self.path}")
 
 
 class WorkFolder(Location):

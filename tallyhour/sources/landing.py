@@ -54,7 +54,8 @@ def input_prefix(origin: Column, day: Column) -> Column:
 def with_folder(objects: DataFrame) -> DataFrame:
     """Add the `event_origin` and `folder_day` of each `object_key`; both are null unless it has the landing layout."""
     parts = _folder_columns()
-    laid_out = F.col("object_key").rlike(f"^{LANDING_PREFIX}/[^/]+/[^/]+/") & parse_date(parts["folder_day"]).isNotNull()
+    is_real_day = parse_date(parts["folder_day"]).isNotNull()
+    laid_out = F.col("object_key").rlike(f"^{LANDING_PREFIX}/[^/]+/[^/]+/") & is_real_day
     return with_columns_once(objects, **{name: F.when(laid_out, part) for name, part in parts.items()})
 
 

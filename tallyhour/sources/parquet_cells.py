@@ -74,7 +74,11 @@ def _as_text(column: pa.Array) -> pa.Array:
         return pa.array([None if value is None else json.dumps(value, default=str) for value in values], pa.string())
     if pa.types.is_timestamp(column.type):
         column = column.cast(pa.timestamp("us"), safe=False)
-    return column.cast(pa.string())
+    try:
+        return column.cast(pa.string())
+    except pa.ArrowInvalid:
+        # Bytes that aren't UTF-8 are no damage, and mostly lie in a column that the load drops.
+        return pa.array([None if value is None else value.hex() for value in column.cast(pa.binary()).to_pylist()])
 
 
 def _numbered(stage_file_id: int, first_row_no: int, cells: pa.Array) -> pa.RecordBatch:
