@@ -14,6 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 
 from tallyhour.deployment import EVENTS_TABLE, ROLLUP_TABLE, Deployment
+from tallyhour.operators.grid import grid, named
 from tallyhour.partitions import FIRST_KEY, ORIGINS, Hour, HourRange
 from tallyhour.plans import backfill, compaction, hourly, ingest, loading, maintenance, run_history, shredding, staging
 from tallyhour.queries.registry import QUERIES, purpose
@@ -39,7 +40,7 @@ def run_hour(deployment: Deployment, options: Options) -> list[Folder]:
 
 def run_backfill(deployment: Deployment, options: Options) -> list[Folder]:
     """Run the hourly job for all unfinished partitions of a range of keys."""
-    return backfill.run_backfill(deployment, options.first_key, options.last_key)
+    return backfill.run_backfill(deployment, options.first_key, options.last_key, days_per_pass=options.days_per_pass)
 
 
 def catch_up(deployment: Deployment, options: Options) -> None:
@@ -90,7 +91,7 @@ def rebuild(deployment: Deployment, options: Options) -> None:
 
 def compact(deployment: Deployment, options: Options) -> None:
     """Join the small files in the lake's partitions."""
-    compaction.compact(deployment.lake)
+    compaction.compact(deployment.lake, named(grid(deployment.origin_frame(), _hours(options))))
 
 
 def shred(deployment: Deployment, options: Options) -> None:
@@ -191,7 +192,12 @@ def build_parser() -> argparse.ArgumentParser:
     one_hour = add_job("run-hour", run_hour)
     one_hour.add_argument("--key", type=_partition_key, default=now, help="yyyy-MM-dd-HH:mm in UTC (default: now)")
     one_hour.add_argument("--origin", required=True)
-    add_job("backfill", run_backfill, keys)
+    add_job("backfill", run_backfill, keys).add_argument(
+        "--days-per-pass",
+        type=int,
+        default=backfill.DAYS_PER_PASS,
+        help="days whose parsed events the executors hold at a time (default: %(default)s)",
+    )
     add_job("catch-up", catch_up, keys)
     add_job("refresh-stale", refresh_stale, keys)
     add_job("ingest", ingest_all)
@@ -203,7 +209,7 @@ def build_parser() -> argparse.ArgumentParser:
     add_job("replay", replay, keys)
     add_job("repair", repair, keys)
     add_job("rebuild", rebuild)
-    add_job("compact", compact)
+    add_job("compact", compact, keys)
     add_job("shred", shred, keys)
     add_job("status", status, keys)
     add_job("purge-canceled", purge_canceled).add_argument("--apply", action="store_true", help="rewrite the log")

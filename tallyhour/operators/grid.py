@@ -55,4 +55,4 @@ def with_event_counts(cells: DataFrame, events: DataFrame, hours: HourRange) ->
 
 def events_in(events: DataFrame, cells: DataFrame) -> DataFrame:
     """The events that occurred in one of `cells`."""
-    return lookup(with_hour(events), cells.select(*CELL), CELL, ["occurred_at"], "left_semi").drop("hour")
+    return lookup(with_hour(events), cells.select(*CELL), CELL, "left_semi").drop("hour")

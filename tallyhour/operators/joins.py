@@ -13,15 +13,14 @@ ROWS_PER_SLICE = 2_000_000
 _MAX_SLICED_KEYS = 10_000
 
 
-def lookup(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
-) -> DataFrame:
+def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `facts` to a `dimension` that has one row per key; `how` is `inner` or one of the left joins.
 
     A dimension within the session's broadcast threshold is broadcast, so the facts aren't shuffled.
     Estimates run high after filters and aggregations, so one that seems larger is written out and
-    measured. If it really is, the facts of each heavy key are cut into slices by a hash of the
-    `spread_by` columns and the key's dimension row is repeated for each slice.
+    measured. If it really is, the facts of each heavy key are cut into slices and the key's
+    dimension row is repeated for each. Slices go by the task that a fact comes from and not by its
+    values, so even a flood of identical rows is spread.
     """
     keys = list(keys)
     if not fits_broadcast(dimension):
@@ -37,7 +36,7 @@ def lookup(
         .limit(_MAX_SLICED_KEYS)
     )
     slices = F.coalesce("_slices", F.lit(1))
-    sliced = facts.join(heavy_keys, keys, "left").withColumn("_slice", F.pmod(F.xxhash64(*spread_by), slices))
+    sliced = facts.join(heavy_keys, keys, "left").withColumn("_slice", F.spark_partition_id() % slices)
     each_slice = F.explode(F.sequence(F.lit(0), slices - 1))
     repeated = dimension.join(heavy_keys, keys, "left").withColumn("_slice", each_slice)
     return sliced.drop("_slices").join(repeated.drop("_slices"), [*keys, "_slice"], how).drop("_slice")

@@ -24,14 +24,14 @@ def linked_groups(events: DataFrame) -> DataFrame:
         .agg(F.min(IDENTIFIER).alias("low"), F.count("*").alias("users"))
         .where(F.col("users") > 1)
     )
-    links = lookup(uses, devices, ["another_id"], [IDENTIFIER]).select(F.col(IDENTIFIER).alias("high"), "low")
+    links = lookup(uses, devices, ["another_id"]).select(F.col(IDENTIFIER).alias("high"), "low")
     roots = component_roots(links.where(F.col("high") > F.col("low"))).toDF(IDENTIFIER, "root")
 
     totals = uses.groupBy(IDENTIFIER).agg(F.sum("count").alias("events"))
     placed = totals.join(roots, IDENTIFIER, "left").withColumn("group_id", F.coalesce("root", IDENTIFIER))
     members = materialize(placed.drop("root"), "members")
     groups = members.groupBy("group_id").agg(F.count("*").alias("group_size"), F.sum("events").alias("group_events"))
-    return lookup(members, groups, ["group_id"], [IDENTIFIER]).select(IDENTIFIER, *groups.columns)
+    return lookup(members, groups, ["group_id"]).select(IDENTIFIER, *groups.columns)
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of each edge on to that node's own smallest neighbour, if it has a smaller one."""
     smallest = edges.groupBy("high").agg(F.min("low")).toDF("low", "lower")
-    return lookup(edges, smallest, ["low"], ["high"], "left").select(
+    return lookup(edges, smallest, ["low"], "left").select(
         "high", F.coalesce("lower", "low").alias("low"), F.col("lower").isNotNull().alias("moved")
     )
 
@@ -62,7 +62,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     smallest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
     stays = F.col("low") == F.col("lowest")
     return (
-        lookup(edges, smallest, ["high"], ["low"])
+        lookup(edges, smallest, ["high"])
         .groupBy(F.when(stays, F.col("high")).otherwise(F.col("low")), "lowest")
         .agg(F.bool_or(F.col("moved") | ~stays))
         .toDF("high", "low", "moved")

@@ -96,7 +96,7 @@ def table_rows(files: DataFrame, rows: DataFrame, schema: T.StructType) -> DataF
 
 def _cells_by_name(files: DataFrame, rows: DataFrame, schema: T.StructType) -> DataFrame:
     headers = files.select("stage_file_id", "width", "positions")
-    return lookup(rows, headers, ["stage_file_id"], ["row_no"]).select(
+    return lookup(rows, headers, ["stage_file_id"]).select(
         "stage_file_id",
         "row_no",
         (~F.array_size("cells").eqNullSafe(F.col("width"))).alias("damaged"),

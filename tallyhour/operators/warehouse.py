@@ -27,8 +27,7 @@ def latest_loads(rollups: DataFrame) -> DataFrame:
     latest = rollups.groupBy(HOUR, ORIGIN).agg(F.max(STAMP).alias(STAMP))
     # Structs compare their null fields as equal.
     load = F.struct(HOUR, ORIGIN, STAMP).alias("load")
-    spread_by = [IDENTIFIER, "another_id", "event_type"]
-    kept = lookup(rollups.select("*", load), latest.select(load), ["load"], spread_by, "left_semi")
+    kept = lookup(rollups.select("*", load), latest.select(load), ["load"], "left_semi")
     return kept.select(*WAREHOUSE_ROLLUP.names).distinct()
 
 
@@ -42,7 +41,7 @@ def without_partitions(rollups: DataFrame, other: DataFrame) -> DataFrame:
     """The rows whose hour and origin don't occur in `other`."""
     partition = F.struct(HOUR, ORIGIN).alias("partition")
     partitions = other.select(partition).distinct()
-    kept = lookup(rollups.select("*", partition), partitions, ["partition"], [IDENTIFIER, "another_id"], "left_anti")
+    kept = lookup(rollups.select("*", partition), partitions, ["partition"], "left_anti")
     return kept.drop("partition")
 
 
@@ -127,6 +126,8 @@ def _count_filled(names: list[str]) -> Column:
 
 def daily_rollup(rollups: DataFrame) -> DataFrame:
     """Sum the latest load of each hour to days, with the number of `active_hours`."""
-    day = [F.substring(DATE, 1, 10).alias("activity_date"), IDENTIFIER, "another_id", "event_type", ORIGIN]
+    day = ["activity_date", IDENTIFIER, "another_id", "event_type", ORIGIN]
     totals = summed_count().alias("event_count"), F.count_distinct(HOUR).alias("active_hours")
-    return latest_loads(rollups).groupBy(*day).agg(*totals)
+    # A group has about a row per hour, so one shuffle can serve both levels of the distinct count.
+    hourly = latest_loads(rollups).withColumn("activity_date", F.substring(DATE, 1, 10)).repartition(*day)
+    return hourly.groupBy(*day).agg(*totals)

@@ -4,8 +4,9 @@ The run log records the partitions in runs of at most twelve. They are computed
 a day's folder is parsed once and not once for each of its hours.
 """
 
-from collections.abc import Iterator, Sequence
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, datetime, timezone
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,15 +42,12 @@ def run_backfill(
     so a restart repeats one pass at most. The table ends up as the single runs would leave it.
     """
     origins = deployment.checked_origins(origins)
-    first = Hour.before_key(first_key)
+    first, last = Hour.before_key(first_key), None if last_key is None else Hour.before_key(last_key)
     folders = {folder for folder in deployment.landing.folders() if folder.origin in origins}
     days = sorted({folder.day for folder in folders if folder.day >= first.day})
-    if last_key is None and not days:
-        return []
-    hours = HourRange(first, Hour.first_of(days[-1]) + 23 if last_key is None else Hour.before_key(last_key))
 
     failed = []
-    for part in _passes(hours, days, days_per_pass):
+    for part in _passes(first, last, days, days_per_pass):
         runs = _unfinished_runs(deployment, part, origins)
         with deployment.run_log.step("ingest", runs) as step:
             needed = folders.intersection(folders_of(runs.withColumnRenamed(DATE, "folder_day")))
@@ -108,12 +106,13 @@ def _unfinished_runs(deployment: Deployment, hours: HourRange, origins: Sequence
     return _as_runs(unfinished(grid(deployment.origin_frame(origins), hours), deployment.run_log.read()))
 
 
-def _passes(hours: HourRange, days_with_input: Sequence[date], days_per_pass: int) -> Iterator[HourRange]:
-    """Cut `hours` at midnights. Days without input cost nothing and go with the pass before them."""
-    first = hours.first
-    for day in days_with_input[days_per_pass::days_per_pass]:
-        if day > hours.last.day:
-            break
-        yield HourRange(first, Hour.first_of(day) - 1)
-        first = Hour.first_of(day)
-    yield HourRange(first, hours.last)
+def _passes(first: Hour, last: Hour | None, days_with_input: Sequence[date], days_per_pass: int) -> list[HourRange]:
+    """Cut the hours from `first` at midnights. Days without input cost nothing and go with the pass before them."""
+    if last is None:
+        # A folder can be dated centuries ahead. It gets a pass, but the days up to it aren't due and aren't logged.
+        today = datetime.now(timezone.utc).date()
+        due = [day for day in days_with_input if day <= max(today, first.day)]
+        ahead = [HourRange.of_days(day, day) for day in days_with_input[len(due) :]]
+        return (_passes(first, Hour.first_of(due[-1]) + 23, due, days_per_pass) if due else []) + ahead
+    cuts = [Hour.first_of(day) for day in days_with_input[days_per_pass::days_per_pass] if day <= last.day]
+    return [HourRange(start, end - 1) for start, end in pairwise([first, *cuts, last + 1])]

@@ -11,17 +11,18 @@ from tallyhour.sources.tables import FILE_SLOT, Table
 ROWS_PER_FILE = 4_000_000
 
 
-def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+def compact(table: Table, within: DataFrame | None = None, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Rewrite each folder that has more files than its rows need. The others aren't touched.
 
-    The rows are copied and the copy is counted before any old file is dropped. A large folder is
-    spread over as many tasks as it gets files. Returns the folders as they were found, with their
-    `row_count` and `file_count`.
+    With `within`, only the folders whose values occur in its columns are looked at. The rows are
+    copied and the copy is counted before any old file is dropped. A large folder is spread over as
+    many tasks as it gets files. Returns the folders as they were found, with their `row_count` and
+    `file_count`.
     """
     folders = list(table.layout.folders)
     if not folders:
         raise ValueError(f"{table.path} has no partition folders to compact")
-    per_file = recover(table).scan(with_files=True).groupBy(*folders, "file_name").count()
+    per_file = recover(table).scan(within, with_files=True).groupBy(*folders, "file_name").count()
     sizes = F.sum("count").alias("row_count"), F.count("*").alias("file_count")
     found = materialize(per_file.groupBy(*folders).agg(*sizes), "folder-sizes")
 
@@ -32,11 +33,11 @@ def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
 
     # A struct lets the folder of null values join like any other.
     folder = F.struct(*folders).alias("folder")
-    place = ["file_name", "file_row"]
+    slot = F.pmod(F.xxhash64("file_name", "file_row"), "files_needed")
     rows = table.scan(fragmented, with_files=True).select("*", folder)
-    rows = lookup(rows, fragmented.select(folder, "files_needed"), ["folder"], place)
+    rows = lookup(rows, fragmented.select(folder, "files_needed"), ["folder"])
     with changing(table) as change:
-        copy = change.save(table.as_stored(rows.withColumn(FILE_SLOT, F.pmod(F.xxhash64(*place), "files_needed"))))
+        copy = change.save(table.as_stored(rows.withColumn(FILE_SLOT, slot)))
         _require_same_counts(fragmented, copy.read(), folders)
         change.replace_folders_from(table, copy)
     return found

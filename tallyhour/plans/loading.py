@@ -23,7 +23,7 @@ def load_partitions(table: Table, rollup: DataFrame, sole_writer: bool = False)
         recover(table).replace_folders(rollup, sole_writer)
         return
     with changing(table) as change:
-        new = change.keep(rollup.select(*by_name(rollup, table.schema)))
+        new = change.keep(by_name(rollup, table.schema))
         change.replace_folders(table, without_partitions(table.read_touched(new), new).unionByName(new))
 
 

@@ -109,7 +109,7 @@ def _with_table_name(rows: DataFrame, type_of: Mapping[str, str | None]) -> Data
     names = local_frame(rows.sparkSession, [dict(zip(_NAME.names, pair)) for pair in type_of.items()], _NAME)
     # A struct lets the null type join like any other.
     key = F.struct("event_type").alias("key")
-    placed = lookup(rows.select("*", key), names.select(key, "table_name"), ["key"], rows.columns, "left")
+    placed = lookup(rows.select("*", key), names.select(key, "table_name"), ["key"], "left")
     return placed.drop("key").fillna({"table_name": SHARED_TABLE})
 
 
@@ -121,7 +121,7 @@ def _write_tables(change: Change, events: DataFrame, schemas: Mapping[str, Paylo
     jobs = list(alike.values())
     routes = [(name, schemas[name].version, job) for job, names in enumerate(jobs) for name in names]
     route_of_table = local_frame(spark, [dict(zip(_ROUTE.names, route)) for route in routes], _ROUTE)
-    routed = lookup(events, route_of_table, ["table_name"], RECEIVED_EVENT.names)
+    routed = lookup(events, route_of_table, ["table_name"])
     sorted_events = Location(spark, change.new_folder())
 
     def write(source: Location, target: str) -> None:

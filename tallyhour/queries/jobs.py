@@ -90,8 +90,7 @@ def ingest_partitioned_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the landing folders that have no bad line to a partitioned lake, and return its events."""
     deployment = Extract(spark, data_dir).trial_with_bucket()
     ingest_landing(deployment)
-    lake = deployment.lake.read()
-    return lake.select(*by_name(lake, PARTITIONED_EVENT))
+    return by_name(deployment.lake.read(), PARTITIONED_EVENT)
 
 
 INGEST_PARTITIONED_EVENTS_SQL = f"""

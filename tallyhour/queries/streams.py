@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhour.operators.rollup import ROLLUP_COLUMNS
 from tallyhour.queries import sql_parts as sql
 from tallyhour.queries.extract import Extract
-from tallyhour.schemas import PARTITIONED_EVENT, STAGED_ROLLUP
+from tallyhour.schemas import BIGINT, PARTITIONED_EVENT, STAGED_ROLLUP, columns
 from tallyhour.sources.tables import FLAT, by_name
 from tallyhour.streaming import jobs
 
@@ -21,8 +21,7 @@ def stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
         return replace(landing, raw_lines=batch).lines()
 
     jobs.start_ingest(deployment, extract.stream("raw_lines"), locate).awaitTermination()
-    lake = deployment.lake.read()
-    return lake.select("file_id", *by_name(lake, PARTITIONED_EVENT)).drop("raw")
+    return by_name(deployment.lake.read(), columns(columns(file_id=BIGINT), PARTITIONED_EVENT)).drop("raw")
 
 
 STREAM_INGEST_EVENTS_SQL = f"""
@@ -38,8 +37,7 @@ def stream_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = Extract(spark, data_dir)
     deployment = extract.trial()
     jobs.start_rollup(deployment, extract.stream("activity_events")).awaitTermination()
-    table = deployment.rollups.read()
-    return table.select(*by_name(table, STAGED_ROLLUP)).select(*ROLLUP_COLUMNS)
+    return by_name(deployment.rollups.read(), STAGED_ROLLUP).select(*ROLLUP_COLUMNS)
 
 
 STREAM_HOURLY_ROLLUP_SQL = f"WITH {sql.LAKE} {sql.rollup_of('lake')}"

@@ -173,7 +173,7 @@ def _write_by_arrival_day(lake: Table, events: DataFrame) -> None:
 
     tasks_by_day = local_frame(lake.spark, plan, columns(day=BIGINT, tasks=INT, first_task=INT))
     task = F.col("first_task") + F.pmod(F.hash(*events.columns), "tasks")
-    dealt_out = lookup(arrived, tasks_by_day, ["day"], ["raw"]).repartitionById(max(sum(tasks), 1), task)
+    dealt_out = lookup(arrived, tasks_by_day, ["day"]).repartitionById(max(sum(tasks), 1), task)
     write_unshuffled(lake.as_stored(dealt_out), lake.path, lake.layout.folders)
 
 

@@ -43,7 +43,7 @@ def dry_run(landing: LandingExtract, hours: HourRange) -> DataFrame:
 def lines_to_repair(landing: LandingExtract) -> DataFrame:
     """Every bad line of any object, unchanged, with its place and the reason."""
     keys = landing.objects.select("file_id", "object_key")
-    return lookup(bad_lines(_parsed(landing)), keys, ["file_id"], ["line_no"], "left").select(*QUARANTINED_LINE.names)
+    return lookup(bad_lines(_parsed(landing)), keys, ["file_id"], "left").select(*QUARANTINED_LINE.names)
 
 
 def field_drift(landing: LandingExtract) -> DataFrame:
@@ -61,7 +61,7 @@ def field_drift(landing: LandingExtract) -> DataFrame:
         .agg(F.sum("count").alias("lines"))
     )
     return (
-        lookup(per_file, landing.files().select("file_id", *FOLDER), ["file_id"], ["field_name"])
+        lookup(per_file, landing.files().select("file_id", *FOLDER), ["file_id"])
         .groupBy(*FOLDER, "field_name", "json_type", F.col("field_name").isin(EVENT.names).alias("is_declared"))
         .agg(F.sum("lines").alias("line_count"), F.count("*").alias("file_count"))
     )
@@ -108,7 +108,7 @@ def redeliveries(landing: LandingExtract, lines_per_block: int = LINES_PER_BLOCK
     suspects = _with_originals(files.join(landing.raw_lines.groupBy("file_id").agg(*sums), "file_id"))
     suspects = materialize(suspects.select(*files.columns), "suspect-files")
 
-    lines = lookup(landing.raw_lines, suspects.select("file_id"), ["file_id"], ["line_no"], "left_semi")
+    lines = lookup(landing.raw_lines, suspects.select("file_id"), ["file_id"], "left_semi")
     copies = _with_originals(suspects.join(content_digests(lines, lines_per_block), "file_id"))
     later = copies.where(F.col("file_id") != F.col("original_file_id"))
     return later.select("file_id", "original_file_id", ORIGIN, "line_count")
@@ -119,7 +119,7 @@ def _with_originals(files: DataFrame) -> DataFrame:
     files, same = materialize(files, "file-contents"), [ORIGIN, "line_count", "content"]
     earliest = F.min(F.struct("last_modified", "file_id"))["file_id"].alias("original_file_id")
     originals = files.groupBy(*same).agg(earliest, F.count("*").alias("copies")).where(F.col("copies") > 1)
-    return lookup(files, originals, same, ["file_id"])
+    return lookup(files, originals, same)
 
 
 def content_digests(raw_lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:

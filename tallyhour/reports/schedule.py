@@ -93,7 +93,7 @@ def stale_cells(events: DataFrame, run_steps: DataFrame) -> DataFrame:
     steps = steps_by_cell(run_steps).withColumn("begun_at", F.min("started_at").over(Window.partitionBy("run_id")))
     last_runs = steps.where(succeeded("load")).groupBy(*CELL).agg(F.max("begun_at").alias("last_run_at"))
     return (
-        lookup(with_hour(events).select(*CELL, "received_at"), last_runs, CELL, ["received_at"])
+        lookup(with_hour(events).select(*CELL, "received_at"), last_runs, CELL)
         .groupBy(*CELL, "last_run_at")
         .agg(
             F.count_if(F.col("received_at") > F.col("last_run_at")).alias("missed_events"),

@@ -84,7 +84,7 @@ def restatements(rollups: DataFrame) -> DataFrame:
     sides = F.posexplode(F.array("stamp_after", as_new)).alias("side", "load_stamp")
     count, old, new = F.coalesce("event_count", F.lit(0)), F.col("old_count"), F.col("new_count")
     return (
-        lookup(rows, reloads, load, group)
+        lookup(rows, reloads, load)
         .distinct()
         .select("*", sides)
         .where(F.col("load_stamp").isNotNull())

@@ -92,7 +92,7 @@ class LandingExtract:
 
     def lines(self, files: DataFrame | None = None) -> DataFrame:
         files = (self.files() if files is None else files).select(*FILE_COLUMNS)
-        return lookup(use_all_cores(self.raw_lines), files, ["file_id"], ["line_no"]).select(*LINE_COLUMNS)
+        return lookup(use_all_cores(self.raw_lines), files, ["file_id"]).select(*LINE_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -149,7 +149,7 @@ class LandingBucket:
         if files is None:
             return self.read_folders(self.folders())
         lines = self.read_folders(folders_of(files))
-        return lookup(lines, files.select("object_key"), ["object_key"], ["line_text"], "left_semi")
+        return lookup(lines, files.select("object_key"), ["object_key"], "left_semi")
 
     def restore(self, lines: DataFrame) -> None:
         """Fill a new bucket with landing lines, each in its folder.

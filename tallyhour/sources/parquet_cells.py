@@ -7,6 +7,7 @@ by name has to take each file as it is and know for certain whether all of it co
 import json
 import sys
 from collections.abc import Iterator
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,6 +21,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _TEXTS = pa.list_(pa.string())
 _ROWS_PER_BATCH = 10_000
 
+# Connecting takes longer than reading a small file, so a task keeps its connections.
+_STORES: dict[str, tuple[pyarrow.fs.FileSystem, str]] = {}
+
 
 def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add to each `uri` its `column_names` and the sizes of its `row_groups`; null if it can't be opened."""
@@ -45,9 +49,12 @@ def read_row_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _open(uri: str) -> pa.NativeFile:
     """Open a file. Failing to reach the store is no fault of the file, so it is left to fail the task."""
-    scheme, _, rest = uri.partition(":")
-    system, path = pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
-    return system.open_input_file(path)
+    scheme, host, path, _, _ = urlsplit(uri)
+    store = f"{'s3' if scheme == 's3a' else scheme}://{host}/"
+    if store not in _STORES:
+        _STORES[store] = pyarrow.fs.FileSystem.from_uri(store)
+    system, root = _STORES[store]
+    return system.open_input_file(root.rstrip("/") + unquote(path))
 
 
 def _footer(uri: str) -> tuple[list[str] | None, list[int] | None]:

@@ -17,6 +17,8 @@ ROLLUP_FOLDER = "aggregates/rollups"
 ROLLUP_FILES = ".*aggregates/rollups/.*[.]parquet"
 EVENT_FILES = ".*events/raw/.*[.]parquet"
 
+_ROWS_PER_TASK = 4_000_000
+
 
 class Stage(Protocol):
     def listing(self) -> DataFrame:
@@ -71,8 +73,10 @@ class ParquetStage:
         groups = files.select("stage_file_id", "uri", "row_groups", F.posexplode("row_groups").alias("row_group", "n"))
         earlier = F.slice("row_groups", 1, F.col("row_group"))
         rows_before = F.aggregate(earlier, F.lit(0).cast("long"), lambda total, size: total + size)
-        tasks = groups.select("stage_file_id", "uri", "row_group", rows_before.alias("rows_before"))
-        return tasks.repartition(self.spark.sparkContext.defaultParallelism).mapInArrow(read_row_groups, STAGED_ROW)
+        total_rows = groups.agg(F.sum("n")).first()[0] or 0
+        tasks = max(self.spark.sparkContext.defaultParallelism, total_rows // _ROWS_PER_TASK)
+        wanted = groups.select("stage_file_id", "uri", "row_group", rows_before.alias("rows_before"))
+        return wanted.repartition(tasks).mapInArrow(read_row_groups, STAGED_ROW)
 
     def _listed(self, reader) -> DataFrame:
         root = Location(self.spark, self.root)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhour.execution import local_frame, session_settings
-from tallyhour.schemas import DATE, HOUR, ORIGIN, TEXT, columns
+from tallyhour.schemas import DATE, HOUR, INSTANT, ORIGIN, TEXT, columns
 from tallyhour.sources.folders import FILE_FORMAT, Location, escape_glob
 
 # An optional column of written rows: the rows of a folder that agree in it share one file.
@@ -52,13 +52,18 @@ BY_PARTITION = Layout(
 )
 
 
-def by_name(rows: DataFrame, schema: T.StructType) -> list[Column]:
-    """The columns of `schema`, taken from `rows` by name in any case. Absent ones are null."""
-    present = {name.lower(): name for name in reversed(rows.columns)}
-    return [
-        (F.col(present[field.name]) if field.name in present else F.lit(None)).cast(field.dataType).alias(field.name)
-        for field in schema
+def by_name(rows: DataFrame, schema: T.StructType, *extra: str) -> DataFrame:
+    """`rows` in the columns and types of `schema`, then `extra`. Names match in any case; absent ones are null."""
+    present = {name.lower(): f"`{name}`" for name in reversed(rows.columns)}
+    matched = [
+        f"CAST({present.get(field.name, 'NULL')} AS {_sql_type(field.dataType)}) AS `{field.name}`" for field in schema
     ]
+    return rows.selectExpr(*matched, *extra)
+
+
+def _sql_type(data_type: T.DataType) -> str:
+    # What plain TIMESTAMP means in SQL is a session setting.
+    return "timestamp_ltz" if data_type == INSTANT else data_type.simpleString()
 
 
 def write_unshuffled(rows: DataFrame, path: str, folders: Sequence[str], keep_others: bool = False) -> None:
@@ -171,7 +176,7 @@ class Table:
     def as_stored(self, rows: DataFrame, *extra: str) -> DataFrame:
         """`rows` matched to the table's columns by name, with their folder columns and those named in `extra`."""
         slot = [FILE_SLOT] if FILE_SLOT in rows.columns else []
-        return rows.select(*by_name(rows, self.schema), *slot, *extra).withColumns(self._folder_columns())
+        return by_name(rows, self.schema, *slot, *extra).withColumns(self._folder_columns())
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole content."""

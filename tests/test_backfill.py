@@ -78,6 +78,13 @@ def test_a_failed_folder_is_taken_up_once_it_is_repaired(two_days):
     assert totals(two_days.rollups) == {TEN: 3, NEXT_DAY: 1}
 
 
+def test_a_folder_in_the_far_future_adds_only_its_own_day(two_days):
+    deliver(two_days, "a.json.gz", [line("9000-01-01 10:00:00")], day="9000-01-01")
+    run_backfill(two_days, "2024-01-06-01:00", origins=["prod-app"])
+    assert totals(two_days.rollups) == {NEXT_DAY: 1, "9000-01-01 10:00:00": 1}
+    assert len(rows_of(two_days.run_log.read(), "partition_key")) == 48
+
+
 def test_catching_up_and_refreshing_each_take_their_own_partitions(spark, deployment):
     events = [event(TEN), event(TEN, received="2024-01-05 11:15:01"), event(ELEVEN), event(NEXT_DAY)]
     deployment.lake.overwrite(with_partition_columns(events_frame(spark, events)))

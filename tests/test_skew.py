@@ -25,17 +25,17 @@ def nothing_fits(spark, monkeypatch):
 @pytest.fixture
 def facts(spark):
     a_third_is_zero = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN nullif(id % 200, 1) ELSE id END AS k"
-    return spark.range(900).selectExpr("id", a_third_is_zero)
+    return spark.range(900, numPartitions=60).selectExpr("id", a_third_is_zero)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_sliced_lookup_equals_a_join(spark, nothing_fits, facts, how):
     dimension = spark.range(0, 400, 2).selectExpr("id AS k", "-id AS value")
-    assert rows_of(joins.lookup(facts, dimension, ["k"], ["id"], how)) == rows_of(facts.join(dimension, "k", how))
+    assert rows_of(joins.lookup(facts, dimension, ["k"], how)) == rows_of(facts.join(dimension, "k", how))
 
 
-def test_a_sliced_lookup_spreads_a_hot_key_over_all_tasks(spark, nothing_fits, facts):
-    joined = joins.lookup(facts, spark.range(900).toDF("k"), ["k"], ["id"])
+def test_a_sliced_lookup_spreads_identical_rows_over_all_tasks(spark, nothing_fits, facts):
+    joined = joins.lookup(facts.select("k"), spark.range(900).toDF("k"), ["k"])
     tasks_of_hot_key = [task for key, task in rows_of(joined.select("k", F.spark_partition_id())) if key == 0]
     assert len(tasks_of_hot_key) == 8
 
