@@ -9,15 +9,17 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from dataclasses import replace
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
 
 from tallyhour.deployment import EVENTS_TABLE, ROLLUP_TABLE, Deployment
-from tallyhour.operators.grid import grid, named
 from tallyhour.partitions import FIRST_KEY, ORIGINS, Hour, HourRange
+from tallyhour.period import Period
 from tallyhour.plans import backfill, compaction, hourly, ingest, loading, maintenance, run_history, shredding, staging
 from tallyhour.queries.registry import QUERIES, purpose
+from tallyhour.reports.live import REPORTS
 from tallyhour.reports.schedule import run_status
 from tallyhour.session import build_session
 from tallyhour.sources.landing import Folder
@@ -60,7 +62,8 @@ def ingest_all(deployment: Deployment, options: Options) -> list[Folder]:
 
 def append_deliveries(deployment: Deployment, options: Options) -> None:
     """Add new landing files to the lake, each once, and quarantine their bad lines."""
-    logger.info("added %d files", ingest.append_deliveries(deployment))
+    recent = replace(deployment.landing, first_day=options.since)
+    logger.info("added %d files", ingest.append_deliveries(deployment, recent))
 
 
 def stage(deployment: Deployment, options: Options) -> None:
@@ -91,7 +94,7 @@ def rebuild(deployment: Deployment, options: Options) -> None:
 
 def compact(deployment: Deployment, options: Options) -> None:
     """Join the small files in the lake's partitions."""
-    compaction.compact(deployment.lake, named(grid(deployment.origin_frame(), _hours(options))))
+    compaction.compact(deployment.lake, Period(deployment, _hours(options)).partitions)
 
 
 def shred(deployment: Deployment, options: Options) -> None:
@@ -106,6 +109,11 @@ def status(deployment: Deployment, options: Options) -> None:
         print(f"{origin}\t{next_step}\t{count}")
 
 
+def report(deployment: Deployment, options: Options) -> None:
+    """Run an audit or an activity report on the deployment's own tables."""
+    _deliver(REPORTS[options.name](Period(deployment, _hours(options))), options)
+
+
 def purge_canceled(deployment: Deployment, options: Options) -> None:
     """Count the canceled runs in the run log, and with --apply take them out."""
     count = run_history.purge_canceled(deployment.run_log, dry_run=not options.apply)
@@ -127,7 +135,14 @@ def _hours(options: Options) -> HourRange:
 
 
 def _events(deployment: Deployment, options: Options) -> DataFrame:
-    return backfill.lake_events(deployment, _hours(options))
+    return Period(deployment, _hours(options)).events
+
+
+def _deliver(result: DataFrame, options: Options) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=80)
 
 
 def _run_job(options: Options) -> int:
@@ -140,11 +155,7 @@ def _run_job(options: Options) -> int:
 
 
 def _run_query(options: Options) -> int:
-    result = QUERIES[options.name](build_session(options.master), options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=60)
+    _deliver(QUERIES[options.name](build_session(options.master), options.data), options)
     return 0
 
 
@@ -184,6 +195,10 @@ def build_parser() -> argparse.ArgumentParser:
     trigger = argparse.ArgumentParser(add_help=False)
     trigger.add_argument("--every", help='an interval such as "5 minutes"; without it, stop when the input is used up')
 
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", help="new Parquet folder for the whole result")
+    output.add_argument("--rows", type=int, default=50, help="rows to show without --output (default: %(default)s)")
+
     def add_job(name: str, job: Callable, *more_options: argparse.ArgumentParser) -> argparse.ArgumentParser:
         command = commands.add_parser(name, parents=[place, *more_options], help=job.__doc__, description=job.__doc__)
         command.set_defaults(run=_run_job, job=job)
@@ -201,7 +216,9 @@ def build_parser() -> argparse.ArgumentParser:
     add_job("catch-up", catch_up, keys)
     add_job("refresh-stale", refresh_stale, keys)
     add_job("ingest", ingest_all)
-    add_job("append", append_deliveries)
+    add_job("append", append_deliveries).add_argument(
+        "--since", type=date.fromisoformat, default=date.min, help="list no folder of an earlier day than this"
+    )
     add_job("stage", stage, keys)
     by_name = add_job("load", load)
     by_name.add_argument("--table", default=ROLLUP_TABLE, help="default: %(default)s")
@@ -212,14 +229,14 @@ def build_parser() -> argparse.ArgumentParser:
     add_job("compact", compact, keys)
     add_job("shred", shred, keys)
     add_job("status", status, keys)
+    add_job("report", report, keys, output).add_argument("name", choices=REPORTS, metavar="NAME", help="%(choices)s")
     add_job("purge-canceled", purge_canceled).add_argument("--apply", action="store_true", help="rewrite the log")
     add_job("stream-ingest", stream_ingest, trigger)
     add_job("stream-load", stream_load, trigger)
 
-    query = commands.add_parser("query", parents=[session], help="Run a report, or rehearse a job, on an extract.")
+    query = commands.add_parser("query", parents=[session, output], help="Run a report or job on an extract.")
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--data", required=True, help="folder with one Parquet dataset per table")
-    query.add_argument("--output", help="new Parquet folder for the result; without it the first rows are shown")
     query.set_defaults(run=_run_query)
     commands.add_parser("queries", help="List the queries and their purposes.").set_defaults(run=_list_queries)
     return parser

@@ -60,7 +60,9 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the actions of one block. The lineage stays, so lost blocks are recomputed."""
-    rows.persist()
+    # Otherwise a small result stays in as many pieces as the session has shuffle partitions.
+    with session_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhour.deployment import Deployment
 from tallyhour.execution import materialize
-from tallyhour.functions.times import key_text
+from tallyhour.functions.times import key_text, occurred_within
 from tallyhour.operators.grid import CELL, events_in, grid, in_batches, named, unfinished
 from tallyhour.partitions import FIRST_KEY, Hour, HourRange
 from tallyhour.plans.ingest import ingest_folders, outcome_frame
@@ -67,7 +67,8 @@ def catch_up(deployment: Deployment, hours: HourRange, events: DataFrame | None
 
     The events come from the lake unless they are given.
     """
-    return _finish_runs(deployment, _unfinished_runs(deployment, hours), events)
+    in_range = None if events is None else events.where(occurred_within(hours))
+    return _finish_runs(deployment, _unfinished_runs(deployment, hours), in_range)
 
 
 def refresh_stale(deployment: Deployment, events: DataFrame) -> int:
@@ -75,11 +76,6 @@ def refresh_stale(deployment: Deployment, events: DataFrame) -> int:
     return _finish_runs(deployment, _as_runs(stale_cells(events, deployment.run_log.read()).select(*CELL)), events)
 
 
-def lake_events(deployment: Deployment, hours: HourRange, origins: Sequence[str] | None = None) -> DataFrame:
-    """The lake's events of `hours`. No folder of another day is listed."""
-    return recover(deployment.lake).read_touched(named(grid(deployment.origin_frame(origins), hours)))
-
-
 def _as_runs(cells: DataFrame) -> DataFrame:
     """Deal grid cells out to new runs. The plan is written down, so it holds while the log grows."""
     parameters = {

@@ -81,7 +81,8 @@ FROM good WHERE folder_day <> {sql.date_text("occurred")} GROUP BY ALL"""
 
 def files_never_ingested(spark: SparkSession, data_dir: str) -> DataFrame:
     """The objects that no scheduled run lists: on a wrong path, of an unknown origin, too old or uploaded too late."""
-    return landing.never_listed(Extract(spark, data_dir).landing)
+    extract = Extract(spark, data_dir)
+    return landing.never_listed(extract["raw_files"], extract.origins)
 
 
 FILES_NEVER_INGESTED_SQL = f"""

@@ -79,7 +79,7 @@ def misfiled(landing: LandingExtract) -> DataFrame:
     )
 
 
-def never_listed(landing: LandingExtract) -> DataFrame:
+def never_listed(objects: DataFrame, origins: DataFrame) -> DataFrame:
     """The objects that no scheduled run lists, with the first reason that applies."""
     day = F.unix_date(F.col("folder_day").cast("date")).cast("long")
     last_run_at = F.timestamp_seconds((day + 1) * 86400 + RUN_DELAY_MINUTES * 60)
@@ -90,8 +90,8 @@ def never_listed(landing: LandingExtract) -> DataFrame:
         .when(F.col("last_modified") > last_run_at, "too_late")
     )
     return (
-        with_folder(landing.objects)
-        .join(landing.origins.withColumn("configured", F.lit(True)), ORIGIN, "left")
+        with_folder(objects)
+        .join(origins.withColumn("configured", F.lit(True)), ORIGIN, "left")
         .select("file_id", "object_key", "size_bytes", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )

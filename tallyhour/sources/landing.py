@@ -12,10 +12,17 @@ from datetime import date
 from typing import NamedTuple, Protocol
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhour.execution import collect_at_most, estimated_bytes, local_frame, use_all_cores, with_columns_once
+from tallyhour.execution import (
+    collect_at_most,
+    estimated_bytes,
+    local_frame,
+    materialize,
+    use_all_cores,
+    with_columns_once,
+)
 from tallyhour.functions.times import parse_date
 from tallyhour.operators.joins import lookup
 from tallyhour.schemas import BUCKET_OBJECT, ORIGIN, RAW_LINE, TEXT, columns
@@ -27,6 +34,8 @@ FOLDER = [ORIGIN, "folder_day"]
 FILE_COLUMNS = ["file_id", "object_key", "last_modified", *FOLDER]
 LINE_COLUMNS = [*FILE_COLUMNS, "line_no", "line_text"]
 
+_LANDING_LINE = columns(BUCKET_OBJECT, RAW_LINE, event_origin=TEXT, folder_day=TEXT)
+
 # Folders grow with the calendar and the configured origins; this is 30 origins for nine years.
 MAX_FOLDERS = 100_000
 
@@ -97,15 +106,17 @@ class LandingExtract:
 
 @dataclass(frozen=True)
 class LandingBucket:
-    """The bucket itself.
+    """The bucket itself, or its folders from `first_day` through `last_day`.
 
     Files are unzipped by their ending. Names that start with `_` or `.` are markers: they are
-    counted but not read. A file's id is a hash of its key, and its lines carry no number.
+    counted but not read. A file's id is a hash of its key. Lines are numbered only by `as_extract`.
     """
 
     spark: SparkSession
     root: str
     origins: Sequence[str]
+    first_day: date = date.min
+    last_day: date = date.max
 
     @property
     def _location(self) -> Location:
@@ -115,7 +126,7 @@ class LandingBucket:
         """The folders that exist, found with one listing per origin."""
         prefix = self._location / LANDING_PREFIX
         found = [(origin, _real_day(child.name)) for origin in self.origins for child in (prefix / origin).children()]
-        return sorted(Folder(origin, day) for origin, day in found if day)
+        return sorted(Folder(origin, day) for origin, day in found if day and self.first_day <= day <= self.last_day)
 
     def count_files(self, folder: Folder) -> int:
         return (self._location / folder.prefix).count_files()
@@ -123,8 +134,8 @@ class LandingBucket:
     def read_folders(self, folders: Sequence[Folder]) -> DataFrame:
         """The lines of all files at any depth below `folders`, which must exist."""
         if not folders:
-            return self._nothing().select(*LINE_COLUMNS)
-        scan = self.spark.read.text(self._paths(folders), lineSep="\n", recursiveFileLookup=True)
+            return local_frame(self.spark, [], _LANDING_LINE).select(*LINE_COLUMNS)
+        scan = self._scan_text(folders)
         share = estimated_bytes(scan) // self.spark.sparkContext.defaultParallelism
         large = min(max(2 * share, _SMALL_FILE_BYTES), _LARGE_FILE_BYTES)
         return self._as_lines(self._with_files(scan).withColumns(_folder_columns()), large)
@@ -139,18 +150,26 @@ class LandingBucket:
         return self._as_lines(objects.where(F.col(ORIGIN).isin(*self.origins)), _LARGE_FILE_BYTES)
 
     def files(self) -> DataFrame:
-        paths = self._paths(self.folders())
-        if not paths:
-            return self._nothing().select(*BUCKET_OBJECT.names, *FOLDER)
-        listing = self.spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
-        return self._with_files(listing).withColumns(_folder_columns()).select(*BUCKET_OBJECT.names, *FOLDER)
+        return self._listing(self._paths(self.folders())).withColumns(_folder_columns())
+
+    def objects(self) -> DataFrame:
+        """Everything in the bucket, whether or not it lies where a run would look."""
+        return self._listing([escape_glob(self.root)] if self._location.exists() else [])
 
     def lines(self, files: DataFrame | None = None) -> DataFrame:
         if files is None:
             return self.read_folders(self.folders())
-        lines = self.read_folders(folders_of(files))
+        # Spark applies this bound to the listing, so the older files of those folders are never opened.
+        earliest = F.timestamp_micros(F.lit(files.agg(F.min(F.unix_micros("last_modified"))).first()[0] or 0))
+        lines = self.read_folders(folders_of(files)).where(F.col("last_modified") >= earliest)
         return lookup(lines, files.select("object_key"), ["object_key"], "left_semi")
 
+    def as_extract(self, numbered: bool = False) -> LandingExtract:
+        """The landing files in the form that the reports take. To be `numbered`, lines go through a scratch table."""
+        origins = local_frame(self.spark, [{ORIGIN: origin} for origin in self.origins], columns(event_origin=TEXT))
+        lines = self._numbered_lines() if numbered else self.lines().select(*RAW_LINE.names)
+        return LandingExtract(self.files().select(*BUCKET_OBJECT.names), lines, origins)
+
     def restore(self, lines: DataFrame) -> None:
         """Fill a new bucket with landing lines, each in its folder.
 
@@ -168,6 +187,30 @@ class LandingBucket:
     def _paths(self, folders: Sequence[Folder]) -> list[str]:
         return [escape_glob(f"{self._location.path}/{folder.prefix}") for folder in folders]
 
+    def _listing(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return local_frame(self.spark, [], BUCKET_OBJECT)
+        listing = self.spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+        return self._with_files(listing).select(*BUCKET_OBJECT.names)
+
+    def _scan_text(self, folders: Sequence[Folder]) -> DataFrame:
+        return self.spark.read.text(self._paths(folders), lineSep="\n", recursiveFileLookup=True)
+
+    def _numbered_lines(self) -> DataFrame:
+        """A task reads a block of a file in order, so a line's number is its place there plus the blocks before."""
+        folders = self.folders()
+        if not folders:
+            return local_frame(self.spark, [], RAW_LINE)
+        scan = self._scan_text(folders).select("*", F.col("_metadata.file_block_start").alias("block"))
+        block, place = ["file_id", "block"], F.monotonically_increasing_id().alias("place")
+        lines = materialize(self._with_files(scan).select(*block, place, "value"), "landing-lines")
+
+        blocks = lines.groupBy(*block).agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
+        last_line_no = F.sum("lines").over(Window.partitionBy("file_id").orderBy("block"))
+        shifts = blocks.select(*block, (last_line_no - F.col("last_place")).alias("shift"))
+        numbered = lookup(lines, shifts, block).select("file_id", F.col("place") + F.col("shift"), "value")
+        return numbered.toDF(*RAW_LINE.names)
+
     def _with_files(self, scan: DataFrame) -> DataFrame:
         return scan.select(
             "*",
@@ -183,9 +226,6 @@ class LandingBucket:
         shared = scan.where(is_large).select(*line).repartition(self.spark.sparkContext.defaultParallelism)
         return scan.where(~is_large).select(*line).union(shared)
 
-    def _nothing(self) -> DataFrame:
-        return local_frame(self.spark, [], columns(BUCKET_OBJECT, RAW_LINE, event_origin=TEXT, folder_day=TEXT))
-
 
 def _real_day(name: str) -> date | None:
     try:

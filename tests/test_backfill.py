@@ -10,8 +10,9 @@ from tallyhour.execution import local_frame
 from tallyhour.operators.lines import with_partition_columns
 from tallyhour.operators.rollup import ROLLUP_COLUMNS
 from tallyhour.partitions import HourRange
+from tallyhour.period import Period
 from tallyhour.plans import backfill
-from tallyhour.plans.backfill import catch_up, lake_events, refresh_stale, run_backfill
+from tallyhour.plans.backfill import catch_up, refresh_stale, run_backfill
 from tallyhour.plans.hourly import run_hour
 from tallyhour.plans.run_history import purge_canceled
 from tallyhour.schemas import RUN_STEP
@@ -94,9 +95,9 @@ def test_catching_up_and_refreshing_each_take_their_own_partitions(spark, deploy
     assert totals(deployment.rollups) == {ELEVEN: 1}
     assert catch_up(deployment, FIFTH) == 0
 
-    assert refresh_stale(deployment, lake_events(deployment, FIFTH)) == 1
+    assert refresh_stale(deployment, Period(deployment, FIFTH).events) == 1
     assert totals(deployment.rollups) == {TEN: 2, ELEVEN: 1}
-    assert refresh_stale(deployment, lake_events(deployment, FIFTH)) == 0
+    assert refresh_stale(deployment, Period(deployment, FIFTH).events) == 0
 
 
 def test_a_purge_takes_out_canceled_runs_that_loaded_nothing(deployment):

@@ -21,6 +21,8 @@ def test_a_rejected_folder_sets_the_exit_code_and_a_backfill_mends_it(deployment
     deliver(deployment, "a.json.gz", ["{oops"])
     assert run("run-hour", "--key", "2024-01-05-11:00", "--origin", "prod-app") == 1
     assert run("run-hour", "--origin", "prod-app") == 0
+    assert run("report", "quarantine_bad_lines", *KEYS) == 0
+    assert "{oops" in capsys.readouterr().out
 
     deliver(deployment, "a.json.gz", [line(TEN), line(ELEVEN)])
     assert run("backfill", *KEYS) == run("status", *KEYS) == run("purge-canceled", "--apply") == 0

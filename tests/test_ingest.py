@@ -1,6 +1,7 @@
 """Bringing landing files into the lake. The bad lines are made up for the tests."""
 
 import json
+import os
 from datetime import date
 
 import pytest
@@ -83,3 +84,15 @@ def test_deliveries_are_appended_once_across_a_stop(deployment):
     assert rows_of(deployment.quarantine.read(), "object_key", "reason", "line_text") == {
         ("some-partition/prod-app/2024-01-08/late 50%+.json.gz", "malformed", "{oops"): 1
     }
+
+
+def test_files_that_were_added_earlier_are_not_opened_again(deployment):
+    first = deliver(deployment, "first.json.gz", [line(who=1)])
+    append_deliveries(deployment)
+    first.write_text("no archive any more")
+    os.utime(first, (1, 1))
+
+    deliver(deployment, "second.json.gz", [line(who=2)])
+
+    assert append_deliveries(deployment) == 1
+    assert rows_of(deployment.lake.read(), IDENTIFIER) == {(1,): 1, (2,): 1}
