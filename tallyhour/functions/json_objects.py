@@ -31,7 +31,7 @@ def parse_object(text: Column, schema: T.StructType) -> Column:
     A seal is slipped in as one more field before the text's last brace. The parser finds it at the
     top level only if that brace closes the object that the text began with.
     """
-    trimmed = F.when(text.endswith("}"), text).otherwise(F.rtrim(text, F.lit(_WHITESPACE))).cast("binary")
+    trimmed = F.when(text.endswith("}"), text).otherwise(F.btrim(text, F.lit(_WHITESPACE))).cast("binary")
     comma = F.when(text.startswith('{"') | ~text.rlike(_EMPTY_OBJECT), F.lit(b",")).otherwise(F.lit(b""))
     opened = F.substring(trimmed, 1, F.length(trimmed) - 1)
     sealed = F.concat(opened, comma, F.lit(f'"{_SEAL}":true '.encode()), F.substring(trimmed, -1, 1))

@@ -45,6 +45,11 @@ def parse_id(text: Column) -> Column:
     )
 
 
+def parse_number(text: Column) -> Column:
+    """A JSON number as a double, anything else as null."""
+    return F.when(matches_whole(text, _JSON_NUMBER), text.try_cast("double"))
+
+
 def parse_digits(text: Column, integer_type: str) -> Column:
     """ASCII digits with an optional minus as `integer_type`; null for other text and for values that don't fit."""
     return F.when(matches_whole(text, r"-?\d+"), text.try_cast(integer_type))

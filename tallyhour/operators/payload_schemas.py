@@ -1,8 +1,10 @@
 """Inferring typed columns for JSON payloads, and widening them as the payloads drift.
 
 Objects become structs and arrays stay arrays. A field gets the narrowest type that holds every
-value it has ever had, so its column only widens: from bigint to double to text. A payload that
-the columns can't hold in full is also kept as it came, in `raw`.
+value it has ever had, so its column only widens: from bigint to double to text. So that a few odd
+values don't cost a measure its type, a top-level field such as `ms` that was widened to text keeps
+its numbers, quoted or not, in `ms__number`. A payload that the columns can't hold in full is also
+kept as it came, in `raw`.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ import re
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,11 +23,14 @@ from pyspark.sql import types as T
 
 from tallyhour.functions.json_objects import is_whole, parse_object, with_checks
 from tallyhour.functions.json_shapes import nested_values
+from tallyhour.functions.text import parse_number
 from tallyhour.schemas import BIGINT, RECEIVED_EVENT, TEXT, columns
 
 # The columns that a payload's own must not collide with.
 _TAKEN_NAMES = [*RECEIVED_EVENT.names, "table_name", "schema_version"]
 
+_NUMBER_SUFFIX = "__number"
+
 # Each type, with the kinds of values that it holds exactly. Any other mix is text.
 _SCALAR_TYPES = ((T.BooleanType(), {"boolean"}), (BIGINT, {"int", "bigint"}), (T.DoubleType(), {"int", "number"}))
 
@@ -49,6 +55,13 @@ class Seen:
         return next((scalar for scalar, holds in _SCALAR_TYPES if kinds and kinds <= holds), TEXT)
 
 
+class PayloadColumn(NamedTuple):
+    name: str
+    data_type: T.DataType
+    field_name: str
+    seen: Seen
+
+
 @dataclass
 class PayloadSchema:
     """The payload columns of one table. `version` rises whenever a field or a kind of value is new."""
@@ -74,6 +87,16 @@ class PayloadSchema:
         """The same fields under names that any SQL engine accepts."""
         return _with_safe_names(self.json_fields, _TAKEN_NAMES)
 
+    def describe(self) -> list[PayloadColumn]:
+        """The table's payload columns in order, each followed by that for its numbers if it has one."""
+        described = []
+        for field_name, column in zip(self.json_fields.names, self.table_columns):
+            seen = self.seen.inner[field_name]
+            described.append(PayloadColumn(column.name, column.dataType, field_name, seen))
+            if column.dataType == TEXT and seen.kinds & {"int", "number"}:
+                described.append(PayloadColumn(column.name + _NUMBER_SUFFIX, T.DoubleType(), field_name, seen))
+        return described
+
 
 def seniority(count: str) -> Column:
     """An aggregate that sorts what was seen in an earlier batch first, and then what was more frequent there.
@@ -114,16 +137,23 @@ def with_payload_columns(events: DataFrame, schema: PayloadSchema) -> DataFrame:
         "_payload": F.when(is_whole(parsed), parsed.cast(with_checks(typed))),
         "raw": F.when(~(is_whole(parsed) & F.lit(schema.has_all_fields)), F.col("raw")),
     }
-    return (
+    names = [column.name for column in schema.describe()]
+    shredded = (
         events.withColumn("_parsed", parse_object(F.col("raw"), schema.json_fields))
         .withColumns(parts)
         .selectExpr(*events.columns, *[f"_payload.`{name}`" for name in typed.names])
     )
+    return _with_numbers(shredded, names).select(*events.columns, *names)
 
 
 def widened(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Rows that were written with an earlier version of `schema`, in its columns and types."""
-    return rows.select(*_widened_fields(rows, rows.schema, schema))
+    return _with_numbers(rows.select(*_widened_fields(rows, rows.schema, schema)), schema.names)
+
+
+def _with_numbers(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    texts = {name: F.col(name.removesuffix(_NUMBER_SUFFIX)) for name in names if name.endswith(_NUMBER_SUFFIX)}
+    return rows.withColumns({name: parse_number(text) for name, text in texts.items()})
 
 
 def _widened_fields(parent: DataFrame | Column, old: T.StructType, new: T.StructType) -> list[Column]:

@@ -9,7 +9,7 @@ from tallyhour.deployment import Deployment
 from tallyhour.operators.grid import grid, named
 from tallyhour.partitions import HourRange
 from tallyhour.schemas import HOUR, ORIGIN
-from tallyhour.sources.journal import recover
+from tallyhour.sources.journal import settled
 from tallyhour.sources.landing import LandingBucket
 
 
@@ -34,10 +34,10 @@ class Period:
 
     @property
     def events(self) -> DataFrame:
-        return recover(self.deployment.lake).read_touched(self.partitions)
+        return settled(self.deployment.lake).read_touched(self.partitions)
 
     @property
     def rollups(self) -> DataFrame:
-        stored = recover(self.deployment.rollups).read_touched(self.partitions)
+        stored = settled(self.deployment.rollups).read_touched(self.partitions)
         in_range = F.col(HOUR).between(self.hours.first.text, self.hours.last.text)
         return stored.where(in_range & F.col(ORIGIN).isin(*self.deployment.origins))

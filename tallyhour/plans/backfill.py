@@ -21,7 +21,7 @@ from tallyhour.plans.loading import load_partitions
 from tallyhour.plans.staging import stage_rollups
 from tallyhour.reports.schedule import stale_cells
 from tallyhour.schemas import DATE, HOUR, ORIGIN
-from tallyhour.sources.journal import recover
+from tallyhour.sources.journal import settled
 from tallyhour.sources.landing import Folder, folders_of
 from tallyhour.sources.run_log import SKIPPED, SUCCESS, new_run_id
 
@@ -91,7 +91,7 @@ def _finish_runs(deployment: Deployment, runs: DataFrame, events: DataFrame | No
     """Take the rollup and load steps for the partitions of `runs`, and count them. An empty one is logged too."""
     count = runs.count()
     if count:
-        wanted = recover(deployment.lake).read_touched(runs) if events is None else events_in(events, runs)
+        wanted = settled(deployment.lake).read_touched(runs) if events is None else events_in(events, runs)
         stage_rollups(deployment, wanted, runs)
         with deployment.run_log.step("load", runs, deployment.rollups.path):
             load_partitions(deployment.rollups, deployment.staged_rollups.read_touched(runs), sole_writer=True)

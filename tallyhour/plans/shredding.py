@@ -8,7 +8,7 @@ are widened when they are read.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -29,7 +29,7 @@ from tallyhour.operators.payload_schemas import (
 from tallyhour.operators.rollup import run_stamp
 from tallyhour.schemas import BIGINT, INT, RECEIVED_EVENT, TEXT, columns
 from tallyhour.sources.folders import Location, escape_glob
-from tallyhour.sources.journal import Change, apply_once, recover
+from tallyhour.sources.journal import Change, apply_once, settled
 from tallyhour.sources.tables import WRITE_SETTINGS, Table, write_unshuffled
 
 # Further types share one table, and a table's further fields stay in `raw`.
@@ -51,13 +51,13 @@ _PARSE_SETTINGS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.
 
 
 def payload_catalog(deployment: Deployment) -> Table:
-    """One row for each payload column of each table; a table without any has one row of nulls."""
+    """One row per payload column of each table, with what its field has held. A table without any has a null row."""
     return deployment.table("payloads/catalog", _CATALOG)
 
 
 def read_payload_table(deployment: Deployment, table_name: str) -> DataFrame:
     """All rows of a table in the catalog, with its current schema."""
-    recover(payload_catalog(deployment))
+    settled(payload_catalog(deployment))
     folders = Location(deployment.spark, deployment.path(f"payloads/tables/table_name={table_name}")).children()
     if not folders:
         raise ValueError(f"there is no payload table {table_name!r}")
@@ -86,7 +86,7 @@ def shred(
         entries = [
             {"table_name": name, "event_type": type_of.get(name), "row_count": row_counts[name], **column}
             for name, schema in schemas.items()
-            for column in list(_describe_columns(schema)) or [{}]
+            for column in _describe_columns(schema) or [{}]
         ]
         change.append(history, new_shapes)
         change.overwrite(catalog, local_frame(deployment.spark, entries, _CATALOG).coalesce(1))
@@ -117,7 +117,8 @@ def _write_tables(change: Change, events: DataFrame, schemas: Mapping[str, Paylo
     """Tables with the same columns are written by one job. One scan first sorts the events into a folder per job."""
     spark, alike = events.sparkSession, defaultdict(list)
     for name, schema in schemas.items():
-        alike[schema.json_fields, schema.has_all_fields].append(name)
+        column_names = tuple(column.name for column in schema.describe())
+        alike[schema.json_fields, column_names, schema.has_all_fields].append(name)
     jobs = list(alike.values())
     routes = [(name, schemas[name].version, job) for job, names in enumerate(jobs) for name in names]
     route_of_table = local_frame(spark, [dict(zip(_ROUTE.names, route)) for route in routes], _ROUTE)
@@ -134,13 +135,14 @@ def _write_tables(change: Change, events: DataFrame, schemas: Mapping[str, Paylo
         run_together(spark, [partial(write, source, change.additions_to(path)) for source in sorted_events.children()])
 
 
-def _describe_columns(schema: PayloadSchema) -> Iterator[dict]:
-    for field_name, column in zip(schema.json_fields.names, schema.table_columns):
-        seen = schema.seen.inner[field_name]
-        yield {
+def _describe_columns(schema: PayloadSchema) -> list[dict]:
+    return [
+        {
             "column_name": column.name,
-            "field_name": field_name,
-            "data_type": column.dataType.simpleString(),
-            "kinds_seen": ",".join(sorted(seen.kinds)),
-            "value_count": seen.value_count,
+            "field_name": column.field_name,
+            "data_type": column.data_type.simpleString(),
+            "kinds_seen": ",".join(sorted(column.seen.kinds)),
+            "value_count": column.seen.value_count,
         }
+        for column in schema.describe()
+    ]

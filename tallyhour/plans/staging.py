@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhour.deployment import Deployment
 from tallyhour.operators.rollup import roll_up, stamped
-from tallyhour.sources.journal import recover
+from tallyhour.sources.journal import settled
 from tallyhour.sources.tables import FILE_SLOT
 
 
@@ -36,7 +36,7 @@ def stage_partition(
     if run is None:
         run = log.new_run(data_origin=origin, target_hour=target_hour)
     with log.step("rollup", run, stage.path) as step:
-        events = recover(deployment.lake).read_folder(target_date, target_hour, origin)
+        events = settled(deployment.lake).read_folder(target_date, target_hour, origin)
         step.total_target_files = len(events.inputFiles())
         rollup = stamped(roll_up(events))
         stage.replace_folders(rollup.withColumn(FILE_SLOT, F.lit(0)) if one_file else rollup)

@@ -58,6 +58,10 @@ class Location:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def parent(self) -> Location:
+        return Location(self.spark, self.path.rpartition("/")[0])
+
     def uri(self) -> str:
         """The absolute, percent-encoded form in which Spark reports the paths of files."""
         return self._new_path(self._system.makeQualified(self._handle).toString()).toUri().toString()
@@ -105,7 +109,7 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Write a new small file that appears whole or not at all. Of two jobs that race to do so, one wins."""
-        draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+        draft = self.parent / f"_draft-{uuid.uuid4().hex}"
         stream = self._system.create(draft._handle, False)
         try:
             stream.write(text.encode())

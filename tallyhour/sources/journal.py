@@ -2,8 +2,8 @@
 
 Repeating an append doubles rows, and a stop while a folder is rewritten from its own content
 loses them. So a change first saves all its rows beside the table and then writes a manifest. Only
-after that are the tables touched, in steps that can be repeated. The next job on the table
-finishes a change that has a manifest, and never sees one that hasn't.
+after that are the tables touched, in steps that can be repeated. The next job that writes to the
+table finishes a change that has a manifest, and never sees one that hasn't.
 
 One job at a time may change a table through its journal. Side tables, such as a ledger, change
 through the journal of the table they describe.
@@ -23,7 +23,8 @@ from pyspark.sql import types as T
 from tallyhour.sources.folders import Location, WorkFolder, escape_glob
 from tallyhour.sources.tables import FILE_SLOT, Table, write_folders
 
-_MANIFEST = "manifest.json"
+# A manifest's name tells whether its change only adds files or also replaces some, or that it is over.
+_ADDS, _REWRITES, _DONE = "adds.json", "rewrites.json", "done.json"
 
 
 class Change:
@@ -89,16 +90,16 @@ class Change:
 def changing(table: Table, change_id: str | None = None) -> Iterator[Change]:
     """Collect writes and apply them when the block ends. If it raises, no table has changed."""
     recover(table)
-    name = uuid.uuid4().hex
-    folder = WorkFolder(_journal(table) / "pending", name)
+    folder = WorkFolder(_journal(table) / "pending", uuid.uuid4().hex)
     change = Change(folder)
     try:
         yield change
     except Exception:
         folder.remove()
         raise
-    (folder / _MANIFEST).create_text(json.dumps({"id": change_id or name, "steps": change.steps}))
-    _publish(table, folder)
+    manifest = folder / (_ADDS if all(step["action"] == "append" for step in change.steps) else _REWRITES)
+    manifest.create_text(json.dumps({"id": change_id, "steps": change.steps}))
+    _publish(table, manifest)
     folder.remove()
     for changed in change.tables:
         changed.create_if_absent().refresh()
@@ -115,21 +116,35 @@ def apply_once(table: Table, change_id: str, write: Callable[[Change], object])
 
 
 def recover(table: Table) -> Table:
-    """Finish the change, if any, that an earlier job on `table` was stopped in."""
-    for folder in (_journal(table) / "pending").children():
-        if (folder / _MANIFEST).exists():
-            _publish(table, folder)
-            table.refresh()
+    """For a job that is about to write to `table`: finish the change, if any, that an earlier one was stopped in."""
+    for manifest in _open_manifests(table, _ADDS, _REWRITES):
+        _publish(table, manifest)
+        table.refresh()
     return table
 
 
-def _publish(table: Table, folder: Location) -> None:
-    manifest = json.loads((folder / _MANIFEST).read_text())
-    applied = _marker(table, manifest["id"])
-    if not applied.exists():
-        for step in manifest["steps"]:
-            _apply_step(table.spark, step)
-        applied.create_text("")
+def settled(table: Table) -> Table:
+    """For a job that only reads `table`: refuse while a rewrite is open, as whole folders may then be missing.
+
+    An open append is no obstacle. Its rows merely arrive a little later.
+    """
+    if _open_manifests(table, _REWRITES):
+        raise RuntimeError(f"{table.path} is being rewritten; wait for that job, or start it again if it was stopped")
+    return table
+
+
+def _open_manifests(table: Table, *names: str) -> list[Location]:
+    candidates = [folder / name for folder in (_journal(table) / "pending").children() for name in names]
+    return [manifest for manifest in candidates if manifest.exists()]
+
+
+def _publish(table: Table, manifest: Location) -> None:
+    change = json.loads(manifest.read_text())
+    for step in change["steps"]:
+        _apply_step(table.spark, step)
+    if change["id"] is not None:
+        _marker(table, change["id"]).create_text("")
+    manifest.rename(manifest.parent / _DONE)
 
 
 def _apply_step(spark: SparkSession, step: dict) -> None:

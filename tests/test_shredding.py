@@ -25,7 +25,7 @@ def stored(deployment, table_name="click"):
 
 
 def column_types(deployment):
-    return dict(rows_of(payload_catalog(deployment).read(), "field_name", "data_type").keys())
+    return dict(rows_of(payload_catalog(deployment).read(), "column_name", "data_type").keys())
 
 
 def test_each_field_gets_the_narrowest_type_that_holds_it(spark, deployment):
@@ -37,14 +37,17 @@ def test_each_field_gets_the_narrowest_type_that_holds_it(spark, deployment):
         "n": "bigint",
         "x": "double",
         "mixed": "string",
+        "mixed__number": "double",
         "big": "string",
+        "big__number": "double",
         "ok": "boolean",
         "ctx": "struct<arm:string,rev:bigint>",
         "skus": "array<bigint>",
     }
+    as_text = {"mixed": "1", "mixed__number": 1, "big": str(2**53 + 1), "big__number": 2**53}
     assert stored(deployment) == [
-        {**first, "mixed": "1", "big": str(2**53 + 1), "ctx": {"arm": "a", "rev": None}},
-        {"x": 2.5, "mixed": "two", "big": "0.5", "ctx": {"arm": None, "rev": 2}, "skus": []},
+        {**first, **as_text, "ctx": {"arm": "a", "rev": None}},
+        {"x": 2.5, "mixed": "two", "big": "0.5", "big__number": 0.5, "ctx": {"arm": None, "rev": 2}, "skus": []},
         {"raw": '{"n":1}{'},
         {"raw": "[1]"},
         {},
@@ -63,7 +66,7 @@ def test_a_later_batch_widens_the_table_and_is_added_once(spark, deployment):
     assert not shred(deployment, "2", later)
 
     widened = {"ms": 5.0, "code": "7", "ctx": {"arm": None, "rev": 1.0}, "tags": [{"a": 1, "b": None}]}
-    assert stored(deployment) == [{**widened, "user": '{"id":1}', "empty": {"k": None}}, after]
+    assert stored(deployment) == [{**widened, "code__number": 7, "user": '{"id":1}', "empty": {"k": None}}, after]
     assert set(rows_of(payload_catalog(deployment).read(), "row_count")) == {(2,)}
 
 

@@ -12,7 +12,7 @@ from tallyhour.operators.lines import with_partition_columns
 from tallyhour.schemas import HOUR, ORIGIN, STAGED_ROLLUP, WAREHOUSE_ROLLUP
 from tallyhour.sources import journal, tables
 from tallyhour.sources.folders import Location
-from tallyhour.sources.journal import apply_once, changing
+from tallyhour.sources.journal import apply_once, changing, recover, settled
 from tests.support import data_files, event, events_frame, rollup_row, rollups_frame, rows_of, stopped_at, totals
 
 TEN, ELEVEN, NEXT_DAY = "2024-01-05 10:00:00", "2024-01-05 11:00:00", "2024-01-06 10:00:00"
@@ -86,8 +86,9 @@ def test_a_registered_table_is_current_in_sql(spark, deployment):
         pytest.param(Location, "create_text", 1, id="before the manifest"),
         pytest.param(journal, "_apply_step", 1, id="after the manifest"),
         pytest.param(journal, "_apply_step", 2, id="between two tables"),
-        pytest.param(Location, "rename", 3, id="amid the moves of an append"),
+        pytest.param(Location, "rename", 2, id="amid the moves of an append"),
         pytest.param(Location, "create_text", 2, id="before the change is marked as applied"),
+        pytest.param(Location, "rename", 3, id="before the manifest is closed"),
     ],
 )
 def test_a_change_takes_effect_once_wherever_it_is_stopped(spark, deployment, owner, function, call):
@@ -113,3 +114,17 @@ def test_a_change_that_raises_leaves_nothing_behind(spark, deployment):
         change.append(deployment.rollups, counts(spark, {TEN: 1}))
         raise ZeroDivisionError
     assert not list(Path(deployment.root).rglob("part-*"))
+
+
+def test_a_reader_passes_an_open_append_and_refuses_an_open_rewrite(spark, deployment):
+    table = deployment.rollups
+    with stopped_at(journal, "_apply_step"), changing(table) as change:
+        change.append(table, counts(spark, {TEN: 1}))
+    assert totals(settled(table)) == {}
+    assert totals(recover(table)) == {TEN: 1}
+
+    with stopped_at(journal, "_apply_step"), changing(table) as change:
+        change.replace_folders(table, counts(spark, {TEN: 2}))
+    with pytest.raises(RuntimeError, match="being rewritten"):
+        settled(table)
+    assert totals(settled(recover(table))) == {TEN: 2}
