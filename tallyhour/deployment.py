@@ -93,6 +93,12 @@ class Deployment:
         catalog_name = f"{self.database}.{name}" if self.database else None
         return Table(self.spark, self.path(f"warehouse/{name}"), schema, layout, catalog_name)
 
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole content of a derived warehouse table, and return them as written."""
+        table = self.warehouse_table(name, schemas.columns(rows.schema))
+        table.overwrite(rows)
+        return table.read()
+
     def checked_origins(self, origins: Sequence[str] | None = None) -> list[str]:
         """The given origins, each once, or all that are configured. Unknown ones are rejected."""
         chosen = list(dict.fromkeys(self.origins if origins is None else origins))

@@ -46,17 +46,13 @@ def _local_scratch() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="tallyhour-", ignore_cleanup_errors=True)
 
 
-def write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    """Write `rows` to a new Parquet folder and return what was written."""
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write `rows` to a new scratch table and read them back. It outlives executors and has a known size."""
+    path = scratch_folder(rows.sparkSession, purpose)
     rows.write.options(**FILE_FORMAT).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Cut the lineage of `rows` with a scratch table, which outlives executors and has a known size."""
-    return write_and_read(rows, scratch_folder(rows.sparkSession, purpose))
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the actions of one block. The lineage stays, so lost blocks are recomputed."""

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhour.execution import materialize
 from tallyhour.operators.linking import linked_groups
 from tallyhour.queries import sql_parts as sql
 from tallyhour.queries.extract import PERIOD, Extract
@@ -72,7 +71,8 @@ FROM weeks JOIN members USING (a_unique_identifier) GROUP BY cohort, week, cohor
 
 def identifier_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return a table with one row per identifier: when, how much, on how many devices and what mostly."""
-    return materialize(activity.identifier_summary(Extract(spark, data_dir).events), "identifiers")
+    extract = Extract(spark, data_dir)
+    return extract.trial().publish("identifier_activity", activity.identifier_summary(extract.events))
 
 
 IDENTIFIER_ACTIVITY_SUMMARY_SQL = f"""

@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhour.execution import materialize
 from tallyhour.models import forecast, lapse, segments
 from tallyhour.partitions import FIRST_HOUR, HourRange
 from tallyhour.queries.extract import Extract
@@ -16,7 +15,8 @@ LAPSE_SCORING_WINDOW = HourRange.of_days(date(2024, 1, 10), date(2024, 1, 30))
 
 def approx_active_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per hour and origin, and estimate from those the identifiers of each day, week and month."""
-    stored = materialize(audience.hourly_sketches(Extract(spark, data_dir).events), "hourly-sketches")
+    extract = Extract(spark, data_dir)
+    stored = extract.trial().publish("hourly_sketches", audience.hourly_sketches(extract.events))
     return audience.active_by_period(stored)
 
 
@@ -45,7 +45,7 @@ def activity_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster identifiers into four segments by their mix of event types, store the model and return the members."""
     extract = Extract(spark, data_dir)
     fitted = segments.segment_identifiers(extract.events)
-    extract.trial().table("models/segments", segments.MODEL).overwrite(fitted.model)
+    extract.trial().publish("segment_model", fitted.model)
     return fitted.members
 
 
@@ -53,5 +53,5 @@ def lapse_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn which identifiers go silent for a week, store the model and score those that were recently active."""
     extract = Extract(spark, data_dir)
     model = lapse.fit_lapse_model(extract.events, LAPSE_TRAINING_WINDOW)
-    extract.trial().table("models/lapse_risk", lapse.MODEL).overwrite(model.as_frame(spark))
+    extract.trial().publish("lapse_risk_model", model.as_frame(spark))
     return model.score(extract.events, LAPSE_SCORING_WINDOW)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -12,6 +13,7 @@ from tallyhour import schemas
 from tallyhour.deployment import Deployment
 from tallyhour.execution import collect_at_most, scratch_folder
 from tallyhour.partitions import FIRST_HOUR, HourRange
+from tallyhour.sources.folders import FILE_FORMAT, Location, escape_glob
 from tallyhour.sources.landing import LandingExtract
 from tallyhour.sources.stage import StageExtract
 
@@ -74,11 +76,11 @@ class Extract:
         deployment.landing.restore(self.landing.lines())
         return deployment
 
-    def stream(self, table: str, batches: int = STREAM_BATCHES) -> DataFrame:
-        """All rows of a table as a file stream of about `batches` micro-batches."""
-        rows, folder = self[table], scratch_folder(self.spark, "stream")
+    def stream(self, table: str, without: Sequence[str] = (), batches: int = STREAM_BATCHES) -> DataFrame:
+        """All rows of a table, `without` some columns, as a file stream of about `batches` micro-batches."""
+        rows, folder = self[table].drop(*without), scratch_folder(self.spark, "stream")
         files_wanted = batches * self.spark.sparkContext.defaultParallelism
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files_wanted)).parquet(folder)
-        files = len(self.spark.read.schema(rows.schema).parquet(folder).inputFiles())
-        reader = self.spark.readStream.schema(rows.schema)
-        return reader.option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(folder)
+        rows.write.options(**FILE_FORMAT, maxRecordsPerFile=math.ceil(rows.count() / files_wanted)).parquet(folder)
+        files_per_batch = math.ceil(len(Location(self.spark, folder).children()) / batches)
+        reader = self.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(escape_glob(folder))

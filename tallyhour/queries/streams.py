@@ -36,7 +36,7 @@ def stream_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the rollup table current while the events stream in, however late, and return it."""
     extract = Extract(spark, data_dir)
     deployment = extract.trial()
-    jobs.start_rollup(deployment, extract.stream("activity_events")).awaitTermination()
+    jobs.start_rollup(deployment, extract.stream("activity_events", without=["raw"])).awaitTermination()
     return by_name(deployment.rollups.read(), STAGED_ROLLUP).select(*ROLLUP_COLUMNS)
 
 
@@ -75,7 +75,7 @@ def stream_origin_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live status per origin and source: latest arrival, newest event and events that missed their run."""
     extract = Extract(spark, data_dir)
     deployment = extract.trial()
-    jobs.start_freshness(deployment, extract.stream("activity_events")).awaitTermination()
+    jobs.start_freshness(deployment, extract.stream("activity_events", without=["raw"])).awaitTermination()
     return jobs.origin_status(deployment).read()
 
 

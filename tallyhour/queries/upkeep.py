@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhour.execution import collect_at_most, local_frame, materialize
+from tallyhour.execution import collect_at_most, local_frame
 from tallyhour.functions.times import day_number, hour_number, hour_text, start_of
 from tallyhour.operators.joins import lookup
 from tallyhour.operators.lines import with_partition_columns
@@ -179,7 +179,8 @@ def _write_by_arrival_day(lake: Table, events: DataFrame) -> None:
 
 def keep_latest_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return a copy of the append-only rollup table in which each partition holds its latest load, once."""
-    return materialize(latest_loads(Extract(spark, data_dir)["warehouse_rollups"]), "latest-loads")
+    extract = Extract(spark, data_dir)
+    return extract.trial().publish("latest_rollups", latest_loads(extract["warehouse_rollups"]))
 
 
 KEEP_LATEST_LOADS_SQL = f"WITH {sql.LATEST_LOADS} SELECT * FROM latest"
@@ -187,7 +188,8 @@ KEEP_LATEST_LOADS_SQL = f"WITH {sql.LATEST_LOADS} SELECT * FROM latest"
 
 def typed_rollup_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the rollup table with real dates, instants and integers in place of text."""
-    return materialize(typed_rollups(Extract(spark, data_dir)["warehouse_rollups"]), "typed-rollups")
+    extract = Extract(spark, data_dir)
+    return extract.trial().publish("typed_rollups", typed_rollups(extract["warehouse_rollups"]))
 
 
 def _time(text: str) -> str:
@@ -215,7 +217,8 @@ FROM typed"""
 
 def daily_activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return daily totals of the rollup table that count a replayed hour only once."""
-    return materialize(daily_rollup(Extract(spark, data_dir)["warehouse_rollups"]), "daily-rollup")
+    extract = Extract(spark, data_dir)
+    return extract.trial().publish("daily_activity", daily_rollup(extract["warehouse_rollups"]))
 
 
 DAILY_ACTIVITY_ROLLUP_SQL = f"""

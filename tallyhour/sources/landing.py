@@ -26,7 +26,7 @@ from tallyhour.execution import (
 from tallyhour.functions.times import parse_date
 from tallyhour.operators.joins import lookup
 from tallyhour.schemas import BUCKET_OBJECT, ORIGIN, RAW_LINE, TEXT, columns
-from tallyhour.sources.folders import Location, escape_glob, path_below
+from tallyhour.sources.folders import FILE_FORMAT, Location, escape_glob, path_below
 
 LANDING_PREFIX = "some-partition"
 
@@ -46,6 +46,8 @@ READ_SETTINGS = {"spark.sql.files.openCostInBytes": "32k", "spark.sql.files.maxP
 _SMALL_FILE_BYTES = 1 << 20
 _LARGE_FILE_BYTES = 64 << 20
 
+_QUICK_GZIP = {"zlib.compress.level": "BEST_SPEED"}
+
 
 class Folder(NamedTuple):
     origin: str
@@ -177,7 +179,8 @@ class LandingBucket:
         very large file becomes several.
         """
         written = self._location / "restored"
-        lines.select(*FOLDER, "line_text").write.partitionBy(*FOLDER).text(written.path, "gzip", lineSep="\n")
+        writer = lines.select(*FOLDER, "line_text").write.options(**FILE_FORMAT, **_QUICK_GZIP)
+        writer.partitionBy(*FOLDER).text(written.path, compression="gzip", lineSep="\n")
         for by_origin in written.children():
             target = self._location / LANDING_PREFIX / unquote(by_origin.name.partition("=")[2])
             target.make_folder()
