@@ -87,6 +87,12 @@ def repair(deployment: Deployment, options: Options) -> None:
     logger.info("repaired %d partitions", maintenance.repair(deployment.rollups, _events(deployment, options)).count())
 
 
+def upsert(deployment: Deployment, options: Options) -> None:
+    """Merge a fresh count of the lake into the rollup table row by row, keeping the rows that it lacks."""
+    actions = maintenance.upsert(deployment, _events(deployment, options)).groupBy("merge_action").count()
+    logger.info("merged: %s", dict(actions.collect()))
+
+
 def rebuild(deployment: Deployment, options: Options) -> None:
     """Rebuild the rollup table from every good line in the landing bucket."""
     maintenance.rebuild_rollups(deployment)
@@ -130,6 +136,21 @@ def stream_load(deployment: Deployment, options: Options) -> None:
     streams.start_load(deployment, deployment.stage, deployment.stage.stream(), every=options.every).awaitTermination()
 
 
+def stream_rollup(deployment: Deployment, options: Options) -> None:
+    """Add arriving events, however late, straight to the rollup table."""
+    streams.start_rollup(deployment, streams.arriving_events(deployment), options.every).awaitTermination()
+
+
+def stream_dedup(deployment: Deployment, options: Options) -> None:
+    """Keep a table that holds each arriving event once, however often it is delivered."""
+    streams.start_dedup(deployment, streams.arriving_events(deployment), options.every).awaitTermination()
+
+
+def stream_freshness(deployment: Deployment, options: Options) -> None:
+    """Keep a table of the latest arrival and the late events of each origin and source."""
+    streams.start_freshness(deployment, streams.arriving_events(deployment), options.every).awaitTermination()
+
+
 def _hours(options: Options) -> HourRange:
     return HourRange.of_keys(options.first_key, options.last_key)
 
@@ -225,6 +246,7 @@ def build_parser() -> argparse.ArgumentParser:
     by_name.add_argument("--pattern", help="regular expression for a file's whole path below the stage")
     add_job("replay", replay, keys)
     add_job("repair", repair, keys)
+    add_job("upsert", upsert, keys)
     add_job("rebuild", rebuild)
     add_job("compact", compact, keys)
     add_job("shred", shred, keys)
@@ -233,6 +255,9 @@ def build_parser() -> argparse.ArgumentParser:
     add_job("purge-canceled", purge_canceled).add_argument("--apply", action="store_true", help="rewrite the log")
     add_job("stream-ingest", stream_ingest, trigger)
     add_job("stream-load", stream_load, trigger)
+    add_job("stream-rollup", stream_rollup, trigger)
+    add_job("stream-dedup", stream_dedup, trigger)
+    add_job("stream-freshness", stream_freshness, trigger)
 
     query = commands.add_parser("query", parents=[session, output], help="Run a report or job on an extract.")
     query.add_argument("name", choices=QUERIES, metavar="NAME")

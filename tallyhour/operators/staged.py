@@ -34,8 +34,9 @@ def path_matches(pattern: str) -> Column:
 
 
 def loaded_versions(ledger: DataFrame, table_name: str) -> DataFrame:
-    """The paths and checksums that the ledger shows as loaded into the table; one row per load."""
-    return ledger.where((F.col("status") == LOADED) & (F.col("target_table") == table_name)).select(*FILE_VERSION)
+    """The paths and checksums that the ledger shows as loaded into the table, each once."""
+    loads = ledger.where((F.col("status") == LOADED) & (F.col("target_table") == table_name))
+    return loads.select(*FILE_VERSION).distinct()
 
 
 def new_files(listing: DataFrame, ledger: DataFrame, pattern: str, table_name: str) -> DataFrame:

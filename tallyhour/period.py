@@ -1,6 +1,9 @@
 """What a deployment holds for a range of hours."""
 
+from __future__ import annotations
+
 from dataclasses import dataclass, replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +23,11 @@ class Period:
     deployment: Deployment
     hours: HourRange
 
+    def last_days(self, count: int, before: int = 0) -> Period:
+        """The `count` whole days that end `before` days earlier than this period's last day."""
+        last = self.hours.last.day - timedelta(before)
+        return replace(self, hours=HourRange.of_days(last - timedelta(count - 1), last))
+
     @property
     def origins(self) -> DataFrame:
         return self.deployment.origin_frame()

@@ -49,7 +49,7 @@ def run_backfill(
     failed = []
     for part in _passes(first, last, days, days_per_pass):
         runs = _unfinished_runs(deployment, part, origins)
-        with deployment.run_log.step("ingest", runs) as step:
+        with deployment.run_log.step("ingest", runs, deployment.lake.path) as step:
             needed = folders.intersection(folders_of(runs.withColumnRenamed(DATE, "folder_day")))
             outcomes = ingest_folders(deployment, sorted(needed), cells=runs, sole_writer=True)
             by_folder = outcome_frame(deployment.spark, outcomes)

@@ -167,12 +167,13 @@ def _write_by_arrival_day(lake: Table, events: DataFrame) -> None:
     """Write a new lake in one job, in which each day of arrival has tasks, and so files, of its own."""
     arrived = with_partition_columns(events).withColumn("day", day_number("received_at"))
     days = sorted(collect_at_most(arrived.groupBy("day").count(), 100_000, "days of arrival"))
-    tasks = [math.ceil(count / ROWS_PER_FILE) for _, count in days]
+    share_of_a_core = sum(count for _, count in days) / lake.spark.sparkContext.defaultParallelism
+    tasks = [math.ceil(count / min(share_of_a_core, ROWS_PER_FILE)) for _, count in days]
     firsts = accumulate(tasks, initial=0)
     plan = [{"day": day, "tasks": count, "first_task": first} for (day, _), count, first in zip(days, tasks, firsts)]
 
     tasks_by_day = local_frame(lake.spark, plan, columns(day=BIGINT, tasks=INT, first_task=INT))
-    task = F.col("first_task") + F.pmod(F.hash(*events.columns), "tasks")
+    task = F.col("first_task") + F.pmod(F.hash(F.monotonically_increasing_id()), "tasks")
     dealt_out = lookup(arrived, tasks_by_day, ["day"]).repartitionById(max(sum(tasks), 1), task)
     write_unshuffled(lake.as_stored(dealt_out), lake.path, lake.layout.folders)
 

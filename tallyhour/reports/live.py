@@ -9,6 +9,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tallyhour.deployment import ROLLUP_TABLE
+from tallyhour.models.forecast import forecast_volume
+from tallyhour.models.lapse import fit_lapse_model
+from tallyhour.models.segments import segment_identifiers
+from tallyhour.operators.linking import linked_groups
 from tallyhour.operators.rollup import roll_up, roll_up_distinct
 from tallyhour.operators.warehouse import daily_rollup, latest_loads, typed_rollups
 from tallyhour.period import Period
@@ -26,6 +30,24 @@ def _file_outcomes(period: Period) -> DataFrame:
     return stage.file_outcomes(period.deployment.stage, ledger, ROLLUP_FILES, ROLLUP_TABLE, WAREHOUSE_ROLLUP)
 
 
+def _forecast(period: Period) -> DataFrame:
+    """The two days after the period, from the four weeks before them."""
+    first = period.last_days(28).hours.first
+    return forecast_volume(period.last_days(30, before=-2).events, period.origins, first)
+
+
+def _lapse_risk(period: Period) -> DataFrame:
+    """The risk for the week after the period, learned from who was silent in its last week."""
+    model = fit_lapse_model(period.last_days(28).events, period.last_days(21, before=7).hours)
+    recent = period.last_days(21)
+    return model.score(recent.events, recent.hours)
+
+
+def _rolling_active(period: Period) -> DataFrame:
+    days = period.hours.last.day_number - period.hours.first.day_number + 1
+    return activity.rolling_active(period.last_days(days + 27).events, period.origins, period.hours)
+
+
 REPORTS: dict[str, Callable[[Period], DataFrame]] = {
     # The schedule
     "partition_grid": lambda period: schedule.due_partitions(period.origins, period.hours),
@@ -64,10 +86,17 @@ REPORTS: dict[str, Callable[[Period], DataFrame]] = {
     # Activity
     "activity_subtotals": lambda period: activity.subtotals(period.events),
     "top_identifiers_daily": lambda period: activity.top_identifiers(period.events),
+    "rolling_active_identifiers": _rolling_active,
     "weekly_retention": lambda period: activity.retention(period.events),
     "identifier_activity_summary": lambda period: activity.identifier_summary(period.events),
     "activity_sessions": lambda period: activity.sessions(period.events),
     "payload_latency_rollup": lambda period: payloads.latency_rollup(period.events),
+    "link_identifiers": lambda period: linked_groups(period.events),
+    # Estimates and models
+    "approx_active_identifiers": lambda period: audience.active_by_period(audience.hourly_sketches(period.events)),
     "approx_heavy_identifiers": lambda period: audience.heavy_identifiers(period.events),
     "approx_origin_overlap": lambda period: audience.origin_overlap(period.events),
+    "hourly_volume_forecast": _forecast,
+    "activity_segments": lambda period: segment_identifiers(period.events).members,
+    "lapse_risk_model": _lapse_risk,
 }

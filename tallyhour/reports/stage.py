@@ -19,7 +19,7 @@ from tallyhour.sources.stage import Stage
 def file_outcomes(stage: Stage, ledger: DataFrame, pattern: str, table_name: str, schema: T.StructType) -> DataFrame:
     """For every staged file, whether a load into the table would take it and if not, why."""
     files = match_columns(stage.describe(stage.listing()), schema)
-    loaded = loaded_versions(ledger, table_name).distinct().withColumn("is_loaded", F.lit(True))
+    loaded = loaded_versions(ledger, table_name).withColumn("is_loaded", F.lit(True))
     passed_over = F.when(~path_matches(pattern), "not_matched").when(F.col("is_loaded"), "already_loaded")
     return (
         judge_files(files, stage.rows(files), schema)

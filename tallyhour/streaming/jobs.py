@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhour.deployment import ROLLUP_TABLE, Deployment
 from tallyhour.execution import session_settings
-from tallyhour.operators.lines import with_partition_columns
+from tallyhour.operators.lines import good_events, parse_lines, with_partition_columns
 from tallyhour.operators.rollup import COUNTED_COLUMNS
 from tallyhour.operators.warehouse import summed_count
 from tallyhour.plans.ingest import append_lines
@@ -45,6 +45,11 @@ _ORIGIN_STATUS = columns(
 )
 
 
+def arriving_events(deployment: Deployment) -> DataFrame:
+    """The events of the landing bucket's good lines, as a stream for the jobs below."""
+    return good_events(parse_lines(deployment.landing.stream()))
+
+
 def start_ingest(
     deployment: Deployment,
     lines: DataFrame,

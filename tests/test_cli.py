@@ -1,4 +1,4 @@
-"""The command line, from arguments to tables. The bad line is made up for the test."""
+"""The command line, from arguments to tables. The bad lines are made up for the tests."""
 
 import pytest
 
@@ -6,6 +6,7 @@ from tallyhour.cli import main
 from tallyhour.plans.shredding import read_payload_table
 from tallyhour.queries.registry import QUERIES
 from tallyhour.session import object_store_settings
+from tallyhour.streaming.jobs import origin_status, unique_events
 from tests.support import data_files, deliver, line, totals
 
 TEN, ELEVEN = "2024-01-05 10:00:00", "2024-01-05 11:00:00"
@@ -38,15 +39,23 @@ def test_the_three_steps_can_be_run_one_by_one(deployment, run, ingest, load):
 
 
 def test_an_appended_lake_is_kept_up(deployment, run):
-    for count, command in enumerate(["catch-up", "refresh-stale", "repair", "replay"], 1):
+    for count, command in enumerate(["catch-up", "refresh-stale", "repair", "replay", "upsert"], 1):
         deliver(deployment, f"{count}.json.gz", [line(TEN)])
         assert run("append") == run(command, *KEYS) == 0
         assert totals(deployment.rollups) == {TEN: count}
 
     assert run("compact") == run("shred", *KEYS) == run("rebuild") == 0
     assert len(data_files(deployment.lake)) == 1
-    assert [row.ms for row in read_payload_table(deployment, "click").collect()] == [5] * 4
-    assert totals(deployment.rollups) == {TEN: 4}
+    assert [row.ms for row in read_payload_table(deployment, "click").collect()] == [5] * 5
+    assert totals(deployment.rollups) == {TEN: 5}
+
+
+def test_event_streams_run_straight_from_the_bucket(deployment, run):
+    deliver(deployment, "a.json.gz", [line(TEN), line(TEN), line(None), "{oops"])
+    assert run("stream-rollup") == run("stream-dedup") == run("stream-freshness") == 0
+    assert totals(deployment.rollups) == {TEN: 2}
+    assert unique_events(deployment).read().count() == 2
+    assert origin_status(deployment).read().first().event_count == 3
 
 
 def test_queries_are_listed_and_run(spark, small_extract, tmp_path, capsys):

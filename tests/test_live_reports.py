@@ -52,6 +52,8 @@ FINDINGS = {
     "staged_file_outcomes": (["outcome", "row_count"], {("loadable", 2), ("bad_value", 1)}),
     "reconcile_warehouse_to_lake": (["occurred_at_hour_utc", "verdict"], {(TEN, "match"), (ELEVEN, "lake_only")}),
     "daily_activity_rollup": (["another_id", "event_count"], {("7", 3), ("8", 3)}),
+    "rolling_active_identifiers": (["event_origin", "active_28d"], {("prod-app", 1), ("something-else", 0)}),
+    "lapse_risk_model": (["event_count", "idle_days", "lapse_risk"], {(9, 0, None)}),
     "stale_partitions": ([], set()),
     "files_loaded_twice": ([], set()),
     "load_restatements": ([], set()),
