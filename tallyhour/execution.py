@@ -104,6 +104,19 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def balanced_tasks(rows: DataFrame) -> dict[str, str]:
+    """The setting under which a rebalance of `rows` gives no task much more than a core's share of their input.
+
+    Spark splits a hot key only beyond its advisory size, which is right for a large input and is
+    kept for it. A smaller input would have one task do most of the work while the other cores wait.
+    """
+    spark, name = rows.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    advisory = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(spark.conf.get(name))
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    input_bytes = sum(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size()))
+    return {name: str(min(advisory, max(input_bytes // spark.sparkContext.defaultParallelism, _BYTES_PER_CORE)))}
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether `rows` is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -7,7 +7,7 @@ shapes. A shape is therefore one text to group by, and is taken apart only after
 
 import json
 import sys
-from collections.abc import Callable, Hashable, Iterator
+from collections.abc import Callable, Hashable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -35,19 +35,33 @@ _BIGINT_DIGITS = 18
 _MAX_DEPTH = 8
 
 
-def top_level_shape(text: Column) -> Column:
-    """The shape of the top-level fields; null unless `text` is exactly one strict JSON object."""
-    return _shapes(text, lambda document: (tuple(document), tuple(map(type, document.values()))), _top_level_fields)
+def top_level_shape(text: Column, expected: Sequence[str] = ()) -> Column:
+    """The shape of the top-level fields; null unless `text` is exactly one strict JSON object.
+
+    `expected` fields that the object lacks have the type `missing`. Of a name used twice, the last counts.
+    """
+
+    def describe(outline: tuple) -> str:
+        types = dict.fromkeys(expected, "missing") | {name: _JSON_TYPES[kind] for name, kind in zip(*outline)}
+        return "\n".join(json.dumps(field) for field in sorted(types.items()))
+
+    return _shapes(text, lambda document: (tuple(document), tuple(map(type, document.values()))), describe)
 
 
 def top_level_fields(shape: Column | str) -> Column:
-    """A top-level shape as an array of `(field_name, json_type)`. Of a name used twice, the last counts."""
-    return F.from_json(shape, "array<struct<field_name: string, json_type: string>>")
+    """A top-level shape as an array of fields. Each is again one text to group by."""
+    return F.array_remove(F.split(shape, "\n"), "")
+
+
+def name_and_type(field: Column | str) -> list[Column]:
+    """The `field_name` and `json_type` of a top-level field."""
+    pair = F.from_json(field, "array<string>")
+    return [pair[0].alias("field_name"), pair[1].alias("json_type")]
 
 
 def nested_shape(text: Column) -> Column:
     """The shape of the values at all depths; null unless `text` is exactly one strict JSON object."""
-    return _shapes(text, _outline, lambda outline: list(_nested_values(outline)))
+    return _shapes(text, _outline, lambda outline: json.dumps(list(_nested_values(outline)), separators=(",", ":")))
 
 
 def nested_values(shape: Column | str) -> Column:
@@ -59,7 +73,7 @@ def nested_values(shape: Column | str) -> Column:
     return F.from_json(shape, "array<struct<path: array<string>, kind: string>>")
 
 
-def _shapes(text: Column, outline: Callable[[dict], Hashable], describe: Callable[[Hashable], list]) -> Column:
+def _shapes(text: Column, outline: Callable[[dict], Hashable], describe: Callable[[Hashable], str]) -> Column:
     def json_shape(texts: pa.Array) -> pa.Array:
         # No value is needed, so an integer is read as its length.
         decode = json.JSONDecoder(parse_int=len, parse_constant=_refuse).raw_decode
@@ -71,8 +85,7 @@ def _shapes(text: Column, outline: Callable[[dict], Hashable], describe: Callabl
             except (ValueError, RecursionError):
                 end = None
             positions.append(outlines.setdefault(outline(document), len(outlines)) if end == len(value) else None)
-        described = [json.dumps(describe(each), separators=(",", ":")) for each in outlines]
-        return pa.array(described, pa.string()).take(pa.array(positions, pa.int32()))
+        return pa.array([describe(each) for each in outlines], pa.string()).take(pa.array(positions, pa.int32()))
 
     return F.arrow_udf(json_shape, "string")(text)
 
@@ -81,10 +94,6 @@ def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
-def _top_level_fields(outline: tuple) -> list[dict]:
-    return [{"field_name": name, "json_type": _JSON_TYPES[kind]} for name, kind in sorted(zip(*outline))]
-
-
 def _outline(value: object, depth: int = 0) -> Hashable:
     """An object as a tuple of names and outlines, an array as a set of outlines, and any other value as its kind."""
     kind = type(value)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhour.execution import materialize, use_all_cores, with_columns_once
-from tallyhour.functions.json_shapes import top_level_fields, top_level_shape
+from tallyhour.functions.json_shapes import name_and_type, top_level_fields, top_level_shape
 from tallyhour.functions.times import date_text, day_of_hour, hour_text
 from tallyhour.operators.joins import lookup
 from tallyhour.operators.lines import BLANK, bad_lines, is_bad, is_good, parse_lines
@@ -48,22 +48,17 @@ def lines_to_repair(landing: LandingExtract) -> DataFrame:
 
 def field_drift(landing: LandingExtract) -> DataFrame:
     """The top-level fields and JSON types that each folder's lines have, and the declared fields they lack."""
-    shape = top_level_shape(F.col("line_text")).alias("shape")
+    shape = top_level_shape(F.col("line_text"), expected=EVENT.names).alias("shape")
     shapes = use_all_cores(landing.raw_lines).groupBy("file_id", shape).count()
-    missing = F.transform(
-        F.array_except(F.lit(EVENT.names), "fields.field_name"),
-        lambda name: F.struct(name.alias("field_name"), F.lit("missing").alias("json_type")),
-    )
-    per_file = (
-        with_columns_once(shapes, fields=top_level_fields("shape"))
-        .select("file_id", "count", F.inline(F.concat("fields", missing)))
-        .groupBy("file_id", "field_name", "json_type")
-        .agg(F.sum("count").alias("lines"))
-    )
+    fields = shapes.withColumn("field", F.explode(top_level_fields("shape")))
+    per_file = fields.groupBy("file_id", "field").agg(F.sum("count").alias("lines"))
+    field_name, json_type = name_and_type("field")
+    is_declared = field_name.isin(EVENT.names).alias("is_declared")
     return (
         lookup(per_file, landing.files().select("file_id", *FOLDER), ["file_id"])
-        .groupBy(*FOLDER, "field_name", "json_type", F.col("field_name").isin(EVENT.names).alias("is_declared"))
+        .groupBy(*FOLDER, "field")
         .agg(F.sum("lines").alias("line_count"), F.count("*").alias("file_count"))
+        .select(*FOLDER, field_name, json_type, is_declared, "line_count", "file_count")
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhour.execution import use_all_cores
 from tallyhour.functions.json_objects import keep_minus_zero, parse_fields, whole_field
-from tallyhour.functions.json_shapes import top_level_fields, top_level_shape
+from tallyhour.functions.json_shapes import name_and_type, top_level_fields, top_level_shape
 from tallyhour.functions.text import matches_whole
 from tallyhour.functions.times import hour_text
 from tallyhour.operators.rollup import with_hour
@@ -19,8 +19,8 @@ def key_profile(events: DataFrame) -> DataFrame:
         F.count("*").alias("events"), F.min("received_at").alias("first"), F.max("received_at").alias("last")
     )
     return (
-        shapes.select("*", F.inline(top_level_fields("shape")))
-        .groupBy("event_type", "field_name", "json_type")
+        shapes.withColumn("field", F.explode(top_level_fields("shape")))
+        .groupBy("event_type", *name_and_type("field"))
         .agg(
             F.sum("events").alias("event_count"),
             F.min("first").alias("first_received_at"),

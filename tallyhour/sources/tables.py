@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhour.execution import local_frame, session_settings
+from tallyhour.execution import balanced_tasks, local_frame, session_settings
 from tallyhour.schemas import DATE, HOUR, INSTANT, ORIGIN, TEXT, columns
 from tallyhour.sources.folders import FILE_FORMAT, Location, escape_glob
 
@@ -25,6 +25,10 @@ WRITE_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Splitting a piece of the shuffle gives every folder in it several files, so a large folder should lie
+# in a piece by itself. Small pieces are joined again.
+_MIN_SHUFFLE_PIECES = 1000
+
 # Spark's folder name for null. It would use it for empty text too, which therefore gets a name of its own.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _EMPTY_FOLDER = "__EMPTY__"
@@ -81,11 +85,13 @@ def write_folders(rows: DataFrame, path: str, folders: Sequence[str], keep_other
     Rows are shuffled by the upper two levels, so a small folder gets one file, and adaptive
     execution splits an hour or origin that is too large for one task.
     """
-    with session_settings(rows.sparkSession, WRITE_SETTINGS):
-        if folders and FILE_SLOT in rows.columns:
-            rows = rows.repartition(*folders, FILE_SLOT).drop(FILE_SLOT)
-        elif folders:
-            rows = rows.hint("rebalance", *folders[:2])
+    settings = {**WRITE_SETTINGS, **balanced_tasks(rows)} if folders else WRITE_SETTINGS
+    if folders and FILE_SLOT in rows.columns:
+        rows = rows.repartition(*folders, FILE_SLOT).drop(FILE_SLOT)
+    elif folders:
+        pieces = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_SHUFFLE_PIECES)
+        rows = rows.hint("rebalance", pieces, *folders[:2])
+    with session_settings(rows.sparkSession, settings):
         write_unshuffled(rows, path, folders, keep_others)
 
 

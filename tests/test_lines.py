@@ -7,9 +7,10 @@ from datetime import datetime, timezone
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhour.execution import local_frame, session_settings
-from tallyhour.functions.json_shapes import top_level_fields, top_level_shape
+from tallyhour.functions.json_shapes import name_and_type, top_level_fields, top_level_shape
 from tallyhour.operators.lines import parse_lines
 from tallyhour.schemas import IDENTIFIER, RAW_LINE
 from tests.support import evaluate, line, utc
@@ -147,8 +148,9 @@ def test_damaged_lines_are_judged_as_the_standard_library_judges_them(spark, dam
 
 
 def test_shapes_list_the_fields_of_strict_objects_only(spark, damaged_lines):
-    shapes = evaluate(spark, lambda text: top_level_fields(top_level_shape(text)), damaged_lines)
-    for text, fields in zip(damaged_lines, shapes):
+    def field_names(text):
+        return F.transform(top_level_fields(top_level_shape(text)), lambda field: name_and_type(field)[0])
+
+    for text, names in zip(damaged_lines, evaluate(spark, field_names, damaged_lines)):
         document = strict_object(text)
-        assert (fields is None) == (document is None), text
-        assert [field["field_name"] for field in fields or []] == sorted(document or {}), text
+        assert names == (None if document is None else sorted(document)), text

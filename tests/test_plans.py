@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tallyhour.execution import materialize, scratch_folder
+from tallyhour.execution import balanced_tasks, materialize, scratch_folder
 from tallyhour.operators.lines import with_partition_columns
 from tallyhour.queries.registry import QUERIES
 from tests.support import event, events_frame
@@ -71,6 +71,15 @@ def test_touched_folders_are_chosen_in_the_listing(spark, deployment, explain):
     assert "PartitionFilters" in explain(touched) and "Filter" not in operators(explain(touched))
 
 
+def test_write_tasks_shrink_only_for_small_inputs(spark):
+    def task_megabytes(megabytes_per_core):
+        longs = (megabytes_per_core << 20) // 8 * spark.sparkContext.defaultParallelism
+        (size,) = balanced_tasks(spark.range(longs)).values()
+        return int(size) >> 20
+
+    assert [task_megabytes(size) for size in (1, 10, 10**6)] == [4, 10, 64]
+
+
 def test_lineage_is_cut_by_a_table_in_the_scratch_folder(spark):
     root = scratch_folder(spark, "probe").rpartition("/")[0]
     files = materialize(spark.range(3), "numbers").inputFiles()

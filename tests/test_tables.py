@@ -42,11 +42,14 @@ def test_files_are_snappy_parquet_with_microsecond_instants(spark, deployment):
         assert file.metadata.row_group(0).column(0).compression == "SNAPPY"
 
 
-def test_a_large_partition_is_written_by_several_tasks(spark, deployment):
-    events = spark.range(0, 100_000, 1, 8).selectExpr("id AS another_id", "timestamp_seconds(0) AS occurred_at")
+def test_a_large_partition_is_written_by_several_tasks_and_a_small_one_by_one(spark, deployment):
+    mostly_hour_0 = "timestamp_seconds(if(id % 100 = 0, id div 100 % 20 * 3600, 0)) AS occurred_at"
+    events = spark.range(0, 100_000, 1, 8).selectExpr("id AS another_id", mostly_hour_0)
     with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
         deployment.lake.overwrite(with_partition_columns(events))
-    assert len(data_files(deployment.lake)) >= 4
+
+    *small, large = sorted(Counter(path.parent for path in data_files(deployment.lake)).values())
+    assert large >= 4 and small == [1] * 19
     assert deployment.lake.read().count() == 100_000
 
 
