@@ -100,7 +100,7 @@ def rebuild(deployment: Deployment, options: Options) -> None:
 
 def compact(deployment: Deployment, options: Options) -> None:
     """Join the small files in the lake's partitions."""
-    compaction.compact(deployment.lake, Period(deployment, _hours(options)).partitions)
+    compaction.compact(deployment.lake, options.since)
 
 
 def shred(deployment: Deployment, options: Options) -> None:
@@ -213,6 +213,9 @@ def build_parser() -> argparse.ArgumentParser:
     keys.add_argument("--first-key", type=_partition_key, default=FIRST_KEY, help="default: %(default)s")
     keys.add_argument("--last-key", type=_partition_key, default=now, help="default: now")
 
+    recent = argparse.ArgumentParser(add_help=False)
+    recent.add_argument("--since", type=date.fromisoformat, default=date.min, help="list no folder of an earlier day")
+
     trigger = argparse.ArgumentParser(add_help=False)
     trigger.add_argument("--every", help='an interval such as "5 minutes"; without it, stop when the input is used up')
 
@@ -237,9 +240,7 @@ def build_parser() -> argparse.ArgumentParser:
     add_job("catch-up", catch_up, keys)
     add_job("refresh-stale", refresh_stale, keys)
     add_job("ingest", ingest_all)
-    add_job("append", append_deliveries).add_argument(
-        "--since", type=date.fromisoformat, default=date.min, help="list no folder of an earlier day than this"
-    )
+    add_job("append", append_deliveries, recent)
     add_job("stage", stage, keys)
     by_name = add_job("load", load)
     by_name.add_argument("--table", default=ROLLUP_TABLE, help="default: %(default)s")
@@ -248,7 +249,7 @@ def build_parser() -> argparse.ArgumentParser:
     add_job("repair", repair, keys)
     add_job("upsert", upsert, keys)
     add_job("rebuild", rebuild)
-    add_job("compact", compact, keys)
+    add_job("compact", compact, recent)
     add_job("shred", shred, keys)
     add_job("status", status, keys)
     add_job("report", report, keys, output).add_argument("name", choices=REPORTS, metavar="NAME", help="%(choices)s")

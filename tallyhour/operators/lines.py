@@ -39,8 +39,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         converted = F.col(f"_{name}")
         verdict = verdict.when(values[name].isNotNull() & converted.isNull(), reason)
         values[name] = converted
-    judged = with_columns_once(typed, **values, verdict=verdict.otherwise(GOOD))
-    return judged.select(*lines.columns, *values, "verdict")
+    checked = with_columns_once(typed, **values, verdict=verdict.otherwise(GOOD))
+    return checked.select(*lines.columns, *values, "verdict")
 
 
 def is_good() -> Column:

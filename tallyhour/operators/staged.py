@@ -1,4 +1,4 @@
-"""Matching staged files to a table by column name, and judging which of them can be loaded.
+"""Matching staged files to a table by column name, and checking which of them can be loaded.
 
 Files come as rows with a `stage_file_id` and their `column_names`; their content comes as rows
 with that id, a `row_no` and the `cells` as text. Files pass through `match_columns` first.
@@ -58,7 +58,7 @@ def match_columns(files: DataFrame, schema: T.StructType) -> DataFrame:
     return files.withColumn("lowered", lowered_names()).withColumns(header).drop("lowered")
 
 
-def judge_files(files: DataFrame, rows: DataFrame, schema: T.StructType) -> DataFrame:
+def check_files(files: DataFrame, rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Add each file's `outcome`, `row_count` and, for a bad value, `first_error_row`.
 
     A file is `unreadable` if it has no column names or a row of another width, has a `bad_value`
@@ -88,7 +88,7 @@ def judge_files(files: DataFrame, rows: DataFrame, schema: T.StructType) -> Data
 def table_rows(files: DataFrame, rows: DataFrame, schema: T.StructType) -> DataFrame:
     """The rows of loadable `files` with their `stage_file_id` and the columns of `schema`.
 
-    A file that has become unreadable since it was judged fails the job, so no part of it is loaded.
+    A file that has become unreadable since it was checked fails the job, so no part of it is loaded.
     """
     intact = F.assert_true(~F.col("damaged"), "a staged file could not be read a second time").isNull()
     cells = _cells_by_name(files, rows, schema).where(intact)

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhour.deployment import Deployment
-from tallyhour.operators.grid import grid, named
 from tallyhour.partitions import HourRange
 from tallyhour.schemas import HOUR, ORIGIN
 from tallyhour.sources.journal import settled
 from tallyhour.sources.landing import LandingBucket
+from tallyhour.sources.tables import Table
 
 
 @dataclass(frozen=True)
@@ -32,20 +32,19 @@ class Period:
     def origins(self) -> DataFrame:
         return self.deployment.origin_frame()
 
-    @property
-    def partitions(self) -> DataFrame:
-        return named(grid(self.origins, self.hours))
-
     @property
     def landing(self) -> LandingBucket:
         return replace(self.deployment.landing, first_day=self.hours.first.day, last_day=self.hours.last.day)
 
     @property
     def events(self) -> DataFrame:
-        return settled(self.deployment.lake).read_touched(self.partitions)
+        return self._rows_of(self.deployment.lake)
 
     @property
     def rollups(self) -> DataFrame:
-        stored = settled(self.deployment.rollups).read_touched(self.partitions)
-        in_range = F.col(HOUR).between(self.hours.first.text, self.hours.last.text)
-        return stored.where(in_range & F.col(ORIGIN).isin(*self.deployment.origins))
+        return self._rows_of(self.deployment.rollups)
+
+    def _rows_of(self, table: Table) -> DataFrame:
+        first, last = self.hours.first, self.hours.last
+        days = settled(table).read_days(first.day, last.day)
+        return days.where(F.col(HOUR).between(first.text, last.text) & F.col(ORIGIN).isin(*self.deployment.origins))

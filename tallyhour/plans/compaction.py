@@ -1,5 +1,7 @@
 """Rewriting the small files that repeated appends leave in a table's folders."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,18 +13,18 @@ from tallyhour.sources.tables import FILE_SLOT, Table
 ROWS_PER_FILE = 4_000_000
 
 
-def compact(table: Table, within: DataFrame | None = None, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+def compact(table: Table, since: date | None = None, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Rewrite each folder that has more files than its rows need. The others aren't touched.
 
-    With `within`, only the folders whose values occur in its columns are looked at. The rows are
-    copied and the copy is counted before any old file is dropped. A large folder is spread over as
-    many tasks as it gets files. Returns the folders as they were found, with their `row_count` and
-    `file_count`.
+    Days before `since` aren't looked at. The rows are copied and the copy is counted before any old
+    file is dropped. A large folder is spread over as many tasks as it gets files. Returns the
+    folders as they were found, with their `row_count` and `file_count`.
     """
     folders = list(table.layout.folders)
     if not folders:
         raise ValueError(f"{table.path} has no partition folders to compact")
-    per_file = recover(table).scan(within, with_files=True).groupBy(*folders, "file_name").count()
+    stored = recover(table).scan_days(lambda day: not (since and day) or day >= str(since), with_files=True)
+    per_file = stored.groupBy(*folders, "file_name").count()
     sizes = F.sum("count").alias("row_count"), F.count("*").alias("file_count")
     found = materialize(per_file.groupBy(*folders).agg(*sizes), "folder-sizes")
 

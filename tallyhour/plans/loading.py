@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhour.deployment import EVENTS_TABLE, ROLLUP_TABLE, Deployment
-from tallyhour.operators.staged import LOAD_FAILED, LOADABLE, LOADED, judge_files, match_columns, new_files, table_rows
+from tallyhour.operators.staged import LOAD_FAILED, LOADABLE, LOADED, check_files, match_columns, new_files, table_rows
 from tallyhour.operators.warehouse import without_partitions
 from tallyhour.schemas import WAREHOUSE_ROLLUP
 from tallyhour.sources.journal import Change, changing, recover
@@ -53,9 +53,9 @@ def append_files(
     table, ledger = target_table(deployment, table_name), deployment.load_history
     described = stage.describe(new_files(listing, ledger.read(), pattern, table_name))
     files = change.keep(match_columns(described, table.schema))
-    judged = change.keep(judge_files(files, stage.rows(files), table.schema))
+    checked = change.keep(check_files(files, stage.rows(files), table.schema))
     is_loadable = F.col("outcome") == LOADABLE
-    loadable = judged.where(is_loadable)
+    loadable = checked.where(is_loadable)
     rows = table_rows(loadable, stage.rows(loadable), table.schema)
     attempt = {
         "load_id": F.xxhash64(F.lit(new_run_id()), "stage_file_id"),
@@ -64,5 +64,5 @@ def append_files(
         "status": F.when(is_loadable, LOADED).otherwise(LOAD_FAILED),
     }
     change.append(table, rows)
-    change.append(ledger, judged.withColumns(attempt))
+    change.append(ledger, checked.withColumns(attempt))
     return rows

@@ -120,7 +120,7 @@ STAGED_FILE_OUTCOMES_SQL = f"""
 WITH {sql.ROLLUP_STAGE}
 SELECT stage_file_id, file_path, outcome, coalesce(row_count, 0) AS row_count,
     CASE WHEN outcome = 'bad_value' THEN bad_row END AS first_error_row
-FROM judged"""
+FROM checked"""
 
 
 def staged_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +131,7 @@ def staged_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 STAGED_COLUMN_DRIFT_SQL = f"""
 WITH {sql.ROLLUP_STAGE}, named AS (
     SELECT names, row_count, unnest(list_distinct(names || {WAREHOUSE_ROLLUP.names})) AS column_name
-    FROM judged WHERE outcome <> 'not_matched' AND names IS NOT NULL),
+    FROM checked WHERE outcome <> 'not_matched' AND names IS NOT NULL),
 counted AS (SELECT *, len([name FOR name IN names IF name = column_name]) AS times FROM named)
 SELECT column_name,
     CASE WHEN NOT list_contains({WAREHOUSE_ROLLUP.names}, column_name) THEN 'extra'

@@ -186,7 +186,7 @@ _BAD_EVENT = " OR ".join(
 )
 
 LOAD_EVENTS_RAW_SQL = f"""
-WITH {sql.judged_stage(EVENT_FILES, EVENTS_TABLE, _BAD_EVENT)}
+WITH {sql.checked_stage(EVENT_FILES, EVENTS_TABLE, _BAD_EVENT)}
 SELECT * REPLACE ({sql.to_id("a_unique_identifier")} AS a_unique_identifier, {sql.to_id("another_id")} AS another_id,
     {sql.instant(sql.to_utc_time("occurred_at"))} AS occurred_at)
 FROM (SELECT {_cells(PARTITIONED_EVENT.names)} FROM loaded)"""

@@ -146,24 +146,24 @@ def cell(name: str) -> str:
     return f"cells[list_position(names, '{name}')]"
 
 
-def judged_stage(pattern: str, table_name: str, is_bad: str) -> str:
-    """The staged files as `judged` and the rows of the loadable ones as `loaded`; `is_bad` tests a row."""
+def checked_stage(pattern: str, table_name: str, is_bad: str) -> str:
+    """The staged files as `checked` and the rows of the loadable ones as `loaded`; `is_bad` tests a row."""
     return f"""files AS (SELECT *, {LOWERED_NAMES} AS names FROM staged_files),
 findings AS (
     SELECT stage_file_id, count(*) AS row_count, bool_or(len(cells) IS DISTINCT FROM len(names)) AS damaged,
         min(row_no) FILTER ({is_bad}) AS bad_row
     FROM staged_rows JOIN files USING (stage_file_id) GROUP BY ALL),
-judged AS (
+checked AS (
     SELECT *, CASE WHEN NOT regexp_full_match(file_path, '{pattern}') THEN 'not_matched'
         WHEN EXISTS (FROM load_history h WHERE h.status = 'LOADED' AND h.target_table = '{table_name}'
             AND h.file_path = files.file_path AND h.checksum = files.checksum) THEN 'already_loaded'
         WHEN names IS NULL OR damaged THEN 'unreadable'
         WHEN bad_row IS NOT NULL THEN 'bad_value' ELSE 'loadable' END AS outcome
     FROM files LEFT JOIN findings USING (stage_file_id)),
-loaded AS (SELECT * FROM staged_rows JOIN judged USING (stage_file_id) WHERE outcome = 'loadable')"""
+loaded AS (SELECT * FROM staged_rows JOIN checked USING (stage_file_id) WHERE outcome = 'loadable')"""
 
 
-ROLLUP_STAGE = judged_stage(
+ROLLUP_STAGE = checked_stage(
     ".*aggregates/rollups/.*[.]parquet",
     "rollup_daily_activity",
     rf"NOT regexp_full_match({cell('event_count')}, '-?\d{{1,38}}')",

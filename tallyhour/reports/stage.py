@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 from tallyhour.operators.staged import (
     FILE_VERSION,
     LOADED,
-    judge_files,
+    check_files,
     loaded_versions,
     lowered_names,
     match_columns,
@@ -22,7 +22,7 @@ def file_outcomes(stage: Stage, ledger: DataFrame, pattern: str, table_name: str
     loaded = loaded_versions(ledger, table_name).withColumn("is_loaded", F.lit(True))
     passed_over = F.when(~path_matches(pattern), "not_matched").when(F.col("is_loaded"), "already_loaded")
     return (
-        judge_files(files, stage.rows(files), schema)
+        check_files(files, stage.rows(files), schema)
         .join(loaded, FILE_VERSION, "left")
         .select(
             "stage_file_id",

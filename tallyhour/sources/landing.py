@@ -46,6 +46,9 @@ READ_SETTINGS = {"spark.sql.files.openCostInBytes": "32k", "spark.sql.files.maxP
 _SMALL_FILE_BYTES = 1 << 20
 _LARGE_FILE_BYTES = 64 << 20
 
+# A carriage return ends no line. A cut-off archive is never taken in part, whatever the session allows.
+_LINE_FORMAT = {"lineSep": "\n", "recursiveFileLookup": "true", "ignoreCorruptFiles": "false"}
+
 _QUICK_GZIP = {"zlib.compress.level": "BEST_SPEED"}
 
 
@@ -148,7 +151,7 @@ class LandingBucket:
         # A late upload can carry an old modification time, and must not be passed over for it.
         reader = reader.option("maxFileAge", "36500d")
         path = escape_glob((self._location / LANDING_PREFIX).path)
-        objects = with_folder(self._with_files(reader.text(path, lineSep="\n", recursiveFileLookup=True)))
+        objects = with_folder(self._with_files(reader.options(**_LINE_FORMAT).text(path)))
         return self._as_lines(objects.where(F.col(ORIGIN).isin(*self.origins)), _LARGE_FILE_BYTES)
 
     def files(self) -> DataFrame:
@@ -197,7 +200,7 @@ class LandingBucket:
         return self._with_files(listing).select(*BUCKET_OBJECT.names)
 
     def _scan_text(self, folders: Sequence[Folder]) -> DataFrame:
-        return self.spark.read.text(self._paths(folders), lineSep="\n", recursiveFileLookup=True)
+        return self.spark.read.options(**_LINE_FORMAT).text(self._paths(folders))
 
     def _numbered_lines(self) -> DataFrame:
         """A task reads a block of a file in order, so a line's number is its place there plus the blocks before."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhour.execution import balanced_tasks, local_frame, session_settings
+from tallyhour.operators.joins import lookup
 from tallyhour.schemas import DATE, HOUR, INSTANT, ORIGIN, TEXT, columns
 from tallyhour.sources.folders import FILE_FORMAT, Location, escape_glob
 
@@ -44,6 +46,10 @@ class Layout:
     folders: tuple[str, ...]
     values: Callable[[], Sequence[Column]]
 
+    @property
+    def starts_with_day(self) -> bool:
+        return self.folders[:1] in ((DATE,), ("target_date",))
+
 
 FLAT = Layout((), lambda: ())
 BY_ORIGIN = Layout((ORIGIN,), lambda: [F.col(ORIGIN)])
@@ -139,39 +145,34 @@ class Table:
             found = [child for parent in found for child in parent.children() if _folder_value(child) == value]
         return self._declared(self._scan(found))
 
+    def read_days(self, first: date, last: date) -> DataFrame:
+        """At least the rows of these days. Where days have folders of their own, no other is listed."""
+        return self._declared(self.scan_days(lambda day: day is not None and str(first) <= day <= str(last)))
+
     def read_touched(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the folders that `rows` belong in. No file of another folder is opened."""
+        """The stored rows of the folders that `rows` belong in."""
         return self._declared(self.scan(rows.withColumns(self._folder_columns())))
 
     def read_untouched(self, rows: DataFrame) -> DataFrame:
         """The stored rows of all other folders than those that `rows` belong in."""
         if not self.layout.folders:
             return self._declared(self._scan([]))
-        touched = self._folder_ids(rows.withColumns(self._folder_columns()))
-        named = touched.take(MAX_NAMED_FOLDERS + 1)
-        if len(named) > MAX_NAMED_FOLDERS:
-            return self._declared(self.scan().join(touched, F.expr(f"{self._folder_id} = folder_id"), "left_anti"))
-        return self._declared(self.scan().where(~self._is_among(named)))
+        return self._declared(self._scan_chosen(rows.withColumns(self._folder_columns()), invert=True))
 
     def scan(self, folders: DataFrame | None = None, with_files: bool = False) -> DataFrame:
         """Rows as stored, with their folder columns and optionally their `file_name` and `file_row`.
 
         With `folders`, only those whose values occur in its folder columns are read.
         """
-        everything = [self.location] if self.location.exists() else []
-        if folders is None or not self.layout.folders:
-            return self._scan(everything, with_files)
-        top_folders = self.location.children()
-        if not top_folders:
-            return self._scan([], with_files)
-        wanted = self._folder_ids(folders)
-        named = wanted.take(MAX_NAMED_FOLDERS + 1)
-        if len(named) > MAX_NAMED_FOLDERS:
-            is_wanted = F.expr(f"{self._folder_id} = folder_id")
-            return self._scan(everything, with_files).join(wanted, is_wanted, "left_semi")
-        tops = {"" if row.top == _EMPTY_FOLDER else row.top for row in named}
-        found = [folder for folder in top_folders if _folder_value(folder) in tops]
-        return self._scan(found, with_files).where(self._is_among(named))
+        if folders is not None and self.layout.folders:
+            return self._scan_chosen(folders, with_files=with_files)
+        return self._scan([self.location] if self.location.exists() else [], with_files)
+
+    def scan_days(self, is_wanted: Callable[[str | None], bool], with_files: bool = False) -> DataFrame:
+        """Like `scan`, for the days whose text `is_wanted`; the whole table unless its top folders are days."""
+        if not self.layout.starts_with_day:
+            return self.scan(with_files=with_files)
+        return self._scan([day for day in self.location.children() if is_wanted(_folder_value(day))], with_files)
 
     def with_folder_values(self, stored: DataFrame) -> DataFrame:
         """Give the folder columns of scanned rows the values they were written with."""
@@ -212,19 +213,26 @@ class Table:
         values = zip(self.layout.folders, self.layout.values())
         return {name: F.when(value == "", _EMPTY_FOLDER).otherwise(value) for name, value in values}
 
-    @property
-    def _folder_id(self) -> str:
-        """SQL for one text that tells a folder from all others, null values included."""
-        return f"hex(to_json(array({', '.join(self.layout.folders)})))"
-
-    def _folder_ids(self, folders: DataFrame) -> DataFrame:
-        found = folders.select(*self.layout.folders).distinct()
-        return found.selectExpr(f"{self.layout.folders[0]} AS top", f"{self._folder_id} AS folder_id")
-
-    def _is_among(self, named: Sequence[T.Row]) -> Column:
-        """A test of the folder columns alone, which Spark applies to the listing and not to the rows."""
-        ids = ", ".join(f"'{row.folder_id}'" for row in named)
-        return F.expr(f"{self._folder_id} IN ({ids})") if named else F.lit(False)
+    def _scan_chosen(self, folders: DataFrame, invert: bool = False, with_files: bool = False) -> DataFrame:
+        """Scan the given folders, or all others. Unless they are very many, Spark picks them from its listing."""
+        names, top_folders = self.layout.folders, self.location.children()
+        if not top_folders:
+            return self._scan([], with_files)
+        # One text that tells a folder from all others, null values included, and needs no quoting in SQL.
+        folder_id = f"hex(to_json(array({', '.join(names)})))"
+        chosen = folders.select(*names).distinct()
+        named = chosen.selectExpr(f"{names[0]} AS top", f"{folder_id} AS id").take(MAX_NAMED_FOLDERS + 1)
+
+        if len(named) > MAX_NAMED_FOLDERS:
+            key, how = F.struct(*names).alias("_folder"), "left_anti" if invert else "left_semi"
+            stored = self._scan(top_folders, with_files).select("*", key)
+            return lookup(stored, chosen.select(key), ["_folder"], how).drop("_folder")
+
+        is_named = F.expr(f"{folder_id} IN ({', '.join(repr(row.id) for row in named)})" if named else "false")
+        if invert:
+            return self._scan(top_folders, with_files).where(~is_named)
+        tops = {"" if row.top == _EMPTY_FOLDER else row.top for row in named}
+        return self._scan([top for top in top_folders if _folder_value(top) in tops], with_files).where(is_named)
 
     def _scan(self, locations: Sequence[Location], with_files: bool = False) -> DataFrame:
         # Declaring the folder columns keeps Spark from turning their text into dates and timestamps.

@@ -44,7 +44,7 @@ def test_an_appended_lake_is_kept_up(deployment, run):
         assert run("append") == run(command, *KEYS) == 0
         assert totals(deployment.rollups) == {TEN: count}
 
-    assert run("compact") == run("shred", *KEYS) == run("rebuild") == 0
+    assert run("compact", "--since", "2024-01-05") == run("shred", *KEYS) == run("rebuild") == 0
     assert len(data_files(deployment.lake)) == 1
     assert [row.ms for row in read_payload_table(deployment, "click").collect()] == [5] * 5
     assert totals(deployment.rollups) == {TEN: 5}

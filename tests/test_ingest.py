@@ -6,6 +6,7 @@ from datetime import date
 
 import pytest
 
+from tallyhour.execution import session_settings
 from tallyhour.plans.ingest import append_deliveries, ingest_folders, ingest_landing
 from tallyhour.schemas import HOUR, IDENTIFIER, ORIGIN
 from tallyhour.sources import journal, landing
@@ -56,7 +57,8 @@ def test_an_empty_bucket_is_a_logged_skip(deployment):
 def test_a_cut_off_archive_is_never_taken_in_part(deployment):
     path = deliver(deployment, "a.json.gz", [line(who=who) for who in range(5000)])
     path.write_bytes(path.read_bytes()[:-100])
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    lenient = session_settings(deployment.spark, {"spark.sql.files.ignoreCorruptFiles": "true"})
+    with lenient, pytest.raises(Exception, match="FAILED_READ_FILE"):
         ingest_landing(deployment)
     assert deployment.lake.is_empty()
 

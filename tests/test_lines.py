@@ -141,7 +141,7 @@ def damaged_lines():
     return texts
 
 
-def test_damaged_lines_are_judged_as_the_standard_library_judges_them(spark, damaged_lines):
+def test_damaged_lines_are_read_as_the_standard_library_reads_them(spark, damaged_lines):
     for row in parse(spark, damaged_lines):
         found = [row[IDENTIFIER], row["another_id"], row["occurred_at"]] if row["verdict"] == "good" else row["verdict"]
         assert found == plain_parse(row["line_text"]), row["line_text"]

@@ -1,6 +1,7 @@
 """Replays, repairs, merges, rebuilds and compaction. The bad lines are made up for the tests."""
 
 from collections import Counter
+from datetime import date
 
 import pytest
 
@@ -135,6 +136,11 @@ def test_compaction_keeps_every_row_and_leaves_single_files_alone(fragmented_lak
     assert len(before.items() & after.items()) == 1
 
 
+def test_compaction_can_leave_earlier_days_alone(fragmented_lake):
+    assert rows_of(compact(fragmented_lake, since=date(2024, 1, 6)), HOUR, "file_count") == {(None, 3): 1}
+    assert len(data_files(fragmented_lake)) == 5
+
+
 def test_compaction_drops_nothing_if_its_copy_is_short(fragmented_lake, monkeypatch):
     before, save = data_files(fragmented_lake), journal.Change.save
     monkeypatch.setattr(journal.Change, "save", lambda change, rows: save(change, rows.limit(5)))

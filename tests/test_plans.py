@@ -7,6 +7,8 @@ import pytest
 
 from tallyhour.execution import balanced_tasks, materialize, scratch_folder
 from tallyhour.operators.lines import with_partition_columns
+from tallyhour.partitions import HourRange
+from tallyhour.period import Period
 from tallyhour.queries.registry import QUERIES
 from tests.support import event, events_frame
 
@@ -63,12 +65,15 @@ def test_subtotals_shuffle_no_identifier_after_the_expansion(plan_of):
     assert after_expansion and not re.search(r"hashpartitioning\(.*a_unique_identifier", after_expansion)
 
 
-def test_touched_folders_are_chosen_in_the_listing(spark, deployment, explain):
+def test_touched_folders_and_periods_are_chosen_in_the_listing(spark, deployment, explain):
     events = with_partition_columns(events_frame(spark, [event("2024-01-05 10:00"), event("2024-01-06 10:00")]))
     deployment.lake.overwrite(events)
     touched = deployment.lake.read_touched(events.where("occurred_at_date_utc = '2024-01-05'"))
-    assert len(touched.inputFiles()) == 1
-    assert "PartitionFilters" in explain(touched) and "Filter" not in operators(explain(touched))
+    ten_years = Period(deployment, HourRange.of_keys("2014-01-01-00:00", "2024-01-05-12:00")).events
+
+    for rows in (touched, ten_years):
+        assert len(rows.inputFiles()) == rows.count() == 1
+        assert "PartitionFilters" in explain(rows) and "Filter" not in operators(explain(rows))
 
 
 def test_write_tasks_shrink_only_for_small_inputs(spark):
