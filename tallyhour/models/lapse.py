@@ -32,6 +32,11 @@ class LapseModel:
     weights: list[float]
     intercept: float | None
 
+    @classmethod
+    def from_frame(cls, stored: DataFrame) -> LapseModel:
+        """The model that `as_frame` gave as a row."""
+        return cls(*stored.select("weights", "intercept").first())
+
     def as_frame(self, spark: SparkSession) -> DataFrame:
         return local_frame(spark, [{"features": list(FEATURES), **asdict(self)}], MODEL)
 

@@ -52,6 +52,6 @@ def activity_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def lapse_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn which identifiers go silent for a week, store the model and score those that were recently active."""
     extract = Extract(spark, data_dir)
-    model = lapse.fit_lapse_model(extract.events, LAPSE_TRAINING_WINDOW)
-    extract.trial().publish("lapse_risk_model", model.as_frame(spark))
-    return model.score(extract.events, LAPSE_SCORING_WINDOW)
+    fitted = lapse.fit_lapse_model(extract.events, LAPSE_TRAINING_WINDOW)
+    stored = extract.trial().publish("lapse_risk_model", fitted.as_frame(spark))
+    return lapse.LapseModel.from_frame(stored).score(extract.events, LAPSE_SCORING_WINDOW)

@@ -6,7 +6,7 @@ from datetime import date
 import numpy as np
 import pytest
 
-from tallyhour.models.lapse import fit_lapse_model
+from tallyhour.models.lapse import LapseModel, fit_lapse_model
 from tallyhour.models.segments import segment_identifiers
 from tallyhour.partitions import FIRST_HOUR, ORIGINS
 from tallyhour.queries import estimates
@@ -96,8 +96,9 @@ def test_lapse_risk_is_that_of_the_penalized_logistic_regression(spark, data_dir
 
 
 @pytest.mark.parametrize(("days", "risk"), [([15], 1.0), ([15, 25], 0.0), ([25], None)])
-def test_lapse_risk_without_both_labels(spark, days, risk):
+def test_lapse_risk_without_both_labels(spark, deployment, days, risk):
     events = events_frame(spark, [event(f"2024-01-{day}") for day in days])
     model = fit_lapse_model(events, estimates.LAPSE_TRAINING_WINDOW)
     assert rows_of(model.score(events, estimates.LAPSE_SCORING_WINDOW), "lapse_risk") == {(risk,): 1}
-    assert model.as_frame(spark).first().weights == [0, 0, 0]
+    assert model.weights == [0, 0, 0]
+    assert LapseModel.from_frame(deployment.publish("model", model.as_frame(spark))) == model

@@ -75,6 +75,17 @@ def test_the_rollup_takes_late_events_and_refreshes_only_their_hours(deployment,
     assert len(before.items() & data_files(deployment.rollups).items()) == 1
 
 
+def test_a_stream_with_an_interval_keeps_running(deployment, send):
+    query = jobs.start_rollup(deployment, send(event(TEN)), every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        send(event(TEN))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert totals(deployment.rollups) == {TEN: 2}
+
+
 def test_events_are_recognized_after_a_restart(deployment, send):
     distinct = [event(), event(None), event(source=None), event(source="-"), event(source="web{}", raw="")]
     jobs.start_dedup(deployment, send(*distinct, event())).awaitTermination()
