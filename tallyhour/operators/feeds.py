@@ -11,6 +11,9 @@ from tallyhour.schemas import IDENTIFIER, ORIGIN
 _IDENTIFIER_CLASSES = 8
 _DEVICE_CLASSES = 2
 
+# Most props hold nothing but `k`, and starting the JSON parser would cost far more than matching them.
+_ONLY_K = r'\A\{"k": ?(0|[1-9]\d*)\}\z'
+
 
 def map_user_feed(feed: DataFrame) -> DataFrame:
     """Turn rows of `user_id`, `event_type`, `ts` and JSON `props` into events, one for one.
@@ -21,8 +24,10 @@ def map_user_feed(feed: DataFrame) -> DataFrame:
     """
     user = F.col("user_id")
     origin = F.get(F.lit(list(ORIGINS)), F.pmod(user, F.lit(len(ORIGINS))).cast("int"))
-    k = whole_field(F.col("fields"), "k")
-    return feed.withColumn("fields", parse_fields(F.col("props"), ["k"])).select(
+    only_k = F.regexp_extract("props", _ONLY_K, 1)
+    parsed = feed.withColumns({"only_k": only_k, "fields": F.when(only_k == "", parse_fields(F.col("props"), ["k"]))})
+    k = F.coalesce(whole_field(F.col("fields"), "k"), "only_k")
+    return parsed.select(
         F.nullif(F.pmod(user, F.lit(_IDENTIFIER_CLASSES)), F.lit(0)).alias(IDENTIFIER),
         F.pmod(parse_digits(k, "int"), F.lit(_DEVICE_CLASSES)).alias("another_id"),
         "event_type",

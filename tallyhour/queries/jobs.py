@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhour.deployment import EVENTS_TABLE, ROLLUP_TABLE
-from tallyhour.execution import use_all_cores
 from tallyhour.operators.feeds import map_user_feed
 from tallyhour.operators.lines import with_partition_columns
 from tallyhour.operators.rollup import ROLLUP_COLUMNS, roll_up
@@ -133,7 +132,7 @@ WITH {sql.LAKE}, target AS (FROM lake WHERE hour = TIMESTAMP '2024-01-10 10:00'
 
 def rollup_mapped_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the user feed, which has another schema, into the event schema and roll it up."""
-    return roll_up(map_user_feed(use_all_cores(Extract(spark, data_dir)["events"])))
+    return roll_up(map_user_feed(Extract(spark, data_dir)["events"]))
 
 
 ROLLUP_MAPPED_FEED_SQL = f"""

@@ -103,6 +103,7 @@ def _run_steps(pick):
 
 def _user_feed(pick):
     props = ['{"k":3}', '{"k":"-3"}', '{"k":4.0}', '{"k":2147483648}', '{"k":"08"}', '{"K":1}', "[1]", "{", None]
+    props += ['{"k": 0}', '{"k": -5}', '{"k":07}', '{"k":1}x', '{"k":1,"j":2}']
     return [(utc(pick(EVENT_TIMES)), pick([None, *range(-9, 9)]), pick(TYPES), pick(props)) for _ in range(200)]
 
 
