@@ -13,6 +13,7 @@ from dataclasses import replace
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhour.deployment import EVENTS_TABLE, ROLLUP_TABLE, Deployment
 from tallyhour.partitions import FIRST_KEY, ORIGINS, Hour, HourRange
@@ -21,7 +22,9 @@ from tallyhour.plans import backfill, compaction, hourly, ingest, loading, maint
 from tallyhour.queries.registry import QUERIES, purpose
 from tallyhour.reports.live import REPORTS
 from tallyhour.reports.schedule import run_status
+from tallyhour.schemas import ORIGIN
 from tallyhour.session import build_session
+from tallyhour.sources.journal import recover
 from tallyhour.sources.landing import Folder
 from tallyhour.sources.stage import EVENT_FILES, ROLLUP_FILES
 from tallyhour.sources.tables import BY_DAY, BY_PARTITION, FLAT
@@ -94,7 +97,11 @@ def upsert(deployment: Deployment, options: Options) -> None:
 
 
 def rebuild(deployment: Deployment, options: Options) -> None:
-    """Rebuild the rollup table from every good line in the landing bucket."""
+    """Replace the whole rollup table by the counts of every good line in the landing bucket."""
+    if not options.drop_other_origins:
+        other = recover(deployment.rollups).read().where(~F.col(ORIGIN).isin(*deployment.origins)).first()
+        if other:
+            raise SystemExit(f"the rows of {other[ORIGIN]!r} would be lost; add it or pass --drop-other-origins")
     maintenance.rebuild_rollups(deployment)
 
 
@@ -104,14 +111,18 @@ def compact(deployment: Deployment, options: Options) -> None:
 
 
 def shred(deployment: Deployment, options: Options) -> None:
-    """Add the payloads of a range of keys to the typed payload tables. Ranges must not overlap."""
-    shredding.shred(deployment, f"{options.first_key}..{options.last_key}", _events(deployment, options))
+    """Add the payloads of one finished day to the typed payload tables, once for each origin."""
+    hours = HourRange.of_days(options.day, options.day)
+    for origin in deployment.origins:
+        events = Period(replace(deployment, origins=[origin]), hours).events
+        if not shredding.shred(deployment, f"{options.day}/{origin}", events):
+            logger.info("%s of %s was added before", options.day, origin)
 
 
 def status(deployment: Deployment, options: Options) -> None:
     """Count the partitions of each origin by the step they need next."""
     progress = run_status(deployment.run_log.read(), deployment.origin_frame(), _hours(options))
-    for origin, next_step, count in sorted(progress.groupBy("event_origin", "next_step").count().collect()):
+    for origin, next_step, count in sorted(progress.groupBy(ORIGIN, "next_step").count().collect()):
         print(f"{origin}\t{next_step}\t{count}")
 
 
@@ -248,9 +259,11 @@ def build_parser() -> argparse.ArgumentParser:
     add_job("replay", replay, keys)
     add_job("repair", repair, keys)
     add_job("upsert", upsert, keys)
-    add_job("rebuild", rebuild)
+    add_job("rebuild", rebuild).add_argument(
+        "--drop-other-origins", action="store_true", help="go on although the table has origins beyond --origins"
+    )
     add_job("compact", compact, recent)
-    add_job("shred", shred, keys)
+    add_job("shred", shred).add_argument("--day", type=date.fromisoformat, required=True, help="yyyy-MM-dd in UTC")
     add_job("status", status, keys)
     add_job("report", report, keys, output).add_argument("name", choices=REPORTS, metavar="NAME", help="%(choices)s")
     add_job("purge-canceled", purge_canceled).add_argument("--apply", action="store_true", help="rewrite the log")

@@ -7,7 +7,7 @@ from tallyhour.plans.shredding import read_payload_table
 from tallyhour.queries.registry import QUERIES
 from tallyhour.session import object_store_settings
 from tallyhour.streaming.jobs import origin_status, unique_events
-from tests.support import data_files, deliver, line, totals
+from tests.support import data_files, deliver, line, rollup_row, rollups_frame, totals
 
 TEN, ELEVEN = "2024-01-05 10:00:00", "2024-01-05 11:00:00"
 KEYS = ["--first-key", "2024-01-05-11:00", "--last-key", "2024-01-05-12:00", "--origins", "prod-app"]
@@ -44,12 +44,26 @@ def test_an_appended_lake_is_kept_up(deployment, run):
         assert run("append") == run(command, *KEYS) == 0
         assert totals(deployment.rollups) == {TEN: count}
 
-    assert run("compact", "--since", "2024-01-05") == run("shred", *KEYS) == run("rebuild") == 0
+    assert run("compact", "--since", "2024-01-05") == run("rebuild") == 0
+    for origins in (["prod-app"], ["prod-app", "something-else"]):
+        assert run("shred", "--day", "2024-01-05", "--origins", *origins) == 0
     assert len(data_files(deployment.lake)) == 1
     assert [row.ms for row in read_payload_table(deployment, "click").collect()] == [5] * 5
     assert totals(deployment.rollups) == {TEN: 5}
 
 
+def test_a_rebuild_drops_other_origins_only_when_told_to(spark, deployment, run):
+    deployment.rollups.overwrite(rollups_frame(spark, [rollup_row(ELEVEN, event_origin="something-else")]))
+    deliver(deployment, "a.json.gz", [line(TEN)])
+
+    with pytest.raises(SystemExit, match="something-else"):
+        run("rebuild", "--origins", "prod-app")
+    assert totals(deployment.rollups) == {ELEVEN: 1}
+
+    assert run("rebuild", "--drop-other-origins", "--origins", "prod-app") == 0
+    assert totals(deployment.rollups) == {TEN: 1}
+
+
 def test_event_streams_run_straight_from_the_bucket(deployment, run):
     deliver(deployment, "a.json.gz", [line(TEN), line(TEN), line(None), "{oops"])
     assert run("stream-rollup") == run("stream-dedup") == run("stream-freshness") == 0
