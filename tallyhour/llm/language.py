@@ -187,11 +187,11 @@ def _identified(model: LanguageModel, text_col: str) -> Column:
 
 
 def _grams(characters: Ragged) -> Ragged:
-    """For each symbol of each text, the 4-gram that ends with it. Every text has at least its closing space."""
+    """For each symbol of each text, the 4-gram that ends with it. Every text ends with one space."""
     symbols = _symbols().take(characters.values)
     kept = symbols != _SPACE
     kept[1:] |= kept[:-1].copy()
-    kept[characters.bounds[1:] - 1] = True
+    kept[characters.bounds[1:] - 1] |= ~np.logical_or.reduceat(kept, characters.bounds[:-1])
     bounds = bounds_of(np.add.reduceat(kept, characters.bounds[:-1], dtype=np.int64))
 
     grams = symbols[kept].astype(np.uint64)
