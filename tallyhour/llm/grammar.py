@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyhour.llm.arrays import bounds_of, ranges
+from tallyhour.llm.arrays import bounds_of, mix, ranges
 
 # A rule takes two symbols and a length, so it pays from four uses on.
 MIN_USES = 4
@@ -116,7 +116,8 @@ def _replace_pairs(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.n
     counts = np.bincount(pair_at)
     frequent = np.flatnonzero(counts >= MIN_USES)
     ranks = np.zeros(len(pairs), np.int32)
-    ranks[frequent[np.argsort(counts[frequent], kind="stable")]] = np.arange(1, len(frequent) + 1)
+    # Ties are broken by a hash. In order of appearance, ranks would rise along a repeated passage and peak only once.
+    ranks[frequent[np.lexsort((mix(pairs[frequent]), counts[frequent]))]] = np.arange(1, len(frequent) + 1)
     places = np.flatnonzero(_non_overlapping(ranks.take(pair_at)))
 
     chosen = pair_at[places]
