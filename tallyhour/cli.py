@@ -18,7 +18,18 @@ from pyspark.sql import functions as F
 from tallyhour.deployment import EVENTS_TABLE, ROLLUP_TABLE, Deployment
 from tallyhour.partitions import FIRST_KEY, ORIGINS, Hour, HourRange
 from tallyhour.period import Period
-from tallyhour.plans import backfill, compaction, hourly, ingest, loading, maintenance, run_history, shredding, staging
+from tallyhour.plans import (
+    backfill,
+    compaction,
+    hourly,
+    ingest,
+    loading,
+    maintenance,
+    retention,
+    run_history,
+    shredding,
+    staging,
+)
 from tallyhour.queries.registry import QUERIES, purpose
 from tallyhour.reports.live import REPORTS
 from tallyhour.reports.schedule import run_status
@@ -39,8 +50,13 @@ _LAYOUTS = {"partition": BY_PARTITION, "day": BY_DAY, "flat": FLAT}
 
 def run_hour(deployment: Deployment, options: Options) -> list[Folder]:
     """Ingest, roll up and load the complete hour before a key, for one origin."""
-    outcome = hourly.run_hour(deployment, options.key, options.origin)
-    return [outcome.folder] if outcome.bad_lines else []
+    delivery = hourly.run_hour(deployment, options.key, options.origin)
+    return [delivery.folder] if delivery.rejected else []
+
+
+def run_schedule(deployment: Deployment, options: Options) -> list[Folder]:
+    """Run the hourly job for every hour that has ended and hasn't run yet."""
+    return backfill.run_schedule(deployment, datetime.now(timezone.utc), options.first_key)
 
 
 def run_backfill(deployment: Deployment, options: Options) -> list[Folder]:
@@ -59,8 +75,15 @@ def refresh_stale(deployment: Deployment, options: Options) -> None:
 
 
 def ingest_all(deployment: Deployment, options: Options) -> list[Folder]:
-    """Convert the whole landing bucket into the lake, replacing the partitions it touches."""
-    return [outcome.folder for outcome in ingest.ingest_landing(deployment) if outcome.bad_lines]
+    """Convert the whole landing bucket into the lake, replacing each folder's earlier events."""
+    return [delivery.folder for delivery in ingest.ingest_landing(deployment) if delivery.rejected]
+
+
+def ingest_files(deployment: Deployment, options: Options) -> None:
+    """Ingest the objects with the given keys under an origin, wherever in the bucket they lie."""
+    delivery = ingest.ingest_files(deployment, options.keys, options.origin)
+    if delivery.rejected:
+        raise SystemExit(f"the list was rejected; {delivery.detail}")
 
 
 def append_deliveries(deployment: Deployment, options: Options) -> None:
@@ -110,6 +133,18 @@ def compact(deployment: Deployment, options: Options) -> None:
     compaction.compact(deployment.lake, options.since)
 
 
+def retire(deployment: Deployment, options: Options) -> None:
+    """Give the hours before a day their final rollup, check it, and delete their events from the lake."""
+    logger.info("retired %d partitions", retention.retire_before(deployment, Hour.first_of(options.before).start))
+
+
+def erase(deployment: Deployment, options: Options) -> None:
+    """Delete the rows of the given accounts from the lake and the rollup table."""
+    for table in (deployment.lake, deployment.rollups):
+        (erased,) = retention.erase(table, options.identifiers).agg(F.sum("rows_erased")).first()
+        logger.info("erased %d rows from %s", erased or 0, table.path)
+
+
 def shred(deployment: Deployment, options: Options) -> None:
     """Add the payloads of one finished day to the typed payload tables, once for each origin."""
     hours = HourRange.of_days(options.day, options.day)
@@ -137,14 +172,19 @@ def purge_canceled(deployment: Deployment, options: Options) -> None:
     logger.info("%s %d canceled runs", "purged" if options.apply else "found", count)
 
 
+def compact_log(deployment: Deployment, options: Options) -> None:
+    """Join the small files of the run log."""
+    run_history.compact_log(deployment.run_log)
+
+
 def stream_ingest(deployment: Deployment, options: Options) -> None:
     """Add landing files to the lake as they arrive."""
-    streams.start_ingest(deployment, deployment.landing.stream(), every=options.every).awaitTermination()
+    streams.watch_bucket(deployment, options.every).awaitTermination()
 
 
 def stream_load(deployment: Deployment, options: Options) -> None:
     """Append staged rollup files to the rollup table as they appear."""
-    streams.start_load(deployment, deployment.stage, deployment.stage.stream(), every=options.every).awaitTermination()
+    streams.watch_stage(deployment, every=options.every).awaitTermination()
 
 
 def stream_rollup(deployment: Deployment, options: Options) -> None:
@@ -159,7 +199,8 @@ def stream_dedup(deployment: Deployment, options: Options) -> None:
 
 def stream_freshness(deployment: Deployment, options: Options) -> None:
     """Keep a table of the latest arrival and the late events of each origin and source."""
-    streams.start_freshness(deployment, streams.arriving_events(deployment), options.every).awaitTermination()
+    events = streams.arriving_events(deployment)
+    streams.start_freshness(deployment, events, options.every, options.state_partitions).awaitTermination()
 
 
 def _hours(options: Options) -> HourRange:
@@ -167,7 +208,7 @@ def _hours(options: Options) -> HourRange:
 
 
 def _events(deployment: Deployment, options: Options) -> DataFrame:
-    return Period(deployment, _hours(options)).events
+    return retention.not_retired(deployment, Period(deployment, _hours(options)).events)
 
 
 def _deliver(result: DataFrame, options: Options) -> None:
@@ -182,7 +223,7 @@ def _run_job(options: Options) -> int:
     landing = options.landing or f"{options.root}/landing"
     rejected = options.job(Deployment(spark, options.root, landing, options.origins, options.database, layout), options)
     for folder in rejected or []:
-        logger.error("%s has bad lines and was rejected", folder.prefix)
+        logger.error("%s has a bad line or an unreadable file and was rejected", folder.prefix)
     return 1 if rejected else 0
 
 
@@ -242,15 +283,19 @@ def build_parser() -> argparse.ArgumentParser:
     one_hour = add_job("run-hour", run_hour)
     one_hour.add_argument("--key", type=_partition_key, default=now, help="yyyy-MM-dd-HH:mm in UTC (default: now)")
     one_hour.add_argument("--origin", required=True)
+    add_job("schedule", run_schedule).add_argument("--first-key", type=_partition_key, default=FIRST_KEY)
     add_job("backfill", run_backfill, keys).add_argument(
         "--days-per-pass",
         type=int,
         default=backfill.DAYS_PER_PASS,
-        help="days whose parsed events the executors hold at a time (default: %(default)s)",
+        help="days that are ingested and logged together (default: %(default)s)",
     )
     add_job("catch-up", catch_up, keys)
     add_job("refresh-stale", refresh_stale, keys)
     add_job("ingest", ingest_all)
+    listed = add_job("ingest-files", ingest_files)
+    listed.add_argument("--origin", required=True)
+    listed.add_argument("keys", nargs="*", metavar="KEY", help="an object's path below the landing bucket")
     add_job("append", append_deliveries, recent)
     add_job("stage", stage, keys)
     by_name = add_job("load", load)
@@ -263,15 +308,18 @@ def build_parser() -> argparse.ArgumentParser:
         "--drop-other-origins", action="store_true", help="go on although the table has origins beyond --origins"
     )
     add_job("compact", compact, recent)
+    add_job("retire", retire).add_argument("--before", type=date.fromisoformat, required=True, help="yyyy-MM-dd in UTC")
+    add_job("erase", erase).add_argument("identifiers", type=int, nargs="+", metavar="IDENTIFIER")
     add_job("shred", shred).add_argument("--day", type=date.fromisoformat, required=True, help="yyyy-MM-dd in UTC")
     add_job("status", status, keys)
     add_job("report", report, keys, output).add_argument("name", choices=REPORTS, metavar="NAME", help="%(choices)s")
     add_job("purge-canceled", purge_canceled).add_argument("--apply", action="store_true", help="rewrite the log")
+    add_job("compact-log", compact_log)
     add_job("stream-ingest", stream_ingest, trigger)
     add_job("stream-load", stream_load, trigger)
     add_job("stream-rollup", stream_rollup, trigger)
     add_job("stream-dedup", stream_dedup, trigger)
-    add_job("stream-freshness", stream_freshness, trigger)
+    add_job("stream-freshness", stream_freshness, trigger).add_argument("--state-partitions", type=int, default=4)
 
     query = commands.add_parser("query", parents=[session, output], help="Run a report or job on an extract.")
     query.add_argument("name", choices=QUERIES, metavar="NAME")

@@ -14,7 +14,7 @@ from tallyhour.partitions import ORIGINS
 from tallyhour.sources.landing import LandingBucket
 from tallyhour.sources.run_log import RunLog
 from tallyhour.sources.stage import ROLLUP_FOLDER, ParquetStage
-from tallyhour.sources.tables import BY_DATE_HOUR_ORIGIN, BY_PARTITION, FLAT, Layout, Table
+from tallyhour.sources.tables import BY_DATE_HOUR_ORIGIN, BY_LANDING_FOLDER, BY_PARTITION, FLAT, Layout, Table
 
 ROLLUP_TABLE = "rollup_daily_activity"
 EVENTS_TABLE = "events_raw"
@@ -54,7 +54,13 @@ class Deployment:
 
     @property
     def ingested_files(self) -> Table:
-        return self.table("logs/ingested_files", schemas.BUCKET_OBJECT)
+        """The landing files whose events the lake holds, each as it was then."""
+        return self.table("lake/ingested_files", schemas.INGESTED_FILE, BY_LANDING_FOLDER)
+
+    @property
+    def retired_partitions(self) -> Table:
+        """The events that were deleted from the lake once the rollup table held their final counts."""
+        return self.table("lake/retired_partitions", schemas.RETIRED_PARTITION)
 
     @property
     def stage(self) -> ParquetStage:

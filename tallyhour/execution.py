@@ -140,11 +140,3 @@ def with_columns_once(rows: DataFrame, **values: Column) -> DataFrame:
 def local_frame(spark: SparkSession, rows: Sequence[Mapping], schema: T.StructType) -> DataFrame:
     """A few rows of job parameters as a DataFrame that needs no Python worker. Missing keys are null."""
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
-
-
-def collect_at_most(rows: DataFrame, bound: int, what: str) -> list[T.Row]:
-    """Collect control data, such as a list of folders, and refuse to go on if there is more than `bound`."""
-    collected = rows.limit(bound + 1).collect()
-    if len(collected) > bound:
-        raise ValueError(f"more than {bound} {what}")
-    return collected

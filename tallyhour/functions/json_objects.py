@@ -3,6 +3,8 @@
 `from_json` is forgiving: it takes single quotes and NaN, returns what it understood of a broken
 document, and ignores whatever follows the first value, so that an event glued to another would be
 counted as one. Here a text is an object only if it is exactly one strict JSON object.
+
+It also takes a number through a double on its way to text. Here a number keeps its spelling.
 """
 
 import secrets
@@ -12,55 +14,70 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyhour.functions.text import JSON_NUMBER
 from tallyhour.schemas import TEXT, columns
 
-# Field names that no input can know, and so cannot forge.
-_SEAL = f"s{secrets.token_hex(6)}"
-_DAMAGE = f"d{_SEAL}"
+# Names that no input can know, and so cannot forge.
+SEAL = f"s{secrets.token_hex(6)}"
+_DAMAGE = f"d{SEAL}"
+_NUMBER_START, _NUMBER_END = f"<{SEAL}", f"{SEAL}>"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _DAMAGE}
 
 _WHITESPACE = " \t\r\n"
 _EMPTY_OBJECT = rf"\A[{_WHITESPACE}]*+\{{[{_WHITESPACE}]*+\}}"
+
+# From the end of the last match, pass over strings, punctuation and the integers that the parser gives back as
+# they were written, and stop at the next other number.
+_SPARED = r'[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?:-?[1-9]\d{0,17}+|0)(?![.eE\d])'
+_FRAGILE_NUMBER = rf"\G((?:{_SPARED})*+)({JSON_NUMBER})(?=[{_WHITESPACE}]*+[,\]}}])"
+
 _ESCAPED_PAIR = r"\\uD[89AB]\p{XDigit}{2}\\uD[C-F]\p{XDigit}{2}"
 
 
-def parse_object(text: Column, schema: T.StructType) -> Column:
-    """`text` as a struct with the fields of `schema`. They mean something only where `is_whole` holds.
+def sealed(text: Column) -> Column:
+    """`text` with the field `SEAL` slipped in before its last brace.
 
-    A seal is slipped in as one more field before the text's last brace. The parser finds it at the
-    top level only if that brace closes the object that the text began with.
+    A parser finds the seal at the top level only if that brace closes the object that the text began with.
     """
     trimmed = F.when(text.endswith("}"), text).otherwise(F.btrim(text, F.lit(_WHITESPACE))).cast("binary")
     comma = F.when(text.startswith('{"') | ~text.rlike(_EMPTY_OBJECT), F.lit(b",")).otherwise(F.lit(b""))
     opened = F.substring(trimmed, 1, F.length(trimmed) - 1)
-    sealed = F.concat(opened, comma, F.lit(f'"{_SEAL}":true '.encode()), F.substring(trimmed, -1, 1))
-    return F.from_json(sealed.cast("string"), with_checks(schema), _STRICT)
+    return F.concat(opened, comma, F.lit(f'"{SEAL}":true '.encode()), F.substring(trimmed, -1, 1)).cast("string")
+
+
+def parse_object(text: Column, schema: T.StructType) -> Column:
+    """`text` as a struct with the fields of `schema`. They mean something only where `is_whole` holds."""
+    return F.from_json(sealed(text), with_checks(schema), _STRICT)
 
 
 def with_checks(schema: T.StructType) -> T.StructType:
     """The type of what `parse_object` returns for `schema`."""
-    return T.StructType([*schema, T.StructField(_SEAL, T.BooleanType()), T.StructField(_DAMAGE, TEXT)])
+    return T.StructType([*schema, T.StructField(SEAL, T.BooleanType()), T.StructField(_DAMAGE, TEXT)])
 
 
 def parse_fields(text: Column, names: Sequence[str]) -> Column:
-    """`parse_object` with the named top-level fields as text: a string's content, or another value's JSON."""
-    return parse_object(text, columns(**dict.fromkeys(names, TEXT)))
+    """Like `parse_object`, for the named top-level fields of any type. They are read with `field_text`."""
+    as_strings = F.regexp_replace(sealed(text), _FRAGILE_NUMBER, f'$1"{_NUMBER_START}$2{_NUMBER_END}"')
+    return F.from_json(as_strings, with_checks(columns(**dict.fromkeys(names, TEXT))), _STRICT)
+
+
+def field_text(parsed: Column, name: str) -> Column:
+    """A field of `parse_fields`: a string's content, or another value's JSON with its numbers as they were written."""
+    text = plain = parsed[name]
+    for mark in (f'"{_NUMBER_START}', f'{_NUMBER_END}"', _NUMBER_START, _NUMBER_END):
+        plain = F.replace(plain, F.lit(mark))
+    return F.when(text.contains(_NUMBER_START), plain).otherwise(text)
 
 
 def is_whole(parsed: Column) -> Column:
     """Whether `parsed` came from exactly one strict JSON object; never null."""
-    return parsed[_SEAL].isNotNull() & parsed[_DAMAGE].isNull()
+    return parsed[SEAL].isNotNull() & parsed[_DAMAGE].isNull()
 
 
 def whole_field(parsed: Column, name: str) -> Column:
-    """A field of `parsed`, or null unless that is whole."""
-    return F.when(is_whole(parsed), parsed[name])
-
-
-def keep_minus_zero(text: Column) -> Column:
-    """JSON in which the number `-0` is written `-0.0`, since the parser would hand the former back as plain `0`."""
-    return F.when(text.contains("-0"), F.regexp_replace(text, r"([:\s]-0)(?=[,}\s])", "$1.0")).otherwise(text)
+    """The `field_text`, or null unless `parsed` is whole."""
+    return F.when(is_whole(parsed), field_text(parsed, name))
 
 
 def unescape_pairs(json_text: Column) -> Column:

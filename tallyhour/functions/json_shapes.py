@@ -1,118 +1,74 @@
-"""The shape of a JSON object: the names and types of its fields, without their values.
+"""The names and types of the fields of JSON that has no declared schema, read as Spark's variant type."""
 
-Spark's JSON functions need the names in advance and read 12 and "12" alike, so shapes are taken
-by the standard library's parser, an Arrow batch at a time. Millions of objects come in a few
-shapes. A shape is therefore one text to group by, and is taken apart only after the grouping.
-"""
+from collections.abc import Callable
 
-import json
-import sys
-from collections.abc import Callable, Hashable, Iterator, Sequence
-
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Executors get these functions with the task, so the package needn't be installed on them.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tallyhour.functions.json_objects import SEAL, sealed
 
-_JSON_TYPES = {
-    type(None): "null",
-    bool: "boolean",
-    int: "number",
-    float: "number",
-    str: "string",
-    list: "array",
-    dict: "object",
-}
+# The setting under which these functions must be planned and run. Of a name used twice, the last then counts.
+VARIANT_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
-# Integers of up to this many characters fit a double and a bigint exactly.
-_DOUBLE_DIGITS = 15
-_BIGINT_DIGITS = 18
+# JSON types by how Spark's name of a variant's type begins. All others are numbers.
+_JSON_TYPES = {"VO": "null", "BO": "boolean", "ST": "string", "AR": "array", "OB": "object"}
 
-# What is nested deeper than this is described as text.
-_MAX_DEPTH = 8
+# A double holds integers of up to 15 digits exactly, and is written with at most 17.
+_EXACT_DIGITS = 15
+_DOUBLE_DIGITS = 17
 
 
-def top_level_shape(text: Column, expected: Sequence[str] = ()) -> Column:
-    """The shape of the top-level fields; null unless `text` is exactly one strict JSON object.
+def object_fields(text: Column) -> Column:
+    """The top-level fields as an array of `(key, value)`; null unless `text` is exactly one strict JSON object.
 
-    `expected` fields that the object lacks have the type `missing`. Of a name used twice, the last counts.
+    The parser would overlook what follows the object, so the text is sealed as for `parse_object`.
     """
 
-    def describe(outline: tuple) -> str:
-        types = dict.fromkeys(expected, "missing") | {name: _JSON_TYPES[kind] for name, kind in zip(*outline)}
-        return "\n".join(json.dumps(field) for field in sorted(types.items()))
+    def unsealed(fields: Column) -> Column:
+        return F.when(F.map_contains_key(fields, SEAL), F.filter(F.map_entries(fields), lambda each: each.key != SEAL))
 
-    return _shapes(text, lambda document: (tuple(document), tuple(map(type, document.values()))), describe)
+    return _let(F.try_parse_json(sealed(text)).try_cast("map<string, variant>"), unsealed)
 
 
-def top_level_fields(shape: Column | str) -> Column:
-    """A top-level shape as an array of fields. Each is again one text to group by."""
-    return F.array_remove(F.split(shape, "\n"), "")
+def inner_values(value: Column, kind: Column) -> Column:
+    """The fields of an object, or the items of an array with a null key, as an array of `(key, value)`."""
 
+    def keyless(item: Column) -> Column:
+        return F.struct(F.lit(None).cast("string").alias("key"), item.alias("value"))
 
-def name_and_type(field: Column | str) -> list[Column]:
-    """The `field_name` and `json_type` of a top-level field."""
-    pair = F.from_json(field, "array<string>")
-    return [pair[0].alias("field_name"), pair[1].alias("json_type")]
+    items = F.when(kind == "array", F.transform(value.cast("array<variant>"), keyless))
+    return items.when(kind == "object", F.map_entries(value.cast("map<string, variant>")))
 
 
-def nested_shape(text: Column) -> Column:
-    """The shape of the values at all depths; null unless `text` is exactly one strict JSON object."""
-    return _shapes(text, _outline, lambda outline: json.dumps(list(_nested_values(outline)), separators=(",", ":")))
+def json_type(value: Column) -> Column:
+    """`null`, `boolean`, `number`, `string`, `array` or `object`."""
+    return _json_type(F.schema_of_variant(value))
 
 
-def nested_values(shape: Column | str) -> Column:
-    """A nested shape as an array of `(path, kind)`.
+def value_kind(value: Column) -> Column:
+    """The JSON type, with numbers told apart by what holds them.
 
-    A path lists field names, with null for a step into an array. A kind is a JSON type, except that
-    whole numbers are `int` if a double holds them exactly, else `bigint`, and beyond that `string`.
+    A whole number is an `int` if a double holds it exactly and else a `bigint`. A number that has
+    more digits than either holds counts as a `string`.
     """
-    return F.from_json(shape, "array<struct<path: array<string>, kind: string>>")
-
-
-def _shapes(text: Column, outline: Callable[[dict], Hashable], describe: Callable[[Hashable], str]) -> Column:
-    def json_shape(texts: pa.Array) -> pa.Array:
-        # No value is needed, so an integer is read as its length.
-        decode = json.JSONDecoder(parse_int=len, parse_constant=_refuse).raw_decode
-        outlines, positions = {}, []
-        for value in texts.fill_null("").to_numpy(zero_copy_only=False):
-            value = value.strip(" \t\r\n")
-            try:
-                document, end = decode(value) if value.startswith("{") else (None, None)
-            except (ValueError, RecursionError):
-                end = None
-            positions.append(outlines.setdefault(outline(document), len(outlines)) if end == len(value) else None)
-        return pa.array([describe(each) for each in outlines], pa.string()).take(pa.array(positions, pa.int32()))
-
-    return F.arrow_udf(json_shape, "string")(text)
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _outline(value: object, depth: int = 0) -> Hashable:
-    """An object as a tuple of names and outlines, an array as a set of outlines, and any other value as its kind."""
-    kind = type(value)
-    if kind is int:
-        return "int" if value <= _DOUBLE_DIGITS else "bigint" if value <= _BIGINT_DIGITS else "string"
-    if kind is not dict and kind is not list:
-        return _JSON_TYPES[kind]
-    if depth == _MAX_DEPTH:
-        return "string"
-    if kind is list:
-        return frozenset([_outline(item, depth + 1) for item in value])
-    return tuple([(name, _outline(item, depth + 1)) for name, item in value.items()])
-
-
-def _nested_values(outline: tuple | frozenset, parent: tuple = ()) -> Iterator[dict]:
-    for step, inner in outline if isinstance(outline, tuple) else [(None, item) for item in outline]:
-        path = (*parent, step)
-        if isinstance(inner, str):
-            yield {"path": path, "kind": inner}
-        else:
-            yield {"path": path, "kind": "object" if isinstance(inner, tuple) else "array"}
-            yield from _nested_values(inner, path)
+
+    def kind(spark_type: Column) -> Column:
+        is_small = value.try_cast("long").between(-(10**_EXACT_DIGITS), 10**_EXACT_DIGITS)
+        digits = F.length(F.regexp_replace(value.cast("string"), r"^[-0.]+|\.", ""))
+        return (
+            F.when(spark_type == "BIGINT", F.when(is_small, "int").otherwise("bigint"))
+            .when(spark_type.startswith("DECIMAL") & (digits > _DOUBLE_DIGITS), "string")
+            .otherwise(_json_type(spark_type))
+        )
+
+    return _let(F.schema_of_variant(value), kind)
+
+
+def _json_type(spark_type: Column) -> Column:
+    names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
+    return F.coalesce(F.try_element_at(names, F.substring(spark_type, 1, 2)), F.lit("number"))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhour.schemas import COUNT
 
 _JSON_INTEGER = r"-?(?:0|[1-9]\d*)"
-_JSON_NUMBER = rf"{_JSON_INTEGER}(?:\.\d+)?(?:[eE][+-]?\d+)?"
+JSON_NUMBER = rf"{_JSON_INTEGER}(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
 # Text up to this many bytes is cheaper to shuffle than to digest.
 _SHORT_TEXT_BYTES = 256
@@ -33,13 +33,15 @@ def comparable(text: Column) -> Column:
 def parse_id(text: Column) -> Column:
     """A JSON number, rounded half to even, or `true` or `false`, as a 32-bit integer; anything else as null."""
     magnitude = F.abs(text.try_cast("double"))
+    # After the first decimal place only whether anything follows matters, however far off that is.
+    shortened = F.regexp_replace(text, r"(\.\d)0*+\d++\z", r"$1\1")
     # Going by the magnitude first keeps exponents such as 1e-999999999 away from decimal arithmetic.
     rounded = F.when(magnitude < 0.25, 0).when(
-        magnitude < 2.0**32, F.bround(text.try_cast("decimal(38,27)")).try_cast("int")
+        magnitude < 2.0**32, F.bround(shortened.try_cast("decimal(38,27)")).try_cast("int")
     )
     return (
         F.when(matches_whole(text, _JSON_INTEGER), text.try_cast("int"))
-        .when(matches_whole(text, _JSON_NUMBER), rounded)
+        .when(matches_whole(text, JSON_NUMBER), rounded)
         .when(text == "true", 1)
         .when(text == "false", 0)
     )
@@ -47,7 +49,7 @@ def parse_id(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A JSON number as a double, anything else as null."""
-    return F.when(matches_whole(text, _JSON_NUMBER), text.try_cast("double"))
+    return F.when(matches_whole(text, JSON_NUMBER), text.try_cast("double"))
 
 
 def parse_digits(text: Column, integer_type: str) -> Column:

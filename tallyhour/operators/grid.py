@@ -6,7 +6,7 @@ A grid grows with the calendar and not with the events, so windows over one orig
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhour.functions.times import date_text, day_of_hour, hour_before_key, hour_text, occurred_within
+from tallyhour.functions.times import date_text, day_of_hour, hour_before_key, hour_number, hour_text, occurred_within
 from tallyhour.operators.joins import lookup
 from tallyhour.operators.rollup import with_hour
 from tallyhour.partitions import PARTITIONS_PER_RUN, HourRange
@@ -41,6 +41,41 @@ def unfinished(cells: DataFrame, run_steps: DataFrame) -> DataFrame:
     return cells.join(steps_by_cell(run_steps.where(succeeded("load"))).select(*CELL), CELL, "left_anti")
 
 
+def not_run_through(cells: DataFrame, run_steps: DataFrame) -> DataFrame:
+    """The cells whose latest ingest did not succeed or was not followed by a successful load.
+
+    A load alone says nothing about the landing files, since a catch-up logs one for whatever the lake holds.
+    """
+
+    def latest(condition: Column) -> Column:
+        return F.max(F.when(condition, F.col("started_at")))
+
+    tried = latest((F.col("step_name") == "ingest") & F.col("status").isin("SUCCESS", "FAILURE"))
+    done = (latest(succeeded("ingest")) >= tried) & (latest(succeeded("load")) >= tried)
+    return cells.join(steps_by_cell(run_steps).groupBy(*CELL).agg(done.alias("done")).where("done"), CELL, "left_anti")
+
+
+def run_outcomes(run_steps: DataFrame) -> DataFrame:
+    """The cells that a run got to the end of, with the `outcome`: `loaded`, else `failed`, else `skipped`.
+
+    Only an ingest that rejected its folder has failed for good. One that broke off has no file count.
+    """
+    judged = (F.col("step_name") == "ingest") & F.col("total_target_files").isNotNull()
+    outcome = (
+        F.when(F.bool_or(succeeded("load")), "loaded")
+        .when(F.bool_or(judged & (F.col("status") == "FAILURE")), "failed")
+        .when(F.bool_or(judged & (F.col("status") == "SKIPPED")), "skipped")
+    )
+    # A run that came before the end of its hour is no substitute for the scheduled one.
+    in_time = steps_by_cell(run_steps).where(hour_number("started_at") > F.col("hour"))
+    return in_time.groupBy(*CELL).agg(outcome.alias("outcome")).where(F.col("outcome").isNotNull())
+
+
+def never_run(cells: DataFrame, run_steps: DataFrame) -> DataFrame:
+    """The cells that have none of the `run_outcomes`."""
+    return cells.join(run_outcomes(run_steps), CELL, "left_anti")
+
+
 def in_batches(cells: DataFrame, size: int = PARTITIONS_PER_RUN) -> DataFrame:
     """Add a `batch_no`, from 0, that cuts each origin's hours in ascending order into runs of `size`."""
     position = F.row_number().over(Window.partitionBy(ORIGIN).orderBy("hour")) - 1

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhour.execution import with_columns_once
-from tallyhour.functions.json_objects import is_whole, parse_fields, unescape_pairs
+from tallyhour.functions.json_objects import field_text, is_whole, parse_fields, unescape_pairs
 from tallyhour.functions.text import matches_whole, parse_id
 from tallyhour.functions.times import date_text, day_number, hour_number, hour_text, parse_event_time
 from tallyhour.schemas import DATE, EVENT, HOUR, IDENTIFIER
@@ -30,11 +30,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     fields = F.col("_fields")
     parsed = lines.withColumn("_fields", parse_fields(F.col("line_text"), EVENT.names))
-    typed = parsed.withColumns({f"_{name}": convert(fields[name]) for name, convert, _ in _CONVERSIONS})
+    texts = parsed.withColumns({f"_{name}_text": field_text(fields, name) for name in EVENT.names})
+    values = {name: F.col(f"_{name}_text") for name in EVENT.names}
+    typed = texts.withColumns({f"_{name}": convert(values[name]) for name, convert, _ in _CONVERSIONS})
 
     is_blank = matches_whole(F.col("line_text"), r"[ \t\r]*")
     verdict = F.when(~is_whole(fields), F.when(is_blank, BLANK).otherwise(MALFORMED))
-    values = {name: fields[name] for name in EVENT.names}
     for name, _, reason in _CONVERSIONS:
         converted = F.col(f"_{name}")
         verdict = verdict.when(values[name].isNotNull() & converted.isNull(), reason)
@@ -51,20 +52,20 @@ def is_bad() -> Column:
     return ~F.col("verdict").isin(GOOD, BLANK)
 
 
-def drop_good_text(parsed: DataFrame) -> DataFrame:
-    """Keep a line's text and its file's key only where quarantine needs them, which leaves a third to be cached."""
-    return parsed.withColumns({name: F.when(is_bad(), F.col(name)) for name in ("line_text", "object_key")})
-
-
 def bad_lines(parsed: DataFrame) -> DataFrame:
     """The lines that are neither good nor blank, with their verdict as `reason`."""
     return parsed.where(is_bad()).withColumnRenamed("verdict", "reason").drop(*EVENT.names)
 
 
 def good_events(parsed: DataFrame) -> DataFrame:
-    """The events of the good lines, ready for the lake. Each was received when its file arrived."""
-    events = parsed.where(is_good()).withColumn("raw", unescape_pairs(F.col("raw")))
-    return with_partition_columns(events).withColumnRenamed("last_modified", "received_at")
+    """The events of the good lines, ready for the lake."""
+    return as_events(parsed.where(is_good()))
+
+
+def as_events(parsed: DataFrame) -> DataFrame:
+    """Parsed landing lines in the columns of the lake. Each was received when its file arrived."""
+    events = with_partition_columns(parsed.withColumn("raw", unescape_pairs(F.col("raw"))))
+    return events.withColumnRenamed("last_modified", "received_at")
 
 
 def with_partition_columns(events: DataFrame) -> DataFrame:

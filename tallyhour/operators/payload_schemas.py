@@ -3,8 +3,7 @@
 Objects become structs and arrays stay arrays. A field gets the narrowest type that holds every
 value it has ever had, so its column only widens: from bigint to double to text. So that a few odd
 values don't cost a measure its type, a top-level field such as `ms` that was widened to text keeps
-its numbers, quoted or not, in `ms__number`. A payload that the columns can't hold in full is also
-kept as it came, in `raw`.
+its numbers, quoted or not, in `ms__number`. A payload that isn't an object is kept as it came, in `raw`.
 """
 
 from __future__ import annotations
@@ -17,12 +16,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyhour.execution import materialize, session_settings
 from tallyhour.functions.json_objects import is_whole, parse_object, with_checks
-from tallyhour.functions.json_shapes import nested_values
+from tallyhour.functions.json_shapes import VARIANT_SETTINGS, inner_values, object_fields, value_kind
 from tallyhour.functions.text import parse_number
 from tallyhour.schemas import BIGINT, RECEIVED_EVENT, TEXT, columns
 
@@ -68,7 +68,6 @@ class PayloadSchema:
 
     seen: Seen = field(default_factory=Seen)
     version: int = 0
-    has_all_fields: bool = True
 
     def note(self, path: Sequence[str | None], kinds: Sequence[str], value_count: int) -> None:
         place = self.seen
@@ -98,35 +97,34 @@ class PayloadSchema:
         return described
 
 
-def seniority(count: str) -> Column:
-    """An aggregate that sorts what was seen in an earlier batch first, and then what was more frequent there.
+def count_values(events: DataFrame) -> DataFrame:
+    """For each `event_type`, `path` and `kind` in the payloads, the `count` of values.
 
-    Later batches can't change that order, so whatever once had a table or a column keeps it.
+    A path lists field names, with null for a step into an array, and the empty path counts the
+    events. Payloads are opened one level at a time, until a level holds no object or array.
     """
-    return F.min(F.struct("batch_stamp", -F.col(count))).alias("seniority")
-
-
-def infer_schemas(shapes: DataFrame, max_fields: int) -> defaultdict[str, PayloadSchema]:
-    """The schema of each `table_name`, from the numbers of `events` per nested `shape` and `batch_stamp`.
-
-    Spark ranks the paths, and no more than `max_fields` and one of each table are collected.
-    """
-    values = F.sum(F.when(F.col("kind") != "null", F.col("events")).otherwise(0)).alias("value_count")
-    all_kinds = F.array_distinct(F.flatten(F.collect_set("kinds"))).alias("kinds")
-    paths = (
-        shapes.select("*", F.inline(nested_values("shape")))
-        .groupBy("table_name", "path", "batch_stamp")
-        .agg(F.collect_set("kind").alias("kinds"), values)
-        .groupBy("table_name", "path")
-        .agg(all_kinds, seniority("value_count"), F.sum("value_count").alias("value_count"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("table_name").orderBy("seniority", "path")))
-    )
+    rooted = events.withColumn("path", F.array().cast("array<string>"))
+    counts = rooted.groupBy("event_type", "path", F.lit("event").alias("kind")).count()
+    is_container = F.col("kind").isin("object", "array")
+    with session_settings(events.sparkSession, VARIANT_SETTINGS):
+        values = rooted.select("event_type", "path", F.inline(object_fields(F.col("raw"))))
+        while True:
+            placed = values.withColumns({"path": F.concat("path", F.array("key")), "kind": value_kind(F.col("value"))})
+            level = materialize(placed.withColumn("value", F.when(is_container, F.col("value"))).drop("key"), "values")
+            counts = counts.union(level.groupBy("event_type", "path", "kind").count())
+            containers = level.where(is_container)
+            if containers.isEmpty():
+                return counts
+            values = containers.select("event_type", "path", F.inline(inner_values(F.col("value"), F.col("kind"))))
+
+
+def infer_schemas(counts: DataFrame) -> dict[str | None, PayloadSchema]:
+    """The schema for each event type, from `count_values` of all its events. One row for each column is collected."""
+    values = F.sum(F.when(F.col("kind") != "null", F.col("count")))
+    paths = counts.groupBy("event_type", "path").agg(F.collect_set("kind"), values)
     schemas = defaultdict(PayloadSchema)
-    for row in paths.where(F.col("rank") <= max_fields + 1).collect():
-        if row.rank <= max_fields:
-            schemas[row.table_name].note(row.path, row.kinds, row.value_count)
-        else:
-            schemas[row.table_name].has_all_fields = False
+    for event_type, path, kinds, value_count in paths.collect():
+        schemas[event_type].note(path, kinds, value_count or 0)
     return schemas
 
 
@@ -135,7 +133,7 @@ def with_payload_columns(events: DataFrame, schema: PayloadSchema) -> DataFrame:
     parsed, typed = F.col("_parsed"), schema.table_columns
     parts = {
         "_payload": F.when(is_whole(parsed), parsed.cast(with_checks(typed))),
-        "raw": F.when(~(is_whole(parsed) & F.lit(schema.has_all_fields)), F.col("raw")),
+        "raw": F.when(~is_whole(parsed), F.col("raw")),
     }
     names = [column.name for column in schema.describe()]
     shredded = (
@@ -188,7 +186,7 @@ def _with_safe_names(data_type: T.DataType, taken: Sequence[str] = ()) -> T.Data
     return data_type
 
 
-def safe_name(wanted: str | None, taken: Sequence[str]) -> str:
+def safe_name(wanted: str | None, taken: Sequence[str] = ()) -> str:
     """`wanted` if it is a short lower-case identifier that isn't taken, or else what is left of it with its hash.
 
     A name depends on no other, so it stays the same from run to run, and `ms` and `MS` never clash.

@@ -1,7 +1,7 @@
 """Matching staged files to a table by column name, and checking which of them can be loaded.
 
-Files come as rows with a `stage_file_id` and their `column_names`; their content comes as rows
-with that id, a `row_no` and the `cells` as text. Files pass through `match_columns` first.
+Files come as rows with a `stage_file_id` and their `column_names`, and their content as rows with
+that id and a `row_no`.
 """
 
 from functools import reduce
@@ -48,63 +48,67 @@ def lowered_names() -> Column:
     return F.transform("column_names", ascii_lower)
 
 
-def match_columns(files: DataFrame, schema: T.StructType) -> DataFrame:
-    """Add each file's `width` and the `positions` of the table's columns in it, so that a row costs only array lookups.
+def cells_by_name(files: DataFrame, rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """The text `cells` of the rows of `files` under the names of `schema`. A row of another width is `damaged`.
 
-    A column is the first of its name in any ASCII case. One that the file lacks is at -1.
+    A column is the first of its name in any ASCII case, and null if the file lacks it. Positions
+    are found once for each file, so that a row costs only array lookups.
     """
     positions = F.array(*[F.array_position("lowered", name) - 1 for name in schema.names]).cast("array<int>")
-    header = {"width": F.array_size("lowered"), "positions": positions}
-    return files.withColumn("lowered", lowered_names()).withColumns(header).drop("lowered")
+    header = F.array_size("lowered").alias("width"), positions.alias("positions")
+    headers = files.withColumn("lowered", lowered_names()).select("stage_file_id", *header)
+    return lookup(rows, headers, ["stage_file_id"]).select(
+        "stage_file_id",
+        "row_no",
+        (~F.array_size("cells").eqNullSafe(F.col("width"))).alias("damaged"),
+        *[F.get("cells", F.get("positions", index)).alias(name) for index, name in enumerate(schema.names)],
+    )
+
+
+def converted(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Give the columns that `schema` names its types, and tell in `bad_value` whether one didn't convert."""
+    stored = {field.name: field.dataType for field in rows.schema}
+    values = {
+        field.name: _converted(F.col(field.name), stored[field.name], field.dataType)
+        for field in schema
+        if stored[field.name] != field.dataType
+    }
+    fails = reduce(or_, [F.col(name).isNotNull() & value.isNull() for name, value in values.items()], F.lit(False))
+    return rows.withColumns({"bad_value": fails, **values})
 
 
-def check_files(files: DataFrame, rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """Add each file's `outcome`, `row_count` and, for a bad value, `first_error_row`.
+def check_files(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add to described files the `outcome` of their converted `rows`, their `row_count` and any `first_error_row`.
 
-    A file is `unreadable` if it has no column names or a row of another width, has a `bad_value`
-    if a cell doesn't convert to its column's type, and is `loadable` otherwise.
+    A file is `unreadable` if it has no column names, a damaged row or fewer rows than it says. It
+    has a `bad_value` if a cell doesn't convert to its column's type, and is `loadable` otherwise.
     """
-    typed = [field for field in schema if field.dataType != TEXT]
-    fails = reduce(or_, [F.col(field.name).isNotNull() & _converted(field).isNull() for field in typed], F.lit(False))
-    findings = (
-        _cells_by_name(files, rows, schema)
-        .groupBy("stage_file_id")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.bool_or("damaged").alias("damaged"),
-            F.min(F.when(fails, F.col("row_no"))).alias("first_error_row"),
-        )
+    findings = rows.groupBy("stage_file_id").agg(
+        F.count("*").alias("row_count"),
+        F.bool_or("damaged").alias("damaged"),
+        F.min(F.when(F.col("bad_value"), F.col("row_no"))).alias("first_error_row"),
     )
-    unreadable = F.col("column_names").isNull() | F.coalesce("damaged", F.lit(False))
+    row_count = F.coalesce("row_count", F.lit(0))
+    flawed = F.col("column_names").isNull() | F.col("damaged") | (row_count != F.col("stored_rows"))
+    unreadable = F.coalesce(flawed, F.lit(False))
     outcome = F.when(unreadable, UNREADABLE).when(F.col("first_error_row").isNotNull(), BAD_VALUE).otherwise(LOADABLE)
     return files.join(findings, "stage_file_id", "left").select(
         *files.columns,
         outcome.alias("outcome"),
-        F.coalesce("row_count", F.lit(0)).alias("row_count"),
+        row_count.alias("row_count"),
         F.when(~unreadable, F.col("first_error_row")).alias("first_error_row"),
     )
 
 
-def table_rows(files: DataFrame, rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """The rows of loadable `files` with their `stage_file_id` and the columns of `schema`.
-
-    A file that has become unreadable since it was checked fails the job, so no part of it is loaded.
-    """
-    intact = F.assert_true(~F.col("damaged"), "a staged file could not be read a second time").isNull()
-    cells = _cells_by_name(files, rows, schema).where(intact)
-    return cells.select("stage_file_id", *[_converted(field).alias(field.name) for field in schema])
-
-
-def _cells_by_name(files: DataFrame, rows: DataFrame, schema: T.StructType) -> DataFrame:
-    headers = files.select("stage_file_id", "width", "positions")
-    return lookup(rows, headers, ["stage_file_id"]).select(
-        "stage_file_id",
-        "row_no",
-        (~F.array_size("cells").eqNullSafe(F.col("width"))).alias("damaged"),
-        *[F.get("cells", F.get("positions", index)).alias(name) for index, name in enumerate(schema.names)],
-    )
-
-
-def _converted(field: T.StructField) -> Column:
-    text = F.col(field.name)
-    return text if field.dataType == TEXT else _PARSERS[field.dataType](text)
+def _converted(value: Column, stored: T.DataType, wanted: T.DataType) -> Column:
+    """An integer becomes another directly. Any other value is held to the rules for its text."""
+    if isinstance(stored, T.IntegralType) and wanted in (INT, COUNT):
+        return value.try_cast(wanted)
+    if stored == INSTANT:
+        text = F.to_csv(F.struct(value), {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"})
+        text = F.replace(text, F.lit(".000000"))
+    elif isinstance(stored, (T.StructType, T.ArrayType, T.MapType)):
+        text = F.to_json(value, {"ignoreNullFields": "false", "timeZone": "UTC"})
+    else:
+        text = value.cast(TEXT)
+    return text if wanted == TEXT else _PARSERS[wanted](text)

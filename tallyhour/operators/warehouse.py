@@ -37,12 +37,19 @@ def latest_per_grain(rollups: DataFrame) -> DataFrame:
     return rollups.groupBy(*_SORT_KEYS).agg(latest).select(*GRAIN, "latest.*").select(*WAREHOUSE_ROLLUP.names)
 
 
-def without_partitions(rollups: DataFrame, other: DataFrame) -> DataFrame:
+def with_partitions(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """The rows whose hour and origin occur in `other`."""
+    return _by_partition(rows, other, "left_semi")
+
+
+def without_partitions(rows: DataFrame, other: DataFrame) -> DataFrame:
     """The rows whose hour and origin don't occur in `other`."""
+    return _by_partition(rows, other, "left_anti")
+
+
+def _by_partition(rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
     partition = F.struct(HOUR, ORIGIN).alias("partition")
-    partitions = other.select(partition).distinct()
-    kept = lookup(rollups.select("*", partition), partitions, ["partition"], "left_anti")
-    return kept.drop("partition")
+    return lookup(rows.select("*", partition), other.select(partition).distinct(), ["partition"], how).drop("partition")
 
 
 def merge_on_grain(target: DataFrame, source: DataFrame, stamp: str) -> DataFrame:

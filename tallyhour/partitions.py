@@ -35,7 +35,12 @@ class Hour:
             moment = datetime(*map(int, parts.groups()), tzinfo=timezone.utc)
         except ValueError as error:
             raise ValueError(f"partition key {partition_key!r} is not a real date and time") from error
-        return cls((moment - _EPOCH) // _ONE_HOUR - 1)
+        return cls.last_ended(moment)
+
+    @classmethod
+    def last_ended(cls, moment: datetime | None = None) -> Hour:
+        """The latest hour that is over at `moment`, which has a time zone and is by default now."""
+        return cls(((moment or datetime.now(timezone.utc)) - _EPOCH) // _ONE_HOUR - 1)
 
     @classmethod
     def first_of(cls, day: date) -> Hour:

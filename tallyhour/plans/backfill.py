@@ -1,11 +1,11 @@
-"""Running many partitions at once: a backfill from the landing files, and a catch-up or refresh from the lake.
+"""Running many partitions at once: the schedule and a backfill from the landing files, a catch-up from the lake.
 
 The run log records the partitions in runs of at most twelve. They are computed together, though:
 a day's folder is parsed once and not once for each of its hours.
 """
 
-from collections.abc import Sequence
-from datetime import date, datetime, timezone
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from tallyhour.deployment import Deployment
 from tallyhour.execution import materialize
 from tallyhour.functions.times import key_text, occurred_within
-from tallyhour.operators.grid import CELL, events_in, grid, in_batches, named, unfinished
+from tallyhour.operators.grid import CELL, events_in, grid, in_batches, named, never_run, not_run_through, unfinished
 from tallyhour.partitions import FIRST_KEY, Hour, HourRange
 from tallyhour.plans.ingest import ingest_folders, outcome_frame
-from tallyhour.plans.loading import load_partitions
-from tallyhour.plans.staging import stage_rollups
+from tallyhour.plans.loading import load_runs
+from tallyhour.plans.retention import not_retired
+from tallyhour.plans.staging import came_in_own_folder, stage_rollups
 from tallyhour.reports.schedule import stale_cells
 from tallyhour.schemas import DATE, HOUR, ORIGIN
 from tallyhour.sources.journal import settled
@@ -27,6 +28,23 @@ from tallyhour.sources.run_log import SKIPPED, SUCCESS, new_run_id
 
 DAYS_PER_PASS = 7
 
+# From the cells of a grid and the run log, the cells to run.
+Selection = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+def run_schedule(
+    deployment: Deployment, now: datetime, first_key: str = FIRST_KEY, days_per_pass: int = DAYS_PER_PASS
+) -> list[Folder]:
+    """Run the hourly job for each hour that has ended by `now` and hasn't run yet, and return the folders that failed.
+
+    Only files written by `now` are read. An hour that was skipped or rejected has had its run, and
+    is left to a backfill. One whose run was stopped is taken up again.
+    """
+    first, last = Hour.before_key(first_key), Hour.last_ended(now)
+    if last < first:
+        return []
+    return _run_from_files(deployment, first, last, deployment.origins, days_per_pass, never_run, now)
+
 
 def run_backfill(
     deployment: Deployment,
@@ -37,46 +55,67 @@ def run_backfill(
 ) -> list[Folder]:
     """Run the hourly job for every unfinished partition of the keys, and return the folders that failed.
 
-    Without `last_key` the range ends with the last day that has a landing folder. A pass takes up
-    to `days_per_pass` days that have one and logs its partitions as finished, skipped or failed,
-    so a restart repeats one pass at most. The table ends up as the single runs would leave it.
+    A partition is finished once it was loaded, after its hour had ended, and after its latest
+    ingest had succeeded. Without `last_key` the range ends with the last day that has a landing
+    folder. A pass takes up to `days_per_pass` days that have one and logs its partitions, so a
+    restart repeats one pass at most. The table ends up as the single runs would leave it.
     """
-    origins = deployment.checked_origins(origins)
     first, last = Hour.before_key(first_key), None if last_key is None else Hour.before_key(last_key)
+    return _run_from_files(deployment, first, last, deployment.checked_origins(origins), days_per_pass, not_run_through)
+
+
+def catch_up(deployment: Deployment, hours: HourRange, events: DataFrame | None = None) -> int:
+    """Roll up, stage and load the partitions that the run log doesn't show as loaded, and return their number.
+
+    The events come from the lake unless they are given.
+    """
+    last_ended, runs = Hour.last_ended(), _planned_runs(deployment, hours, deployment.origins, unfinished)
+    if events is None:
+        return _finish_runs(deployment, runs, settled(deployment.lake).read_touched(runs), last_ended)
+    return _finish_runs(deployment, runs, events_in(events.where(occurred_within(hours)), runs), last_ended)
+
+
+def refresh_stale(deployment: Deployment, events: DataFrame) -> int:
+    """Run the loaded partitions again that received `events` after their last run began, and return their number."""
+    last_ended, runs = Hour.last_ended(), _as_runs(deployment, stale_cells(events, deployment.run_log.read()))
+    return _finish_runs(deployment, runs, events_in(events, runs), last_ended)
+
+
+def _run_from_files(
+    deployment: Deployment,
+    first: Hour,
+    last: Hour | None,
+    origins: Sequence[str],
+    days_per_pass: int,
+    select: Selection,
+    as_of: datetime | None = None,
+) -> list[Folder]:
+    last_ended = Hour.last_ended(as_of)
     folders = {folder for folder in deployment.landing.folders() if folder.origin in origins}
     days = sorted({folder.day for folder in folders if folder.day >= first.day})
 
     failed = []
-    for part in _passes(first, last, days, days_per_pass):
-        runs = _unfinished_runs(deployment, part, origins)
+    for part in _passes(first, last, days, days_per_pass, (last_ended + 1).day):
+        runs = _planned_runs(deployment, part, origins, select)
         with deployment.run_log.step("ingest", runs, deployment.lake.path) as step:
             needed = folders.intersection(folders_of(runs.withColumnRenamed(DATE, "folder_day")))
-            outcomes = ingest_folders(deployment, sorted(needed), cells=runs, sole_writer=True)
-            by_folder = outcome_frame(deployment.spark, outcomes)
+            deliveries = ingest_folders(deployment, sorted(needed), as_of)
+            by_folder = outcome_frame(deployment.spark, deliveries)
             without_folder = {"status": SKIPPED, "total_target_files": 0}
             step.runs = runs.join(by_folder, [ORIGIN, DATE], "left").fillna(without_folder)
-        failed += [outcome.folder for outcome in outcomes if outcome.bad_lines]
-        if any(outcome.status == SUCCESS for outcome in outcomes):
+        failed += [each.folder for each in deliveries if each.rejected]
+        if any(each.status == SUCCESS for each in deliveries):
             ingested = runs.join(by_folder.where(F.col("status") == SUCCESS), [ORIGIN, DATE], "left_semi")
-            _finish_runs(deployment, ingested)
+            events = settled(deployment.lake).read_touched(ingested).where(came_in_own_folder())
+            _finish_runs(deployment, ingested, events, last_ended)
     return failed
 
 
-def catch_up(deployment: Deployment, hours: HourRange, events: DataFrame | None = None) -> int:
-    """Roll up, stage and load the partitions that the run log doesn't show as loaded, and return their number.
-
-    The events come from the lake unless they are given.
-    """
-    in_range = None if events is None else events.where(occurred_within(hours))
-    return _finish_runs(deployment, _unfinished_runs(deployment, hours), in_range)
-
-
-def refresh_stale(deployment: Deployment, events: DataFrame) -> int:
-    """Run the loaded partitions again that received `events` after their last run began, and return their number."""
-    return _finish_runs(deployment, _as_runs(stale_cells(events, deployment.run_log.read()).select(*CELL)), events)
+def _planned_runs(deployment: Deployment, hours: HourRange, origins: Sequence[str], select: Selection) -> DataFrame:
+    return _as_runs(deployment, select(grid(deployment.origin_frame(origins), hours), deployment.run_log.read()))
 
 
-def _as_runs(cells: DataFrame) -> DataFrame:
+def _as_runs(deployment: Deployment, cells: DataFrame) -> DataFrame:
     """Deal grid cells out to new runs. The plan is written down, so it holds while the log grows."""
     parameters = {
         "run_id": F.xxhash64(F.lit(new_run_id()), ORIGIN, "batch_no"),
@@ -84,31 +123,24 @@ def _as_runs(cells: DataFrame) -> DataFrame:
         "data_origin": F.col(ORIGIN),
         "target_hour": F.col(HOUR),
     }
-    return materialize(named(in_batches(cells)).withColumns(parameters), "runs")
+    return materialize(in_batches(not_retired(deployment, named(cells.select(*CELL)))).withColumns(parameters), "runs")
 
 
-def _finish_runs(deployment: Deployment, runs: DataFrame, events: DataFrame | None = None) -> int:
+def _finish_runs(deployment: Deployment, runs: DataFrame, events: DataFrame, last_ended: Hour) -> int:
     """Take the rollup and load steps for the partitions of `runs`, and count them. An empty one is logged too."""
     count = runs.count()
     if count:
-        wanted = settled(deployment.lake).read_touched(runs) if events is None else events_in(events, runs)
-        stage_rollups(deployment, wanted, runs)
-        with deployment.run_log.step("load", runs, deployment.rollups.path):
-            load_partitions(deployment.rollups, deployment.staged_rollups.read_touched(runs), sole_writer=True)
+        stage_rollups(deployment, events, runs)
+        load_runs(deployment, runs, last_ended)
     return count
 
 
-def _unfinished_runs(deployment: Deployment, hours: HourRange, origins: Sequence[str] | None = None) -> DataFrame:
-    return _as_runs(unfinished(grid(deployment.origin_frame(origins), hours), deployment.run_log.read()))
-
-
-def _passes(first: Hour, last: Hour | None, days_with_input: Sequence[date], days_per_pass: int) -> list[HourRange]:
-    """Cut the hours from `first` at midnights. Days without input cost nothing and go with the pass before them."""
+def _passes(first: Hour, last: Hour | None, days: Sequence[date], days_per_pass: int, today: date) -> list[HourRange]:
+    """Cut the hours from `first` at the `days` that have input. Others cost nothing and go with the pass before."""
     if last is None:
         # A folder can be dated centuries ahead. It gets a pass, but the days up to it aren't due and aren't logged.
-        today = datetime.now(timezone.utc).date()
-        due = [day for day in days_with_input if day <= max(today, first.day)]
-        ahead = [HourRange.of_days(day, day) for day in days_with_input[len(due) :]]
-        return (_passes(first, Hour.first_of(due[-1]) + 23, due, days_per_pass) if due else []) + ahead
-    cuts = [Hour.first_of(day) for day in days_with_input[days_per_pass::days_per_pass] if day <= last.day]
+        due = [day for day in days if day <= max(today, first.day)]
+        ahead = [HourRange.of_days(day, day) for day in days[len(due) :]]
+        return (_passes(first, Hour.first_of(due[-1]) + 23, due, days_per_pass, today) if due else []) + ahead
+    cuts = [Hour.first_of(day) for day in days[days_per_pass::days_per_pass] if day <= last.day]
     return [HourRange(start, end - 1) for start, end in pairwise([first, *cuts, last + 1])]

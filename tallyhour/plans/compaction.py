@@ -16,9 +16,9 @@ ROWS_PER_FILE = 4_000_000
 def compact(table: Table, since: date | None = None, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Rewrite each folder that has more files than its rows need. The others aren't touched.
 
-    Days before `since` aren't looked at. The rows are copied and the copy is counted before any old
-    file is dropped. A large folder is spread over as many tasks as it gets files. Returns the
-    folders as they were found, with their `row_count` and `file_count`.
+    Days before `since` aren't looked at. The rows are written once, and counted before the new files
+    take the old ones' place. A large folder is spread over as many tasks as it gets files. Returns
+    the folders as they were found, with their `row_count` and `file_count`.
     """
     folders = list(table.layout.folders)
     if not folders:
@@ -39,9 +39,8 @@ def compact(table: Table, since: date | None = None, rows_per_file: int = ROWS_P
     rows = table.scan(fragmented, with_files=True).select("*", folder)
     rows = lookup(rows, fragmented.select(folder, "files_needed"), ["folder"])
     with changing(table) as change:
-        copy = change.save(table.as_stored(rows.withColumn(FILE_SLOT, slot)))
-        _require_same_counts(fragmented, copy.read(), folders)
-        change.replace_folders_from(table, copy)
+        copy = change.swap_folders(table, table.with_folder_values(rows).withColumn(FILE_SLOT, slot))
+        _require_same_counts(fragmented, copy.scan(), folders)
     return found
 
 

@@ -2,34 +2,36 @@
 
 from tallyhour.deployment import Deployment
 from tallyhour.partitions import Hour
-from tallyhour.plans.ingest import FolderOutcome, ingest_folders
-from tallyhour.plans.loading import load_partitions
-from tallyhour.plans.staging import stage_partition
+from tallyhour.plans.ingest import Delivery, ingest_folders
+from tallyhour.plans.loading import load_runs
+from tallyhour.plans.retention import not_retired
+from tallyhour.plans.staging import partition_frame, stage_partition
 from tallyhour.sources.landing import Folder
 from tallyhour.sources.run_log import SUCCESS
 
 
-def run_hour(deployment: Deployment, partition_key: str, origin: str) -> FolderOutcome:
+def run_hour(deployment: Deployment, partition_key: str, origin: str) -> Delivery:
     """Bring the complete hour before `partition_key` from the origin's landing folder into the rollup table.
 
+    All good lines of the day's folder go to the lake, whatever their time. Those that lie in the
+    hour are counted, and replace what stage and table held for it, even if there are none. The
+    counts of a retired hour are final and stay.
+
     An invalid key or an unknown origin raises ValueError. A folder without files skips the run and
     one with a bad line fails it; both are logged and returned as the outcome, and load nothing.
-    Every step replaces what it wrote before, so running a key again, after a stop or not, is safe.
+    Running a key again, after a stop or not, is safe.
     """
-    hour = Hour.before_key(partition_key)
+    hour, last_ended = Hour.before_key(partition_key), Hour.last_ended()
     deployment.checked_origins([origin])
     log = deployment.run_log
     run = log.new_run(partition_key=partition_key, data_origin=origin, target_hour=hour.text)
 
     with log.step("ingest", run, deployment.lake.path) as step:
-        (outcome,) = ingest_folders(deployment, [Folder(origin, hour.day)])
-        step.status, step.total_target_files, step.detail = outcome.status, outcome.files, outcome.detail
-    if outcome.status != SUCCESS:
-        return outcome
-
-    staged = stage_partition(deployment, str(hour.day), hour.text, origin, run)
+        (delivery,) = ingest_folders(deployment, [Folder(origin, hour.day)])
+        step.status, step.total_target_files, step.detail = delivery.status, len(delivery.files), delivery.detail
 
-    with log.step("load", run, deployment.rollups.path) as step:
-        step.total_target_files = len(staged.inputFiles())
-        load_partitions(deployment.rollups, staged)
-    return outcome
+    partition = partition_frame(run, str(hour.day), hour.text, origin)
+    if delivery.status == SUCCESS and not not_retired(deployment, partition).isEmpty():
+        stage_partition(deployment, str(hour.day), hour.text, origin, run, own_folder_only=True)
+        load_runs(deployment, partition, last_ended, [origin])
+    return delivery

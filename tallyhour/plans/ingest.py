@@ -1,25 +1,37 @@
-"""First step: from landing files to typed events in the lake."""
+"""First step: from landing files to typed events in the lake.
+
+A file is parsed once. One job writes its lines beside the lake, already in their partitions and
+sorted by verdict, and accepting them only moves those files. The table `ingested_files` records
+each file's version and the partitions it has events in, so a rerun opens only what is new or
+changed, and rewrites only the partitions of files that were changed or taken away.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhour.deployment import Deployment
-from tallyhour.execution import cached, local_frame, session_settings
-from tallyhour.operators.grid import events_in
-from tallyhour.operators.lines import bad_lines, drop_good_text, good_events, is_bad, parse_lines
-from tallyhour.schemas import BIGINT, DATE, ORIGIN, TEXT, columns
-from tallyhour.sources.journal import Change, changing, recover
-from tallyhour.sources.landing import FOLDER, READ_SETTINGS, Folder, Landing, input_prefix
+from tallyhour.execution import local_frame, session_settings
+from tallyhour.operators.joins import lookup
+from tallyhour.operators.lines import BLANK, GOOD, as_events, is_bad, is_good, parse_lines
+from tallyhour.schemas import BIGINT, DATE, HOUR, IDENTIFIER, LAKE_EVENT, LANDING_FILE, ORIGIN, TEXT, columns
+from tallyhour.sources.files import StoredFile
+from tallyhour.sources.journal import Change, changing
+from tallyhour.sources.landing import FOLDER, READ_SETTINGS, Folder, Landing, file_row, input_prefix
 from tallyhour.sources.run_log import FAILURE, SKIPPED, SUCCESS, new_run_id
+from tallyhour.sources.tables import Layout, Table, write_folders
+
+_FILE = [ORIGIN, "object_key"]
 
-# Parsed lines are read only twice, and compressing them for the cache would take as long as parsing them.
-_PARSE_SETTINGS = {**READ_SETTINGS, "spark.sql.inMemoryColumnarStorage.compressed": "false"}
+_SORTED_LINE = columns(LAKE_EVENT, delivery=TEXT, verdict=TEXT)
+_SORTING = ("delivery", "verdict", DATE, HOUR, ORIGIN)
+_BY_VERDICT = Layout(_SORTING, lambda: [F.col(name) for name in _SORTING])
 
 _OUTCOME = columns(
     event_origin=TEXT, occurred_at_date_utc=TEXT, status=TEXT, total_target_files=BIGINT, location=TEXT, detail=TEXT
@@ -27,95 +39,85 @@ _OUTCOME = columns(
 
 
 @dataclass
-class FolderOutcome:
-    """What the ingest found in a folder: its number of files, and its bad lines by reason."""
+class Delivery:
+    """Files that are accepted or rejected together, those of a `folder` or of a list, and what was wrong with them."""
 
-    folder: Folder
-    files: int
+    origin: str
+    files: Sequence[StoredFile]
+    folder: Folder | None = None
     bad_lines: dict[str, int] = field(default_factory=dict)
+    unreadable_file: str | None = None
+
+    @property
+    def rejected(self) -> bool:
+        return bool(self.bad_lines or self.unreadable_file)
 
     @property
     def status(self) -> str:
         if not self.files:
             return SKIPPED
-        return FAILURE if self.bad_lines else SUCCESS
+        return FAILURE if self.rejected else SUCCESS
 
     @property
     def detail(self) -> str | None:
-        if not self.bad_lines:
-            return None if self.files else "no files"
-        return "bad lines: " + ", ".join(f"{count} {reason}" for reason, count in sorted(self.bad_lines.items()))
+        if self.unreadable_file:
+            return f"unreadable: {self.unreadable_file}"
+        if self.bad_lines:
+            return "bad lines: " + ", ".join(f"{count} {reason}" for reason, count in sorted(self.bad_lines.items()))
+        return None if self.files else "no files"
 
 
-def outcome_frame(spark: SparkSession, outcomes: Sequence[FolderOutcome]) -> DataFrame:
-    """The outcomes by origin and date, in the columns of the run log."""
+def outcome_frame(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFrame:
+    """The outcomes of folders by origin and date, in the columns of the run log."""
     values = [
-        (each.folder.origin, str(each.folder.day), each.status, each.files, each.folder.prefix, each.detail)
-        for each in outcomes
+        (each.origin, str(each.folder.day), each.status, len(each.files), each.folder.prefix, each.detail)
+        for each in deliveries
     ]
     return local_frame(spark, [dict(zip(_OUTCOME.names, row)) for row in values], _OUTCOME)
 
 
-@contextmanager
-def parsed_once(lines: DataFrame, without: Sequence[str] = ()) -> Iterator[DataFrame]:
-    """Parse landing lines for all actions of a block, and keep every column except those named in `without`."""
-    parsed = drop_good_text(parse_lines(lines)).drop(*without)
-    with session_settings(lines.sparkSession, _PARSE_SETTINGS), cached(parsed):
-        yield parsed
-
+def ingest_folders(deployment: Deployment, folders: Sequence[Folder], as_of: datetime | None = None) -> list[Delivery]:
+    """Make each folder's share of the lake equal to its good lines, each in the partition of its own time.
 
-def ingest_folders(
-    deployment: Deployment,
-    folders: Sequence[Folder],
-    own_day_only: bool = True,
-    cells: DataFrame | None = None,
-    sole_writer: bool = False,
-) -> list[FolderOutcome]:
-    """Write the events of `folders` to the lake, replacing the partitions they fall in.
-
-    A folder with a bad line is rejected whole, and the others go on. With `own_day_only`, events
-    of another day than their folder's are left out: a few strays would otherwise replace all that
-    their own day's folder put there. With `cells`, only those partitions are written.
+    The events of other folders stay, also in the partitions that they share. A folder with a bad
+    line or an unreadable file is rejected whole and one without files is skipped; neither changes
+    anything, and the others go on. With `as_of`, files written after that time don't count.
     """
-    landing = deployment.landing
-    outcomes = {folder.prefix: FolderOutcome(folder, landing.count_files(folder)) for folder in folders}
-    filled = [outcome.folder for outcome in outcomes.values() if outcome.files]
-    if not filled:
-        return list(outcomes.values())
-
-    lake = recover(deployment.lake)
-    prefix = input_prefix(*map(F.col, FOLDER))
-    with parsed_once(landing.read_folders(filled), without=["line_no", "line_text", "object_key"]) as parsed:
-        # At most four reasons for each of the given folders.
-        for name, reason, count in parsed.where(is_bad()).groupBy(prefix, "verdict").count().collect():
-            outcomes[name].bad_lines[reason] = count
-        rejected = [name for name, outcome in outcomes.items() if outcome.bad_lines]
-        if len(rejected) < len(filled):
-            events = good_events(parsed.where(~prefix.isin(rejected)))
-            if own_day_only:
-                events = events.where(F.col(DATE) == F.col("folder_day"))
-            lake.replace_folders(events if cells is None else events_in(events, cells), sole_writer)
-    return list(outcomes.values())
-
-
-def ingest_landing(deployment: Deployment) -> list[FolderOutcome]:
-    """Convert the whole landing bucket, each event into the partition of its own time, and log every folder."""
+    listed = deployment.landing.list_folders(folders, as_of)
+    deliveries = [Delivery(folder.origin, files, folder) for folder, files in listed.items()]
+    if any(listed.values()):
+        number = F.array_position(F.lit([folder.prefix for folder in listed]), input_prefix(*map(F.col, FOLDER))) - 1
+        _ingest(deployment, deliveries, {"delivery": number})
+    return deliveries
+
+
+def ingest_landing(deployment: Deployment) -> list[Delivery]:
+    """Ingest and log every folder of the landing bucket."""
     log = deployment.run_log
     with log.step("ingest", log.new_run(), deployment.lake.path) as step:
-        outcomes = ingest_folders(deployment, deployment.landing.folders(), own_day_only=False, sole_writer=True)
-        if outcomes:
-            runs = outcome_frame(deployment.spark, outcomes).withColumnRenamed(ORIGIN, "data_origin")
+        deliveries = ingest_folders(deployment, deployment.landing.folders())
+        if deliveries:
+            runs = outcome_frame(deployment.spark, deliveries).withColumnRenamed(ORIGIN, "data_origin")
             step.runs = runs.withColumn("run_id", F.lit(new_run_id()))
         else:
             step.status, step.total_target_files, step.detail = SKIPPED, 0, "no files"
-    return outcomes
+    return deliveries
+
 
+def ingest_files(deployment: Deployment, keys: Sequence[str], origin: str) -> Delivery:
+    """Ingest and log the objects with these keys under `origin`, wherever in the bucket they lie.
 
-def append_lines(deployment: Deployment, change: Change, lines: DataFrame) -> None:
-    """As part of `change`, add the good landing lines to the lake and the bad ones to quarantine."""
-    with parsed_once(lines) as parsed:
-        change.append(deployment.lake, good_events(parsed))
-        change.append(deployment.quarantine, bad_lines(parsed).hint("rebalance"))
+    No other object is opened. A bad line or an unreadable file rejects the whole list, and an empty
+    list is skipped. A file is in the lake once for an origin, however often and by whichever job it is ingested.
+    """
+    deployment.checked_origins([origin])
+    log = deployment.run_log
+    with log.step("ingest", log.new_run(data_origin=origin), deployment.lake.path) as step:
+        delivery = Delivery(origin, deployment.landing.look_up(keys))
+        if delivery.files:
+            _ingest(deployment, [delivery], {"delivery": F.lit(0), ORIGIN: F.lit(origin)})
+        step.status, step.total_target_files, step.detail = delivery.status, len(delivery.files), delivery.detail
+    return delivery
 
 
 def append_deliveries(deployment: Deployment, landing: Landing | None = None) -> int:
@@ -124,11 +126,132 @@ def append_deliveries(deployment: Deployment, landing: Landing | None = None) ->
     Nothing in the lake is rewritten, so a late event costs one small file and never wipes its
     partition. The events, the quarantined lines and the record of the files appear together.
     """
-    landing = landing or deployment.landing
+    landing, record = landing or deployment.landing, deployment.ingested_files
     with changing(deployment.lake) as change:
-        files = change.keep(landing.files().join(deployment.ingested_files.read(), "object_key", "left_anti"))
+        listed = landing.files()
+        files = change.keep(listed.join(record.read_touched(listed), _FILE, "left_anti"))
         count = files.count()
         if count:
-            append_lines(deployment, change, landing.lines(files))
-            change.append(deployment.ingested_files, files)
+            written = append_lines(deployment, change, landing.lines(files))
+            change.append(record, _with_findings(files, written))
     return count
+
+
+def append_lines(deployment: Deployment, change: Change, lines: DataFrame) -> DataFrame:
+    """As part of `change`, add the good landing lines to the lake and the bad ones to quarantine. Returns both."""
+    folder = change.new_folder()
+    written = _write_by_verdict(lines.withColumn("delivery", F.lit(0)), folder)
+    change.move_in(deployment.lake, _good_events(folder, 0))
+    as_line = {"verdict": "reason", IDENTIFIER: "line_no", "raw": "line_text"}
+    change.append(deployment.quarantine, written.where(is_bad()).withColumnsRenamed(as_line).hint("rebalance"))
+    return written
+
+
+def _ingest(deployment: Deployment, deliveries: Sequence[Delivery], placement: dict[str, Column]) -> None:
+    """`placement` gives a line the number of its `delivery`, and its origin if that isn't its folder's."""
+    with changing(deployment.lake, origins={each.origin for each in deliveries}) as change:
+        fresh, outdated = _compare_with_record(deployment, deliveries)
+        folder = change.new_folder()
+        written = _convert(deployment, deliveries, fresh, placement, folder)
+        accepted = [number for number, each in enumerate(deliveries) if each.status == SUCCESS]
+
+        def frame(files: Sequence[Sequence[StoredFile]]) -> DataFrame:
+            rows = [file_row(file, deliveries[number].origin) for number in accepted for file in files[number]]
+            return local_frame(deployment.spark, rows, LANDING_FILE)
+
+        if any(outdated[number] for number in accepted):
+            _withdraw(deployment, change, frame(outdated))
+        if any(fresh[number] for number in accepted):
+            for number in accepted:
+                change.move_in(deployment.lake, _good_events(folder, number))
+            change.append(deployment.ingested_files, _with_findings(frame(fresh), written))
+
+
+def _compare_with_record(
+    deployment: Deployment, deliveries: Sequence[Delivery]
+) -> tuple[list[list[StoredFile]], list[list[StoredFile]]]:
+    """For each delivery the files that have to be read, and the recorded ones whose events have to go."""
+    record, recorded = deployment.ingested_files, defaultdict(dict)
+    if not record.is_empty():
+        places = {(each.origin, file_row(file, each.origin)["folder_day"]) for each in deliveries for file in each.files}
+        wanted = local_frame(deployment.spark, [dict(zip(FOLDER, place)) for place in places], LANDING_FILE)
+        version = "object_key", "size_bytes", F.unix_millis("last_modified")
+        for origin, day, bad, *file in record.read_touched(wanted).select(*FOLDER, "bad_lines", *version).collect():
+            recorded[origin, day][StoredFile(*file)] = bad
+
+    fresh, outdated = [], []
+    for each in deliveries:
+        if each.folder:
+            earlier = recorded[each.origin, str(each.folder.day)]
+        else:
+            keys = {file.key for file in each.files}
+            earlier = {file: bad for files in recorded.values() for file, bad in files.items() if file.key in keys}
+        # A file that was appended with its bad lines set aside has not passed this stricter check.
+        unchanged = {file for file in each.files if earlier.get(file) == 0}
+        fresh.append([file for file in each.files if file not in unchanged])
+        outdated.append([file for file in earlier if file not in unchanged])
+    return fresh, outdated
+
+
+def _convert(
+    deployment: Deployment,
+    deliveries: Sequence[Delivery],
+    fresh: Sequence[Sequence[StoredFile]],
+    placement: dict[str, Column],
+    folder: str,
+) -> DataFrame | None:
+    """Parse the fresh files into `folder`, and note in each delivery what is wrong with it.
+
+    A file that cannot be read to its end fails the Spark job, which is then run without its delivery.
+    """
+    landing = deployment.landing
+    owners = {file.key: each for each, files in zip(deliveries, fresh) for file in files}
+    while wanted := [file for files in fresh for file in files if not owners[file.key].rejected]:
+        try:
+            written = _write_by_verdict(landing.read(wanted).withColumns(placement), folder)
+        except Exception as error:
+            key = landing.unreadable_key(error)
+            if key not in owners:
+                raise
+            owners[key].unreadable_file = key
+        else:
+            # At most four reasons for each delivery.
+            for number, reason, count in written.where(is_bad()).groupBy("delivery", "verdict").count().collect():
+                deliveries[int(number)].bad_lines[reason] = count
+            return written
+    return None
+
+
+def _write_by_verdict(lines: DataFrame, folder: str) -> DataFrame:
+    """Parse landing lines and write all that aren't blank, in the lake's layout below their `delivery` and `verdict`.
+
+    So that the files of good lines are lake files as they stand, a bad line has no columns of its
+    own: its number is kept in the identifier's, and its text in the payload's.
+    """
+    parsed = parse_lines(lines).where(F.col("verdict") != BLANK)
+    events = as_events(parsed.withColumn("occurred_at", F.when(is_good(), F.col("occurred_at"))))
+    carried = {IDENTIFIER: "line_no", "raw": "line_text"}
+    rows = events.withColumns({to: F.when(is_good(), F.col(to)).otherwise(F.col(name)) for to, name in carried.items()})
+    written = Table(lines.sparkSession, folder, _SORTED_LINE, _BY_VERDICT)
+    with session_settings(lines.sparkSession, READ_SETTINGS):
+        write_folders(written.as_stored(rows), folder, _SORTING, shuffle_by=(DATE, HOUR))
+    return written.read()
+
+
+def _good_events(folder: str, delivery: int) -> str:
+    return f"{folder}/delivery={delivery}/verdict={GOOD}"
+
+
+def _with_findings(files: DataFrame, written: DataFrame) -> DataFrame:
+    """Add to each file the `partitions` that its events went to and its number of `bad_lines`."""
+    partitions = F.collect_set(F.when(is_good(), F.struct(DATE, HOUR))).alias("partitions")
+    findings = written.groupBy(*_FILE).agg(partitions, F.count_if(is_bad()).alias("bad_lines"))
+    return files.join(findings, _FILE, "left").fillna(0, ["bad_lines"])
+
+
+def _withdraw(deployment: Deployment, change: Change, files: DataFrame) -> None:
+    """Take the events of `files` out of the lake, and the files out of the record."""
+    lake, record, keys = deployment.lake, deployment.ingested_files, files.select(*_FILE)
+    entries = lookup(record.read_touched(files), keys, _FILE, "left_semi")
+    for table, touched in ((lake, entries.select(ORIGIN, F.inline("partitions"))), (record, files)):
+        change.rewrite_folders(table, lookup(table.read_touched(touched), keys, _FILE, "left_anti"), touched)

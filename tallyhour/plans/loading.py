@@ -4,29 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhour.deployment import EVENTS_TABLE, ROLLUP_TABLE, Deployment
-from tallyhour.operators.staged import LOAD_FAILED, LOADABLE, LOADED, check_files, match_columns, new_files, table_rows
+from tallyhour.operators.staged import LOAD_FAILED, LOADABLE, LOADED, check_files, new_files
 from tallyhour.operators.warehouse import without_partitions
-from tallyhour.schemas import WAREHOUSE_ROLLUP
-from tallyhour.sources.journal import Change, changing, recover
-from tallyhour.sources.run_log import new_run_id
-from tallyhour.sources.stage import Stage
+from tallyhour.partitions import Hour
+from tallyhour.schemas import HOUR, WAREHOUSE_ROLLUP
+from tallyhour.sources.journal import Change, Origins, changing, recover
+from tallyhour.sources.run_log import FAILURE, PROVISIONAL, SUCCESS, new_run_id
+from tallyhour.sources.stage import ROLLUP_FOLDER, Stage
 from tallyhour.sources.tables import BY_PARTITION, Table, by_name
 
 
-def load_partitions(table: Table, rollup: DataFrame, sole_writer: bool = False) -> None:
-    """Create the table if it is absent, and put `rollup` in place of the old rows of its hours and origins.
-
-    All other rows stay as they are. Loading the same rollup again has the same result.
-    """
-    table.create_if_absent()
-    if table.layout == BY_PARTITION:
-        recover(table).replace_folders(rollup, sole_writer)
-        return
-    with changing(table) as change:
-        new = change.keep(by_name(rollup, table.schema))
-        change.replace_folders(table, without_partitions(table.read_touched(new), new).unionByName(new))
-
-
 def target_table(deployment: Deployment, table_name: str) -> Table:
     """The warehouse table of that name. Any other than `events_raw`, such as a trial copy, holds rollups."""
     known = {ROLLUP_TABLE: deployment.rollups, EVENTS_TABLE: deployment.events_raw}
@@ -50,19 +37,66 @@ def append_files(
     deployment: Deployment, change: Change, stage: Stage, listing: DataFrame, pattern: str, table_name: str
 ) -> DataFrame:
     """As part of `change`, load the new files of `listing`. Returns their rows, with `stage_file_id`."""
-    table, ledger = target_table(deployment, table_name), deployment.load_history
-    described = stage.describe(new_files(listing, ledger.read(), pattern, table_name))
-    files = change.keep(match_columns(described, table.schema))
-    checked = change.keep(check_files(files, stage.rows(files), table.schema))
+    files = new_files(listing, deployment.load_history.read(), pattern, table_name)
+    rows, _ = _checked_rows(deployment, change, stage, files, table_name)
+    change.append(target_table(deployment, table_name), rows)
+    return rows
+
+
+def load_runs(deployment: Deployment, runs: DataFrame, last_ended: Hour, origins: Origins = None) -> None:
+    """The job's own load: what is staged for the partitions of `runs` takes the place of their rows in the table.
+
+    The files are checked and entered in the ledger like any others, so no later load adds them
+    again. If one had to be skipped the step is logged as failed. A partition whose hour lies after
+    `last_ended` can still get events, and is logged as provisional.
+    """
+    table, stage = deployment.rollups.create_if_absent(), deployment.stage
+    with deployment.run_log.step("load", runs, table.path) as step, changing(table, origins=origins) as change:
+        files = stage.listing([f"{ROLLUP_FOLDER}/{name}/" for name in deployment.staged_rollups.folder_names(runs)])
+        rows, checked = _checked_rows(deployment, change, stage, files, ROLLUP_TABLE)
+        change.rewrite_folders(table, _with_neighbours(table, rows, runs), runs)
+
+        step.total_target_files, skipped = checked.agg(F.count("*"), F.count_if(F.col("outcome") != LOADABLE)).first()
+        if skipped:
+            step.status, step.detail = FAILURE, f"{skipped} staged files were skipped"
+        else:
+            step.runs = runs.withColumn("status", F.when(F.col(HOUR) > last_ended.text, PROVISIONAL).otherwise(SUCCESS))
+
+
+def load_partitions(table: Table, rollup: DataFrame) -> None:
+    """Create the table if it is absent, and put `rollup` in place of the old rows of its hours and origins.
+
+    All other rows stay as they are. Loading the same rollup again has the same result.
+    """
+    table.create_if_absent()
+    if table.layout == BY_PARTITION:
+        recover(table).replace_folders(rollup)
+        return
+    with changing(table) as change:
+        new = change.keep(by_name(rollup, table.schema))
+        change.rewrite_folders(table, _with_neighbours(table, new, new), new)
+
+
+def _with_neighbours(table: Table, rows: DataFrame, partitions: DataFrame) -> DataFrame:
+    """`rows`, and the stored rows of the other partitions that share a folder with one of `partitions`."""
+    if table.layout == BY_PARTITION:
+        return rows
+    return without_partitions(table.read_touched(partitions), partitions).unionByName(by_name(rows, table.schema))
+
+
+def _checked_rows(
+    deployment: Deployment, change: Change, stage: Stage, files: DataFrame, table_name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Check listed files and enter them in the ledger. Returns the sound ones' rows, and all with their `outcome`."""
+    schema = target_table(deployment, table_name).schema
+    described = change.keep(stage.describe(files))
+    checked = change.keep(check_files(described, stage.rows(described, schema, as_far_as_possible=True)))
     is_loadable = F.col("outcome") == LOADABLE
-    loadable = checked.where(is_loadable)
-    rows = table_rows(loadable, stage.rows(loadable), table.schema)
     attempt = {
         "load_id": F.xxhash64(F.lit(new_run_id()), "stage_file_id"),
         "target_table": F.lit(table_name),
         "loaded_at": F.current_timestamp(),
         "status": F.when(is_loadable, LOADED).otherwise(LOAD_FAILED),
     }
-    change.append(table, rows)
-    change.append(ledger, checked.withColumns(attempt))
-    return rows
+    change.append(deployment.load_history, checked.withColumns(attempt))
+    return stage.rows(checked.where(is_loadable), schema).select("stage_file_id", *schema.names), checked

@@ -2,25 +2,24 @@
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhour.deployment import Deployment
-from tallyhour.execution import materialize
+from tallyhour.execution import materialize, session_settings
 from tallyhour.functions.times import hour_number, parse_utc_time
 from tallyhour.operators.grid import events_in
-from tallyhour.operators.lines import BLANK, bad_lines, is_bad, is_good
-from tallyhour.operators.rollup import partitions_of, roll_up, run_stamp, stamped
+from tallyhour.operators.joins import lookup
+from tallyhour.operators.lines import BLANK, bad_lines, is_bad, is_good, parse_lines
+from tallyhour.operators.rollup import COUNTED_COLUMNS, partitions_of, roll_up, run_stamp, stamped
 from tallyhour.operators.warehouse import add_counts, count_columns, merge_on_grain
-from tallyhour.plans.ingest import parsed_once
 from tallyhour.plans.loading import load_partitions
 from tallyhour.reports.warehouse import reconcile
 from tallyhour.schemas import GRAIN, HOUR, QUARANTINED_LINE, STAMP
 from tallyhour.sources.journal import Change, apply_once, changing, recover
-from tallyhour.sources.landing import Landing
+from tallyhour.sources.landing import READ_SETTINGS, Landing
 from tallyhour.sources.tables import Table
 
 
@@ -46,20 +45,25 @@ def repair(table: Table, events: DataFrame) -> DataFrame:
 def upsert(deployment: Deployment, events: DataFrame) -> DataFrame:
     """Merge the rollup of `events` into the rollup table, which must have one row per grain.
 
-    Only the folders that the events fall in are read and rewritten. Returns every row of the
-    merged table with its `previous_count` and `merge_action`.
+    Only the folders that the events fall in are read, and only those that change are rewritten.
+    Returns every row of the merged table with its `previous_count` and `merge_action`.
     """
     table, verdicts = deployment.rollups.create_if_absent(), ["previous_count", "merge_action"]
     with changing(table) as change:
         touched = materialize(partitions_of(events), "merged-partitions")
-        merged = table.as_stored(merge_on_grain(table.read_touched(touched), roll_up(events), run_stamp()), *verdicts)
-        # The log of the merge is also the copy from which the table is rewritten.
-        log = deployment.table(f"logs/merges/{uuid.uuid4().hex}", merged.schema)
-        log.overwrite(merged)
-        change.replace_folders_from(table, log)
+        merged = materialize(merge_on_grain(table.read_touched(touched), roll_up(events), run_stamp()), "merged")
+        changed = merged.where(F.col("merge_action").isin("inserted", "updated"))
+        if not changed.isEmpty():
+            change.swap_folders(table, _sharing_folders(table, merged, changed))
     kept = table.read_untouched(touched).withColumns(dict(zip(verdicts, (F.col("event_count"), F.lit("kept")))))
     report = [*GRAIN, "event_count", *verdicts]
-    return log.read().select(*report).union(kept.select(*report))
+    return merged.select(*report).union(kept.select(*report))
+
+
+def _sharing_folders(table: Table, rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows that belong in one of the folders that `others` belong in."""
+    folder = F.array(*table.layout.values()).cast("array<string>").alias("folder")
+    return lookup(rows.select("*", folder), others.select(folder).distinct(), ["folder"], "left_semi").drop("folder")
 
 
 def merge_batch(table: Table, batch_id: str, events: DataFrame, also_count_in: str | None = None) -> bool:
@@ -75,7 +79,7 @@ def merge_batch(table: Table, batch_id: str, events: DataFrame, also_count_in: s
 
     def write(change: Change) -> None:
         merged = batch if table.is_empty() else add_counts(table.read_touched(partitions_of(events)), batch)
-        change.replace_folders(table, stamped(merged))
+        change.swap_folders(table, stamped(merged))
 
     return apply_once(table.create_if_absent(), batch_id, write)
 
@@ -104,11 +108,13 @@ def rebuild_rollups(deployment: Deployment, landing: Landing | None = None) -> L
     """
     table, log = deployment.rollups.create_if_absent(), deployment.run_log
     lines = (landing or deployment.landing).lines()
-    unused = ["raw", "source", "last_modified", "folder_day"]
-    with log.step("rebuild", log.new_run(), table.path) as step, parsed_once(lines, without=unused) as parsed:
-        with changing(table) as change:
-            change.overwrite(table, stamped(roll_up(parsed.where(is_good()))))
-            change.overwrite(rebuild_quarantine(deployment), bad_lines(parsed).hint("rebalance"))
+    # Of a good line only what the rollup needs is kept, and of a bad one what quarantine needs.
+    of_bad_lines = [F.when(is_bad(), F.col(name)).alias(name) for name in QUARANTINED_LINE.names if name != "reason"]
+    with log.step("rebuild", log.new_run(), table.path) as step, changing(table) as change:
+        with session_settings(deployment.spark, READ_SETTINGS):
+            parsed = change.keep(parse_lines(lines).select("verdict", *COUNTED_COLUMNS, *of_bad_lines))
+        change.overwrite(table, stamped(roll_up(parsed.where(is_good()))))
+        change.overwrite(rebuild_quarantine(deployment), bad_lines(parsed).hint("rebalance"))
         timeless = F.col("occurred_at").isNull()
         kinds = F.col("verdict") == BLANK, is_bad(), is_good() & timeless, is_good() & ~timeless
         tally = LineTally(*parsed.agg(F.count("*"), *map(F.count_if, kinds)).first())

@@ -27,3 +27,10 @@ def purge_canceled(log: RunLog, dry_run: bool = True) -> int:
         with changing(log.table) as change:
             change.overwrite(log.table, steps.join(canceled, "run_id", "left_anti").hint("rebalance"))
     return count
+
+
+def compact_log(log: RunLog) -> None:
+    """Join the log's files, of which every step adds one, so that reading it stays quick. No job may be running."""
+    if not log.table.is_empty():
+        with changing(log.table) as change:
+            change.overwrite(log.table, log.read().hint("rebalance"))

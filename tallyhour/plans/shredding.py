@@ -1,8 +1,8 @@
 """Turning the opaque JSON payloads into typed tables, one per event type, batch after batch.
 
-Schemas are inferred from the shapes of all payloads so far, which are kept as a small table. When
-a schema widens, new files go to a new `schema_version` folder. Old files are never rewritten: they
-are widened when they are read.
+Schemas are inferred from the paths and kinds of all values so far, which are kept as a small
+table. When a schema widens, new files go to a new `schema_version` folder. Old files are never
+rewritten: they are widened when they are read.
 """
 
 from __future__ import annotations
@@ -13,35 +13,29 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyhour.deployment import Deployment
 from tallyhour.execution import local_frame, run_together, session_settings, use_all_cores
-from tallyhour.functions.json_shapes import nested_shape
 from tallyhour.operators.joins import lookup
 from tallyhour.operators.payload_schemas import (
     PayloadSchema,
+    count_values,
     infer_schemas,
     safe_name,
-    seniority,
     widened,
     with_payload_columns,
 )
-from tallyhour.operators.rollup import run_stamp
 from tallyhour.schemas import BIGINT, INT, RECEIVED_EVENT, TEXT, columns
 from tallyhour.sources.folders import Location, escape_glob
 from tallyhour.sources.journal import Change, apply_once, settled
 from tallyhour.sources.tables import WRITE_SETTINGS, Table, write_unshuffled
 
-# Further types share one table, and a table's further fields stay in `raw`.
-MAX_TABLES = 500
-MAX_FIELDS = 200
-SHARED_TABLE = "other_types"
-
 _FOLDERS = ["table_name", "schema_version"]
 
-_SHAPE = columns(event_type=TEXT, shape=TEXT, events=BIGINT, batch_stamp=TEXT)
+_VALUE_COUNT = columns(event_type=TEXT, path=T.ArrayType(TEXT), kind=TEXT, count=BIGINT)
 _NAME = columns(table_name=TEXT, event_type=TEXT)
-_ROUTE = columns(table_name=TEXT, schema_version=INT, job=INT)
+_ROUTE = columns(_NAME, schema_version=INT, job=INT)
 _CATALOG = columns(
     _NAME, row_count=BIGINT, column_name=TEXT, field_name=TEXT, data_type=TEXT, kinds_seen=TEXT, value_count=BIGINT
 )
@@ -66,63 +60,36 @@ def read_payload_table(deployment: Deployment, table_name: str) -> DataFrame:
     return reduce(DataFrame.union, [widened(rows, current.schema) for rows in earlier], current)
 
 
-def shred(
-    deployment: Deployment, batch_id: str, events: DataFrame, max_tables: int = MAX_TABLES, max_fields: int = MAX_FIELDS
-) -> bool:
+def shred(deployment: Deployment, batch_id: str, events: DataFrame) -> bool:
     """Add a batch of `events` to the payload tables and update their catalog; False if it was added before."""
-    catalog, history = payload_catalog(deployment), deployment.table("payloads/shapes", _SHAPE)
+    catalog, history = payload_catalog(deployment), deployment.table("payloads/value_counts", _VALUE_COUNT)
 
     def write(change: Change) -> None:
-        new_shapes = change.keep(_count_shapes(events))
-        shapes = history.read().union(new_shapes)
-        type_of = _types_with_tables(shapes, max_tables)
-        shapes = _with_table_name(shapes, type_of)
-        inferred = infer_schemas(shapes, max_fields)
-        row_counts = dict(shapes.groupBy("table_name").sum("events").collect())
-        schemas = {name: inferred[name] for name in sorted(row_counts)}
-
-        named = _with_table_name(events.select(*RECEIVED_EVENT.names), type_of)
-        _write_tables(change, named, schemas, deployment.path("payloads/tables"))
+        counts = change.keep(count_values(use_all_cores(events.select("event_type", "raw"))))
+        schemas = infer_schemas(history.read().union(counts))
+        _write_tables(change, events.select(*RECEIVED_EVENT.names), schemas, deployment.path("payloads/tables"))
         entries = [
-            {"table_name": name, "event_type": type_of.get(name), "row_count": row_counts[name], **column}
+            {"table_name": safe_name(name), "event_type": name, "row_count": schema.seen.value_count, **column}
             for name, schema in schemas.items()
             for column in _describe_columns(schema) or [{}]
         ]
-        change.append(history, new_shapes)
+        change.append(history, counts)
         change.overwrite(catalog, local_frame(deployment.spark, entries, _CATALOG).coalesce(1))
 
     return apply_once(catalog, batch_id, write)
 
 
-def _count_shapes(events: DataFrame) -> DataFrame:
-    counts = use_all_cores(events.select("event_type", "raw")).groupBy("event_type", nested_shape(F.col("raw"))).count()
-    return counts.select("*", F.lit(run_stamp())).toDF(*_SHAPE.names)
-
-
-def _types_with_tables(shapes: DataFrame, max_tables: int) -> dict[str, str | None]:
-    sizes = shapes.groupBy("event_type", "batch_stamp").agg(F.sum("events").alias("events"))
-    chosen = sizes.groupBy("event_type").agg(seniority("events")).orderBy("seniority", "event_type").take(max_tables)
-    return {safe_name(row.event_type, [SHARED_TABLE]): row.event_type for row in chosen}
-
-
-def _with_table_name(rows: DataFrame, type_of: Mapping[str, str | None]) -> DataFrame:
-    names = local_frame(rows.sparkSession, [dict(zip(_NAME.names, pair)) for pair in type_of.items()], _NAME)
-    # A struct lets the null type join like any other.
-    key = F.struct("event_type").alias("key")
-    placed = lookup(rows.select("*", key), names.select(key, "table_name"), ["key"], "left")
-    return placed.drop("key").fillna({"table_name": SHARED_TABLE})
-
-
-def _write_tables(change: Change, events: DataFrame, schemas: Mapping[str, PayloadSchema], path: str) -> None:
+def _write_tables(change: Change, events: DataFrame, schemas: Mapping[str | None, PayloadSchema], path: str) -> None:
     """Tables with the same columns are written by one job. One scan first sorts the events into a folder per job."""
     spark, alike = events.sparkSession, defaultdict(list)
-    for name, schema in schemas.items():
-        column_names = tuple(column.name for column in schema.describe())
-        alike[schema.json_fields, column_names, schema.has_all_fields].append(name)
+    for event_type, schema in schemas.items():
+        alike[schema.json_fields, tuple(column.name for column in schema.describe())].append(event_type)
     jobs = list(alike.values())
-    routes = [(name, schemas[name].version, job) for job, names in enumerate(jobs) for name in names]
-    route_of_table = local_frame(spark, [dict(zip(_ROUTE.names, route)) for route in routes], _ROUTE)
-    routed = lookup(events, route_of_table, ["table_name"])
+    routes = [(safe_name(each), each, schemas[each].version, job) for job, types in enumerate(jobs) for each in types]
+    route_of_type = local_frame(spark, [dict(zip(_ROUTE.names, route)) for route in routes], _ROUTE)
+    # A struct lets the null type join like any other.
+    key = F.struct("event_type").alias("key")
+    routed = lookup(events.select("*", key), route_of_type.select("*", key).drop("event_type"), ["key"]).drop("key")
     sorted_events = Location(spark, change.new_folder())
 
     def write(source: Location, target: str) -> None:

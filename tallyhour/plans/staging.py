@@ -1,22 +1,37 @@
 """Second step: count the lake's events and export the counts to the stage."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhour.deployment import Deployment
 from tallyhour.operators.rollup import roll_up, stamped
+from tallyhour.schemas import DATE, HOUR, ORIGIN
 from tallyhour.sources.journal import settled
+from tallyhour.sources.landing import input_prefix
 from tallyhour.sources.tables import FILE_SLOT
 
 
+def came_in_own_folder() -> Column:
+    """Whether a lake event was delivered in the landing folder of its own day.
+
+    A scheduled run counts only those, so its result doesn't depend on which other folders were ingested before.
+    """
+    return F.col("object_key").startswith(input_prefix(F.col(ORIGIN), F.col(DATE)))
+
+
+def partition_frame(run: DataFrame, target_date: str, target_hour: str, origin: str) -> DataFrame:
+    """A run with the three columns that tables are partitioned by."""
+    return run.withColumns({DATE: F.lit(target_date), HOUR: F.lit(target_hour), ORIGIN: F.lit(origin)})
+
+
 def stage_rollups(deployment: Deployment, events: DataFrame, runs: DataFrame | None = None) -> None:
     """Roll up `events` and stage each hour and origin in its own folder, replacing only those folders.
 
-    The step is logged for `runs`, or else as a run of its own.
+    The step is logged for `runs`, whose partitions are emptied if they have no events, or else as a run of its own.
     """
     log, stage = deployment.run_log, deployment.staged_rollups
     with log.step("rollup", log.new_run() if runs is None else runs, stage.path):
-        stage.replace_folders(stamped(roll_up(events)), sole_writer=True)
+        stage.replace_folders(stamped(roll_up(events)), runs, sole_writer=True)
 
 
 def stage_partition(
@@ -26,6 +41,7 @@ def stage_partition(
     origin: str,
     run: DataFrame | None = None,
     one_file: bool = False,
+    own_folder_only: bool = False,
 ) -> DataFrame:
     """Roll up one partition of the lake, reading no other folder, stage it and return the staged rows.
 
@@ -36,10 +52,11 @@ def stage_partition(
     if run is None:
         run = log.new_run(data_origin=origin, target_hour=target_hour)
     with log.step("rollup", run, stage.path) as step:
-        events = settled(deployment.lake).read_folder(target_date, target_hour, origin)
+        events = settled(deployment.lake, [origin]).read_folder(target_date, target_hour, origin)
         step.total_target_files = len(events.inputFiles())
-        rollup = stamped(roll_up(events))
-        stage.replace_folders(rollup.withColumn(FILE_SLOT, F.lit(0)) if one_file else rollup)
+        rollup = stamped(roll_up(events.where(came_in_own_folder()) if own_folder_only else events))
+        partition = partition_frame(run, target_date, target_hour, origin)
+        stage.replace_folders(rollup.withColumn(FILE_SLOT, F.lit(0)) if one_file else rollup, partition)
         staged = stage.read_folder(target_date, target_hour, origin)
         step.location = next((file.rpartition("/")[0] for file in staged.inputFiles()), stage.path)
     return staged

@@ -8,13 +8,15 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhour import schemas
 from tallyhour.deployment import Deployment
-from tallyhour.execution import collect_at_most, scratch_folder
+from tallyhour.execution import scratch_folder
 from tallyhour.partitions import FIRST_HOUR, HourRange
 from tallyhour.sources.folders import FILE_FORMAT, Location, escape_glob
 from tallyhour.sources.landing import LandingExtract
+from tallyhour.sources.restore import restore_bucket
 from tallyhour.sources.stage import StageExtract
 
 # The hours for which an extract holds the run log and the lake.
@@ -35,7 +37,6 @@ TABLES = {
 }
 
 STREAM_BATCHES = 3
-_MAX_ORIGINS = 1000
 
 
 @dataclass(frozen=True)
@@ -63,19 +64,23 @@ class Extract:
         return StageExtract(self["staged_files"], self["staged_rows"])
 
     def origin_names(self) -> list[str]:
-        return sorted(origin for (origin,) in collect_at_most(self.origins, _MAX_ORIGINS, "configured origins"))
+        return sorted(origin for (origin,) in self.origins.collect())
 
     def trial(self, **settings) -> Deployment:
         """An empty deployment in a new scratch folder."""
         root = scratch_folder(self.spark, "trial")
         return Deployment(self.spark, root, f"{root}/landing", **settings)
 
-    def trial_with_bucket(self) -> Deployment:
-        """A trial deployment with the extract's origins, and its landing lines as gzipped files."""
+    def trial_with_bucket(self, prefix: str = "") -> Deployment:
+        """A trial deployment with the extract's origins, and its landing files below `prefix` as gzipped objects."""
         deployment = self.trial(origins=self.origin_names())
-        deployment.landing.restore(self.landing.lines())
+        self.restore(deployment, self.landing.files().where(F.col("object_key").startswith(prefix)))
         return deployment
 
+    def restore(self, deployment: Deployment, objects: DataFrame) -> dict[str, str]:
+        """Put `objects` into a trial deployment's bucket, and return the key that each has there."""
+        return restore_bucket(Location(self.spark, deployment.landing_root), objects, self["raw_lines"])
+
     def stream(self, table: str, without: Sequence[str] = (), batches: int = STREAM_BATCHES) -> DataFrame:
         """All rows of a table, `without` some columns, as a file stream of about `batches` micro-batches."""
         rows, folder = self[table].drop(*without), scratch_folder(self.spark, "stream")

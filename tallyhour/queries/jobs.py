@@ -1,23 +1,35 @@
 """The three steps, ingest, rollup and load, alone and as whole jobs."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhour.deployment import EVENTS_TABLE, ROLLUP_TABLE
+from tallyhour.execution import local_frame
 from tallyhour.operators.feeds import map_user_feed
+from tallyhour.operators.grid import named, run_outcomes
+from tallyhour.operators.joins import lookup
 from tallyhour.operators.lines import with_partition_columns
 from tallyhour.operators.rollup import ROLLUP_COLUMNS, roll_up
-from tallyhour.plans.backfill import catch_up, refresh_stale, run_backfill
+from tallyhour.partitions import Hour
+from tallyhour.plans.backfill import catch_up, refresh_stale, run_backfill, run_schedule
 from tallyhour.plans.hourly import run_hour
-from tallyhour.plans.ingest import ingest_landing
+from tallyhour.plans.ingest import ingest_files, ingest_landing
 from tallyhour.plans.loading import load_stage
 from tallyhour.plans.staging import stage_partition, stage_rollups
 from tallyhour.queries import sql_parts as sql
 from tallyhour.queries.extract import PERIOD, Extract
 from tallyhour.queries.schedule import STALE_PARTITIONS_SQL
-from tallyhour.schemas import PARTITIONED_EVENT, WAREHOUSE_ROLLUP
+from tallyhour.reports.landing import recoverable
+from tallyhour.reports.warehouse import row_counts, side_by_side, table_totals
+from tallyhour.schemas import HOUR, ORIGIN, PARTITIONED_EVENT, TEXT, WAREHOUSE_ROLLUP, columns
+from tallyhour.sources.landing import Folder
 from tallyhour.sources.stage import EVENT_FILES, ROLLUP_FILES
 from tallyhour.sources.tables import BY_DAY, FLAT, by_name
 
+# When the schedule is woken in a rehearsal: twice while an extract's files arrive, and once after that.
+WAKES = tuple(datetime(2024, *time, 15, tzinfo=timezone.utc) for time in ((1, 31, 12), (2, 2, 12), (2, 5, 0)))
+
 
 def hourly_activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the lake's events per UTC hour, both ids, type and origin, without writing anything."""
@@ -31,7 +43,7 @@ def hourly_rollup_job(
     spark: SparkSession, data_dir: str, partition_key: str = "2024-02-01-00:00", origin: str = "prod-app"
 ) -> DataFrame:
     """Run the scheduled job for one key and origin, from gzipped JSON files on, and return the loaded table."""
-    deployment = Extract(spark, data_dir).trial_with_bucket()
+    deployment = Extract(spark, data_dir).trial_with_bucket(Folder(origin, Hour.before_key(partition_key).day).prefix)
     run_hour(deployment, partition_key, origin)
     return deployment.rollups.read().select(*ROLLUP_COLUMNS)
 
@@ -43,6 +55,47 @@ WITH {sql.LANDING}, target AS (
 {sql.rollup_of("target", "DECIMAL(38, 0)")}"""
 
 
+def run_hourly_schedule(spark: SparkSession, data_dir: str, wakes: tuple[datetime, ...] = WAKES) -> DataFrame:
+    """Wake the schedule while files keep arriving, and report each partition's outcome, events and counts."""
+    deployment = Extract(spark, data_dir).trial_with_bucket()
+    for now in wakes:
+        run_schedule(deployment, now)
+    outcomes = named(run_outcomes(deployment.run_log.read())).select(HOUR, ORIGIN, "outcome")
+    stored = row_counts(deployment.lake.read(), "lake_events"), table_totals(deployment.rollups.read())
+    return side_by_side(outcomes, *stored)
+
+
+_WAKE_TIMES = ", ".join(f"TIMESTAMP '{now:%F %T}'" for now in WAKES)
+
+RUN_HOURLY_SCHEDULE_SQL = f"""
+WITH {sql.LANDING},
+due AS (
+    SELECT hour, event_origin, {sql.date_text("hour")} AS folder_day, min(wake) AS wake
+    FROM generate_series(TIMESTAMP '2024-01-01', greatest({_WAKE_TIMES}), INTERVAL 1 HOUR) AS all_hours(hour),
+        unnest([{_WAKE_TIMES}]) AS wakes(wake), event_origins
+    WHERE hour + INTERVAL 1 HOUR <= wake GROUP BY ALL),
+seen AS (
+    SELECT * FROM (SELECT DISTINCT * EXCLUDE (hour) FROM due) JOIN landing_files USING (event_origin, folder_day)
+    LEFT JOIN lines USING (file_id) WHERE {sql.utc("last_modified")} <= wake),
+judged AS (
+    SELECT event_origin, folder_day, wake,
+        if(bool_or(verdict NOT IN ('good', 'blank')), 'failed', 'loaded') AS outcome FROM seen GROUP BY ALL),
+taken AS (
+    SELECT *, max(wake) OVER (PARTITION BY event_origin, folder_day) AS last_wake, date_trunc('hour', occurred) AS hour
+    FROM seen JOIN judged USING (event_origin, folder_day, wake) WHERE outcome = 'loaded'),
+counted AS (FROM taken SEMI JOIN due USING (hour, event_origin, folder_day, wake) WHERE verdict = 'good'),
+parts AS (
+    SELECT {sql.hour_text("hour")} AS occurred_at_hour_utc, event_origin, coalesce(outcome, 'skipped') AS outcome
+    FROM due LEFT JOIN judged USING (event_origin, folder_day, wake)
+    UNION ALL BY NAME
+    SELECT {sql.hour_text("hour")} AS occurred_at_hour_utc, event_origin, 1 AS in_lake
+    FROM taken WHERE verdict = 'good' AND wake = last_wake
+    UNION ALL BY NAME ({sql.rollup_of("counted")}))
+SELECT occurred_at_hour_utc, event_origin, max(outcome) AS outcome, count(in_lake) AS lake_events,
+    count(event_count) AS table_rows, coalesce(sum(event_count), 0)::DECIMAL(38, 0) AS table_events
+FROM parts GROUP BY ALL"""
+
+
 def rollup_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill all hours and origins from gzipped JSON files, and return the loaded table."""
     deployment = Extract(spark, data_dir).trial_with_bucket()
@@ -100,6 +153,37 @@ SELECT a_unique_identifier, another_id, event_type, {sql.instant("occurred")} AS
 FROM accepted"""
 
 
+def ingest_listed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest, as one list for each origin, the objects that came late or lie elsewhere, and return the lake."""
+    extract = Extract(spark, data_dir)
+    deployment, objects = extract.trial(origins=extract.origin_names()), extract["raw_files"]
+    lists = recoverable(objects, deployment.origins)
+    stored_keys = extract.restore(deployment, objects.join(lists, "object_key", "left_semi"))
+    listed = lists.collect()
+    for origin in deployment.origins:
+        ingest_files(deployment, [stored_keys[row.object_key] for row in listed if row[ORIGIN] == origin], origin)
+
+    keys = [{"stored_key": stored, "object_key": key} for key, stored in stored_keys.items()]
+    events = deployment.lake.read().withColumnRenamed("object_key", "stored_key")
+    events = lookup(events, local_frame(spark, keys, columns(stored_key=TEXT, object_key=TEXT)), ["stored_key"])
+    return by_name(events, columns(columns(object_key=TEXT), PARTITIONED_EVENT)).drop("raw")
+
+
+INGEST_LISTED_FILES_SQL = f"""
+WITH {sql.LANDING_FILES}, {sql.LINES},
+in_time AS (
+    FROM landing_files
+    WHERE {sql.utc("last_modified")} <= try_cast(folder_day AS DATE) + INTERVAL '24 hours 15 minutes'),
+listed AS (
+    FROM (FROM raw_files ANTI JOIN in_time USING (file_id)) JOIN lines USING (file_id) JOIN event_origins
+        ON contains({sql.ascii_lower("object_key")}, '/' || {sql.ascii_lower("event_origin")} || '/'))
+SELECT object_key, a_unique_identifier, another_id, event_type, {sql.instant("occurred")} AS occurred_at, source,
+    {sql.date_text("occurred")} AS occurred_at_date_utc, {sql.hour_text("occurred")} AS occurred_at_hour_utc,
+    event_origin
+FROM listed ANTI JOIN (FROM listed WHERE verdict NOT IN ('good', 'blank')) USING (event_origin)
+WHERE verdict = 'good'"""
+
+
 def stage_hourly_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll up the whole lake, export each hour and origin to the stage, and return what is staged."""
     extract = Extract(spark, data_dir)

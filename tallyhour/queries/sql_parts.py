@@ -30,6 +30,10 @@ def hour_text(utc_timestamp: str) -> str:
     return f"strftime({utc_timestamp}, '%Y-%m-%d %H:00:00')"
 
 
+def ascii_lower(text: str) -> str:
+    return f"translate({text}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+
 def if_written_as(text: str, pattern: str, value: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN {value} END"
 
@@ -139,7 +143,7 @@ LATEST_LOADS = """latest AS (
     QUALIFY rank() OVER (
         PARTITION BY occurred_at_hour_utc, event_origin ORDER BY _pipeline_received_at DESC NULLS LAST) = 1)"""
 
-LOWERED_NAMES = "[translate(name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') FOR name IN column_names]"
+LOWERED_NAMES = f"[{ascii_lower('name')} FOR name IN column_names]"
 
 
 def cell(name: str) -> str:

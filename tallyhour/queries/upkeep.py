@@ -1,13 +1,13 @@
 """Jobs that repair, refresh and tidy the lake and the warehouse."""
 
 import math
-from datetime import date
+from datetime import date, datetime, timezone
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhour.execution import collect_at_most, local_frame
+from tallyhour.execution import local_frame
 from tallyhour.functions.times import day_number, hour_number, hour_text, start_of
 from tallyhour.operators.joins import lookup
 from tallyhour.operators.lines import with_partition_columns
@@ -17,11 +17,13 @@ from tallyhour.partitions import FIRST_HOUR, Hour
 from tallyhour.plans.compaction import ROWS_PER_FILE, compact
 from tallyhour.plans.ingest import append_deliveries
 from tallyhour.plans.maintenance import merge_batch, rebuild_rollups, repair, replay, upsert
+from tallyhour.plans.retention import erase, retire_before
 from tallyhour.plans.shredding import payload_catalog, shred
 from tallyhour.queries import sql_parts as sql
 from tallyhour.queries.extract import Extract
+from tallyhour.reports.warehouse import row_counts, side_by_side, table_totals
 from tallyhour.schemas import BIGINT, HOUR, INT, ORIGIN, STAGED_ROLLUP, STAMP, columns
-from tallyhour.sources.tables import BY_DAY, Table, write_unshuffled
+from tallyhour.sources.tables import BY_DAY, BY_PARTITION, Table, write_unshuffled
 
 
 def rebuild_rollups_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +107,7 @@ def merge_late_events(
     Returns the final table, in which `base_count` is what a row had before any batch.
     """
     extract = Extract(spark, data_dir)
-    table = extract.trial().warehouse_table("running_rollup", columns(STAGED_ROLLUP, base_count=BIGINT), BY_DAY)
+    table = extract.trial().warehouse_table("running_rollup", columns(STAGED_ROLLUP, base_count=BIGINT), BY_PARTITION)
     before = [F.col("received_at") < start_of(Hour.first_of(day)) for day in batch_starts] + [F.lit(True)]
 
     merge_batch(table, "base", extract.events.where(before[0]), also_count_in="base_count")
@@ -124,11 +126,8 @@ def append_deliveries_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     deployment = extract.trial()
     deployment.lake.overwrite(with_partition_columns(extract.events))
     append_deliveries(deployment, extract.landing)
-
-    hours = extract.events.groupBy(hour_number("occurred_at").alias("hour"), ORIGIN).count()
-    before = hours.select(hour_text(F.col("hour")).alias(HOUR), ORIGIN, F.col("count").alias("rows_before"))
     counts = F.count("file_id").alias("rows_added"), F.count("*").alias("rows_after")
-    return _side_by_side(before, deployment.lake.read().groupBy(HOUR, ORIGIN).agg(*counts))
+    return side_by_side(_rows_before(extract.events), deployment.lake.read().groupBy(HOUR, ORIGIN).agg(*counts))
 
 
 APPEND_DELIVERIES_TO_LAKE_SQL = f"""
@@ -139,11 +138,59 @@ FROM (SELECT occurred, event_origin, false AS added FROM lake UNION ALL SELECT o
 GROUP BY ALL"""
 
 
-def _side_by_side(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Two tables of counts per hour and origin as one, with 0 where one of them lacks a partition."""
-    both = first.unionByName(second, allowMissingColumns=True)
-    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in both.columns if name not in (HOUR, ORIGIN)]
-    return both.groupBy(HOUR, ORIGIN).agg(*sums)
+def retire_old_events(
+    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 1, 17, tzinfo=timezone.utc)
+) -> DataFrame:
+    """Give the hours before a cutoff their final rollup, delete their events, and account for each partition."""
+    extract = Extract(spark, data_dir)
+    deployment = extract.trial()
+    deployment.lake.overwrite(with_partition_columns(extract.events))
+    retire_before(deployment, cutoff)
+    after = row_counts(deployment.lake.read(), "rows_after"), table_totals(deployment.rollups.read())
+    return side_by_side(_rows_before(extract.events), *after)
+
+
+RETIRE_OLD_EVENTS_SQL = f"""
+WITH {sql.LAKE}, grains AS (
+    SELECT {sql.hour_text("occurred")} AS occurred_at_hour_utc, event_origin, a_unique_identifier, another_id,
+        event_type, coalesce(occurred < TIMESTAMP '2024-01-17', false) AS retired, count(*) AS events
+    FROM lake GROUP BY ALL)
+SELECT occurred_at_hour_utc, event_origin, sum(events)::BIGINT AS rows_before,
+    sum(if(retired, 0, events))::BIGINT AS rows_after, count(*) FILTER (retired) AS table_rows,
+    sum(if(retired, events, 0))::DECIMAL(38, 0) AS table_events
+FROM grains GROUP BY ALL"""
+
+
+def erase_identifiers(
+    spark: SparkSession, data_dir: str, identifiers: tuple[int, ...] = (5203, 8025, 9999)
+) -> DataFrame:
+    """Delete some accounts' rows from the lake and the rollup table, and report what each partition lost."""
+    extract = Extract(spark, data_dir)
+    deployment = extract.trial()
+    deployment.lake.overwrite(with_partition_columns(extract.events))
+    deployment.rollups.overwrite(extract["warehouse_rollups"])
+
+    def report(store: str, table: Table) -> DataFrame:
+        erased = erase(table, identifiers)
+        return side_by_side(erased, row_counts(table.read(), "rows_after")).select(F.lit(store).alias("store"), "*")
+
+    return report("lake", deployment.lake).union(report("warehouse", deployment.rollups))
+
+
+ERASE_IDENTIFIERS_SQL = f"""
+WITH {sql.LAKE}, held AS (
+    SELECT 'lake' AS store, {sql.hour_text("occurred")} AS occurred_at_hour_utc, event_origin,
+        a_unique_identifier::VARCHAR AS account FROM lake
+    UNION ALL
+    SELECT 'warehouse', occurred_at_hour_utc, event_origin, a_unique_identifier FROM warehouse_rollups)
+SELECT store, occurred_at_hour_utc, event_origin, count(*) AS rows_before,
+    count(*) FILTER (account IN ('5203', '8025', '9999')) AS rows_erased, rows_before - rows_erased AS rows_after
+FROM held GROUP BY store, occurred_at_hour_utc, event_origin"""
+
+
+def _rows_before(events: DataFrame) -> DataFrame:
+    hours = events.groupBy(hour_number("occurred_at").alias("hour"), ORIGIN).count()
+    return hours.select(hour_text(F.col("hour")).alias(HOUR), ORIGIN, F.col("count").alias("rows_before"))
 
 
 def compact_event_lake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,14 +206,14 @@ def compact_event_lake(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("day").alias("arrival_days"),
         F.count_distinct("file_name").alias("files_after"),
     )
-    report = lake.with_folder_values(_side_by_side(before, per_file.count().groupBy(HOUR, ORIGIN).agg(*counts)))
+    report = lake.with_folder_values(side_by_side(before, per_file.count().groupBy(HOUR, ORIGIN).agg(*counts)))
     return report.select(HOUR, ORIGIN, "row_count", "arrival_days", "files_before", "files_after")
 
 
 def _write_by_arrival_day(lake: Table, events: DataFrame) -> None:
     """Write a new lake in one job, in which each day of arrival has tasks, and so files, of its own."""
     arrived = with_partition_columns(events).withColumn("day", day_number("received_at"))
-    days = sorted(collect_at_most(arrived.groupBy("day").count(), 100_000, "days of arrival"))
+    days = sorted(arrived.groupBy("day").count().collect())
     share_of_a_core = sum(count for _, count in days) / lake.spark.sparkContext.defaultParallelism
     tasks = [math.ceil(count / min(share_of_a_core, ROWS_PER_FILE)) for _, count in days]
     firsts = accumulate(tasks, initial=0)

@@ -3,11 +3,14 @@
 Lines are summed up per file before they meet the listing, so a huge file skews no join.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhour.execution import materialize, use_all_cores, with_columns_once
-from tallyhour.functions.json_shapes import name_and_type, top_level_fields, top_level_shape
+from tallyhour.execution import materialize, session_settings, use_all_cores, with_columns_once
+from tallyhour.functions.json_shapes import VARIANT_SETTINGS, json_type, object_fields
+from tallyhour.functions.text import ascii_lower
 from tallyhour.functions.times import date_text, day_of_hour, hour_text
 from tallyhour.operators.joins import lookup
 from tallyhour.operators.lines import BLANK, bad_lines, is_bad, is_good, parse_lines
@@ -43,22 +46,26 @@ def dry_run(landing: LandingExtract, hours: HourRange) -> DataFrame:
 def lines_to_repair(landing: LandingExtract) -> DataFrame:
     """Every bad line of any object, unchanged, with its place and the reason."""
     keys = landing.objects.select("file_id", "object_key")
-    return lookup(bad_lines(_parsed(landing)), keys, ["file_id"], "left").select(*QUARANTINED_LINE.names)
+    bad = materialize(bad_lines(_parsed(landing)), "bad-lines")
+    return lookup(bad, keys, ["file_id"], "left").select(*QUARANTINED_LINE.names)
 
 
 def field_drift(landing: LandingExtract) -> DataFrame:
     """The top-level fields and JSON types that each folder's lines have, and the declared fields they lack."""
-    shape = top_level_shape(F.col("line_text"), expected=EVENT.names).alias("shape")
-    shapes = use_all_cores(landing.raw_lines).groupBy("file_id", shape).count()
-    fields = shapes.withColumn("field", F.explode(top_level_fields("shape")))
-    per_file = fields.groupBy("file_id", "field").agg(F.sum("count").alias("lines"))
-    field_name, json_type = name_and_type("field")
-    is_declared = field_name.isin(EVENT.names).alias("is_declared")
+
+    def described(name: Column, kind: Column) -> Column:
+        return F.struct(name.alias("field_name"), kind.alias("json_type"))
+
+    present = F.transform("fields", lambda field: described(field.key, json_type(field.value)))
+    absent = F.transform(F.array_except(F.lit(EVENT.names), "fields.key"), lambda key: described(key, F.lit("missing")))
+    with session_settings(landing.raw_lines.sparkSession, VARIANT_SETTINGS):
+        objects = with_columns_once(use_all_cores(landing.raw_lines), fields=object_fields(F.col("line_text")))
+        fields = objects.select("file_id", F.inline(F.concat(present, absent)))
+        per_file = materialize(fields.groupBy(*fields.columns).count(), "fields")
     return (
         lookup(per_file, landing.files().select("file_id", *FOLDER), ["file_id"])
-        .groupBy(*FOLDER, "field")
-        .agg(F.sum("lines").alias("line_count"), F.count("*").alias("file_count"))
-        .select(*FOLDER, field_name, json_type, is_declared, "line_count", "file_count")
+        .groupBy(*FOLDER, "field_name", "json_type", F.col("field_name").isin(EVENT.names).alias("is_declared"))
+        .agg(F.sum("count").alias("line_count"), F.count("*").alias("file_count"))
     )
 
 
@@ -76,13 +83,12 @@ def misfiled(landing: LandingExtract) -> DataFrame:
 
 def never_listed(objects: DataFrame, origins: DataFrame) -> DataFrame:
     """The objects that no scheduled run lists, with the first reason that applies."""
-    day = F.unix_date(F.col("folder_day").cast("date")).cast("long")
-    last_run_at = F.timestamp_seconds((day + 1) * 86400 + RUN_DELAY_MINUTES * 60)
+    day = _folder_day_number()
     reason = (
         F.when(day.isNull(), "bad_layout")
         .when(F.col("configured").isNull(), "unknown_origin")
         .when(day < FIRST_HOUR.day_number, "before_grid")
-        .when(F.col("last_modified") > last_run_at, "too_late")
+        .when(_missed_last_run(), "too_late")
     )
     return (
         with_folder(objects)
@@ -92,6 +98,26 @@ def never_listed(objects: DataFrame, origins: DataFrame) -> DataFrame:
     )
 
 
+def recoverable(objects: DataFrame, origins: Sequence[str]) -> DataFrame:
+    """Each `object_key` that came too late or lies elsewhere, with every `event_origin` that it names in any case."""
+    is_scheduled = F.coalesce(F.col(ORIGIN).isin(*origins) & ~_missed_last_run(), F.lit(False))
+
+    def is_named(origin: Column) -> Column:
+        return ascii_lower(F.col("object_key")).contains(F.concat(F.lit("/"), ascii_lower(origin), F.lit("/")))
+
+    named = F.filter(F.lit(list(origins)).cast("array<string>"), is_named)
+    return with_folder(objects).where(~is_scheduled).select("object_key", F.explode(named).alias(ORIGIN))
+
+
+def _folder_day_number() -> Column:
+    return F.unix_date(F.col("folder_day").cast("date")).cast("long")
+
+
+def _missed_last_run() -> Column:
+    """Whether an object arrived after the last scheduled run that reads its folder."""
+    return F.col("last_modified") > F.timestamp_seconds((_folder_day_number() + 1) * 86400 + RUN_DELAY_MINUTES * 60)
+
+
 def redeliveries(landing: LandingExtract, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
     """The landing files that repeat, line for line, an earlier file of the same origin.
 

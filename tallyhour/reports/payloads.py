@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhour.execution import use_all_cores
-from tallyhour.functions.json_objects import keep_minus_zero, parse_fields, whole_field
-from tallyhour.functions.json_shapes import name_and_type, top_level_fields, top_level_shape
+from tallyhour.execution import materialize, session_settings, use_all_cores
+from tallyhour.functions.json_objects import parse_fields, whole_field
+from tallyhour.functions.json_shapes import VARIANT_SETTINGS, json_type, object_fields
 from tallyhour.functions.text import matches_whole
 from tallyhour.functions.times import hour_text
 from tallyhour.operators.rollup import with_hour
@@ -15,18 +15,17 @@ from tallyhour.schemas import HOUR, ORIGIN
 def key_profile(events: DataFrame) -> DataFrame:
     """The top-level fields and JSON types per event type, with when each first and last arrived."""
     payloads = use_all_cores(events.select("event_type", "raw", "received_at"))
-    shapes = payloads.groupBy("event_type", top_level_shape(F.col("raw")).alias("shape")).agg(
-        F.count("*").alias("events"), F.min("received_at").alias("first"), F.max("received_at").alias("last")
-    )
-    return (
-        shapes.withColumn("field", F.explode(top_level_fields("shape")))
-        .groupBy("event_type", *name_and_type("field"))
-        .agg(
-            F.sum("events").alias("event_count"),
-            F.min("first").alias("first_received_at"),
-            F.max("last").alias("last_received_at"),
+    with session_settings(events.sparkSession, VARIANT_SETTINGS):
+        profile = (
+            payloads.select("event_type", "received_at", F.inline(object_fields(F.col("raw"))))
+            .groupBy("event_type", F.col("key").alias("field_name"), json_type(F.col("value")).alias("json_type"))
+            .agg(
+                F.count("*").alias("event_count"),
+                F.min("received_at").alias("first_received_at"),
+                F.max("received_at").alias("last_received_at"),
+            )
         )
-    )
+        return materialize(profile, "key-profile")
 
 
 def latency_rollup(events: DataFrame) -> DataFrame:
@@ -41,7 +40,7 @@ def latency_rollup(events: DataFrame) -> DataFrame:
         "mean_ms": F.try_divide(F.sum("ms"), F.count("ms")),
     }
     return (
-        timed.withColumn("fields", parse_fields(keep_minus_zero(F.col("raw")), ["ms"]))
+        timed.withColumn("fields", parse_fields(F.col("raw"), ["ms"]))
         .withColumn("ms", F.when(matches_whole(text, r"\d{1,9}"), text.try_cast("long")))
         .groupBy("hour", ORIGIN, "event_type")
         .agg(*[measure.alias(name) for name, measure in measures.items()])

@@ -4,25 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhour.operators.staged import (
-    FILE_VERSION,
-    LOADED,
-    check_files,
-    loaded_versions,
-    lowered_names,
-    match_columns,
-    path_matches,
-)
+from tallyhour.operators.staged import FILE_VERSION, LOADED, check_files, loaded_versions, lowered_names, path_matches
 from tallyhour.sources.stage import Stage
 
 
 def file_outcomes(stage: Stage, ledger: DataFrame, pattern: str, table_name: str, schema: T.StructType) -> DataFrame:
     """For every staged file, whether a load into the table would take it and if not, why."""
-    files = match_columns(stage.describe(stage.listing()), schema)
+    files = stage.describe(stage.listing())
     loaded = loaded_versions(ledger, table_name).withColumn("is_loaded", F.lit(True))
     passed_over = F.when(~path_matches(pattern), "not_matched").when(F.col("is_loaded"), "already_loaded")
     return (
-        check_files(files, stage.rows(files), schema)
+        check_files(files, stage.rows(files, schema, as_far_as_possible=True))
         .join(loaded, FILE_VERSION, "left")
         .select(
             "stage_file_id",
@@ -37,7 +29,7 @@ def file_outcomes(stage: Stage, ledger: DataFrame, pattern: str, table_name: str
 def column_drift(stage: Stage, pattern: str, schema: T.StructType) -> DataFrame:
     """The columns that a load by name would fill with null (`missing`) or drop (`extra`, `repeated`)."""
     files = stage.describe(stage.listing().where(path_matches(pattern))).where(F.col("column_names").isNotNull())
-    sizes = stage.rows(files).groupBy("stage_file_id").count()
+    sizes = stage.rows(files, schema, as_far_as_possible=True).groupBy("stage_file_id").count()
     headers = (
         files.join(sizes, "stage_file_id", "left")
         .groupBy("column_names")

@@ -96,3 +96,21 @@ def restatements(rollups: DataFrame) -> DataFrame:
         .where(~old.eqNullSafe(new))
         .withColumn("change_kind", F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed"))
     )
+
+
+def row_counts(rows: DataFrame, name: str) -> DataFrame:
+    """The number of rows in each hour and origin."""
+    return rows.groupBy(HOUR, ORIGIN).agg(F.count("*").alias(name))
+
+
+def table_totals(rollups: DataFrame) -> DataFrame:
+    """For each hour and origin its rollup rows, `table_rows`, and the `table_events` that they count."""
+    return rollups.groupBy(HOUR, ORIGIN).agg(F.count("*").alias("table_rows"), summed_count().alias("table_events"))
+
+
+def side_by_side(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """Tables with one row for each hour and origin as one. Where a table lacks a partition, its numbers are 0."""
+    for other in others:
+        first = first.unionByName(other, allowMissingColumns=True)
+    values = [F.max(name).alias(name) for name in first.columns if name not in (HOUR, ORIGIN)]
+    return first.groupBy(HOUR, ORIGIN).agg(*values).fillna(0)

@@ -35,7 +35,7 @@ PARTITIONED_EVENT = columns(EVENT, PARTITION)
 # Other feeds than the landing bucket use 64-bit ids, so stored events do too.
 RECEIVED_EVENT = columns(EVENT, a_unique_identifier=BIGINT, another_id=BIGINT, event_origin=TEXT, received_at=INSTANT)
 
-LAKE_EVENT = columns(RECEIVED_EVENT, PARTITION, file_id=BIGINT)
+LAKE_EVENT = columns(RECEIVED_EVENT, PARTITION, file_id=BIGINT, object_key=TEXT)
 
 STAGED_ROLLUP = columns(
     occurred_at_date_utc=TEXT,
@@ -53,6 +53,20 @@ WAREHOUSE_ROLLUP = columns(STAGED_ROLLUP, event_count=COUNT)
 
 BUCKET_OBJECT = columns(file_id=BIGINT, object_key=TEXT, size_bytes=BIGINT, last_modified=INSTANT)
 
+LANDING_FILE = columns(BUCKET_OBJECT, event_origin=TEXT, folder_day=TEXT)
+
+INGESTED_FILE = columns(
+    object_key=TEXT,
+    size_bytes=BIGINT,
+    last_modified=INSTANT,
+    event_origin=TEXT,
+    folder_day=TEXT,
+    bad_lines=BIGINT,
+    partitions=T.ArrayType(columns(occurred_at_date_utc=TEXT, occurred_at_hour_utc=TEXT)),
+)
+
+RETIRED_PARTITION = columns(PARTITION, event_count=BIGINT)
+
 RAW_LINE = columns(file_id=BIGINT, line_no=BIGINT, line_text=TEXT)
 
 QUARANTINED_LINE = columns(file_id=BIGINT, line_no=BIGINT, object_key=TEXT, reason=TEXT, line_text=TEXT)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 import uuid
-from functools import cached_property
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property, lru_cache
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,19 @@ FILE_FORMAT = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
+# A call to a remote file system is mostly waiting.
+_CONCURRENT_CALLS = 16
+
+_PART_FILE = re.compile(r"part-[^=]*\.parquet")
+
+
+def in_parallel[Item, Result](call: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+    """Make a file system call for each item, several at a time, and return the results in order."""
+    if len(items) <= 1:
+        return [call(item) for item in items]
+    with ThreadPoolExecutor(_CONCURRENT_CALLS) as pool:
+        return list(pool.map(call, items))
+
 
 def escape_glob(path: str) -> str:
     """`path` for Spark's readers, which would otherwise take characters such as `*` as a pattern."""
@@ -39,16 +54,12 @@ class Location:
 
     def __truediv__(self, name: str) -> Location:
         child = Location(self.spark, f"{self.path}/{name}")
-        child._new_path, child._system = self._new_path, self._system
+        child._system = self._system
         return child
 
-    @cached_property
-    def _new_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
-
     @cached_property
     def _handle(self):
-        return self._new_path(self.path)
+        return _java(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _system(self):
@@ -64,7 +75,7 @@ class Location:
 
     def uri(self) -> str:
         """The absolute, percent-encoded form in which Spark reports the paths of files."""
-        return self._new_path(self._system.makeQualified(self._handle).toString()).toUri().toString()
+        return Location(self.spark, self._system.makeQualified(self._handle).toString())._handle.toUri().toString()
 
     def exists(self) -> bool:
         return self._system.exists(self._handle)
@@ -74,14 +85,30 @@ class Location:
 
     def children(self) -> list[Location]:
         """What this folder holds, without the names that Spark treats as hidden; nothing if it is absent."""
-        if not self.is_folder():
+        jvm, statuses = self.spark._jvm, self._statuses()
+        if statuses is None:
             return []
-        names = sorted(status.getPath().getName() for status in self._system.listStatus(self._handle))
+        # One text for all entries, since each call into the JVM takes longer than listing a file.
+        paths = _java(jvm, "org.apache.hadoop.fs.FileUtil", "stat2Paths")(statuses)
+        listed = _java(jvm, "scala.Predef", "genericWrapArray")(paths).mkString("\0")
+        names = sorted(path.rpartition("/")[2] for path in listed.split("\0") if path)
         return [self / name for name in names if not name.startswith(("_", "."))]
 
-    def count_files(self) -> int:
-        """The number of files at any depth."""
-        return self._system.getContentSummary(self._handle).getFileCount() if self.is_folder() else 0
+    def entries(self) -> list[tuple[str, int | None, int | None]]:
+        """All that this folder holds, hidden or not: each name with a file's `size_and_time`, or None twice."""
+        return [
+            (status.getPath().getName(), *(_size_and_time(status) if status.isFile() else (None, None)))
+            for status in self._statuses() or []
+        ]
+
+    def size_and_time(self) -> tuple[int, int]:
+        """A file's bytes, and when it was written in milliseconds since 1970."""
+        if not self._system.isFile(self._handle):
+            raise FileNotFoundError(self.path)
+        return _size_and_time(self._system.getFileStatus(self._handle))
+
+    def set_time(self, millis: int) -> None:
+        self._system.setTimes(self._handle, millis, -1)
 
     def make_folder(self) -> None:
         if not self._system.mkdirs(self._handle):
@@ -91,22 +118,42 @@ class Location:
         if not self._system.rename(self._handle, target._handle):
             raise OSError(f"cannot rename {self.path} to {target.path}")
 
-    def merge_into(self, target: Location) -> None:
-        """Move this folder's content into the folder `target`, replacing nothing. It can be resumed."""
-        for child in self.children():
-            destination = target / child.name
-            if not destination.exists():
-                child.rename(destination)
-            else:
-                child.merge_into(destination)
-
-    def read_text(self) -> str:
+    def merge_into(self, target: Location, shared_levels: int = 0) -> None:
+        """Move this folder's content into the folder `target`, replacing nothing. It can be resumed.
+
+        A subfolder that `target` lacks is moved whole, except on the top `shared_levels`, where
+        another job may be creating it at the same moment. A Parquet file whose name is taken, as by
+        one that the same task wrote into another folder, gets a new name.
+        """
+
+        def compare(pair: Sequence[Location]) -> list[tuple[Location, Location, bool]]:
+            source, destination = pair
+            destination.make_folder()
+            present = {child.name for child in destination.children()}
+            names = {name: f"part-{uuid.uuid4()}.parquet" for name in present if _PART_FILE.fullmatch(name)}
+            named = [(child, names.get(child.name, child.name)) for child in source.children()]
+            return [(child, destination / name, name in present) for child, name in named]
+
+        pairs, level = [(self, target)], 0
+        while pairs:
+            found = [entry for entries in in_parallel(compare, pairs) for entry in entries]
+            moves = [pair for *pair, is_present in found if not is_present and level >= shared_levels]
+            in_parallel(lambda pair: pair[0].rename(pair[1]), moves)
+            pairs, level = [pair for *pair, is_present in found if is_present or level < shared_levels], level + 1
+
+    def read_bytes(self, start: int, count: int) -> bytes:
+        """Up to `count` bytes of a file from `start` on."""
         stream = self._system.open(self._handle)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            if start:
+                stream.seek(start)
+            return bytes(stream.readNBytes(count))
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read_bytes(0, self.size_and_time()[0]).decode()
+
     def create_text(self, text: str) -> None:
         """Write a new small file that appears whole or not at all. Of two jobs that race to do so, one wins."""
         draft = self.parent / f"_draft-{uuid.uuid4().hex}"
@@ -118,6 +165,9 @@ class Location:
         if not self._system.rename(draft._handle, self._handle) and not self.exists():
             raise OSError(f"cannot create {self.path}")
 
+    def _statuses(self):
+        return self._system.listStatus(self._handle) if self.is_folder() else None
+
 
 class WorkFolder(Location):
     """A folder that this object creates under a fresh name, and the only kind that can be removed."""
@@ -130,3 +180,13 @@ class WorkFolder(Location):
 
     def remove(self) -> None:
         self._system.delete(self._handle, True)
+
+
+def _size_and_time(status) -> tuple[int, int]:
+    return status.getLen(), status.getModificationTime()
+
+
+@lru_cache
+def _java(jvm, class_name: str, method: str | None = None):
+    found = getattr(jvm, class_name)
+    return getattr(found, method) if method else found

@@ -1,94 +1,74 @@
-"""Task-side reading of Parquet files whose columns aren't known in advance.
+"""What the footer of a Parquet file says about columns that aren't known in advance."""
 
-Spark's reader wants one schema for all files and can only skip the rest of a damaged file. A load
-by name has to take each file as it is and know for certain whether all of it could be read.
-"""
-
-import json
-import sys
-from collections.abc import Iterator
-from urllib.parse import unquote, urlsplit
+import string
+from collections.abc import Sequence
+from functools import lru_cache
 
 import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.fs
 import pyarrow.parquet as pq
-from pyspark import cloudpickle
-
-# Executors get these functions with the task, so the package needn't be installed on them.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_TEXTS = pa.list_(pa.string())
-_ROWS_PER_BATCH = 10_000
-
-# Connecting takes longer than reading a small file, so a task keeps its connections.
-_STORES: dict[str, tuple[pyarrow.fs.FileSystem, str]] = {}
-
-
-def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add to each `uri` its `column_names` and the sizes of its `row_groups`; null if it can't be opened."""
-    for batch in batches:
-        footers = [_footer(uri) for uri in batch["uri"].to_pylist()]
-        batch = batch.append_column("column_names", pa.array([names for names, _ in footers], _TEXTS))
-        yield batch.append_column("row_groups", pa.array([sizes for _, sizes in footers], pa.list_(pa.int64())))
-
-
-def read_row_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of the given row groups with their cells as text. Damage shows as a row without cells."""
-    for batch in batches:
-        for group in batch.to_pylist():
-            row_no = group["rows_before"] + 1
-            with _open(group["uri"]) as source:
-                try:
-                    for rows in pq.ParquetFile(source).iter_batches(_ROWS_PER_BATCH, [group["row_group"]]):
-                        yield _numbered(group["stage_file_id"], row_no, _cells(rows))
-                        row_no += rows.num_rows
-                except (pa.ArrowException, OSError):
-                    yield _numbered(group["stage_file_id"], row_no, pa.nulls(1, _TEXTS))
-
-
-def _open(uri: str) -> pa.NativeFile:
-    """Open a file. Failing to reach the store is no fault of the file, so it is left to fail the task."""
-    scheme, host, path, _, _ = urlsplit(uri)
-    store = f"{'s3' if scheme == 's3a' else scheme}://{host}/"
-    if store not in _STORES:
-        _STORES[store] = pyarrow.fs.FileSystem.from_uri(store)
-    system, root = _STORES[store]
-    return system.open_input_file(root.rstrip("/") + unquote(path))
-
-
-def _footer(uri: str) -> tuple[list[str] | None, list[int] | None]:
-    with _open(uri) as source:
-        try:
-            file = pq.ParquetFile(source)
-            return file.schema_arrow.names, [file.metadata.row_group(i).num_rows for i in range(file.num_row_groups)]
-        except (pa.ArrowException, OSError):
-            return None, None
-
-
-def _cells(rows: pa.RecordBatch) -> pa.Array:
-    count, width = rows.num_rows, rows.num_columns
-    by_column = pa.concat_arrays([_as_text(column) for column in rows.columns])
-    cell = pa.arange(0, count * width)
-    row = pc.divide(cell, width)
-    by_row = by_column.take(pc.add(pc.multiply(pc.subtract(cell, pc.multiply(row, width)), count), row))
-    return pa.FixedSizeListArray.from_arrays(by_row, width).cast(_TEXTS)
-
-
-def _as_text(column: pa.Array) -> pa.Array:
-    if pa.types.is_nested(column.type):
-        values = column.to_pylist()
-        return pa.array([None if value is None else json.dumps(value, default=str) for value in values], pa.string())
-    if pa.types.is_timestamp(column.type):
-        column = column.cast(pa.timestamp("us"), safe=False)
+from pyspark.errors import PySparkTypeError
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type
+
+from tallyhour.schemas import BIGINT, INSTANT, INT, TEXT
+from tallyhour.sources.folders import Location
+
+# Most footers fit in this much of a file's end. A file closes with its footer's length and a signature.
+_USUAL_FOOTER_BYTES = 1 << 13
+_TRAILER_BYTES = 8
+_SIGNATURE = b"PAR1"
+
+_ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+
+
+def read_footer(file: Location, size: int) -> dict:
+    """A file's `column_names`, `stored_rows` and, as Spark's JSON, its `stored_schema`; nothing if it is no Parquet.
+
+    Failing to reach the store is no fault of the file, and is raised.
+    """
+    tail = file.read_bytes(max(size - _USUAL_FOOTER_BYTES, 0), _USUAL_FOOTER_BYTES)
+    needed = int.from_bytes(tail[-_TRAILER_BYTES : -len(_SIGNATURE)], "little") + _TRAILER_BYTES
+    if tail.endswith(_SIGNATURE) and len(tail) < needed <= size:
+        tail = file.read_bytes(size - needed, needed)
     try:
-        return column.cast(pa.string())
-    except pa.ArrowInvalid:
-        # Bytes that aren't UTF-8 are no damage, and mostly lie in a column that the load drops.
-        return pa.array([None if value is None else value.hex() for value in column.cast(pa.binary()).to_pylist()])
+        footer = pq.ParquetFile(pa.BufferReader(_SIGNATURE + tail), coerce_int96_timestamp_unit="us")
+        stored = footer.schema_arrow
+    except (pa.ArrowException, OSError):
+        return {}
+    stored_schema = _spark_schema(tuple(stored.names), tuple(stored.types))
+    return {"column_names": stored.names, "stored_schema": stored_schema, "stored_rows": footer.metadata.num_rows}
 
 
-def _numbered(stage_file_id: int, first_row_no: int, cells: pa.Array) -> pa.RecordBatch:
-    ids = pa.repeat(pa.scalar(stage_file_id, pa.int64()), len(cells))
-    numbers = pa.arange(first_row_no, first_row_no + len(cells))
-    return pa.record_batch({"stage_file_id": ids, "row_no": numbers, "cells": cells})
+def matching_fields(stored: T.StructType, names: Sequence[str]) -> dict[str, T.StructField]:
+    """For each of `names` that a file has, its first column of that name in any ASCII case."""
+    first = {field.name.translate(_ASCII_LOWER): field for field in reversed(stored.fields)}
+    return {name: first[name] for name in names if name in first}
+
+
+def stored_value(field: T.StructField | None) -> Column:
+    """The value of a column of a `stored_schema`; null for one that the file lacks."""
+    if field is None:
+        return F.lit(None).cast(TEXT)
+    if field.metadata.get("nanoseconds"):
+        return F.expr(f"timestamp_micros((`{field.name}` - pmod(`{field.name}`, 1000)) div 1000)")
+    return F.col(field.name)
+
+
+@lru_cache
+def _spark_schema(names: tuple[str, ...], types: tuple[pa.DataType, ...]) -> str:
+    return T.StructType([_spark_field(name, stored) for name, stored in zip(names, types)]).json()
+
+
+def _spark_field(name: str, stored: pa.DataType) -> T.StructField:
+    """A time without a zone is read as UTC. A type that Spark lacks is declared binary, and fails if it is read."""
+    if pa.types.is_timestamp(stored):
+        in_nanoseconds = stored.unit == "ns"
+        return T.StructField(name, BIGINT if in_nanoseconds else INSTANT, metadata={"nanoseconds": in_nanoseconds})
+    if pa.types.is_unsigned_integer(stored):
+        return T.StructField(name, {64: T.DecimalType(20), 32: BIGINT}.get(stored.bit_width, INT))
+    try:
+        return T.StructField(name, INT if pa.types.is_null(stored) else from_arrow_type(stored))
+    except PySparkTypeError:
+        return T.StructField(name, T.BinaryType())

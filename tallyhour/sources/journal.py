@@ -5,33 +5,38 @@ loses them. So a change first saves all its rows beside the table and then write
 after that are the tables touched, in steps that can be repeated. The next job that writes to the
 table finishes a change that has a manifest, and never sees one that hasn't.
 
-One job at a time may change a table through its journal. Side tables, such as a ledger, change
-through the journal of the table they describe.
+One job at a time may change a table through its journal, or one for each origin if all of them
+name their origins. Side tables, such as a ledger, change through the journal of the table they describe.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tallyhour.sources.folders import Location, WorkFolder, escape_glob
-from tallyhour.sources.tables import FILE_SLOT, Table, write_folders
+from tallyhour.sources.folders import Location, WorkFolder, escape_glob, in_parallel
+from tallyhour.sources.tables import Table, empty_folders, write_folders
 
 # A manifest's name tells whether its change only adds files or also replaces some, or that it is over.
 _ADDS, _REWRITES, _DONE = "adds.json", "rewrites.json", "done.json"
 
+# The origins that a job keeps to, or None for a job on the whole table.
+Origins = Collection[str] | None
+
 
 class Change:
-    """Writes to one or more tables that take effect together or not at all."""
+    """Writes to one or more tables that take effect in their order, and together or not at all."""
 
-    def __init__(self, folder: Location) -> None:
+    def __init__(self, folder: Location, origins: Origins) -> None:
         self._folder = folder
+        self._has_company = origins is not None
         self.steps: list[dict] = []
         self.tables: list[Table] = []
 
@@ -51,47 +56,77 @@ class Change:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add `rows` as new files. They are written once and later moved into the table."""
-        self.tables.append(table)
-        write_folders(table.as_stored(rows), self.additions_to(table.path), table.layout.folders)
+        self.move_in(table, self._write_like(table, rows).path)
+
+    def move_in(self, table: Table, source: str) -> None:
+        """Add the files below `source`, which lies in a `new_folder` and is laid out as `table` is."""
+        # The folders above an origin's own are shared with the jobs of other origins.
+        shared_levels = max(len(table.layout.folders) - 1, 0) if self._has_company else 0
+        self._add_step("append", table, source=source, shared_levels=shared_levels)
 
     def additions_to(self, path: str) -> str:
         """A new folder whose files, with their partition folders, will be moved to `path`."""
         source = self.new_folder()
-        self.steps.append({"action": "append", "source": source, "path": path})
+        self.steps.append({"action": "append", "source": source, "path": path, "shared_levels": 0})
         return source
 
-    def replace_folders(self, table: Table, rows: DataFrame) -> None:
-        """Replace the folders that `rows` belong in."""
-        if table.is_empty():
-            self.append(table, rows)
+    def swap_folders(self, table: Table, rows: DataFrame) -> Table:
+        """Replace the folders that `rows` belong in, writing the rows once. Returns them as written.
+
+        The old folders aren't deleted. They are kept below `{table}.journal/replaced`.
+        """
+        written = self._write_like(table, rows)
+        if not table.is_empty():
+            keep_in = journal_of(table) / "replaced" / uuid.uuid4().hex
+            self._add_step("set_aside", table, names=written.folder_names(), keep_in=keep_in.path)
+        self.move_in(table, written.path)
+        return written
+
+    def rewrite_folders(self, table: Table, rows: DataFrame, covering: DataFrame) -> None:
+        """Make `rows` the whole content of the folders that the rows of `covering` belong in, as `rows` all do.
+
+        Folders that get no rows are emptied and no old file is kept. For that the rows are written
+        twice, unless none of the folders exists yet.
+        """
+        names = table.folder_names(covering)
+        if names:
+            self._add_copy(table, rows, names=names)
         else:
-            self.replace_folders_from(table, self.save(table.as_stored(rows)))
-
-    def replace_folders_from(self, table: Table, source: Table) -> None:
-        """Replace folders by the rows of an unpartitioned `source` that has the stored columns of `table`, or more."""
-        self._add_copy("replace", table, source)
+            self.append(table, rows)
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Replace the whole content, which stays readable while `rows` are being computed."""
         if table.is_empty():
             self.append(table, rows)
         else:
-            self._add_copy("overwrite", table, self.save(table.as_stored(rows)))
+            self._add_copy(table, rows, names=None)
+
+    def empty_folders(self, table: Table, names: Sequence[str]) -> None:
+        """Leave no row in the folders with these `Table.folder_names`."""
+        self._add_step("empty", table, names=list(names))
+
+    def _write_like(self, table: Table, rows: DataFrame) -> Table:
+        written = replace(table, path=self.new_folder(), catalog_name=None)
+        write_folders(table.as_stored(rows), written.path, table.layout.folders)
+        return written
+
+    def _add_copy(self, table: Table, rows: DataFrame, names: Sequence[str] | None) -> None:
+        saved = self.save(table.as_stored(rows))
+        layout = {"schema": saved.schema.jsonValue(), "folders": table.layout.folders}
+        self._add_step("copy", table, source=saved.path, names=names, **layout)
 
-    def _add_copy(self, action: str, table: Table, source: Table) -> None:
-        wanted = {*table.schema.names, *table.layout.folders, FILE_SLOT}
-        schema = T.StructType([column for column in source.schema if column.name in wanted])
-        layout = {"schema": schema.jsonValue(), "folders": table.layout.folders}
-        self.tables.append(table)
-        self.steps.append({"action": action, "source": source.path, "path": table.path, **layout})
+    def _add_step(self, action: str, table: Table, **details: object) -> None:
+        if table not in self.tables:
+            self.tables.append(table)
+        self.steps.append({"action": action, "path": table.path, **details})
 
 
 @contextmanager
-def changing(table: Table, change_id: str | None = None) -> Iterator[Change]:
+def changing(table: Table, change_id: str | None = None, origins: Origins = None) -> Iterator[Change]:
     """Collect writes and apply them when the block ends. If it raises, no table has changed."""
-    recover(table)
-    folder = WorkFolder(_journal(table) / "pending", uuid.uuid4().hex)
-    change = Change(folder)
+    recover(table, origins)
+    folder = WorkFolder(journal_of(table) / "pending", uuid.uuid4().hex + _scope(origins))
+    change = Change(folder, origins)
     try:
         yield change
     except Exception:
@@ -115,51 +150,79 @@ def apply_once(table: Table, change_id: str, write: Callable[[Change], object])
     return True
 
 
-def recover(table: Table) -> Table:
+def recover(table: Table, origins: Origins = None) -> Table:
     """For a job that is about to write to `table`: finish the change, if any, that an earlier one was stopped in."""
-    for manifest in _open_manifests(table, _ADDS, _REWRITES):
+    for manifest in _open_manifests(table, origins, _ADDS, _REWRITES):
         _publish(table, manifest)
         table.refresh()
     return table
 
 
-def settled(table: Table) -> Table:
+def settled(table: Table, origins: Origins = None) -> Table:
     """For a job that only reads `table`: refuse while a rewrite is open, as whole folders may then be missing.
 
     An open append is no obstacle. Its rows merely arrive a little later.
     """
-    if _open_manifests(table, _REWRITES):
+    if _open_manifests(table, origins, _REWRITES):
         raise RuntimeError(f"{table.path} is being rewritten; wait for that job, or start it again if it was stopped")
     return table
 
 
-def _open_manifests(table: Table, *names: str) -> list[Location]:
-    candidates = [folder / name for folder in (_journal(table) / "pending").children() for name in names]
-    return [manifest for manifest in candidates if manifest.exists()]
+def journal_of(table: Table) -> Location:
+    return Location(table.spark, f"{table.path}.journal")
+
+
+def _scope(origins: Origins) -> str:
+    """The ending of a change's name. Only a change of a single origin is left alone by the jobs of others."""
+    return f"@{next(iter(origins)).encode().hex()}" if origins is not None and len(origins) == 1 else ""
+
+
+def _open_manifests(table: Table, origins: Origins, *names: str) -> list[Location]:
+    folders = (journal_of(table) / "pending").children()
+    if origins is not None:
+        own = tuple(_scope([origin]) for origin in origins)
+        folders = [folder for folder in folders if "@" not in folder.name or folder.name.endswith(own)]
+    return [folder / name for folder in folders for name in names if (folder / name).exists()]
 
 
 def _publish(table: Table, manifest: Location) -> None:
     change = json.loads(manifest.read_text())
-    for step in change["steps"]:
-        _apply_step(table.spark, step)
+    for number, step in enumerate(change["steps"]):
+        # Repeating a step that takes files away would undo the steps after it.
+        taken = manifest.parent / f"step-{number}"
+        if not taken.exists():
+            _apply_step(table.spark, step)
+            if step["action"] != "append":
+                taken.create_text("")
     if change["id"] is not None:
         _marker(table, change["id"]).create_text("")
     manifest.rename(manifest.parent / _DONE)
 
 
 def _apply_step(spark: SparkSession, step: dict) -> None:
-    if step["action"] == "append":
-        target = Location(spark, step["path"])
-        target.make_folder()
-        Location(spark, step["source"]).merge_into(target)
-    else:
-        rows = spark.read.schema(T.StructType.fromJson(step["schema"])).parquet(escape_glob(step["source"]))
-        write_folders(rows, step["path"], step["folders"], keep_others=step["action"] == "replace")
-
-
-def _journal(table: Table) -> Location:
-    return Location(table.spark, f"{table.path}.journal")
+    target = Location(spark, step["path"])
+    match step["action"]:
+        case "append":
+            Location(spark, step["source"]).merge_into(target, step["shared_levels"])
+        case "set_aside":
+            _set_aside(target, step["names"], Location(spark, step["keep_in"]))
+        case "copy":
+            rows = spark.read.schema(T.StructType.fromJson(step["schema"])).parquet(escape_glob(step["source"]))
+            write_folders(rows, target.path, step["folders"], replacing=step["names"])
+        case "empty":
+            empty_folders(target, step["names"])
+        case unknown:
+            raise ValueError(f"a manifest for {target.path} has the unknown action {unknown!r}")
+
+
+def _set_aside(table: Location, names: Sequence[str], keep_in: Location) -> None:
+    def move(name: str) -> None:
+        if (folder := table / name).exists():
+            folder.rename(keep_in / name.replace("/", ","))
+
+    keep_in.make_folder()
+    in_parallel(move, [child.name for child in table.children()] if names == [""] else names)
 
 
 def _marker(table: Table, change_id: str) -> Location:
-    return _journal(table) / "applied" / f"change-{quote(change_id, safe='')}"
+    return journal_of(table) / "applied" / f"change-{quote(change_id, safe='')}"

@@ -6,27 +6,22 @@ line has the `LINE_COLUMNS`.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
+from functools import cached_property
 from typing import NamedTuple, Protocol
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhour.execution import (
-    collect_at_most,
-    estimated_bytes,
-    local_frame,
-    materialize,
-    use_all_cores,
-    with_columns_once,
-)
+from tallyhour.execution import local_frame, materialize, use_all_cores, with_columns_once
 from tallyhour.functions.times import parse_date
 from tallyhour.operators.joins import lookup
-from tallyhour.schemas import BUCKET_OBJECT, ORIGIN, RAW_LINE, TEXT, columns
-from tallyhour.sources.folders import FILE_FORMAT, Location, escape_glob, path_below
+from tallyhour.schemas import BUCKET_OBJECT, LANDING_FILE, ORIGIN, RAW_LINE, TEXT, columns
+from tallyhour.sources.files import StoredFile, list_files, scan_files, unreadable_key
+from tallyhour.sources.folders import Location, escape_glob, in_parallel, path_below
 
 LANDING_PREFIX = "some-partition"
 
@@ -34,10 +29,7 @@ FOLDER = [ORIGIN, "folder_day"]
 FILE_COLUMNS = ["file_id", "object_key", "last_modified", *FOLDER]
 LINE_COLUMNS = [*FILE_COLUMNS, "line_no", "line_text"]
 
-_LANDING_LINE = columns(BUCKET_OBJECT, RAW_LINE, event_origin=TEXT, folder_day=TEXT)
-
-# Folders grow with the calendar and the configured origins; this is 30 origins for nine years.
-MAX_FOLDERS = 100_000
+_LANDING_LINE = columns(LANDING_FILE, RAW_LINE)
 
 # A zipped byte costs far more to parse than a file costs to open, so files are dealt out to tasks by size.
 READ_SETTINGS = {"spark.sql.files.openCostInBytes": "32k", "spark.sql.files.maxPartitionBytes": "32m"}
@@ -49,7 +41,7 @@ _LARGE_FILE_BYTES = 64 << 20
 # A carriage return ends no line. A cut-off archive is never taken in part, whatever the session allows.
 _LINE_FORMAT = {"lineSep": "\n", "recursiveFileLookup": "true", "ignoreCorruptFiles": "false"}
 
-_QUICK_GZIP = {"zlib.compress.level": "BEST_SPEED"}
+_GZIP_SIGNATURE = b"\x1f\x8b"
 
 
 class Folder(NamedTuple):
@@ -60,6 +52,20 @@ class Folder(NamedTuple):
     def prefix(self) -> str:
         return f"{LANDING_PREFIX}/{self.origin}/{self.day}/"
 
+    @classmethod
+    def of_key(cls, key: str) -> Folder | None:
+        """The folder that an object lies in, if its key has the landing layout."""
+        parts = re.match(f"{LANDING_PREFIX}/([^/]+)/([^/]+)/", key)
+        day = parts and _real_day(parts[2])
+        return cls(parts[1], day) if day else None
+
+
+def file_row(file: StoredFile, origin: str | None = None) -> dict:
+    """A file in the columns of `LANDING_FILE`, but for its id. It has a `folder_day` only in a folder of `origin`."""
+    folder = Folder.of_key(file.key)
+    day = str(folder.day) if folder and folder.origin == origin else None
+    return dict(zip(LANDING_FILE.names[1:], (file.key, file.size_bytes, file.last_modified, origin, day)))
+
 
 def input_prefix(origin: Column, day: Column) -> Column:
     return F.concat(F.lit(f"{LANDING_PREFIX}/"), origin, F.lit("/"), day, F.lit("/"))
@@ -80,9 +86,8 @@ def _folder_columns() -> dict[str, Column]:
 
 
 def folders_of(rows: DataFrame) -> list[Folder]:
-    """The distinct folders that `rows` name."""
-    found = collect_at_most(rows.select(*FOLDER).distinct(), MAX_FOLDERS, "landing folders")
-    return sorted(Folder(origin, date.fromisoformat(day)) for origin, day in found)
+    """The distinct folders that `rows` name. They grow with the calendar and the configured origins."""
+    return sorted(Folder(origin, date.fromisoformat(day)) for origin, day in rows.select(*FOLDER).distinct().collect())
 
 
 class Landing(Protocol):
@@ -113,8 +118,8 @@ class LandingExtract:
 class LandingBucket:
     """The bucket itself, or its folders from `first_day` through `last_day`.
 
-    Files are unzipped by their ending. Names that start with `_` or `.` are markers: they are
-    counted but not read. A file's id is a hash of its key. Lines are numbered only by `as_extract`.
+    Every file is read, whatever its name, and unzipped if it begins as gzip does. A file's id is a
+    hash of its key. Lines are numbered only by `as_extract`.
     """
 
     spark: SparkSession
@@ -123,7 +128,7 @@ class LandingBucket:
     first_day: date = date.min
     last_day: date = date.max
 
-    @property
+    @cached_property
     def _location(self) -> Location:
         return Location(self.spark, self.root)
 
@@ -133,41 +138,59 @@ class LandingBucket:
         found = [(origin, _real_day(child.name)) for origin in self.origins for child in (prefix / origin).children()]
         return sorted(Folder(origin, day) for origin, day in found if day and self.first_day <= day <= self.last_day)
 
-    def count_files(self, folder: Folder) -> int:
-        return (self._location / folder.prefix).count_files()
-
-    def read_folders(self, folders: Sequence[Folder]) -> DataFrame:
-        """The lines of all files at any depth below `folders`, which must exist."""
-        if not folders:
+    def list_folders(self, folders: Sequence[Folder], as_of: datetime | None = None) -> dict[Folder, list[StoredFile]]:
+        """The files at any depth below each of `folders`, or those of them that were written by `as_of`."""
+        listed = {folder: [] for folder in folders}
+        for file in list_files(self._location, [folder.prefix for folder in listed]):
+            if as_of is None or file.last_modified <= as_of:
+                listed[Folder.of_key(file.key)].append(file)
+        return listed
+
+    def look_up(self, keys: Sequence[str]) -> list[StoredFile]:
+        """The objects with these keys, each once. A key that names no file in the bucket is an error."""
+        if outside := [key for key in keys if {"", ".", ".."} & set(key.split("/"))]:
+            raise ValueError(f"{outside} are not keys of objects")
+        return in_parallel(lambda key: StoredFile(key, *(self._location / key).size_and_time()), sorted(set(keys)))
+
+    def read(self, files: Sequence[StoredFile]) -> DataFrame:
+        """The lines of exactly these files."""
+        total_bytes = sum(file.size_bytes for file in files)
+        if not total_bytes:
             return local_frame(self.spark, [], _LANDING_LINE).select(*LINE_COLUMNS)
-        scan = self._scan_text(folders)
-        share = estimated_bytes(scan) // self.spark.sparkContext.defaultParallelism
+        share = total_bytes // self.spark.sparkContext.defaultParallelism
         large = min(max(2 * share, _SMALL_FILE_BYTES), _LARGE_FILE_BYTES)
-        return self._as_lines(self._with_files(scan).withColumns(_folder_columns()), large)
+        return self._as_lines(self._scan_text(files).withColumns(_folder_columns()), large)
+
+    def unreadable_key(self, error: Exception) -> str | None:
+        """The file that a job on the lines of `read` failed at, such as a cut-off archive, if that is what happened."""
+        return unreadable_key(error, self._location)
 
     def stream(self, files_per_batch: int = 10_000) -> DataFrame:
-        """The lines of the files that are there and of those that arrive, as a stream."""
+        """The lines of the files that are there and of those that arrive, as a stream.
+
+        This is Spark's file source, which goes by names: it unzips by the ending, and passes over
+        names that start with `_` or `.`.
+        """
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         # A late upload can carry an old modification time, and must not be passed over for it.
         reader = reader.option("maxFileAge", "36500d")
-        path = escape_glob((self._location / LANDING_PREFIX).path)
-        objects = with_folder(self._with_files(reader.options(**_LINE_FORMAT).text(path)))
+        scan = reader.options(**_LINE_FORMAT).text(escape_glob((self._location / LANDING_PREFIX).path))
+        scan = scan.withColumns({"file_key": path_below(self._location), "file": F.col("_metadata")})
+        objects = with_folder(_with_file_columns(scan))
         return self._as_lines(objects.where(F.col(ORIGIN).isin(*self.origins)), _LARGE_FILE_BYTES)
 
     def files(self) -> DataFrame:
-        return self._listing(self._paths(self.folders())).withColumns(_folder_columns())
+        return self._listing(self._landing_files()).withColumns(_folder_columns())
 
     def objects(self) -> DataFrame:
         """Everything in the bucket, whether or not it lies where a run would look."""
-        return self._listing([escape_glob(self.root)] if self._location.exists() else [])
+        return self._listing(list_files(self._location))
 
     def lines(self, files: DataFrame | None = None) -> DataFrame:
         if files is None:
-            return self.read_folders(self.folders())
-        # Spark applies this bound to the listing, so the older files of those folders are never opened.
-        earliest = F.timestamp_micros(F.lit(files.agg(F.min(F.unix_micros("last_modified"))).first()[0] or 0))
-        lines = self.read_folders(folders_of(files)).where(F.col("last_modified") >= earliest)
-        return lookup(lines, files.select("object_key"), ["object_key"], "left_semi")
+            return self.read(self._landing_files())
+        listed = files.select("object_key", "size_bytes", F.unix_millis("last_modified")).collect()
+        return self.read([StoredFile(*row) for row in listed])
 
     def as_extract(self, numbered: bool = False) -> LandingExtract:
         """The landing files in the form that the reports take. To be `numbered`, lines go through a scratch table."""
@@ -175,41 +198,32 @@ class LandingBucket:
         lines = self._numbered_lines() if numbered else self.lines().select(*RAW_LINE.names)
         return LandingExtract(self.files().select(*BUCKET_OBJECT.names), lines, origins)
 
-    def restore(self, lines: DataFrame) -> None:
-        """Fill a new bucket with landing lines, each in its folder.
+    def _landing_files(self) -> list[StoredFile]:
+        return list_files(self._location, [folder.prefix for folder in self.folders()])
 
-        Lines are bundled by task and not by the file they came in, so there is no shuffle and a
-        very large file becomes several.
-        """
-        written = self._location / "restored"
-        writer = lines.select(*FOLDER, "line_text").write.options(**FILE_FORMAT, **_QUICK_GZIP)
-        writer.partitionBy(*FOLDER).text(written.path, compression="gzip", lineSep="\n")
-        for by_origin in written.children():
-            target = self._location / LANDING_PREFIX / unquote(by_origin.name.partition("=")[2])
-            target.make_folder()
-            for by_day in by_origin.children():
-                by_day.rename(target / by_day.name.partition("=")[2])
-
-    def _paths(self, folders: Sequence[Folder]) -> list[str]:
-        return [escape_glob(f"{self._location.path}/{folder.prefix}") for folder in folders]
-
-    def _listing(self, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            return local_frame(self.spark, [], BUCKET_OBJECT)
-        listing = self.spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
-        return self._with_files(listing).select(*BUCKET_OBJECT.names)
-
-    def _scan_text(self, folders: Sequence[Folder]) -> DataFrame:
-        return self.spark.read.options(**_LINE_FORMAT).text(self._paths(folders))
+    def _listing(self, files: Sequence[StoredFile]) -> DataFrame:
+        listing = local_frame(self.spark, [file_row(file) for file in files], BUCKET_OBJECT)
+        return listing.withColumn("file_id", F.xxhash64("object_key"))
+
+    def _scan_text(self, files: Sequence[StoredFile]) -> DataFrame:
+        def ending(key: str) -> str:
+            if (self._location / key).read_bytes(0, len(_GZIP_SIGNATURE)) == _GZIP_SIGNATURE:
+                return ".gz"
+            return ".txt" if key.endswith(".gz") else ""
+
+        keys = [file.key for file in files if file.size_bytes]
+        endings = dict(zip(keys, in_parallel(ending, keys)))
+        scan = scan_files(self._location, endings, lambda reader, paths: reader.options(**_LINE_FORMAT).text(paths))
+        return _with_file_columns(scan)
 
     def _numbered_lines(self) -> DataFrame:
         """A task reads a block of a file in order, so a line's number is its place there plus the blocks before."""
-        folders = self.folders()
-        if not folders:
+        files = self._landing_files()
+        if not any(file.size_bytes for file in files):
             return local_frame(self.spark, [], RAW_LINE)
-        scan = self._scan_text(folders).select("*", F.col("_metadata.file_block_start").alias("block"))
+        scan = self._scan_text(files).withColumn("block", F.col("file.file_block_start"))
         block, place = ["file_id", "block"], F.monotonically_increasing_id().alias("place")
-        lines = materialize(self._with_files(scan).select(*block, place, "value"), "landing-lines")
+        lines = materialize(scan.select(*block, place, "value"), "landing-lines")
 
         blocks = lines.groupBy(*block).agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
         last_line_no = F.sum("lines").over(Window.partitionBy("file_id").orderBy("block"))
@@ -217,14 +231,6 @@ class LandingBucket:
         numbered = lookup(lines, shifts, block).select("file_id", F.col("place") + F.col("shift"), "value")
         return numbered.toDF(*RAW_LINE.names)
 
-    def _with_files(self, scan: DataFrame) -> DataFrame:
-        return scan.select(
-            "*",
-            path_below(self._location).alias("object_key"),
-            F.col("_metadata.file_size").alias("size_bytes"),
-            F.col("_metadata.file_modification_time").alias("last_modified"),
-        ).withColumn("file_id", F.xxhash64("object_key"))
-
     def _as_lines(self, scan: DataFrame, large_bytes: int) -> DataFrame:
         """One task has to unzip a whole file, but the lines of a large one are then shared out for parsing."""
         line = *FILE_COLUMNS, F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line_text")
@@ -233,6 +239,12 @@ class LandingBucket:
         return scan.where(~is_large).select(*line).union(shared)
 
 
+def _with_file_columns(scan: DataFrame) -> DataFrame:
+    file = {"object_key": "file_key", "size_bytes": "file.file_size", "last_modified": "file.file_modification_time"}
+    named = scan.withColumns({name: F.col(source) for name, source in file.items()})
+    return named.withColumn("file_id", F.xxhash64("object_key"))
+
+
 def _real_day(name: str) -> date | None:
     try:
         day = date.fromisoformat(name)

@@ -23,6 +23,8 @@ SUCCESS = "SUCCESS"
 FAILURE = "FAILURE"
 CANCELED = "CANCELED"
 SKIPPED = "SKIPPED"
+# Loaded before its hour had ended, and therefore not finished.
+PROVISIONAL = "PROVISIONAL"
 
 _RUN = columns(run_id=BIGINT, partition_key=TEXT, data_origin=TEXT, target_hour=TEXT)
 

@@ -2,22 +2,33 @@
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhour.schemas import BIGINT, INSTANT, STAGED_ROW, TEXT, columns
-from tallyhour.sources.folders import Location, escape_glob, path_below
-from tallyhour.sources.parquet_cells import read_footers, read_row_groups
+from tallyhour.execution import local_frame
+from tallyhour.operators.staged import cells_by_name, converted
+from tallyhour.schemas import BIGINT, TEXT, columns
+from tallyhour.sources.files import list_files, scan_files
+from tallyhour.sources.folders import Location, in_parallel
+from tallyhour.sources.footers import matching_fields, read_footer, stored_value
 
 ROLLUP_FOLDER = "aggregates/rollups"
 ROLLUP_FILES = ".*aggregates/rollups/.*[.]parquet"
 EVENT_FILES = ".*events/raw/.*[.]parquet"
 
-_ROWS_PER_TASK = 4_000_000
+# Spark keeps the files of a write in such folders until it commits them.
+_UNCOMMITTED = ("_temporary", ".spark-staging-")
+
+_LISTED = columns(file_path=TEXT, checksum=TEXT, size_bytes=BIGINT)
+_DESCRIBED = columns(_LISTED, column_names=T.ArrayType(TEXT), stored_schema=TEXT, stored_rows=BIGINT)
 
 
 class Stage(Protocol):
@@ -25,10 +36,14 @@ class Stage(Protocol):
         """All files, with `stage_file_id`, `file_path` and a `checksum` that changes when one is rewritten."""
 
     def describe(self, files: DataFrame) -> DataFrame:
-        """Listed files with their `column_names`, which is null for a file that can't be opened."""
+        """Listed files with their `column_names`, null if one can't be opened, and their `stored_rows` if known."""
+
+    def rows(self, files: DataFrame, schema: T.StructType, as_far_as_possible: bool = False) -> DataFrame:
+        """The rows of described files in the columns of `schema`, matched by name.
 
-    def rows(self, files: DataFrame) -> DataFrame:
-        """`stage_file_id`, `row_no` and `cells` for at least the rows of the described files."""
+        Each also has its `stage_file_id` and `row_no`, and tells if it is `damaged` or has a
+        `bad_value`. A file that breaks off fails the job, unless it is read `as_far_as_possible`.
+        """
 
 
 @dataclass(frozen=True)
@@ -42,49 +57,69 @@ class StageExtract:
         return self.staged_files
 
     def describe(self, files: DataFrame) -> DataFrame:
-        return files
+        return files.withColumn("stored_rows", F.lit(None).cast(BIGINT))
 
-    def rows(self, files: DataFrame) -> DataFrame:
-        return self.staged_rows
+    def rows(self, files: DataFrame, schema: T.StructType, as_far_as_possible: bool = False) -> DataFrame:
+        return converted(cells_by_name(files, self.staged_rows, schema), schema)
 
 
 @dataclass(frozen=True)
 class ParquetStage:
-    """The stage itself. Size and modification time serve as checksum, so loaded files are never opened again."""
+    """The stage itself. Size and modification time serve as checksum, so loaded files are never opened again.
+
+    Spark's reader wants one schema for all files, so files are grouped by what their footers say.
+    """
 
     spark: SparkSession
     root: str
 
-    def listing(self) -> DataFrame:
-        return self._listed(self.spark.read)
-
-    def stream(self, files_per_batch: int = 10_000) -> DataFrame:
-        """The listing as a stream that gives each path once."""
-        schema = columns(path=TEXT, modificationTime=INSTANT, length=BIGINT, content=T.BinaryType())
-        reader = self.spark.readStream.schema(schema)
-        return self._listed(reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"))
+    def listing(self, prefixes: Sequence[str] = ("",)) -> DataFrame:
+        """The files below some folders, or all."""
+        files = list_files(self._location, prefixes, lambda name: name.startswith(_UNCOMMITTED))
+        return self._identified([dict(zip(_LISTED.names, (key, f"{size}-{time}", size))) for key, size, time in files])
 
     def describe(self, files: DataFrame) -> DataFrame:
-        schema = columns(files.schema, column_names=T.ArrayType(TEXT), row_groups=T.ArrayType(BIGINT))
-        return files.repartition(self.spark.sparkContext.defaultParallelism).mapInArrow(read_footers, schema)
-
-    def rows(self, files: DataFrame) -> DataFrame:
-        """Work is dealt out by row group, so a very large file is read by many tasks."""
-        groups = files.select("stage_file_id", "uri", "row_groups", F.posexplode("row_groups").alias("row_group", "n"))
-        earlier = F.slice("row_groups", 1, F.col("row_group"))
-        rows_before = F.aggregate(earlier, F.lit(0).cast("long"), lambda total, size: total + size)
-        total_rows = groups.agg(F.sum("n")).first()[0] or 0
-        tasks = max(self.spark.sparkContext.defaultParallelism, total_rows // _ROWS_PER_TASK)
-        wanted = groups.select("stage_file_id", "uri", "row_group", rows_before.alias("rows_before"))
-        return wanted.repartition(tasks).mapInArrow(read_row_groups, STAGED_ROW)
-
-    def _listed(self, reader) -> DataFrame:
-        root = Location(self.spark, self.root)
-        root.make_folder()
-        file = F.col("_metadata")
-        return reader.load(escape_glob(root.path), format="binaryFile", recursiveFileLookup=True).select(
-            F.xxhash64(file["file_path"]).alias("stage_file_id"),
-            path_below(root).alias("file_path"),
-            F.concat_ws("-", file["file_size"], F.unix_millis(file["file_modification_time"])).alias("checksum"),
-            file["file_path"].alias("uri"),
+        root = self._location
+
+        def described(file: T.Row) -> dict:
+            return file.asDict() | read_footer(root / file.file_path, file.size_bytes)
+
+        return self._identified(in_parallel(described, files.select(*_LISTED.names).collect()), _DESCRIBED)
+
+    def rows(self, files: DataFrame, schema: T.StructType, as_far_as_possible: bool = False) -> DataFrame:
+        alike = defaultdict(list)
+        for stored_schema, key in files.where(F.col("stored_rows") > 0).select("stored_schema", "file_path").collect():
+            alike[stored_schema].append(key)
+
+        header = columns(stage_file_id=BIGINT, row_no=BIGINT, damaged=T.BooleanType())
+        rows = converted(local_frame(self.spark, [], columns(header, schema)), schema)
+        for stored_schema, keys in alike.items():
+            fields = matching_fields(T.StructType.fromJson(json.loads(stored_schema)), schema.names)
+            rows = rows.union(converted(self._scan(keys, fields, schema, as_far_as_possible), schema))
+        return rows
+
+    @cached_property
+    def _location(self) -> Location:
+        """The root, in a copy of the session whose scans tell apart columns that differ only in case."""
+        session = SparkSession(self.spark.sparkContext, self.spark._jsparkSession.cloneSession())
+        session.conf.set("spark.sql.caseSensitive", "true")
+        return Location(session, self.root)
+
+    def _identified(self, files: Sequence[dict], schema: T.StructType = _LISTED) -> DataFrame:
+        return local_frame(self.spark, files, schema).withColumn("stage_file_id", F.xxhash64("file_path"))
+
+    def _scan(
+        self, keys: Sequence[str], fields: dict[str, T.StructField], schema: T.StructType, as_far_as_possible: bool
+    ) -> DataFrame:
+        wanted = T.StructType(list(fields.values()) or [T.StructField(schema.names[0], TEXT)])
+
+        def read(reader: DataFrameReader, paths: list[str]) -> DataFrame:
+            return reader.schema(wanted).option("ignoreCorruptFiles", as_far_as_possible).parquet(*paths)
+
+        return scan_files(self._location, dict.fromkeys(keys, ""), read).select(
+            F.xxhash64("file_key").alias("stage_file_id"),
+            (F.col("file.row_index") + 1).alias("row_no"),
+            # Damage shows as missing rows. This is never true, but makes a check decode all that the load will need.
+            (F.hash(*[F.isnull(name) for name in wanted.names]) % 2 == 2).alias("damaged"),
+            *[stored_value(fields.get(name)).alias(name) for name in schema.names],
         )

@@ -6,16 +6,17 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhour.execution import balanced_tasks, local_frame, session_settings
+from tallyhour.execution import balanced_tasks, local_frame, run_together, session_settings
 from tallyhour.operators.joins import lookup
 from tallyhour.schemas import DATE, HOUR, INSTANT, ORIGIN, TEXT, columns
-from tallyhour.sources.folders import FILE_FORMAT, Location, escape_glob
+from tallyhour.sources.folders import FILE_FORMAT, Location, escape_glob, in_parallel
 
 # An optional column of written rows: the rows of a folder that agree in it share one file.
 FILE_SLOT = "_file_slot"
@@ -35,7 +36,7 @@ _MIN_SHUFFLE_PIECES = 1000
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _EMPTY_FOLDER = "__EMPTY__"
 
-# Up to this many folders are named in a scan's filter; more are selected by a join.
+# Up to this many folders are named in a scan's filter; more are selected by a join within their days.
 MAX_NAMED_FOLDERS = 20_000
 
 
@@ -54,6 +55,7 @@ class Layout:
 FLAT = Layout((), lambda: ())
 BY_ORIGIN = Layout((ORIGIN,), lambda: [F.col(ORIGIN)])
 BY_DATE_HOUR_ORIGIN = Layout((DATE, HOUR, ORIGIN), lambda: [F.col(DATE), F.col(HOUR), F.col(ORIGIN)])
+BY_LANDING_FOLDER = Layout(("folder_day", ORIGIN), lambda: [F.col("folder_day"), F.col(ORIGIN)])
 
 # These two name their folders apart from the columns, so that each file holds all columns and can be loaded alone.
 BY_DAY = Layout(("target_date",), lambda: [F.substring(HOUR, 1, 10)])
@@ -85,20 +87,43 @@ def write_unshuffled(rows: DataFrame, path: str, folders: Sequence[str], keep_ot
     writer.parquet(path, mode="overwrite", partitionBy=list(folders))
 
 
-def write_folders(rows: DataFrame, path: str, folders: Sequence[str], keep_others: bool = False) -> None:
+def write_folders(
+    rows: DataFrame,
+    path: str,
+    folders: Sequence[str],
+    replacing: Sequence[str] | None = None,
+    shuffle_by: Sequence[str] | None = None,
+) -> None:
     """Like `write_unshuffled`, but with few files in each folder.
 
     Rows are shuffled by the upper two levels, so a small folder gets one file, and adaptive
     execution splits an hour or origin that is too large for one task.
+
+    With `replacing`, other folders are kept, except that those of these names are emptied if they get no rows.
     """
     settings = {**WRITE_SETTINGS, **balanced_tasks(rows)} if folders else WRITE_SETTINGS
     if folders and FILE_SLOT in rows.columns:
         rows = rows.repartition(*folders, FILE_SLOT).drop(FILE_SLOT)
     elif folders:
         pieces = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_SHUFFLE_PIECES)
-        rows = rows.hint("rebalance", pieces, *folders[:2])
+        rows = rows.hint("rebalance", pieces, *(shuffle_by or folders[:2]))
+
+    def file_names(name: str) -> list[str]:
+        return [file.name for file in (table / name).children()]
+
+    table, names = Location(rows.sparkSession, path), replacing or []
+    before = in_parallel(file_names, names)
     with session_settings(rows.sparkSession, settings):
-        write_unshuffled(rows, path, folders, keep_others)
+        write_unshuffled(rows, path, folders, keep_others=replacing is not None)
+    empty_folders(table, [name for name, old, new in zip(names, before, in_parallel(file_names, names)) if old == new])
+
+
+def empty_folders(table: Location, names: Sequence[str]) -> None:
+    """Overwrite partition folders with no rows. A write that is itself partitioned then leaves no file at all."""
+    filled = [table / name for name in names if (table / name).children()]
+    if filled:
+        nothing = table.spark.range(0).withColumn("part", F.col("id"))
+        run_together(table.spark, [partial(write_unshuffled, nothing, folder.path, ["part"]) for folder in filled])
 
 
 @dataclass(frozen=True)
@@ -174,6 +199,28 @@ class Table:
             return self.scan(with_files=with_files)
         return self._scan([day for day in self.location.children() if is_wanted(_folder_value(day))], with_files)
 
+    def folder_names(self, rows: DataFrame | None = None, whole_days_before: date | None = None) -> list[str]:
+        """The paths below the table of the folders that exist, or of those among them that `rows` belong in.
+
+        A day before `whole_days_before` is named by its top folder alone. An unpartitioned table is the folder "".
+        """
+        found = [] if self.is_empty() else [((), self.location)]
+        wanted = None
+        if found and rows is not None and self.layout.folders:
+            places = rows.select(*self.layout.values()).distinct().collect()
+            wanted = {tuple(place[:depth]) for place in places for depth in range(1, len(place) + 1)}
+
+        def below(folder: tuple[tuple, Location]) -> list[tuple[tuple, Location]]:
+            values, location = folder
+            if whole_days_before and values and values[0] < str(whole_days_before):
+                return [folder]
+            inner = [((*values, _folder_value(child)), child) for child in location.children()]
+            return [each for each in inner if wanted is None or each[0] in wanted]
+
+        for _ in self.layout.folders:
+            found = [each for inner in in_parallel(below, found) for each in inner]
+        return [location.path[len(self.location.path) + 1 :] for _, location in found]
+
     def with_folder_values(self, stored: DataFrame) -> DataFrame:
         """Give the folder columns of scanned rows the values they were written with."""
         found = {name: F.col(name) for name in self.layout.folders if name in stored.columns}
@@ -190,8 +237,8 @@ class Table:
         write_folders(self.as_stored(rows), self.path, self.layout.folders)
         self.create_if_absent().refresh()
 
-    def replace_folders(self, rows: DataFrame, sole_writer: bool = False) -> None:
-        """Replace the folders that `rows` belong in and leave the others.
+    def replace_folders(self, rows: DataFrame, covering: DataFrame | None = None, sole_writer: bool = False) -> None:
+        """Replace the folders that `rows` belong in, empty the others that `covering` belongs in, and leave the rest.
 
         Doing it again has the same result, and jobs on different folders may do it at the same time.
         A `sole_writer` that finds the table empty is spared the swap of one folder after the other.
@@ -201,7 +248,8 @@ class Table:
         if sole_writer and self.is_empty():
             self.overwrite(rows)
         else:
-            write_folders(self.as_stored(rows), self.path, self.layout.folders, keep_others=True)
+            covered = [] if covering is None else self.folder_names(covering)
+            write_folders(self.as_stored(rows), self.path, self.layout.folders, replacing=covered)
             self.refresh()
 
     def refresh(self) -> None:
@@ -221,18 +269,19 @@ class Table:
         # One text that tells a folder from all others, null values included, and needs no quoting in SQL.
         folder_id = f"hex(to_json(array({', '.join(names)})))"
         chosen = folders.select(*names).distinct()
-        named = chosen.selectExpr(f"{names[0]} AS top", f"{folder_id} AS id").take(MAX_NAMED_FOLDERS + 1)
-
-        if len(named) > MAX_NAMED_FOLDERS:
+        named = chosen.selectExpr(names[0], f"{folder_id} AS id").take(MAX_NAMED_FOLDERS + 1)
+        are_many = len(named) > MAX_NAMED_FOLDERS
+        if not invert:
+            places = chosen.select(names[0]).distinct().collect() if are_many else named
+            tops = {"" if place[0] == _EMPTY_FOLDER else place[0] for place in places}
+            top_folders = [top for top in top_folders if _folder_value(top) in tops]
+        stored = self._scan(top_folders, with_files)
+
+        if are_many:
             key, how = F.struct(*names).alias("_folder"), "left_anti" if invert else "left_semi"
-            stored = self._scan(top_folders, with_files).select("*", key)
-            return lookup(stored, chosen.select(key), ["_folder"], how).drop("_folder")
-
+            return lookup(stored.select("*", key), chosen.select(key), ["_folder"], how).drop("_folder")
         is_named = F.expr(f"{folder_id} IN ({', '.join(repr(row.id) for row in named)})" if named else "false")
-        if invert:
-            return self._scan(top_folders, with_files).where(~is_named)
-        tops = {"" if row.top == _EMPTY_FOLDER else row.top for row in named}
-        return self._scan([top for top in top_folders if _folder_value(top) in tops], with_files).where(is_named)
+        return stored.where(~is_named if invert else is_named)
 
     def _scan(self, locations: Sequence[Location], with_files: bool = False) -> DataFrame:
         # Declaring the folder columns keeps Spark from turning their text into dates and timestamps.

@@ -3,7 +3,7 @@
 import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhour.sources.folders import Location
@@ -11,6 +11,14 @@ from tallyhour.sources.journal import Change, apply_once
 from tallyhour.sources.tables import Table
 
 
+def triggers(spark: SparkSession) -> DataFrame:
+    """A stream with one batch for each trigger, for a job that finds its new input by a ledger of its own.
+
+    Spark's file source offers a path only once, even if the file is rewritten, and passes over some names.
+    """
+    return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+
+
 def start_batches(
     stream: DataFrame,
     checkpoint: str,

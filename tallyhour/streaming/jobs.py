@@ -14,25 +14,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhour.deployment import ROLLUP_TABLE, Deployment
 from tallyhour.execution import session_settings
+from tallyhour.operators.joins import lookup
 from tallyhour.operators.lines import good_events, parse_lines, with_partition_columns
 from tallyhour.operators.rollup import COUNTED_COLUMNS
+from tallyhour.operators.staged import FILE_VERSION, path_matches
 from tallyhour.operators.warehouse import summed_count
-from tallyhour.plans.ingest import append_lines
+from tallyhour.plans.ingest import append_deliveries, append_lines
 from tallyhour.plans.loading import append_files
 from tallyhour.plans.maintenance import merge_batch
 from tallyhour.reports.events import origin_freshness
 from tallyhour.schemas import BIGINT, COUNT, EVENT, HOUR, INSTANT, ORIGIN, PARTITION, RECEIVED_EVENT, TEXT, columns
 from tallyhour.sources.journal import Change
 from tallyhour.sources.stage import ROLLUP_FILES, Stage
-from tallyhour.sources.tables import BY_DAY, BY_ORIGIN, Table
-from tallyhour.streaming.batches import start_batches, start_changes
+from tallyhour.sources.tables import BY_DATE_HOUR_ORIGIN, BY_ORIGIN, Table
+from tallyhour.streaming.batches import start_batches, start_changes, triggers
 
 # Rows that agree in these are deliveries of one event.
 EVENT_IDENTITY = [*EVENT.names, ORIGIN]
 
-# Every partition of a stream's state is a file per batch, and the totals per origin and source are few.
-_STATE_PARTITIONS = 4
-
 _UNIQUE_EVENT = columns(RECEIVED_EVENT, PARTITION, event_digest=T.BinaryType())
 _RECEIPT = columns(occurred_at_hour_utc=TEXT, event_origin=TEXT, file_count=BIGINT, row_count=BIGINT, event_count=COUNT)
 _ORIGIN_STATUS = columns(
@@ -67,6 +66,12 @@ def start_ingest(
     return start_changes(lines, deployment.path("checkpoints/ingest"), deployment.lake, write, every)
 
 
+def watch_bucket(deployment: Deployment, every: str | None = None) -> StreamingQuery:
+    """At each trigger, append the landing files that are new, whatever their names, each exactly once."""
+    checkpoint = deployment.path("checkpoints/bucket")
+    return start_batches(triggers(deployment.spark), checkpoint, lambda *_: append_deliveries(deployment), every)
+
+
 def start_rollup(deployment: Deployment, events: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the rollup table current: each batch's counts are added to the partitions it touches."""
 
@@ -83,14 +88,34 @@ def start_load(
     """Append the files of a streamed `listing` of the stage to the rollup table, as the batch load would."""
 
     def write(change: Change, batch: DataFrame) -> None:
-        rows = append_files(deployment, change, stage, batch, pattern, ROLLUP_TABLE)
-        totals = F.count_distinct("stage_file_id"), F.count("*"), summed_count()
-        change.append(_receipts(deployment), rows.groupBy(HOUR, ORIGIN).agg(*totals).toDF(*_RECEIPT.names))
+        _load_with_receipts(deployment, change, stage, batch, pattern)
 
     table = deployment.rollups.create_if_absent()
     return start_changes(listing, deployment.path("checkpoints/load"), table, write, every)
 
 
+def watch_stage(deployment: Deployment, pattern: str = ROLLUP_FILES, every: str | None = None) -> StreamingQuery:
+    """At each trigger, load the files of the deployment's own stage that haven't been tried as they now are.
+
+    So a skipped file is offered again once it has been repaired, and not before.
+    """
+    stage, table = deployment.stage, deployment.rollups.create_if_absent()
+
+    def write(change: Change, _: DataFrame) -> None:
+        tried = deployment.load_history.read().where(F.col("target_table") == ROLLUP_TABLE)
+        untried = stage.listing().where(path_matches(pattern)).join(tried, FILE_VERSION, "left_anti")
+        if not untried.isEmpty():
+            _load_with_receipts(deployment, change, stage, untried, pattern)
+
+    return start_changes(triggers(deployment.spark), deployment.path("checkpoints/stage"), table, write, every)
+
+
+def _load_with_receipts(deployment: Deployment, change: Change, stage: Stage, listing: DataFrame, pattern: str) -> None:
+    rows = append_files(deployment, change, stage, listing, pattern, ROLLUP_TABLE)
+    totals = F.count_distinct("stage_file_id"), F.count("*"), summed_count()
+    change.append(_receipts(deployment), rows.groupBy(HOUR, ORIGIN).agg(*totals).toDF(*_RECEIPT.names))
+
+
 def received_by_partition(deployment: Deployment) -> DataFrame:
     """The files, rows and events that the streaming load has given each hour and origin."""
     totals = F.sum("file_count"), F.sum("row_count"), summed_count()
@@ -103,14 +128,15 @@ def _receipts(deployment: Deployment) -> Table:
 
 def unique_events(deployment: Deployment) -> Table:
     """The output of `start_dedup`."""
-    return deployment.table("lake/unique_events", _UNIQUE_EVENT, BY_DAY)
+    return deployment.table("lake/unique_events", _UNIQUE_EVENT, BY_DATE_HOUR_ORIGIN)
 
 
 def start_dedup(deployment: Deployment, events: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each event to `unique_events` once, however far apart its deliveries are.
 
-    All deliveries of an event have its time, so an earlier one can only lie in the folder of that
-    day. Of those folders just the digest column is read.
+    All deliveries of an event have its time and origin, so an earlier one can only lie in the folder
+    of that partition. Of those folders just the digests are read. They are matched against the
+    batch's own without a shuffle, unless the batch is too large to broadcast.
     """
     table = unique_events(deployment)
 
@@ -118,9 +144,10 @@ def start_dedup(deployment: Deployment, events: DataFrame, every: str | None = N
         # Spark applies this limit in every task before it shuffles, so a flood of copies reaches no single task.
         delivery = F.row_number().over(Window.partitionBy("event_digest").orderBy("received_at"))
         numbered = batch.withColumn("event_digest", _event_digest()).withColumn("delivery", delivery)
-        seen = table.read_touched(with_partition_columns(batch)).select("event_digest")
-        new = numbered.where(F.col("delivery") == 1).join(seen, "event_digest", "left_anti")
-        change.append(table, with_partition_columns(new))
+        arrived = change.keep(with_partition_columns(numbered.where(F.col("delivery") == 1)))
+        digest = ["event_digest"]
+        seen = lookup(table.read_touched(arrived).select(*digest), arrived.select(*digest), digest, "left_semi")
+        change.append(table, lookup(arrived, seen, digest, "left_anti"))
 
     return start_changes(events, deployment.path("checkpoints/dedup"), table, write, every)
 
@@ -137,12 +164,18 @@ def origin_status(deployment: Deployment) -> Table:
     return deployment.table("logs/origin_status", _ORIGIN_STATUS, BY_ORIGIN)
 
 
-def start_freshness(deployment: Deployment, events: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep `origin_status` current. The totals, one row per origin and source, are Spark's checkpointed state."""
+def start_freshness(
+    deployment: Deployment, events: DataFrame, every: str | None = None, state_partitions: int = 4
+) -> StreamingQuery:
+    """Keep `origin_status` current. The totals, one row per origin and source, are Spark's checkpointed state.
+
+    Each of the `state_partitions` is a file per batch. Few suffice unless senders make up millions
+    of sources, and the number is fixed by the stream's first start.
+    """
 
     def write(totals: DataFrame, _: str) -> None:
         origin_status(deployment).replace_folders(totals)
 
     checkpoint = deployment.path("checkpoints/freshness")
-    with session_settings(events.sparkSession, {"spark.sql.shuffle.partitions": str(_STATE_PARTITIONS)}):
+    with session_settings(events.sparkSession, {"spark.sql.shuffle.partitions": str(state_partitions)}):
         return start_batches(origin_freshness(events), checkpoint, write, every, "complete")

@@ -132,6 +132,8 @@ def _landing():
         ("some-partition/prod-app/2024-02-30/a.json.gz", "2024-01-31", good),
         ("some-partition/prod-app/2024-01-31", "2024-01-31", good),
         ("backup/some-partition/prod-app/2024-01-31/a.json.gz", "2024-01-31", good),
+        ("backup/A-Third-Place/why-not-a-fourth/_a.retry", "2024-01-31", good),
+        ("../a-third-place//é:", "2024-01-31", good),
     ]
     lines = [
         (file_id, position * (file_id * 60_000 + 1), text)

@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 from itertools import count
 from pathlib import Path
 from unittest import mock
+from urllib.parse import unquote
 
 import duckdb
 import pyarrow as pa
@@ -78,6 +79,13 @@ def data_files(table):
     return {path: path.stat().st_mtime_ns for path in Path(table.path).rglob("part-*")}
 
 
+def damage_other_partitions(table, hour, origin):
+    """Make every file unreadable but those of one partition, to show that a job opens no other."""
+    for path in data_files(table):
+        if f"={hour}/" not in unquote(str(path)) or f"={origin}/" not in str(path):
+            path.write_text("made-up damage")
+
+
 def totals(table):
     """The events that a rollup table counts in each hour."""
     found = Counter()

@@ -1,5 +1,6 @@
 """Running many partitions, and tidying their log. The bad lines are made up for the tests."""
 
+import os
 from dataclasses import replace
 from datetime import date
 
@@ -7,15 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhour.execution import local_frame
+from tallyhour.operators.grid import named, run_outcomes
 from tallyhour.operators.lines import with_partition_columns
 from tallyhour.operators.rollup import ROLLUP_COLUMNS
 from tallyhour.partitions import HourRange
 from tallyhour.period import Period
 from tallyhour.plans import backfill
-from tallyhour.plans.backfill import catch_up, refresh_stale, run_backfill
+from tallyhour.plans.backfill import catch_up, refresh_stale, run_backfill, run_schedule
 from tallyhour.plans.hourly import run_hour
-from tallyhour.plans.run_history import purge_canceled
-from tallyhour.schemas import RUN_STEP
+from tallyhour.plans.run_history import compact_log, purge_canceled
+from tallyhour.schemas import HOUR, RUN_STEP
 from tallyhour.sources import journal
 from tallyhour.sources.landing import Folder
 from tests.support import data_files, deliver, event, events_frame, line, rows_of, stopped_at, totals, utc
@@ -56,7 +58,7 @@ def test_a_backfill_equals_its_single_runs(two_days):
 
 
 def test_a_restart_does_only_the_unfinished_partitions(two_days):
-    with stopped_at(backfill, "load_partitions", call=2):
+    with stopped_at(backfill, "load_runs", call=2):
         run_backfill(two_days, days_per_pass=1)
     assert totals(two_days.rollups) == {TEN: 2}
     finished = data_files(two_days.rollups)
@@ -86,6 +88,53 @@ def test_a_folder_in_the_far_future_adds_only_its_own_day(two_days):
     assert len(rows_of(two_days.run_log.read(), "partition_key")) == 48
 
 
+def test_an_hour_that_has_not_ended_is_not_finished(deployment):
+    ahead = "2999-01-01 10:00:00"
+    for count in (1, 2):
+        deliver(deployment, f"{count}.json.gz", [line(ahead)], day="2999-01-01")
+        run_backfill(deployment, origins=["prod-app"])
+        assert totals(deployment.rollups) == {ahead: count}
+    assert set(rows_of(deployment.run_log.read().where("step_name = 'load'"), "status")) == {("PROVISIONAL",)}
+
+
+def test_a_catch_up_does_not_hide_a_failed_ingest_from_the_backfill(deployment):
+    deliver(deployment, "a.json.gz", [line(TEN), "{oops"])
+    run_hour(deployment, "2024-01-05-11:00", "prod-app")
+    catch_up(deployment, FIFTH)
+
+    deliver(deployment, "a.json.gz", [line(TEN), line(ELEVEN)])
+
+    assert run_backfill(deployment) == []
+    assert totals(deployment.rollups) == {TEN: 1, ELEVEN: 1}
+
+
+def test_a_cut_off_archive_fails_only_its_own_folder(two_days):
+    path = deliver(two_days, "cut.json.gz", [line(TEN, who) for who in range(5000)])
+    path.write_bytes(path.read_bytes()[:-100])
+
+    assert run_backfill(two_days, origins=["prod-app"]) == [Folder("prod-app", date(2024, 1, 5))]
+    assert totals(two_days.rollups) == {NEXT_DAY: 1}
+
+
+def test_the_schedule_runs_each_ended_hour_once_with_the_files_that_were_there(deployment):
+    deployment, first_key = replace(deployment, origins=["prod-app"]), "2024-01-05-10:00"
+    arrivals = {"11:15": [line(TEN)], "11:15:01": [line(TEN), line(ELEVEN)], "12:30": ["{oops"]}
+    for number, (time, lines) in enumerate(arrivals.items()):
+        os.utime(deliver(deployment, f"{number}.json.gz", lines), (0, utc(f"2024-01-05 {time}").timestamp()))
+
+    for time in ("10:15", "11:15"):
+        run_schedule(deployment, utc(f"2024-01-05 {time}"), first_key)
+    with stopped_at(backfill, "load_runs"):
+        run_schedule(deployment, utc("2024-01-05 12:15"), first_key)
+    failures = [run_schedule(deployment, utc(f"2024-01-05 {time}"), first_key) for time in ("12:20", "13:00", "13:59")]
+
+    assert failures == [[], [Folder("prod-app", date(2024, 1, 5))], []]
+    assert totals(deployment.rollups) == {TEN: 1, ELEVEN: 1}
+    assert rows_of(deployment.lake.read(), HOUR) == {(TEN,): 2, (ELEVEN,): 1}
+    outcomes = sorted(rows_of(named(run_outcomes(deployment.run_log.read())), HOUR, "outcome"))
+    assert [outcome for _, outcome in outcomes] == ["skipped", "loaded", "loaded", "failed"]
+
+
 def test_catching_up_and_refreshing_each_take_their_own_partitions(spark, deployment):
     events = [event(TEN), event(TEN, received="2024-01-05 11:15:01"), event(ELEVEN), event(NEXT_DAY)]
     deployment.lake.overwrite(with_partition_columns(events_frame(spark, events)))
@@ -112,3 +161,7 @@ def test_a_purge_takes_out_canceled_runs_that_loaded_nothing(deployment):
         purge_canceled(log, dry_run=False)
     log_steps(deployment, (4, "ingest", "SUCCESS"))
     assert rows_of(log.read(), "run_id") == {(2,): 1, (3,): 2, (4,): 1}
+
+    compact_log(log)
+    assert rows_of(log.read(), "run_id") == {(2,): 1, (3,): 2, (4,): 1}
+    assert len(data_files(log.table)) == 1

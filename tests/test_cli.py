@@ -52,6 +52,16 @@ def test_an_appended_lake_is_kept_up(deployment, run):
     assert totals(deployment.rollups) == {TEN: 5}
 
 
+def test_listed_files_are_scheduled_erased_and_retired(deployment, run):
+    deliver(deployment, "a.json.gz", [line(TEN), line(TEN, who=2)])
+    deliver(deployment, "a.json.gz", [line(ELEVEN)], origin="PROD-APP")
+    assert run("schedule", "--first-key", "2024-01-05-11:00", "--origins", "prod-app") == 0
+    assert run("ingest-files", "--origin", "prod-app", "some-partition/PROD-APP/2024-01-05/a.json.gz") == 0
+    assert run("erase", "2") == run("retire", "--before", "2024-01-06") == run("compact-log") == 0
+    assert totals(deployment.rollups) == {TEN: 1, ELEVEN: 1}
+    assert not data_files(deployment.lake)
+
+
 def test_a_rebuild_drops_other_origins_only_when_told_to(spark, deployment, run):
     deployment.rollups.overwrite(rollups_frame(spark, [rollup_row(ELEVEN, event_origin="something-else")]))
     deliver(deployment, "a.json.gz", [line(TEN)])

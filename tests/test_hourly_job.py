@@ -1,17 +1,24 @@
 """The scheduled job, on real gzipped files. The cut-off lines are made up for the tests."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 from functools import partial
 
 import pytest
 
+from tallyhour.deployment import ROLLUP_TABLE
 from tallyhour.execution import run_together
 from tallyhour.plans import hourly
 from tallyhour.plans.hourly import run_hour
+from tallyhour.plans.loading import load_stage
 from tallyhour.plans.staging import stage_partition
+from tallyhour.queries import sql_parts as sql
+from tallyhour.queries.extract import Extract
 from tallyhour.schemas import HOUR, ORIGIN, STAMP, WAREHOUSE_ROLLUP
 from tallyhour.sources.run_log import RunLog
-from tests.support import data_files, deliver, failing_at, line, rows_of, stopped_at, totals, utc
+from tallyhour.sources.stage import ROLLUP_FILES
+from tallyhour.sources.tables import BY_DAY, BY_PARTITION
+from tests.support import as_multiset, data_files, deliver, failing_at, line, rows_of, run_sql, stopped_at, totals, utc
 
 KEY, TEN = "2024-01-05-11:15", "2024-01-05 10:00:00"
 
@@ -52,7 +59,55 @@ def test_a_rerun_replaces_its_hour_and_a_stray_event_wipes_no_other(deployment):
     run_hour(deployment, "2024-01-07-00:00", "prod-app")
 
     assert totals(deployment.rollups) == {TEN: 3, "2024-01-06 23:00:00": 1}
-    assert rows_of(deployment.lake.read(), HOUR)[(TEN,)] == 3
+    assert rows_of(deployment.lake.read(), HOUR)[(TEN,)] == 4
+
+    run_hour(deployment, KEY, "prod-app")
+    assert totals(deployment.rollups)[TEN] == 3
+    assert rows_of(deployment.lake.read(), HOUR)[(TEN,)] == 4
+
+
+def test_an_extracts_folder_reaches_the_lake_whole_and_is_logged_with_its_files(spark, awkward_extract):
+    deployment = Extract(spark, awkward_extract).trial_with_bucket()
+    run_hour(deployment, "2024-02-01-00:00", "prod-app")
+
+    good = f"WITH {sql.LANDING} FROM good WHERE event_origin = 'prod-app' AND folder_day = '2024-01-31'"
+    expected = run_sql(awkward_extract, good).select(["object_key"])
+    assert rows_of(deployment.lake.read(), "object_key") == as_multiset(expected)
+    assert logged(deployment, "total_target_files")[0] == (2,)
+
+
+@pytest.mark.parametrize("layout", [BY_PARTITION, BY_DAY], ids=["by partition", "by day"])
+def test_a_rerun_clears_an_hour_that_has_lost_its_events(deployment, layout):
+    deployment = replace(deployment, rollup_layout=layout)
+    deliver(deployment, "a.json.gz", [line()])
+    run_hour(deployment, KEY, "prod-app")
+
+    deliver(deployment, "a.json.gz", [line("2024-01-05T09:30:00Z")])
+    run_hour(deployment, KEY, "prod-app")
+
+    assert totals(deployment.rollups) == totals(deployment.staged_rollups) == {}
+    assert rows_of(deployment.lake.read(), HOUR) == {("2024-01-05 09:00:00",): 1}
+
+
+def test_a_load_after_the_job_adds_nothing(deployment):
+    deliver(deployment, "a.json.gz", [line()])
+    run_hour(deployment, KEY, "prod-app")
+    assert totals(load_stage(deployment, deployment.stage, ROLLUP_FILES, ROLLUP_TABLE)) == {TEN: 1}
+    assert rows_of(deployment.load_history.read(), "status") == {("LOADED",): 1}
+
+
+def test_the_job_skips_a_staged_file_that_is_damaged_and_says_so(deployment, monkeypatch):
+    def stage_and_damage(*arguments, **keywords):
+        stage_partition(*arguments, **keywords)
+        for path in data_files(deployment.staged_rollups):
+            path.write_text("made-up damage")
+
+    deliver(deployment, "a.json.gz", [line()])
+    monkeypatch.setattr(hourly, "stage_partition", stage_and_damage)
+    run_hour(deployment, KEY, "prod-app")
+
+    assert logged(deployment, "step_name", "status")[-1] == ("load", "FAILURE")
+    assert rows_of(deployment.load_history.read(), "status", "outcome") == {("LOAD_FAILED", "unreadable"): 1}
 
 
 def test_no_files_skip_the_run(deployment):

@@ -2,12 +2,14 @@
 
 import json
 import os
+from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from tallyhour.execution import session_settings
-from tallyhour.plans.ingest import append_deliveries, ingest_folders, ingest_landing
+from tallyhour.plans.ingest import append_deliveries, ingest_files, ingest_folders, ingest_landing
 from tallyhour.schemas import HOUR, IDENTIFIER, ORIGIN
 from tallyhour.sources import journal, landing
 from tallyhour.sources.landing import Folder
@@ -54,13 +56,99 @@ def test_an_empty_bucket_is_a_logged_skip(deployment):
     assert append_deliveries(deployment) == 0
 
 
-def test_a_cut_off_archive_is_never_taken_in_part(deployment):
-    path = deliver(deployment, "a.json.gz", [line(who=who) for who in range(5000)])
+def test_folders_give_the_same_lake_together_or_one_by_one_and_however_often(deployment):
+    folders = [Folder("prod-app", date(2024, 1, day)) for day in (5, 6)]
+    deliver(deployment, "a.json.gz", [line(who=1), line(None, who=1)])
+    gone = deliver(deployment, "gone.json.gz", [line(who=9), line(None, who=9), line("2030-01-01", who=9)])
+    deliver(deployment, "a.json.gz", [line(who=2), line(None, who=2)], day="2024-01-06")
+    for folder in reversed(folders):
+        ingest_folders(deployment, [folder])
+
+    gone.unlink()
+    deliver(deployment, "b.json.gz", [line(who=3)])
+    with stopped_at(journal, "_apply_step", call=4):
+        ingest_folders(deployment, folders[:1])
+    ingest_folders(deployment, folders[1:])
+
+    together = replace(deployment, root=deployment.path("together"))
+    ingest_landing(together)
+    assert rows_of(deployment.lake.read()) == rows_of(together.lake.read())
+    assert rows_of(together.lake.read(), IDENTIFIER) == {(1,): 2, (2,): 2, (3,): 1}
+
+
+def test_a_rerun_with_a_new_file_rewrites_nothing(deployment):
+    deliver(deployment, "a.json.gz", [line(who=1)])
+    ingest_landing(deployment)
+    before = data_files(deployment.lake)
+
+    deliver(deployment, "b.json.gz", [line(who=2)])
+    ingest_landing(deployment)
+
+    assert before.items() < data_files(deployment.lake).items()
+    assert rows_of(deployment.lake.read(), IDENTIFIER) == {(1,): 1, (2,): 1}
+
+
+def test_every_file_is_read_whatever_its_name(deployment):
+    names = ["a.json.gz", "_b.json.gz", ".c.json.gz", "d.json.gz.retry", "_e/f", "g 50%+[1].GZ", "plain.json.gz"]
+    paths = [deliver(deployment, name, [line(who=who)]) for who, name in enumerate(names)]
+    paths[-1].write_text(line(who=len(names) - 1))
+    paths[0].with_name("_SUCCESS").touch()
+
+    ingest_landing(deployment)
+
+    expected = {(f"some-partition/prod-app/2024-01-05/{name}", who): 1 for who, name in enumerate(names)}
+    assert rows_of(deployment.lake.read(), "object_key", IDENTIFIER) == expected
+    assert rows_of(deployment.run_log.read(), "status", "total_target_files") == {("SUCCESS", len(names) + 1): 1}
+
+
+def test_numbers_reach_the_lake_as_they_were_written(deployment):
+    payload = '{"price":12345678901234567.89,"huge":1e400,"zero":-0,"text":"1.50","list":[0.10,2E-7]}'
+    deliver(deployment, "a.json.gz", [f'{{"{IDENTIFIER}":2.50000000000000001,"event_type":1.50,"raw":{payload}}}'])
+    ingest_landing(deployment)
+    assert rows_of(deployment.lake.read(), IDENTIFIER, "event_type", "raw") == {(3, "1.50", payload): 1}
+
+
+@pytest.mark.parametrize("name", ["a 1.json.gz", "_a.retry"])
+def test_a_cut_off_archive_is_never_taken_in_part(deployment, name):
+    path = deliver(deployment, name, [line(who=who) for who in range(5000)])
     path.write_bytes(path.read_bytes()[:-100])
-    lenient = session_settings(deployment.spark, {"spark.sql.files.ignoreCorruptFiles": "true"})
-    with lenient, pytest.raises(Exception, match="FAILED_READ_FILE"):
-        ingest_landing(deployment)
+    with session_settings(deployment.spark, {"spark.sql.files.ignoreCorruptFiles": "true"}):
+        (delivery,) = ingest_landing(deployment)
+    assert (delivery.status, delivery.unreadable_file) == ("FAILURE", delivery.folder.prefix + name)
+    assert deployment.lake.is_empty()
+
+
+def test_a_list_is_ingested_once_and_no_file_beside_it_is_opened(deployment):
+    paths = deliver(deployment, "a", [line(who=1)]), deliver(deployment, "_b", [line(who=2)], origin="Prod-App")
+    keys = [str(path.relative_to(deployment.landing_root)) for path in paths]
+    paths[1].with_name("cut.json.gz").write_bytes(paths[1].read_bytes()[:-5])
+
+    for _ in range(2):
+        assert ingest_files(deployment, keys + keys, "prod-app").status == "SUCCESS"
+    ingest_landing(deployment)
+    ingest_files(deployment, keys[:1], "something-else")
+
+    assert rows_of(deployment.lake.read(), ORIGIN, IDENTIFIER) == {
+        ("prod-app", 1): 1,
+        ("prod-app", 2): 1,
+        ("something-else", 1): 1,
+    }
+
+
+def test_a_list_with_a_bad_line_is_rejected_and_an_empty_one_skipped(deployment):
+    paths = deliver(deployment, "a", [line()]), deliver(deployment, "b", ["{oops"]), deliver(deployment, "c", [])
+    ingest_files(deployment, [str(path.relative_to(deployment.landing_root)) for path in paths], "prod-app")
+    ingest_files(deployment, [], "prod-app")
+
     assert deployment.lake.is_empty()
+    assert rows_of(deployment.run_log.read(), "status", "total_target_files") == {("FAILURE", 3): 1, ("SKIPPED", 0): 1}
+
+
+@pytest.mark.parametrize(("key", "error"), [("../outside", ValueError), ("absent", FileNotFoundError)])
+def test_a_list_must_name_objects_of_the_bucket(deployment, key, error):
+    Path(deployment.landing_root).mkdir(parents=True)
+    with pytest.raises(error):
+        ingest_files(deployment, [key], "prod-app")
 
 
 def test_the_lines_of_a_large_file_are_parsed_by_several_tasks(deployment, monkeypatch):

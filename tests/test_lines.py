@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhour.execution import local_frame, session_settings
-from tallyhour.functions.json_shapes import name_and_type, top_level_fields, top_level_shape
+from tallyhour.functions.json_shapes import VARIANT_SETTINGS, object_fields
 from tallyhour.operators.lines import parse_lines
 from tallyhour.schemas import IDENTIFIER, RAW_LINE
 from tests.support import evaluate, line, utc
@@ -31,6 +31,7 @@ def outcomes(spark, field, values):
 def test_ids_are_rounded_half_to_even_and_must_fit_32_bits(spark, ansi):
     expected = {"0.5": 0, "1.5": 2, "2.5": 2, "-1.5": -2, "2.0": 2, '"12"': 12, '"2.5"': 2, "1e3": 1000, "1e-99": 0}
     expected |= {"true": 1, '"false"': 0, "null": None, "-0": 0, "2147483647.4": 2**31 - 1, "-2147483648.5": -(2**31)}
+    expected |= {"2.50000000000000001": 3, f"2.5{'0' * 40}1": 3, f'"3.4{"9" * 40}"': 3, f"2.5{'0' * 40}": 2}
     refused = ["3000000000", "2147483647.5", "1e99", '"x"', '""', '" 1"', '"+1"', '"01"', '"TRUE"', "[3]", '{"a":1}']
     expected |= dict.fromkeys([*refused, '"1\\n"', '"\\u0661"'], "bad_identifier")
     with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
@@ -54,6 +55,7 @@ def test_times_honour_their_offset_and_are_utc_without_one(spark):
 
 def test_text_fields_take_other_values_as_their_json(spark):
     expected = {"12": "12", "true": "true", '""': "", '" A\\u00e9\\n"': " Aé\n", "[1,2]": "[1,2]", "null": None}
+    expected |= {number: number for number in ["1.50", "-0", "1e400", "1E+2", "9" * 1200, '[1.0,{"a":-0.0},"2.0"]']}
     assert outcomes(spark, "event_type", expected) == expected
 
 
@@ -147,10 +149,17 @@ def test_damaged_lines_are_read_as_the_standard_library_reads_them(spark, damage
         assert found == plain_parse(row["line_text"]), row["line_text"]
 
 
-def test_shapes_list_the_fields_of_strict_objects_only(spark, damaged_lines):
-    def field_names(text):
-        return F.transform(top_level_fields(top_level_shape(text)), lambda field: name_and_type(field)[0])
+def test_payloads_of_damaged_lines_keep_their_exact_values(spark, damaged_lines):
+    for row in parse(spark, damaged_lines):
+        payload = row["verdict"] == "good" and strict_object(row["line_text"]).get("raw")
+        if isinstance(payload, (dict, list)):
+            assert json.loads(row["raw"], parse_int=Decimal, parse_float=Decimal) == payload, row["line_text"]
+
 
-    for text, names in zip(damaged_lines, evaluate(spark, field_names, damaged_lines)):
+def test_only_strict_objects_have_fields(spark, damaged_lines):
+    texts = [*damaged_lines, '{"twice": 1, "twice": "2"}']
+    with session_settings(spark, VARIANT_SETTINGS):
+        found = evaluate(spark, lambda text: F.sort_array(object_fields(text).key), texts)
+    for text, names in zip(texts, found):
         document = strict_object(text)
         assert names == (None if document is None else sorted(document)), text

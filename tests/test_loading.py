@@ -7,7 +7,6 @@ import pyarrow as pa
 import pytest
 
 from tallyhour.deployment import EVENTS_TABLE, ROLLUP_TABLE
-from tallyhour.plans import loading
 from tallyhour.plans.loading import load_partitions, load_stage
 from tallyhour.schemas import HOUR, IDENTIFIER, ORIGIN, PARTITIONED_EVENT, WAREHOUSE_ROLLUP
 from tallyhour.sources import journal
@@ -69,14 +68,14 @@ def test_a_file_is_loaded_once_per_table_and_again_only_if_rewritten(deployment)
 
 
 def test_a_file_that_breaks_after_its_check_fails_the_load(deployment, monkeypatch):
-    path, table_rows = stage_rollup(deployment, "a", [rollup_row()]), loading.table_rows
+    path, append = stage_rollup(deployment, "a", [rollup_row()]), journal.Change.append
 
-    def break_then_read(*arguments):
+    def break_then_write(*arguments):
         path.write_text("no Parquet any more")
-        return table_rows(*arguments)
+        append(*arguments)
 
-    monkeypatch.setattr(loading, "table_rows", break_then_read)
-    with pytest.raises(Exception, match="could not be read a second time"):
+    monkeypatch.setattr(journal.Change, "append", break_then_write)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
         load(deployment)
     assert deployment.rollups.is_empty() and deployment.load_history.is_empty()
 
@@ -91,11 +90,30 @@ def test_events_are_loaded_from_typed_and_from_text_columns(deployment):
 
     assert table.schema == PARTITIONED_EVENT
     assert rows_of(table, IDENTIFIER, "occurred_at", "raw") == {
-        (2, at, '{"ms": 5}'): 1,
+        (2, at, '{"ms":5}'): 1,
         (1, utc("2024-01-05"), None): 1,
     }
 
 
+@pytest.mark.parametrize("options", [{}, {"use_deprecated_int96_timestamps": True}], ids=["int64", "int96"])
+def test_times_of_any_unit_are_read_as_utc(deployment, options):
+    at = utc("2024-01-05 10:30:00.250")
+    for unit in ("ms", "us", "ns"):
+        times = {"occurred_at": at, HOUR: utc(TEN)}
+        table = pa.table({name: pa.array([time], pa.timestamp(unit)) for name, time in times.items()})
+        stage_file(deployment, f"events/raw/{unit}.parquet", table, **options)
+
+    table = load_stage(deployment, deployment.stage, EVENT_FILES, EVENTS_TABLE).read()
+
+    assert rows_of(table, "occurred_at", HOUR) == {(at, TEN): 3}
+
+
+def test_hidden_names_are_loaded_but_not_the_files_of_an_uncommitted_write(deployment):
+    for count, name in enumerate(["_a", ".b/c", "_temporary/0/d", ".spark-staging-1/e"]):
+        stage_rollup(deployment, name, [rollup_row(TEN, 10**count)])
+    assert totals(load(deployment)) == {TEN: 11}
+
+
 def test_a_table_name_is_never_a_path(deployment):
     with pytest.raises(ValueError, match="not a table name"):
         load(deployment, "../lake")

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date
+from unittest import mock
 
 import pytest
 
@@ -22,6 +23,7 @@ from tallyhour.sources import journal
 from tallyhour.sources.folders import Location
 from tests.support import (
     as_multiset,
+    damage_other_partitions,
     data_files,
     deliver,
     event,
@@ -76,10 +78,16 @@ def test_an_upsert_goes_by_grain_and_stamps_only_what_changes(spark, deployment)
     merged = deployment.rollups.read().collect()
     assert {row.another_id for row in merged if row[STAMP] != OLD_STAMP} == {None, "4"}
 
-    with stopped_at(journal, "_apply_step"):
-        upsert(deployment, events)
+    files = data_files(deployment.rollups)
     assert set(rows_of(upsert(deployment, events), "merge_action")) == {("unchanged",), ("kept",)}
-    assert Counter(deployment.rollups.read().collect()) == Counter(merged)
+    assert data_files(deployment.rollups) == files
+
+    with stopped_at(journal, "_apply_step", call=2):
+        upsert(deployment, events.union(events))
+    assert set(rows_of(upsert(deployment, events.union(events)), "merge_action")) == {("unchanged",), ("kept",)}
+    assert rows_of(deployment.rollups.read(), "another_id", "event_count") == Counter(
+        [("1", 2), (None, 4), ("3", 1), ("4", 2), ("7", 1)]
+    )
 
 
 def test_a_batch_is_merged_once_and_into_its_own_partitions(spark, deployment):
@@ -96,6 +104,18 @@ def test_a_batch_is_merged_once_and_into_its_own_partitions(spark, deployment):
     assert len(before.items() & data_files(table).items()) == 1
 
 
+def test_a_late_event_reads_one_partition_and_writes_it_once(spark, deployment):
+    table = deployment.rollups
+    merge_batch(table, "first", events_frame(spark, [event(TEN), event(ELEVEN), event(TEN, event_origin="x")]))
+    damage_other_partitions(table, TEN, "prod-app")
+
+    with mock.patch.object(journal, "write_folders", wraps=journal.write_folders) as write:
+        merge_batch(table, "late", events_frame(spark, [event(TEN)]))
+
+    assert write.call_count == 1
+    assert rows_of(table.read_folder(TEN[:10], TEN, "prod-app"), "event_count") == {(2,): 1}
+
+
 def test_a_rebuild_accounts_for_every_line(spark, deployment):
     deployment.rollups.overwrite(rollups_frame(spark, [rollup_row(NOON, 99)]))
     deliver(deployment, "a.json.gz", [line(TEN), line(None), " ", "{oops\t"])
@@ -142,8 +162,8 @@ def test_compaction_can_leave_earlier_days_alone(fragmented_lake):
 
 
 def test_compaction_drops_nothing_if_its_copy_is_short(fragmented_lake, monkeypatch):
-    before, save = data_files(fragmented_lake), journal.Change.save
-    monkeypatch.setattr(journal.Change, "save", lambda change, rows: save(change, rows.limit(5)))
+    before, swap = data_files(fragmented_lake), journal.Change.swap_folders
+    monkeypatch.setattr(journal.Change, "swap_folders", lambda change, table, rows: swap(change, table, rows.limit(5)))
     with pytest.raises(RuntimeError, match="nothing was dropped"):
         compact(fragmented_lake)
     assert data_files(fragmented_lake) == before

@@ -4,8 +4,9 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tallyhour.execution import balanced_tasks, materialize, scratch_folder
+from tallyhour.execution import balanced_tasks, materialize, scratch_folder, session_settings
 from tallyhour.operators.lines import with_partition_columns
 from tallyhour.partitions import HourRange
 from tallyhour.period import Period
@@ -27,6 +28,19 @@ def plan_of(spark, small_extract, explain):
     return lambda name: explain(QUERIES[name](spark, small_extract))
 
 
+@pytest.fixture
+def written_plans(explain, monkeypatch):
+    """The plans of all Parquet writes of a test."""
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **keywords):
+        plans.append(explain(writer._df))
+        parquet(writer, *arguments, **keywords)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return plans
+
+
 def operators(plan):
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
@@ -56,6 +70,33 @@ def test_json_is_parsed_once_per_row_and_not_in_python(plan_of, name):
     assert plan.count("from_json(") == 1 and "Python" not in plan
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "raw_field_drift",
+        "payload_key_profile",
+        "shred_payloads",
+        "stage_and_load_rollups",
+        "rebuild_rollups_with_quarantine",
+    ],
+)
+def test_no_row_passes_through_python_or_a_cache(spark, awkward_extract, written_plans, name):
+    QUERIES[name](spark, awkward_extract)
+    assert written_plans and not re.search("Python|Arrow|InMemory", " ".join(operators("".join(written_plans))))
+
+
+def test_quarantine_parses_once_even_without_a_broadcast(spark, awkward_extract, written_plans):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        QUERIES["quarantine_bad_lines"](spark, awkward_extract)
+    assert "".join(written_plans).count("from_json(") == 1
+
+
+def test_the_ingest_parses_and_writes_events_in_one_job(spark, awkward_extract, written_plans):
+    QUERIES["ingest_partitioned_events"](spark, awkward_extract)
+    (plan,) = [plan for plan in written_plans if "occurred_at#" in plan]
+    assert "from_json(" in plan and "InMemoryRelation" not in plan
+
+
 def test_the_top_ten_are_cut_before_they_are_shuffled(plan_of):
     assert operators(plan_of("top_identifiers_daily")).count("WindowGroupLimit") == 2
 

@@ -1,6 +1,7 @@
 """Each query gives the rows, names and types of its SQL version."""
 
 import json
+from decimal import Decimal
 
 import pyarrow as pa
 import pytest
@@ -10,11 +11,12 @@ from tests.support import as_multiset, run_sql
 
 
 def with_plain_payloads(table):
-    """The ingest may space and spell a payload as it likes, so payloads are compared as JSON values."""
+    """The ingest may space and spell a payload as it likes, so payloads are compared as exact JSON values."""
 
     def plain(text):
         try:
-            return json.dumps(json.loads(text, parse_int=float))
+            value = json.loads(text, parse_int=Decimal, parse_float=Decimal)
+            return json.dumps(value, default=Decimal.as_integer_ratio)
         except (TypeError, ValueError):
             return text
 

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from tallyhour.plans.shredding import SHARED_TABLE, payload_catalog, read_payload_table, shred
+from tallyhour.plans.shredding import payload_catalog, read_payload_table, shred
 from tallyhour.queries.extract import Extract
 from tallyhour.queries.upkeep import shred_payloads
 from tallyhour.schemas import IDENTIFIER, RECEIVED_EVENT
@@ -79,14 +79,16 @@ def test_any_name_gets_a_column_of_its_own(spark, deployment):
     assert {entry.field_name: row[entry.column_name] for entry in catalog} == payload
 
 
-def test_types_and_fields_beyond_the_limits_lose_nothing(spark, deployment):
-    limits = {"max_tables": 1, "max_fields": 1}
-    shred(deployment, "1", batch(spark, ['{"z":1}']), **limits)
-    clicks, views = batch(spark, ['{"a":2}'] * 2, first=1), batch(spark, ['{"b":3}'] * 5, "view")
-    shred(deployment, "2", clicks.union(views), **limits)
+def test_hundreds_of_types_each_get_a_table(spark, deployment):
+    shred(deployment, "1", events_frame(spark, [event(event_type=f"t{n}", raw=f'{{"n":{n}}}') for n in range(501)]))
+    assert len(rows_of(payload_catalog(deployment).read(), "table_name")) == 501
+    assert stored(deployment, "t500") == [{"n": 500}]
 
-    assert stored(deployment) == [{"z": 1}, {"raw": '{"a":2}'}, {"raw": '{"a":2}'}]
-    assert stored(deployment, SHARED_TABLE) == [{"b": 3}] * 5
+
+def test_wide_and_deep_payloads_are_typed_throughout(spark, deployment):
+    payload = {f"f{n}": n for n in range(201)} | json.loads('{"a":' * 10 + "[1]" + "}" * 10)
+    shred(deployment, "1", batch(spark, [json.dumps(payload)]))
+    assert stored(deployment) == [payload]
 
 
 def test_every_event_lands_in_the_table_of_its_type(spark, deployment, awkward_extract):

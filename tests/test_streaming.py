@@ -12,6 +12,7 @@ from tallyhour.sources.tables import Table
 from tallyhour.streaming import jobs
 from tallyhour.streaming.batches import start_batches
 from tests.support import (
+    damage_other_partitions,
     data_files,
     deliver,
     event,
@@ -110,7 +111,7 @@ def test_the_status_table_counts_a_repeated_batch_once(deployment, send):
 
 def test_staged_files_are_loaded_as_they_appear(deployment):
     def start():
-        return jobs.start_load(deployment, deployment.stage, deployment.stage.stream())
+        return jobs.watch_stage(deployment)
 
     stage_file(deployment, "aggregates/rollups/a.parquet", [rollup_row(TEN, 1), rollup_row(TEN, 2)])
     break_and_restart(start, journal, "_apply_step", call=2)
@@ -123,6 +124,33 @@ def test_staged_files_are_loaded_as_they_appear(deployment):
     assert rows_of(deployment.load_history.read(), "status") == {("LOADED",): 2, ("LOAD_FAILED",): 1}
 
 
+def test_a_skipped_file_is_loaded_once_after_it_was_repaired_in_place(deployment):
+    for count in ("x", 4):
+        stage_file(deployment, "aggregates/rollups/a.parquet", [rollup_row(TEN, count)])
+        for _ in range(2):
+            jobs.watch_stage(deployment).awaitTermination()
+
+    assert totals(deployment.rollups) == {TEN: 4}
+    assert rows_of(deployment.load_history.read(), "status") == {("LOADED",): 1, ("LOAD_FAILED",): 1}
+
+
+def test_a_watched_bucket_gives_each_file_once_whatever_its_name(deployment):
+    for who, name in enumerate(["_a.json.gz", "b.retry"]):
+        deliver(deployment, name, [line(who=who)])
+        jobs.watch_bucket(deployment).awaitTermination()
+    assert rows_of(deployment.lake.read(), IDENTIFIER) == {(0,): 1, (1,): 1}
+
+
+def test_a_late_event_is_compared_with_its_own_partition_only(deployment, send):
+    table = jobs.unique_events(deployment)
+    jobs.start_dedup(deployment, send(event(TEN), event(ELEVEN), event(TEN, event_origin="x"))).awaitTermination()
+    damage_other_partitions(table, TEN, "prod-app")
+
+    jobs.start_dedup(deployment, send(event(TEN), event(TEN, who=2))).awaitTermination()
+
+    assert rows_of(table.read_folder(TEN[:10], TEN, "prod-app"), IDENTIFIER) == {(1,): 1, (2,): 1}
+
+
 def test_an_extract_is_streamed_whole_in_several_batches(spark, small_extract, tmp_path):
     extract, sizes = Extract(spark, small_extract), {}
 

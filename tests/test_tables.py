@@ -1,5 +1,6 @@
 """Partitioned tables and the journal through which they change."""
 
+import threading
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
@@ -62,6 +63,29 @@ def test_touched_and_untouched_folders_make_up_the_table(spark, deployment, monk
 
     assert rows_of(table.read_touched(batch), "event_count") == Counter([(1,), (4,)])
     assert rows_of(table.read_untouched(batch), "event_count") == Counter([(2,), (3,), (5,)])
+    assert not [file for file in table.read_touched(batch).inputFiles() if NEXT_DAY[:10] in file]
+
+
+def test_files_are_moved_several_at_a_time(spark, deployment, monkeypatch):
+    both_moving, rename = threading.Barrier(2, timeout=30), Location.rename
+
+    def rename_together(source, target):
+        if "target_date" in source.name:
+            both_moving.wait()
+        rename(source, target)
+
+    monkeypatch.setattr(Location, "rename", rename_together)
+    with changing(deployment.rollups) as change:
+        change.append(deployment.rollups, counts(spark, {TEN: 1, NEXT_DAY: 2}))
+    assert totals(deployment.rollups) == {TEN: 1, NEXT_DAY: 2}
+
+
+def test_a_job_of_one_origin_leaves_the_open_change_of_another_alone(spark, deployment):
+    table = deployment.rollups
+    with stopped_at(journal, "_apply_step"), changing(table, origins=["prod-app"]) as change:
+        change.append(table, counts(spark, {TEN: 1}))
+    assert totals(recover(table, ["something-else"])) == {}
+    assert totals(recover(table, ["something-else", "prod-app"])) == {TEN: 1}
 
 
 def test_a_table_refuses_to_be_opened_with_another_definition(deployment):
@@ -88,19 +112,25 @@ def test_a_registered_table_is_current_in_sql(spark, deployment):
     [
         pytest.param(Location, "create_text", 1, id="before the manifest"),
         pytest.param(journal, "_apply_step", 1, id="after the manifest"),
-        pytest.param(journal, "_apply_step", 2, id="between two tables"),
-        pytest.param(Location, "rename", 2, id="amid the moves of an append"),
-        pytest.param(Location, "create_text", 2, id="before the change is marked as applied"),
-        pytest.param(Location, "rename", 3, id="before the manifest is closed"),
+        pytest.param(Location, "create_text", 2, id="after the old rows have gone"),
+        pytest.param(journal, "_apply_step", 2, id="between two steps"),
+        pytest.param(Location, "rename", 2, id="amid the moves"),
+        pytest.param(Location, "rename", 3, id="later amid the moves, or before the manifest is closed"),
+        pytest.param(Location, "create_text", 3, id="before the change is marked as applied"),
     ],
 )
-def test_a_change_takes_effect_once_wherever_it_is_stopped(spark, deployment, owner, function, call):
+@pytest.mark.parametrize("keeps_old_files", [True, False], ids=["swap", "rewrite"])
+def test_a_change_takes_effect_once_wherever_it_is_stopped(spark, deployment, keeps_old_files, owner, function, call):
     table, side = deployment.rollups, deployment.table("side", WAREHOUSE_ROLLUP, tables.BY_DAY)
     table.overwrite(counts(spark, {TEN: 1, ELEVEN: 5}))
 
     def double_ten(change):
         stored = table.read_folder("2024-01-05", TEN)
-        change.replace_folders(table, stored.withColumn("event_count", stored.event_count * 2))
+        doubled = stored.withColumn("event_count", stored.event_count * 2)
+        if keeps_old_files:
+            change.swap_folders(table, doubled)
+        else:
+            change.rewrite_folders(table, doubled, doubled)
         change.append(side, counts(spark, {TEN: 1, NEXT_DAY: 1}))
 
     with stopped_at(owner, function, call):
@@ -127,7 +157,7 @@ def test_a_reader_passes_an_open_append_and_refuses_an_open_rewrite(spark, deplo
     assert totals(recover(table)) == {TEN: 1}
 
     with stopped_at(journal, "_apply_step"), changing(table) as change:
-        change.replace_folders(table, counts(spark, {TEN: 2}))
+        change.swap_folders(table, counts(spark, {TEN: 2}))
     with pytest.raises(RuntimeError, match="being rewritten"):
         settled(table)
     assert totals(settled(recover(table))) == {TEN: 2}
