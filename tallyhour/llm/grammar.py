@@ -12,8 +12,6 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 from tallyhour.llm.arrays import bounds_of, mix, ranges
 
@@ -108,25 +106,47 @@ def compress(ids: np.ndarray, min_gain: float = 0.02) -> Grammar:
 
 def _replace_pairs(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
     """One pass: the shorter sequence, and the pairs that the new symbols from `symbols` on stand for."""
-    key_type = np.min_scalar_type(max(symbols * symbols, 1 << 16))
+    key_type = np.uint32 if symbols <= 1 << 16 else np.uint64
     keys = sequence[:-1].astype(key_type) * symbols + sequence[1:].astype(key_type)
-    encoded = pc.dictionary_encode(pa.array(keys))
-    pairs, pair_at = encoded.dictionary.to_numpy().astype(np.int64), encoded.indices.to_numpy().astype(np.intp)
+    pairs = _frequent(keys)
+    ranks = _ranks(keys, pairs)
+    places = np.flatnonzero(_non_overlapping(ranks))
 
-    counts = np.bincount(pair_at)
-    frequent = np.flatnonzero(counts >= MIN_USES)
-    ranks = np.zeros(len(pairs), np.int32)
-    # Ties are broken by a hash. In order of appearance, ranks would rise along a repeated passage and peak only once.
-    ranks[frequent[np.lexsort((mix(pairs[frequent]), counts[frequent]))]] = np.arange(1, len(frequent) + 1)
-    places = np.flatnonzero(_non_overlapping(ranks.take(pair_at)))
-
-    chosen = pair_at[places]
+    chosen = ranks[places] - 1
     pays = np.bincount(chosen, minlength=len(pairs)) >= MIN_USES
     replacements = np.where(pays, symbols - 1 + np.cumsum(pays, dtype=np.int32), -1).take(chosen)
     places, replacements = places[replacements >= 0], replacements[replacements >= 0]
     sequence[places] = replacements
     sequence[places + 1] = -1
-    return sequence.take(np.flatnonzero(sequence >= 0)), np.stack(np.divmod(pairs[pays], symbols), axis=1)
+    new_rules = np.stack(np.divmod(pairs[pays].astype(np.int64), symbols), axis=1)
+    return sequence.take(np.flatnonzero(sequence >= 0)), new_rules
+
+
+def _frequent(keys: np.ndarray) -> np.ndarray:
+    """The keys that occur often enough for a rule, the most frequent last.
+
+    Ties are broken by a hash. In any order that follows the text, ranks would rise along a repeated
+    passage and peak only once.
+    """
+    ordered, gap = np.sort(keys), MIN_USES - 1
+    pairs, surplus = np.unique(ordered[gap:][ordered[gap:] == ordered[:-gap]], return_counts=True)
+    return pairs[np.lexsort((mix(pairs), surplus))]
+
+
+def _ranks(keys: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """For each key its place among `pairs`, from 1, or else 0.
+
+    They are looked up in a sparse hash table. Of two pairs in one slot, the rarer waits for the next pass.
+    """
+    key_bits, table_bits = 8 * keys.itemsize, len(pairs).bit_length() + 4
+
+    def slots(values: np.ndarray) -> np.ndarray:
+        return values * (0x9E3779B97F4A7C15 >> 64 - key_bits) >> key_bits - table_bits
+
+    table = np.zeros(1 << table_bits, np.min_scalar_type(len(pairs)))
+    np.maximum.at(table, slots(pairs), np.arange(1, len(pairs) + 1, dtype=table.dtype))
+    ranks = table.take(slots(keys))
+    return ranks * (np.insert(pairs, 0, 0).take(ranks) == keys)
 
 
 def _non_overlapping(ranks: np.ndarray) -> np.ndarray:
