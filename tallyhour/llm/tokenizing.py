@@ -4,13 +4,14 @@ import json
 import os
 import re
 import string
+from collections.abc import Sequence
 from functools import lru_cache
-from itertools import batched, chain
+from itertools import batched, chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from tallyhour.llm.arrays import bounds_of, ranges
 from tallyhour.llm.characters import Ragged
@@ -30,21 +31,19 @@ _WORD_SPLITTERS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
+_WORD_END = "</w>"
 
 # Normalizing leaves these letters as they are, and each has one lower-case letter.
 _LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 
-# About 100 MB. The frequent words are among the first that a process meets.
-_REMEMBERED_WORDS = 600_000
-_TEXTS_PER_CALL = 256
+# About 60 MB. The frequent words are among the first that a process meets.
+_REMEMBERED_WORDS = 340_000
+_TEXTS_PER_CALL = 64
+_WORDS_PER_TEXT = 100
 
 
 class Encoder:
-    """Gives exactly the tokenizer's ids, without special tokens, truncation or padding.
-
-    Where the tokenizer's definition shows that it treats each word by itself, a word is tokenized
-    once and remembered, which is several times quicker.
-    """
+    """Gives exactly a tokenizer's ids, without special tokens, truncation or padding."""
 
     def __init__(self, definition: str) -> None:
         # Spark already gives every core a task.
@@ -52,13 +51,31 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _treats_words_alone(json.loads(definition))
-        self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each of some strings, none of them null."""
-        if not self._by_word:
-            return self._tokenize(texts.to_pylist())
+        return _tokenized(self._tokenizer, texts.to_pylist())
+
+
+class WordEncoder(Encoder):
+    """The same ids several times quicker, for a tokenizer that treats each word by itself and marks its end.
+
+    A word is tokenized once and remembered.
+    """
+
+    def __init__(self, definition: str) -> None:
+        super().__init__(definition)
+        self._known: dict[str, bytes] = {}
+
+        # Lower-case Latin words need neither normalizing nor the splitting pattern, which take most of the time.
+        model, as_bytes = self._tokenizer.model, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._for_plain_words = Tokenizer(model)
+        self._for_plain_words.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), as_bytes])
+        tokens = self._for_plain_words.get_vocab()
+        self._ends_word = np.zeros(max(tokens.values()) + 1, bool)
+        self._ends_word[[number for token, number in tokens.items() if token.endswith(_WORD_END)]] = True
+
+    def encode(self, texts: pa.Array) -> Ragged:
         split = pc.ascii_split_whitespace(texts)
         words = pc.dictionary_encode(split.flatten())
         pieces = pc.dictionary_encode(pa.concat_arrays(_stems_and_endings(words.dictionary)))
@@ -66,34 +83,46 @@ class Encoder:
         ids, bounds = _chosen(Ragged(of_pieces.values, of_pieces.bounds[::2]), words.indices.to_numpy())
         return Ragged(ids, bounds[split.offsets.to_numpy()])
 
-    def _tokenize(self, texts: list[str]) -> Ragged:
-        calls = batched(texts, _TEXTS_PER_CALL)
-        ids = [each.ids for some in calls for each in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        return Ragged(np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of(_lengths(ids)))
-
     def _remembered(self, distinct: pa.Array) -> Ragged:
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, words))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        ids, bounds = self._tokenize([words[index] for index in missing])
-        packed, bounds = ids.tobytes(), (bounds * ids.itemsize).tolist()
-        for index, start, stop in zip(missing, bounds, bounds[1:]):
-            found[index] = packed[start:stop]
-        self._known.update((words[index], found[index]) for index in missing[: _REMEMBERED_WORDS - len(self._known)])
-        return Ragged(np.frombuffer(b"".join(found), np.uint32), bounds_of(_lengths(found) // ids.itemsize))
+        words = distinct.to_numpy(zero_copy_only=False)
+        found = np.fromiter(map(self._known.get, words), object, len(words))
+        is_plain = pc.match_substring_regex(distinct, f"^[{_LATIN_LETTERS.lower()}]+$").to_numpy(zero_copy_only=False)
+        is_new = np.equal(found, None)
+        for chosen, tokenize in ((is_new & is_plain, self._plain), (is_new & ~is_plain, self._any)):
+            ids, bounds = tokenize(words[chosen].tolist())
+            packed = ids.tobytes()
+            found[chosen] = np.array([packed[start:stop] for start, stop in pairwise((bounds * 4).tolist())], object)
+        self._known.update(islice(zip(words[is_new], found[is_new]), _REMEMBERED_WORDS - len(self._known)))
+        return Ragged(np.frombuffer(b"".join(found), np.uint32), bounds_of(_lengths(found) // 4))
+
+    def _plain(self, words: list[str]) -> Ragged:
+        ids, _ = _tokenized(self._for_plain_words, [" ".join(some) for some in batched(words, _WORDS_PER_TEXT)])
+        return Ragged(ids, np.insert(np.flatnonzero(self._ends_word[ids]) + 1, 0, 0))
+
+    def _any(self, words: list[str]) -> Ragged:
+        return _tokenized(self._tokenizer, words)
 
 
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:
     """The process's encoder for a tokenizer's JSON definition, so that its tasks share what it remembers."""
-    return Encoder(definition)
+    return WordEncoder(definition) if _treats_words_alone(json.loads(definition)) else Encoder(definition)
+
+
+def _tokenized(tokenizer: Tokenizer, texts: list[str]) -> Ragged:
+    calls = batched(texts, _TEXTS_PER_CALL)
+    ids = [each.ids for some in calls for each in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+    return Ragged(np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of(_lengths(ids)))
 
 
 def _treats_words_alone(definition: dict) -> bool:
+    model = definition["model"]
     return (
         (definition["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
         and (definition["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITTERS
-        and not definition["model"].get("dropout")
+        and not model.get("dropout")
+        and model.get("end_of_word_suffix") == _WORD_END
+        and all(symbol + _WORD_END in model["vocab"] for symbol in pre_tokenizers.ByteLevel.alphabet())
         and all(re.fullmatch(r"<\|[a-z]+\|>", token["content"]) for token in definition["added_tokens"])
     )
 
@@ -110,5 +139,5 @@ def _chosen(pieces: Ragged, indices: np.ndarray) -> Ragged:
     return Ragged(pieces.values.take(ranges(pieces.bounds.take(indices), lengths)), bounds_of(lengths))
 
 
-def _lengths(items: list) -> np.ndarray:
+def _lengths(items: Sequence) -> np.ndarray:
     return np.fromiter(map(len, items), np.int64, len(items))

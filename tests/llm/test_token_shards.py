@@ -57,7 +57,8 @@ def test_a_grammar_may_have_more_symbols_than_fit_sixteen_bits():
 @pytest.mark.parametrize("name", [TOKENIZER_NAME, "byte_bpe_50k.json"])
 def test_the_encoder_gives_the_tokenizers_ids_for_unusual_text(tokenizer_dir, monkeypatch, name):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 500)
-    chance, encoder = random.Random(3), tokenizing.Encoder((tokenizer_dir / name).read_text(encoding="utf-8"))
+    chance, encoder = random.Random(3), tokenizing.encoder_for((tokenizer_dir / name).read_text(encoding="utf-8"))
+    assert isinstance(encoder, tokenizing.WordEncoder) == (name == TOKENIZER_NAME)
     parts = [*"aaeeSTJÉßÿİΣ中 \t\n\x0b\x1c\x85 .,!'<|>-_09̸́̌\x00", "'s", "'LL", "<|endoftext|>", "</w>"]
     for _ in range(3):
         texts = ["".join(chance.choices(parts + [" "] * 6, k=chance.randint(0, 30))) for _ in range(1500)]
