@@ -60,11 +60,11 @@ def run_outcomes(run_steps: DataFrame) -> DataFrame:
 
     Only an ingest that rejected its folder has failed for good. One that broke off has no file count.
     """
-    judged = (F.col("step_name") == "ingest") & F.col("total_target_files").isNotNull()
+    decided = (F.col("step_name") == "ingest") & F.col("total_target_files").isNotNull()
     outcome = (
         F.when(F.bool_or(succeeded("load")), "loaded")
-        .when(F.bool_or(judged & (F.col("status") == "FAILURE")), "failed")
-        .when(F.bool_or(judged & (F.col("status") == "SKIPPED")), "skipped")
+        .when(F.bool_or(decided & (F.col("status") == "FAILURE")), "failed")
+        .when(F.bool_or(decided & (F.col("status") == "SKIPPED")), "skipped")
     )
     # A run that came before the end of its hour is no substitute for the scheduled one.
     in_time = steps_by_cell(run_steps).where(hour_number("started_at") > F.col("hour"))

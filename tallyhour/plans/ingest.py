@@ -173,7 +173,8 @@ def _compare_with_record(
     """For each delivery the files that have to be read, and the recorded ones whose events have to go."""
     record, recorded = deployment.ingested_files, defaultdict(dict)
     if not record.is_empty():
-        places = {(each.origin, file_row(file, each.origin)["folder_day"]) for each in deliveries for file in each.files}
+        rows = (file_row(file, each.origin) for each in deliveries for file in each.files)
+        places = {(row[ORIGIN], row["folder_day"]) for row in rows}
         wanted = local_frame(deployment.spark, [dict(zip(FOLDER, place)) for place in places], LANDING_FILE)
         version = "object_key", "size_bytes", F.unix_millis("last_modified")
         for origin, day, bad, *file in record.read_touched(wanted).select(*FOLDER, "bad_lines", *version).collect():

@@ -77,16 +77,16 @@ due AS (
 seen AS (
     SELECT * FROM (SELECT DISTINCT * EXCLUDE (hour) FROM due) JOIN landing_files USING (event_origin, folder_day)
     LEFT JOIN lines USING (file_id) WHERE {sql.utc("last_modified")} <= wake),
-judged AS (
+decided AS (
     SELECT event_origin, folder_day, wake,
         if(bool_or(verdict NOT IN ('good', 'blank')), 'failed', 'loaded') AS outcome FROM seen GROUP BY ALL),
 taken AS (
     SELECT *, max(wake) OVER (PARTITION BY event_origin, folder_day) AS last_wake, date_trunc('hour', occurred) AS hour
-    FROM seen JOIN judged USING (event_origin, folder_day, wake) WHERE outcome = 'loaded'),
+    FROM seen JOIN decided USING (event_origin, folder_day, wake) WHERE outcome = 'loaded'),
 counted AS (FROM taken SEMI JOIN due USING (hour, event_origin, folder_day, wake) WHERE verdict = 'good'),
 parts AS (
     SELECT {sql.hour_text("hour")} AS occurred_at_hour_utc, event_origin, coalesce(outcome, 'skipped') AS outcome
-    FROM due LEFT JOIN judged USING (event_origin, folder_day, wake)
+    FROM due LEFT JOIN decided USING (event_origin, folder_day, wake)
     UNION ALL BY NAME
     SELECT {sql.hour_text("hour")} AS occurred_at_hour_utc, event_origin, 1 AS in_lake
     FROM taken WHERE verdict = 'good' AND wake = last_wake

@@ -8,12 +8,13 @@ Nothing is copied, and the session's storage settings apply as they do to any ot
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from datetime import datetime, timedelta, timezone
 from functools import reduce
 from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhour.execution import session_settings
@@ -67,10 +68,7 @@ def scan_files(
         ([escape_glob((root / key).path) for key in endings if key not in links], {}, path_below(root)),
         ([f"{_LINKS}{view}/{name}" for name in links.values()], mounts, linked_key),
     ]
-
-    # Spark would otherwise start a task for each path just to look it up.
-    lookups = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-    with session_settings(spark, lookups):
+    with few_listing_tasks(spark):
         scans = [
             read(spark.read.options(recursiveFileLookup=True, **options), paths).select(
                 "*", key.alias("file_key"), F.col("_metadata").alias("file")
@@ -81,6 +79,12 @@ def scan_files(
     return reduce(lambda first, second: first.union(second), scans)
 
 
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
+    """A block in which Spark looks up paths with a task for each core, and not with one for each path."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
 def unreadable_key(error: Exception, root: Location) -> str | None:
     """The key of the file of `scan_files` that Spark gave up reading, if that is what `error` is about."""
     found = re.search(r"\[FAILED_READ_FILE\.NO_HINT\] Encountered error while reading file (\S+)\. ", str(error))

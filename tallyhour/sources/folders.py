@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property, lru_cache
 
@@ -85,21 +85,13 @@ class Location:
 
     def children(self) -> list[Location]:
         """What this folder holds, without the names that Spark treats as hidden; nothing if it is absent."""
-        jvm, statuses = self.spark._jvm, self._statuses()
-        if statuses is None:
-            return []
-        # One text for all entries, since each call into the JVM takes longer than listing a file.
-        paths = _java(jvm, "org.apache.hadoop.fs.FileUtil", "stat2Paths")(statuses)
-        listed = _java(jvm, "scala.Predef", "genericWrapArray")(paths).mkString("\0")
-        names = sorted(path.rpartition("/")[2] for path in listed.split("\0") if path)
-        return [self / name for name in names if not name.startswith(("_", "."))]
+        names, _ = self._listing()
+        return [self / name for name in sorted(names) if not name.startswith(("_", "."))]
 
     def entries(self) -> list[tuple[str, int | None, int | None]]:
         """All that this folder holds, hidden or not: each name with a file's `size_and_time`, or None twice."""
-        return [
-            (status.getPath().getName(), *(_size_and_time(status) if status.isFile() else (None, None)))
-            for status in self._statuses() or []
-        ]
+        listed = zip(*self._listing())
+        return [(name, *(_size_and_time(status) if status.isFile() else (None, None))) for name, status in listed]
 
     def size_and_time(self) -> tuple[int, int]:
         """A file's bytes, and when it was written in milliseconds since 1970."""
@@ -165,8 +157,14 @@ class Location:
         if not self._system.rename(draft._handle, self._handle) and not self.exists():
             raise OSError(f"cannot create {self.path}")
 
-    def _statuses(self):
-        return self._system.listStatus(self._handle) if self.is_folder() else None
+    def _listing(self) -> tuple[list[str], Iterable]:
+        """The names and statuses in this folder. The names come as one text, since each call into the JVM is slow."""
+        if not self.is_folder():
+            return [], []
+        as_sequence = _java(self.spark._jvm, "scala.Predef", "genericWrapArray")
+        statuses = self._system.listStatus(self._handle)
+        paths = as_sequence(_java(self.spark._jvm, "org.apache.hadoop.fs.FileUtil", "stat2Paths")(statuses))
+        return [path.rpartition("/")[2] for path in paths.mkString("\0").split("\0") if path], statuses
 
 
 class WorkFolder(Location):

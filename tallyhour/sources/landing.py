@@ -159,7 +159,8 @@ class LandingBucket:
             return local_frame(self.spark, [], _LANDING_LINE).select(*LINE_COLUMNS)
         share = total_bytes // self.spark.sparkContext.defaultParallelism
         large = min(max(2 * share, _SMALL_FILE_BYTES), _LARGE_FILE_BYTES)
-        return self._as_lines(self._scan_text(files).withColumns(_folder_columns()), large)
+        scan = self._scan_text(files).withColumns(_folder_columns())
+        return self._shared_out(scan, large) if any(file.size_bytes > large for file in files) else _as_lines(scan)
 
     def unreadable_key(self, error: Exception) -> str | None:
         """The file that a job on the lines of `read` failed at, such as a cut-off archive, if that is what happened."""
@@ -177,7 +178,7 @@ class LandingBucket:
         scan = reader.options(**_LINE_FORMAT).text(escape_glob((self._location / LANDING_PREFIX).path))
         scan = scan.withColumns({"file_key": path_below(self._location), "file": F.col("_metadata")})
         objects = with_folder(_with_file_columns(scan))
-        return self._as_lines(objects.where(F.col(ORIGIN).isin(*self.origins)), _LARGE_FILE_BYTES)
+        return self._shared_out(objects.where(F.col(ORIGIN).isin(*self.origins)), _LARGE_FILE_BYTES)
 
     def files(self) -> DataFrame:
         return self._listing(self._landing_files()).withColumns(_folder_columns())
@@ -231,12 +232,15 @@ class LandingBucket:
         numbered = lookup(lines, shifts, block).select("file_id", F.col("place") + F.col("shift"), "value")
         return numbered.toDF(*RAW_LINE.names)
 
-    def _as_lines(self, scan: DataFrame, large_bytes: int) -> DataFrame:
+    def _shared_out(self, scan: DataFrame, large_bytes: int) -> DataFrame:
         """One task has to unzip a whole file, but the lines of a large one are then shared out for parsing."""
-        line = *FILE_COLUMNS, F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line_text")
         is_large = F.col("size_bytes") > large_bytes
-        shared = scan.where(is_large).select(*line).repartition(self.spark.sparkContext.defaultParallelism)
-        return scan.where(~is_large).select(*line).union(shared)
+        shared = _as_lines(scan.where(is_large)).repartition(self.spark.sparkContext.defaultParallelism)
+        return _as_lines(scan.where(~is_large)).union(shared)
+
+
+def _as_lines(scan: DataFrame) -> DataFrame:
+    return scan.select(*FILE_COLUMNS, F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line_text"))
 
 
 def _with_file_columns(scan: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhour.operators.joins import lookup
-from tallyhour.sources.folders import FILE_FORMAT, Location, WorkFolder, in_parallel
+from tallyhour.sources.files import few_listing_tasks
+from tallyhour.sources.folders import FILE_FORMAT, Location, WorkFolder, escape_glob, in_parallel
 from tallyhour.sources.landing import Folder
 
 _QUICK_GZIP = {"zlib.compress.level": "BEST_SPEED", "compression": "gzip", "lineSep": "\n"}
@@ -32,13 +33,15 @@ def restore_bucket(root: Location, objects: DataFrame, raw_lines: DataFrame) ->
     tasks = max(int(root.spark.conf.get("spark.sql.shuffle.partitions")), root.spark.sparkContext.defaultParallelism)
     lines = lookup(raw_lines, objects.select("file_id"), ["file_id"], "left_semi").repartition(tasks, "file_id")
     writer = lines.sortWithinPartitions("file_id", "line_no").select("file_id", "line_text").write
-    writer.options(**FILE_FORMAT | _QUICK_GZIP).partitionBy("file_id").text((written / "files").path)
+    writer.options(**FILE_FORMAT | _QUICK_GZIP).partitionBy("file_id").mode("append").text(written.path)
+    with few_listing_tasks(root.spark):
+        files = root.spark.read.load(escape_glob(written.path), format="binaryFile", recursiveFileLookup=True)
+    parts = dict(path.split("/")[-2:] for (path,) in files.select("path").collect())
 
     def place(row: Row) -> None:
-        target, parts = root / keys[row.object_key], (written / f"files/file_id={row.file_id}").children()
-        if parts:
-            (part,) = parts
-            part.rename(target)
+        target, folder = root / keys[row.object_key], f"file_id={row.file_id}"
+        if folder in parts:
+            (written / f"{folder}/{parts[folder]}").rename(target)
         else:
             target.create_text("")
         target.set_time(row.millis)

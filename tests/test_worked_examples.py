@@ -167,7 +167,8 @@ def test_each_load_is_compared_with_the_one_before(result):
 
 def test_a_null_type_is_told_from_a_subtotal(result):
     events = [event(event_type=None), event(), event(who=None), event(who=2), event(None, who=3)]
-    found = result("activity_subtotals", "total_level", "event_type", "event_count", "identifiers", activity_events=events)
+    names = "total_level", "event_type", "event_count", "identifiers"
+    found = result("activity_subtotals", *names, activity_events=events)
     by_type = [(level, *counts) for level in (0, 2, 4, 6) for counts in [(None, 1, 1), ("click", 3, 2)]]
     assert found == rows(*by_type, *[(level, None, 4, 2) for level in (1, 3, 5, 7)])
 
