@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from tallyhour.execution import materialize
 from tallyhour.llm import decontamination, mixing, quality, queries, simhash
 
+# Names a new folder for the token store. Without it the store is written to the shared scratch folder.
+TOKEN_STORE_SETTING = "spark.tallyhour.corpus.output"
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that a classifier fitted to these documents rejects. A null text is judged as an empty one."""
+    """Drop the rows that a classifier fitted to these documents rejects. A null text is scored as an empty one."""
     return quality.drop_low_quality(docs, queries.quality_model(spark, docs, sf_dir), queries.MIN_QUALITY)
 
 
@@ -36,7 +39,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Store every row, repeats included, as compressed token ids, and give its place and checksum as read back."""
-    return queries.stored_token_digests(docs)
+    return queries.stored_token_digests(docs, path=spark.conf.get(TOKEN_STORE_SETTING, None))
 
 
 STAGES = [

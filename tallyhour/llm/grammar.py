@@ -24,7 +24,7 @@ _HEADER = struct.Struct("<4s4Q4B")
 
 @dataclass(frozen=True)
 class Grammar:
-    """A sequence of symbols. The first symbols stand for the `terminals`, and each later one for a pair of earlier ones."""
+    """A sequence of symbols. The first stand for the `terminals`, and each later one for a pair of earlier ones."""
 
     terminals: np.ndarray
     # For each nonterminal its two symbols, and the number of ids it expands to.
@@ -150,7 +150,7 @@ def _ranks(keys: np.ndarray, pairs: np.ndarray) -> np.ndarray:
 
 
 def _non_overlapping(ranks: np.ndarray) -> np.ndarray:
-    """Choose positions of positive rank, no two adjacent: those above their neighbours, then the same among the rest."""
+    """Choose positions of positive rank, no two adjacent: those above their neighbours, and so again of the rest."""
     # In a run of one symbol the same pair overlaps itself, and only every other place can be used.
     repeats = np.flatnonzero((ranks[1:] == ranks[:-1]) & (ranks[1:] > 0)) + 1
     run_starts = np.maximum.accumulate(np.where(np.diff(repeats, prepend=-1) > 1, repeats, 0))

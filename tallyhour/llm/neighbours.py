@@ -152,7 +152,7 @@ def _hashed(buckets_of: Callable[[np.ndarray], np.ndarray], dimensions: int) ->
 def _true_neighbours(
     rows: DataFrame, dimensions: int, k: int, tuning_rows: int, seed: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each pair of a sampled row and one of its `k` true neighbours: the row's unit vector and the other's buckets."""
+    """For each sampled row and each of its `k` true neighbours: the row's unit vector and the other's buckets."""
     sample = _Vectors.of_table(sample_of(rows, "id", tuning_rows, seed).toArrow().sort_by("id"), dimensions)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,7 +212,8 @@ def _nearest(queries: _Vectors, stored: _Vectors, k: int) -> pa.Table:
         step = max(_SCORES_AT_ONCE // len(directions), 1)
         for start in range(0, len(rows), step):
             row, column = rows[start : start + step], columns[start : start + step]
-            scores = (asking.values[row] * stored.values[column]).sum(axis=1) / (asking.norms[row] * stored.norms[column])
+            products = (asking.values[row] * stored.values[column]).sum(axis=1)
+            scores = products / (asking.norms[row] * stored.norms[column])
             found.append(_best(pa.table([asking.ids[row], stored.ids[column], scores], schema=_NO_PAIRS.schema), k))
     return pa.concat_tables(found)
 

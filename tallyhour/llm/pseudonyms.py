@@ -30,7 +30,6 @@ _FIRST_DAY, _LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 
 _VALID_SSN = re.compile(r"(?!000|666|9)\d{3}(?!00)\d\d(?!0000)\d{4}")
-_NORTH_AMERICAN_NUMBER = re.compile(r"[2-9]\d\d[2-9]\d{6}")
 
 
 @dataclass(frozen=True)
@@ -109,16 +108,20 @@ def _ssn(found: re.Match, cipher: _Cipher) -> str | None:
     return _laid_out(found[0], cipher.characters("ssn", number, _VALID_SSN.fullmatch))
 
 
+def _is_dialable(north_american: str) -> bool:
+    """Neither an area code nor an exchange begins with 0 or 1."""
+    return north_american[0] > "1" and north_american[3] > "1"
+
+
 def _phone(found: re.Match, cipher: _Cipher) -> str | None:
     """A North American number stays one, with or without its 1. Others keep the digits that can be a country code."""
     number = _bare(found[0])
     if found["american"] or re.fullmatch(r"1\d{10}", number):
         kept, national = number[:-10], number[-10:]
-        valid = bool(_NORTH_AMERICAN_NUMBER.fullmatch(national))
-        if not valid and not found[0].startswith("+"):
+        if not _is_dialable(national) and not found[0].startswith("+"):
             return None
-        national = cipher.characters("phone", national, lambda new: bool(_NORTH_AMERICAN_NUMBER.fullmatch(new)) == valid)
-        return _laid_out(found[0], kept + national)
+        other = cipher.characters("phone", national, lambda new: _is_dialable(new) == _is_dialable(national))
+        return _laid_out(found[0], kept + other)
     return _laid_out(found[0], number[:3] + cipher.characters(f"phone {number[:3]}", number[3:]))
 
 
@@ -161,6 +164,7 @@ def _number(pattern: str, may_precede: str = "(?!)") -> re.Pattern:
     return re.compile(rf"(?=[\d+(])(?<!\w)(?<!\d[.-])(?:{pattern})(?:(?={may_precede})|(?!\w|[.-]\d))", re.ASCII)
 
 
+_AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
 _YEAR = r"(?:19|20)\d\d"
 
 # How each kind of value is written. Where matches overlap, the kind that comes first wins.
@@ -171,10 +175,7 @@ _FORMATS = {
     "iban": _Format(
         re.compile(r"\b[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7} [A-Z\d]{0,3}\d)\b", re.ASCII), _iban
     ),
-    "phone": _Format(
-        _number(r"(?P<american>(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4})|\+[1-9](?:[ ()-]{0,2}\d){7,14}"),
-        _phone,
-    ),
+    "phone": _Format(_number(rf"(?P<american>{_AMERICAN_PHONE})|\+[1-9](?:[ ()-]{{0,2}}\d){{7,14}}"), _phone),
     "card": _Format(_number(r"[2-6]\d{3}(?:\d{9,15}|([ -])\d{4}\1\d{4}\1\d{4}|([ -])\d{6}\2\d{4,5})"), _card),
     "ssn": _Format(_number(r"\d{3}-\d\d-\d{4}"), _ssn),
     "ipv4": _Format(_number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ipv4),

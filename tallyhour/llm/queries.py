@@ -2,7 +2,7 @@
 
 The tables are `documents` (`doc_id`, `text`, `lang`, `source`), `labels` (`doc_id`, `quality`,
 `toxic`), `benchmark` (`item_id`, `text`) and `embeddings` (`vec_id`, `embedding`). Models learn
-from some folds of the documents only, and `held_out` marks the rows to judge them by.
+from some folds of the documents only, and `held_out` marks the rows to measure them on.
 """
 
 import os

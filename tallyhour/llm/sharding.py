@@ -87,7 +87,7 @@ def write_shards(assigned: DataFrame, path: str) -> None:
 
 
 def plan_shards(weighed: DataFrame, shards: int, group_share: float, seed: int) -> ShardPlan:
-    """Find the ranges for distinct values of `position`, each with its `size`. Only samples and totals are collected."""
+    """Find the ranges for distinct values of `position` with their `size`. Only samples and totals are collected."""
     splitters = [(_LOWEST, _LOWEST)]
     measured = _measure(weighed, splitters)
     if not measured:

@@ -32,7 +32,8 @@ def ids(*groups):
 
 
 def test_each_stage_takes_out_its_own_cases_and_passes_on_all_columns(spark, tmp_path):
-    given = with_clashing_columns(documents(spark, CLEAN + JUNK + COPIES + LEAKS + ODD_ROWS), "target", "document", "a.b")
+    rows = CLEAN + JUNK + COPIES + LEAKS + ODD_ROWS
+    given = with_clashing_columns(documents(spark, rows), "target", "document", "a.b")
     data_dir = write_tables(spark, tmp_path, given, [(number, 1, 0) for number in range(0, 300, 2)])
 
     docs, results = given, {}

@@ -13,7 +13,8 @@ from tests.support import evaluate, rows_of
 
 def junk(seed):
     words = prose(seed).split()
-    return ["!! ".join(words).upper(), " | ".join(words), " ".join(word for word in words[:9] for _ in range(9))][seed % 3]
+    stuttering = " ".join(word for word in words[:9] for _ in range(9))
+    return ["!! ".join(words).upper(), " | ".join(words), stuttering][seed % 3]
 
 
 def trusted(spark, ids):
@@ -70,6 +71,7 @@ def test_without_positives_every_text_is_undecided(spark, rows):
 
 
 def test_the_query_is_accurate_on_held_out_documents(spark, large_extract):
-    held_out = quality_scores(spark, large_extract).where("held_out").join(read_table(spark, large_extract, "labels"), "doc_id")
+    marks = read_table(spark, large_extract, "labels")
+    held_out = quality_scores(spark, large_extract).where("held_out").join(marks, "doc_id")
     found = rows_of(held_out, "quality", "predicted")
     assert found[1, 0] < 0.01 * found[1, 1] and found[0, 1] < 0.05 * found[0, 0]

@@ -2,7 +2,8 @@
 
 import random
 import zlib
-from collections import Counter, defaultdict
+from collections import defaultdict
+from itertools import pairwise
 
 import pytest
 
@@ -29,19 +30,21 @@ def shard_sizes(rows):
 def test_a_hot_key_is_subdivided_and_small_groups_stay_together(spark):
     chance = random.Random(1)
     keys = [7 if number % 3 == 0 else int(chance.paretovariate(0.2)) % 10**15 + 8 for number in range(9000)]
-    assigned = assign_shards(records(spark, [(n, key, chance.randint(1, 99)) for n, key in enumerate(keys)]), 6, "key", "size")
+    given = records(spark, [(number, key, chance.randint(1, 99)) for number, key in enumerate(keys)])
+    assigned = assign_shards(given, 6, "key", "size")
     rows = sorted(assigned.collect(), key=lambda row: (row.shard, row.slot))
 
     sizes = shard_sizes(rows)
     assert len(rows) == 9000 and [row.key for row in rows] == sorted(keys)
     assert sorted(sizes) == list(range(6)) and max(sizes.values()) < 1.15 * min(sizes.values())
-    split = [key for key, shards in Counter(key for key, _ in {(row.key, row.shard) for row in rows}).items() if shards > 1]
+    split = {one.key for one, other in pairwise(rows) if one.key == other.key and one.shard != other.shard}
     assert 7 in split and all(keys.count(key) > 100 for key in split)
 
 
 def test_the_result_does_not_depend_on_how_the_input_is_partitioned(spark):
     rows = records(spark, [(number, number * 7919 % 1000, number % 13) for number in range(2000)])
-    assert rows_of(assign_shards(rows, 5, "key", "size")) == rows_of(assign_shards(rows.repartition(7), 5, "key", "size"))
+    first, second = (rows_of(assign_shards(rows.repartition(parts), 5, "key", "size")) for parts in (2, 7))
+    assert first == second
 
 
 def test_odd_records_all_get_a_slot_and_keep_their_columns(spark, tmp_path):

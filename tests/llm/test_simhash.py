@@ -50,7 +50,9 @@ def test_no_pair_within_the_distance_can_exceed_every_radius():
             assert sum(segment.radius + 1 for segment in segments) == max_distance + 1
 
 
-@pytest.mark.parametrize(("max_distance", "segments", "block_rows"), [(4, 2, 50_000), (4, 3, 150), (4, 5, 60), (7, 4, 500)])
+@pytest.mark.parametrize(
+    ("max_distance", "segments", "block_rows"), [(4, 2, 50_000), (4, 3, 150), (4, 5, 60), (7, 4, 500)]
+)
 def test_chains_and_crowded_buckets_give_the_groups_of_all_pairs(spark, max_distance, segments, block_rows):
     chance = random.Random(segments)
 
@@ -96,7 +98,8 @@ def test_an_empty_table_has_no_groups(spark):
 
 
 def test_the_query_equals_brute_force(spark, small_extract):
-    prints = {row.doc_id: plain_fingerprint(row.text) for row in read_table(spark, small_extract, "documents").collect()}
+    docs = read_table(spark, small_extract, "documents").collect()
+    prints = {row.doc_id: plain_fingerprint(row.text) for row in docs}
     groups = plain_groups(prints.values(), 4)
     assert rows_of(near_duplicate_groups(spark, small_extract)) == {
         (doc_id, f"{value:016x}", min(other for other in prints if prints[other] in groups[value])): 1

@@ -29,9 +29,11 @@ def example(number):
 
 def test_gradients_equal_finite_differences():
     batch, marks = words([prose(1, 9), prose(2, 2), ""]), np.array([1, 0, 1])
-    trained, random = train_convnet(batch.pieces(), marks, min_steps=1, filters=2, dimensions=3), np.random.default_rng(1)
-    table, *filters, biases, weights, bias = (random.normal(size=each.shape) / 3 for each in (trained.embeddings, *trained.dense_parameters))
-    net = ConvNet(table, filters, biases, weights, bias)
+    random = np.random.default_rng(1)
+    trained = train_convnet(batch.pieces(), marks, min_steps=1, filters=2, dimensions=3)
+    shapes = [each.shape for each in (trained.embeddings, *trained.dense_parameters)]
+    embeddings, *filters, biases, weights, bias = (random.normal(size=shape) / 3 for shape in shapes)
+    net = ConvNet(embeddings, filters, biases, weights, bias)
 
     def slope(parameter, place):
         losses = []
@@ -43,8 +45,10 @@ def test_gradients_equal_finite_differences():
 
     dense, touched, by_word = net.gradients(batch, marks)
     for parameter, gradient in zip(net.dense_parameters, dense):
-        assert np.allclose([slope(parameter, place) for place in np.ndindex(parameter.shape)], gradient.ravel(), atol=1e-6)
-    assert slope(table, (embedding_rows(touched)[0, 0], 0)) == pytest.approx(by_word[touched == touched[0], 0].sum(), abs=1e-6)
+        measured = [slope(parameter, place) for place in np.ndindex(parameter.shape)]
+        assert np.allclose(measured, gradient.ravel(), atol=1e-6)
+    by_first_word = by_word[touched == touched[0], 0].sum()
+    assert slope(embeddings, (embedding_rows(touched)[0, 0], 0)) == pytest.approx(by_first_word, abs=1e-6)
 
 
 def test_wide_filters_learn_a_phrase_whose_words_are_harmless_alone():
@@ -60,7 +64,8 @@ def test_one_insult_decides_wherever_it_stands_and_odd_rows_are_scored(spark):
     model = fit_toxicity_model(docs, labels(spark, marks), max_bytes=200_000)
 
     unseen = range(1000, 1100)
-    assert [score >= 0.5 for score in evaluate(spark, model.score, map(example, unseen))] == [n % 4 == 0 for n in unseen]
+    scores = evaluate(spark, model.score, map(example, unseen))
+    assert [score >= 0.5 for score in scores] == [number % 4 == 0 for number in unseen]
     null, empty, last, alone = evaluate(spark, model.score, [None, "", prose(1, 120_000) + " BLÖRK!", "snarfle"])
     assert null == empty < 0.5 < min(last, alone)
     assert rows_of(score_documents(docs, model).where("score BETWEEN 0 AND 1"), "doc_id") == rows_of(docs, "doc_id")
@@ -80,7 +85,8 @@ def test_each_language_gets_the_best_threshold_nearest_to_the_default(spark):
     scores = {"shy": (0.125, 0.25), "loud": (0.75, 0.875), "clear": (0.125, 0.875), None: (0.125, 0.25)}
     rows = [(lang, pair[toxic], toxic) for lang, pair in scores.items() for toxic in (0, 0, 1, 1)] + [("rare", 0.25, 1)]
     scored = table(spark, [(n, *row[:2]) for n, row in enumerate(rows)], doc_id=BIGINT, lang=TEXT, score=T.DoubleType())
-    thresholds = calibrate_thresholds(scored, labels(spark, [(n, row[2]) for n, row in enumerate(rows)]), min_examples=2)
+    marks = labels(spark, [(n, row[2]) for n, row in enumerate(rows)])
+    thresholds = calibrate_thresholds(scored, marks, min_examples=2)
 
     flagged = flag_toxic(scored, thresholds)
     assert by_id(flagged, "threshold", "lang") == {"shy": 0.25, "loud": 0.751, "clear": 0.5, None: 0.5, "rare": 0.5}
@@ -88,6 +94,7 @@ def test_each_language_gets_the_best_threshold_nearest_to_the_default(spark):
 
 
 def test_the_query_is_accurate_on_held_out_documents(spark, large_extract):
-    held_out = toxicity_scores(spark, large_extract).where("held_out").join(read_table(spark, large_extract, "labels"), "doc_id")
+    marks = read_table(spark, large_extract, "labels")
+    held_out = toxicity_scores(spark, large_extract).where("held_out").join(marks, "doc_id")
     found = rows_of(held_out, "toxic", "predicted")
     assert found[1, 0] < 0.15 * found[1, 1] and found[0, 1] < 0.02 * found[0, 0]
