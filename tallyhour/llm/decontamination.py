@@ -5,7 +5,8 @@ Tokens are words, whatever their case and the punctuation between them. A seed i
 
 1. A Bloom filter of the benchmark's seeds cuts each document down to the stretches that can be
    part of a tile. Most documents have none, and their text is never shuffled.
-2. A join on seeds tells how much of each item a document could cover at best.
+2. A join on seeds tells how much of each item a document could cover at best. Wording that many
+   items share is taken as matched instead of being joined, so it pairs no document with them all.
 3. Pairs that could reach the threshold are tiled, and the tiles' coverage of the item decides.
 """
 
@@ -33,6 +34,9 @@ MIN_COVERAGE = 0.5
 _FILTER_BITS_PER_SEED = 512
 _MAX_FILTER_BITS = 1 << 28
 
+# A seed that more items than this have is stock wording.
+_RARE_SEED_ITEMS = 16
+
 _TILES = "array<struct<item_start: int, doc_start: int, length: int>>"
 
 
@@ -78,14 +82,14 @@ def benchmark_matches(
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive and min_coverage in (0, 1]")
     items = _tokenized_items(benchmark, min_match)
-    seeds = items.select("item", F.size("tokens").alias("length"), F.explode("seeds").alias("seed"))
-    seeds = materialize(seeds.groupBy("seed", "item", "length").agg(F.count("*").alias("windows")), "benchmark-seeds")
-    suspects = _suspects(docs, _seed_filter(seeds), min_match, id_col, text_col)
+    windows = items.select("item", F.size("tokens").alias("length"), F.posexplode("seeds").alias("start", "seed"))
+    suspects = _suspects(docs, _seed_filter(windows), min_match, id_col, text_col)
 
-    shared = lookup(suspects.select("key", F.explode("seeds").alias("seed")), seeds, ["seed"])
+    seeds = _telling_seeds(windows, min_match, min_coverage)
     candidates = (
-        shared.groupBy("key", "item", "length")
-        .agg((F.sum("windows") * min_match).alias("at_best"))
+        lookup(suspects.select("key", F.explode("seeds").alias("seed")), seeds, ["seed"])
+        .groupBy("key", "item", "length", "granted")
+        .agg((F.sum("windows") * min_match + F.col("granted")).alias("at_best"))
         .where(F.col("at_best") / F.col("length") >= min_coverage)
     )
     candidates = materialize(candidates.select("key", "item", "length"), "candidates")
@@ -142,6 +146,24 @@ def _tokenized_items(benchmark: DataFrame, min_match: int) -> DataFrame:
     return materialize(with_columns_once(distinct, hashed=hashed).select("item", "hashed.*"), "benchmark-items")
 
 
+def _telling_seeds(windows: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
+    """The seeds to join each item on, with their number of `windows`, and the tokens `granted` to it unseen.
+
+    If an item's stock wording alone stays below the threshold, every match has one of its other seeds.
+    """
+    stock = windows.groupBy("seed").agg((F.count_distinct("item") > _RARE_SEED_ITEMS).alias("stock")).where("stock")
+    marked = lookup(windows, stock, ["seed"], "left")
+    tokens = F.flatten(F.collect_list(F.sequence("start", F.col("start") + min_match - 1)))
+    grants = marked.where("stock").groupBy("item", "length").agg(F.size(F.array_distinct(tokens)).alias("granted"))
+    telling = (
+        marked.join(grants.where(F.col("granted") / F.col("length") < min_coverage), ["item", "length"], "left")
+        .where(F.col("stock").isNull() | F.col("granted").isNull())
+        .groupBy("seed", "item", "length", F.coalesce("granted", F.lit(0)).alias("granted"))
+        .agg(F.count("*").alias("windows"))
+    )
+    return materialize(telling, "benchmark-seeds")
+
+
 def _seed_filter(seeds: DataFrame) -> _SeedFilter:
     """Tasks fill filters of their own, and Spark merges them word by word."""
     size = min(1 << math.ceil(math.log2((seeds.count() + 1) * _FILTER_BITS_PER_SEED)), _MAX_FILTER_BITS) // 8
@@ -195,5 +217,6 @@ def _tiled(patterns: pa.Array, texts: pa.Array, positions: pa.Array, min_match:
     found = []
     for row in zip(patterns, texts, positions):
         pattern, text, places = (each.values.to_numpy().view(np.uint64) for each in row)
-        found.append([(start, int(places[place]), size) for start, place, size in greedy_tiles(pattern, text, min_match)])
+        tiles = greedy_tiles(pattern, text, min_match)
+        found.append([(start, int(places[place]), length) for start, place, length in tiles])
     return pa.array(found, pa.list_(pa.struct(dict.fromkeys(["item_start", "doc_start", "length"], pa.int32()))))

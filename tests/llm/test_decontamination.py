@@ -3,12 +3,15 @@
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyhour.execution import materialize
+from tallyhour.llm import decontamination
 from tallyhour.llm.arrays import mix
 from tallyhour.llm.decontamination import benchmark_matches, contamination_report, drop_contaminated
 from tallyhour.llm.queries import benchmark_contamination, read_table
@@ -32,7 +35,7 @@ def plain_tiles(pattern, text, min_match):
         return next(length for length, (ours, theirs) in enumerate(pairs) if ours is None or ours != theirs)
 
     while True:
-        matches = [(start, place, match_length(start, place)) for start in range(len(pattern)) for place in range(len(text))]
+        matches = [(*starts, match_length(*starts)) for starts in product(range(len(pattern)), range(len(text)))]
         start, place, length = max(matches, key=lambda match: match[2], default=(0, 0, 0))
         if length < min_match:
             return tiles
@@ -48,12 +51,16 @@ def test_tiles_are_those_of_the_plain_algorithm(pattern, text, min_match):
 
 def test_the_filter_and_the_seed_join_lose_no_pair_and_no_tile(spark, without_broadcasts):
     chance = random.Random(2)
-    items, texts = ([chance.choices("abcd", k=chance.randint(0, most)) for _ in range(count)] for count, most in [(12, 16), (40, 60)])
+    items = [chance.choices("abcd", k=chance.randint(0, 16)) for _ in range(12)]
+    texts = [chance.choices("abcd", k=chance.randint(0, 60)) for _ in range(40)]
     docs = documents(spark, [(number, " ".join(text)) for number, text in enumerate(texts)])
     found = benchmark_matches(docs, benchmark(spark, [(n, " ".join(item)) for n, item in enumerate(items)]), 4, 0.5)
 
-    tiles = {(doc_id, n): plain_tiles(item, text, 4) for doc_id, text in enumerate(texts) for n, item in enumerate(items)}
-    expected = {pair: own for pair, own in tiles.items() if own and 2 * sum(tile[2] for tile in own) >= len(items[pair[1]])}
+    expected = {}
+    for (doc_id, text), (item_id, item) in product(enumerate(texts), enumerate(items)):
+        tiles = plain_tiles(item, text, 4)
+        if tiles and 2 * sum(length for _, _, length in tiles) >= len(item):
+            expected[doc_id, item_id] = tiles
     assert len(expected) > 20
     assert {(row.key.id, row.item_id): [tuple(tile) for tile in row.tiles] for row in found.collect()} == expected
 
@@ -72,6 +79,23 @@ def test_items_are_found_reordered_and_restyled_down_to_the_threshold(spark):
     assert by_id(report, "coverage") == {1: 1.0, 2: 1.0, 3: 1.0, 4: 0.5, 5: 0.0, 6: 0.0}
 
 
+def test_stock_wording_counts_towards_a_match_but_makes_no_candidates(spark, monkeypatch):
+    stock, sizes = " ".join(ITEM[:9]), {}
+    items = [(n, f"{stock} {prose(n, 15)}") for n in range(30)] + [(30, f"{stock} indeed")]
+    docs = documents(spark, [(1, f"{stock} x {prose(0, 5)}"), *[(n, f"{stock} x") for n in range(2, 40)]])
+
+    def measured(rows, purpose):
+        written = materialize(rows, purpose)
+        sizes[purpose] = written.count()
+        return written
+
+    monkeypatch.setattr(decontamination, "materialize", measured)
+    found = rows_of(benchmark_matches(docs, benchmark(spark, items)), "key.id", "item_id")
+
+    assert found == Counter([(1, 0), *[(n, 30) for n in range(1, 40)]])
+    assert sizes["candidates"] == 40
+
+
 def test_odd_rows_on_both_sides_get_a_verdict_each(spark):
     item = " ".join(ITEM)
     leaks = [(None, item), (905, item), (1, f"{prose(903, 120_000)} {item}"), (2, item), (2, item)]
