@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhour.execution import materialize
 from tallyhour.llm.characters import code_points, word_hashes
 from tallyhour.llm.convnet import ConvNet, train_convnet
-from tallyhour.llm.frames import sample_of
+from tallyhour.llm.frames import constant, sample_of
 from tallyhour.llm.tasks import map_texts
 from tallyhour.operators.joins import lookup
 
@@ -53,17 +53,19 @@ def fit_toxicity_model(
     known = _marks(labels, id_col, label_col).join(docs.select(F.col(id_col).alias("id")), "id", "left_semi")
     clean, toxic = (sample_of(known.where(F.col("label") == label), "id", max_examples, seed) for label in (0, 1))
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    sample = materialize(texts.join(F.broadcast(clean.union(toxic)), "id").distinct(), "examples")
+    sample = texts.join(F.broadcast(clean.union(toxic)), "id").withColumn("place", F.xxhash64("id", "text"))
+    sample = materialize(sample.where(F.octet_length("text") <= max_bytes).distinct(), "examples")
 
-    place = F.xxhash64(F.lit(seed), "id", "text").alias("place")
-    sizes = sample.select("label", place, F.octet_length("text").alias("size")).where(F.col("size") <= max_bytes)
-    so_far = F.sum("size").over(Window.partitionBy("label").orderBy("place"))
-    fitting = sizes.select("place", so_far.alias("so_far")).where(F.col("so_far") <= max_bytes)
+    last_places, used = [None, None], [0, 0]
+    for label, place, size in sorted(sample.select("label", "place", F.octet_length("text")).collect()):
+        used[label] += size
+        if used[label] <= max_bytes:
+            last_places[label] = place
 
     def hashed(some: list[bytes]) -> list[np.ndarray]:
         return [words.view(np.int64) for words in word_hashes(code_points(some)).pieces()]
 
-    chosen = sample.select("*", place).join(fitting, "place", "left_semi")
+    chosen = sample.where(F.col("place") <= constant(last_places, "long")[F.col("label")])
     examples = chosen.select("place", "label", map_texts(hashed, "text", "array<long>").alias("words")).toArrow()
     order = np.argsort(examples["place"].to_numpy())
     words = [examples["words"][index].values.to_numpy().view(np.uint64) for index in order]
@@ -73,7 +75,7 @@ def fit_toxicity_model(
 def score_documents(
     docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
 ) -> DataFrame:
-    """For each row its id, `lang` and `score`, written to shared storage. Other columns are ignored."""
+    """For each row, repeated or with nulls as it may be, its id, `lang` and `score`. Other columns are ignored."""
     scored = docs.select(id_col, F.col(lang_col).alias("lang"), model.score(text_col).alias("score"))
     return materialize(scored, "toxicity-scores")
 
