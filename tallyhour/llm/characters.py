@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tallyhour.llm.arrays import bounds_of, mix
+from tallyhour.llm.arrays import bounds_of, mix, runs_within
 
 # Unicode has no letter or digit from here on.
 _LETTERS_END = 0x32400
@@ -52,9 +52,12 @@ def word_hashes(characters: Ragged) -> Ragged:
     inside = folded != 0
     inside[1:] &= ~inside[:-1]
     starts = np.flatnonzero(inside)
-    # A polynomial in each word's characters, found by scaling the sum over its positions back to position 0.
-    rising, falling = _powers(len(folded))
-    hashes = np.add.reduceat(folded * rising, starts) * falling[starts]
+    hashes, spans = np.empty(len(starts), np.uint64), np.diff(starts, append=len(folded))
+    for run in runs_within(spans, _USUAL_LENGTH):
+        # A polynomial in each word's characters, found by scaling the sum over its positions back to position 0.
+        first, size = starts[run.start], spans[run].sum()
+        places, (rising, falling) = starts[run] - first, _powers(size)
+        hashes[run] = np.add.reduceat(folded[first : first + size] * rising, places) * falling[places]
     return Ragged(mix(hashes), np.searchsorted(starts, characters.bounds))
 
 

@@ -16,6 +16,8 @@ from tallyhour.llm.learning import Adam
 _ROW_BITS = 17
 _ROW_SHIFTS = np.uint64([0, 21, 42])
 
+_WORDS_AT_ONCE = 1 << 14
+
 _BATCH_TEXTS = 16
 _WORD_DROPOUT = 0.1
 _FILTER_RATE = 0.01
@@ -35,8 +37,14 @@ class ConvNet:
 
     def scores(self, words: Ragged) -> np.ndarray:
         """The probability of class 1 for each text, given as word hashes."""
-        vectors, _, bounds = self._embedded(words)
-        peaks = np.hstack([np.maximum.reduceat(each, bounds[:-1], axis=1).T for each in self._responses(vectors)])
+        hashes, bounds = self._padded(words)
+        peaks = np.full((len(bounds) - 1, len(self.weights)), -np.inf, self.weights.dtype)
+        for start in range(0, bounds[-1], _WORDS_AT_ONCE):
+            stop = min(start + _WORDS_AT_ONCE, bounds[-1])
+            texts = slice(np.searchsorted(bounds, start, side="right") - 1, np.searchsorted(bounds, stop))
+            responses = np.vstack(self._responses(self._embedded(hashes[start : stop + self._widest])))
+            highest = np.maximum.reduceat(responses, np.maximum(bounds[texts] - start, 0), axis=1)
+            peaks[texts] = np.maximum(peaks[texts], highest.T)
         return sigmoid((np.maximum(peaks + self.filter_biases, 0) * self.weights).sum(axis=1, dtype=float) + self.bias)
 
     def gradients(self, words: Ragged, labels: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
@@ -44,7 +52,8 @@ class ConvNet:
 
         Only the window at which a filter peaks has a gradient.
         """
-        vectors, hashes, bounds = self._embedded(words)
+        hashes, bounds = self._padded(words)
+        vectors = self._embedded(hashes)
         responses = self._responses(vectors)
         starts = [
             np.array([start + each[:, start:stop].argmax(axis=1) for start, stop in zip(bounds[:-1], bounds[1:])])
@@ -69,20 +78,26 @@ class ConvNet:
     def dense_parameters(self) -> list[np.ndarray]:
         return [*self.filters, self.filter_biases, self.weights, self.bias]
 
-    def _embedded(self, words: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All texts in a row, with enough zeros between them that no window sees two: vectors, hashes and bounds."""
-        gap, lengths = max(map(len, self.filters)), np.diff(words.bounds)
-        bounds = bounds_of(lengths + 2 * gap)
-        places = ranges(bounds[:-1] + gap, lengths)
-        hashes = np.zeros(bounds[-1] + gap, np.uint64)
-        hashes[places] = words.values
-        vectors = np.zeros((len(hashes), self.embeddings.shape[1]), self.embeddings.dtype)
-        vectors[places] = sum(self.embeddings.take(rows, axis=0) for rows in embedding_rows(words.values))
-        return vectors, hashes, bounds
+    @property
+    def _widest(self) -> int:
+        return max(map(len, self.filters))
+
+    def _padded(self, words: Ragged) -> Ragged:
+        """The texts with enough zeros around each, and after the last, that no window sees two."""
+        lengths = np.diff(words.bounds)
+        bounds = bounds_of(lengths + 2 * self._widest)
+        hashes = np.zeros(bounds[-1] + self._widest, np.uint64)
+        hashes[ranges(bounds[:-1] + self._widest, lengths)] = words.values
+        return Ragged(hashes, bounds)
+
+    def _embedded(self, hashes: np.ndarray) -> np.ndarray:
+        vectors = sum(self.embeddings.take(rows, axis=0) for rows in embedding_rows(hashes))
+        vectors[hashes == 0] = 0
+        return vectors
 
     def _responses(self, vectors: np.ndarray) -> list[np.ndarray]:
         """For each width, the response of each filter to the window that starts at each position."""
-        count = len(vectors) - max(map(len, self.filters))
+        count = len(vectors) - self._widest
         return [sum(tap.T @ vectors[at : at + count].T for at, tap in enumerate(taps)) for taps in self.filters]
 
 

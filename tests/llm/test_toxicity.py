@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import types as T
 
+from tallyhour.llm import characters, convnet
 from tallyhour.llm.characters import code_points, word_hashes
 from tallyhour.llm.convnet import ConvNet, embedding_rows, train_convnet
 from tallyhour.llm.queries import read_table, toxicity_scores
@@ -58,6 +59,16 @@ def test_wide_filters_learn_a_phrase_whose_words_are_harmless_alone():
     assert ((net.scores(words(texts[500:])) >= 0.5) == marks[500:]).mean() >= 0.95
 
 
+def test_a_score_depends_neither_on_other_texts_nor_on_where_a_long_one_is_cut(monkeypatch):
+    texts = ["", example(0), prose(1, 500), "a", "", example(1)]
+    net = train_convnet(words(texts).pieces(), np.arange(6) % 2, min_steps=5)
+    alone = [net.scores(words([text]))[0] for text in texts]
+
+    monkeypatch.setattr(convnet, "_WORDS_AT_ONCE", 7)
+    monkeypatch.setattr(characters, "_USUAL_LENGTH", 8)
+    assert net.scores(words(texts)) == pytest.approx(alone, abs=1e-6)
+
+
 def test_one_insult_decides_wherever_it_stands_and_odd_rows_are_scored(spark):
     docs = with_clashing_columns(documents(spark, [(n, example(n)) for n in range(400)] + ODD_ROWS), "toxic", "place")
     marks = [(n, int(n % 4 == 0)) for n in range(400)] + [(900, 0), (901, None), (903, 0), (0, 0), (None, 1), (5000, 1)]
