@@ -334,7 +334,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = parser.parse_args(arguments)
     if "origin" in options and options.origin not in options.origins:
         parser.error(f"unknown origin {options.origin!r}; configured are {', '.join(options.origins)}")
-    if "first_key" in options and options.last_key < options.first_key:
+    if "last_key" in options and options.last_key < options.first_key:
         parser.error("--last-key lies before --first-key")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhour").setLevel(logging.INFO)

@@ -23,7 +23,7 @@ from tallyhour.operators.lines import BLANK, GOOD, as_events, is_bad, is_good, p
 from tallyhour.schemas import BIGINT, DATE, HOUR, IDENTIFIER, LAKE_EVENT, LANDING_FILE, ORIGIN, TEXT, columns
 from tallyhour.sources.files import StoredFile
 from tallyhour.sources.journal import Change, changing
-from tallyhour.sources.landing import FOLDER, READ_SETTINGS, Folder, Landing, file_row, input_prefix
+from tallyhour.sources.landing import FOLDER, READ_SETTINGS, Folder, Landing, LandingBucket, file_row, input_prefix
 from tallyhour.sources.run_log import FAILURE, SKIPPED, SUCCESS, new_run_id
 from tallyhour.sources.tables import Layout, Table, write_folders
 
@@ -85,9 +85,12 @@ def ingest_folders(deployment: Deployment, folders: Sequence[Folder], as_of: dat
     """
     listed = deployment.landing.list_folders(folders, as_of)
     deliveries = [Delivery(folder.origin, files, folder) for folder, files in listed.items()]
-    if any(listed.values()):
-        number = F.array_position(F.lit([folder.prefix for folder in listed]), input_prefix(*map(F.col, FOLDER))) - 1
-        _ingest(deployment, deliveries, {"delivery": number})
+    filled = [each for each in deliveries if each.files]
+    if filled and not _ingest(deployment, filled):
+        # One at a time, a further unreadable file costs no more than its own folder.
+        for each in filled:
+            if not each.rejected:
+                _ingest(deployment, [each])
     return deliveries
 
 
@@ -115,7 +118,7 @@ def ingest_files(deployment: Deployment, keys: Sequence[str], origin: str) -> De
     with log.step("ingest", log.new_run(data_origin=origin), deployment.lake.path) as step:
         delivery = Delivery(origin, deployment.landing.look_up(keys))
         if delivery.files:
-            _ingest(deployment, [delivery], {"delivery": F.lit(0), ORIGIN: F.lit(origin)})
+            _ingest(deployment, [delivery])
         step.status, step.total_target_files, step.detail = delivery.status, len(delivery.files), delivery.detail
     return delivery
 
@@ -147,12 +150,17 @@ def append_lines(deployment: Deployment, change: Change, lines: DataFrame) -> Da
     return written
 
 
-def _ingest(deployment: Deployment, deliveries: Sequence[Delivery], placement: dict[str, Column]) -> None:
-    """`placement` gives a line the number of its `delivery`, and its origin if that isn't its folder's."""
+def _ingest(deployment: Deployment, deliveries: Sequence[Delivery]) -> bool:
+    """Take in one list or some folders, and note in each what is wrong with it.
+
+    A file that cannot be read to its end fails the Spark job. Then nothing changes, and the result is False.
+    """
     with changing(deployment.lake, origins={each.origin for each in deliveries}) as change:
         fresh, outdated = _compare_with_record(deployment, deliveries)
         folder = change.new_folder()
-        written = _convert(deployment, deliveries, fresh, placement, folder)
+        written = _convert(deployment.landing, deliveries, fresh, folder) if any(fresh) else None
+        if any(each.unreadable_file for each in deliveries):
+            return False
         accepted = [number for number, each in enumerate(deliveries) if each.status == SUCCESS]
 
         def frame(files: Sequence[Sequence[StoredFile]]) -> DataFrame:
@@ -165,6 +173,7 @@ def _ingest(deployment: Deployment, deliveries: Sequence[Delivery], placement: d
             for number in accepted:
                 change.move_in(deployment.lake, _good_events(folder, number))
             change.append(deployment.ingested_files, _with_findings(frame(fresh), written))
+    return True
 
 
 def _compare_with_record(
@@ -195,32 +204,28 @@ def _compare_with_record(
 
 
 def _convert(
-    deployment: Deployment,
-    deliveries: Sequence[Delivery],
-    fresh: Sequence[Sequence[StoredFile]],
-    placement: dict[str, Column],
-    folder: str,
+    landing: LandingBucket, deliveries: Sequence[Delivery], fresh: Sequence[Sequence[StoredFile]], folder: str
 ) -> DataFrame | None:
-    """Parse the fresh files into `folder`, and note in each delivery what is wrong with it.
-
-    A file that cannot be read to its end fails the Spark job, which is then run without its delivery.
-    """
-    landing = deployment.landing
-    owners = {file.key: each for each, files in zip(deliveries, fresh) for file in files}
-    while wanted := [file for files in fresh for file in files if not owners[file.key].rejected]:
-        try:
-            written = _write_by_verdict(landing.read(wanted).withColumns(placement), folder)
-        except Exception as error:
-            key = landing.unreadable_key(error)
-            if key not in owners:
-                raise
-            owners[key].unreadable_file = key
-        else:
-            # At most four reasons for each delivery.
-            for number, reason, count in written.where(is_bad()).groupBy("delivery", "verdict").count().collect():
-                deliveries[int(number)].bad_lines[reason] = count
-            return written
-    return None
+    """Parse the fresh files into `folder`, and note in each delivery its bad lines or an unreadable file."""
+    lines = landing.read([file for files in fresh for file in files])
+    if deliveries[0].folder:
+        prefixes = F.lit([each.folder.prefix for each in deliveries])
+        lines = lines.withColumn("delivery", F.array_position(prefixes, input_prefix(*map(F.col, FOLDER))) - 1)
+    else:
+        lines = lines.withColumns({"delivery": F.lit(0), ORIGIN: F.lit(deliveries[0].origin)})
+
+    try:
+        written = _write_by_verdict(lines, folder)
+    except Exception as error:
+        owners = {file.key: each for each, files in zip(deliveries, fresh) for file in files}
+        if (key := landing.unreadable_key(error)) not in owners:
+            raise
+        owners[key].unreadable_file = key
+        return None
+    # At most four reasons for each delivery.
+    for number, reason, count in written.where(is_bad()).groupBy("delivery", "verdict").count().collect():
+        deliveries[int(number)].bad_lines[reason] = count
+    return written
 
 
 def _write_by_verdict(lines: DataFrame, folder: str) -> DataFrame:

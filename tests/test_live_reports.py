@@ -49,11 +49,11 @@ FINDINGS = {
     "misfiled_events": (["days_off", "event_count", "file_count"], {(2, 3, 3)}),
     "redelivered_files": (["event_origin", "line_count"], {("prod-app", 4)}),
     "files_never_ingested": (["reason"], {("too_late",), ("unknown_origin",)}),
-    "staged_file_outcomes": (["outcome", "row_count"], {("loadable", 2), ("bad_value", 1)}),
+    "staged_file_outcomes": (["outcome", "row_count"], {("already_loaded", 2), ("bad_value", 1)}),
     "reconcile_warehouse_to_lake": (["occurred_at_hour_utc", "verdict"], {(TEN, "match"), (ELEVEN, "lake_only")}),
     "daily_activity_rollup": (["another_id", "event_count"], {("7", 3), ("8", 3)}),
     "rolling_active_identifiers": (["event_origin", "active_28d"], {("prod-app", 1), ("something-else", 0)}),
-    "lapse_risk_model": (["event_count", "idle_days", "lapse_risk"], {(9, 0, None)}),
+    "lapse_risk_model": (["event_count", "idle_days", "lapse_risk"], {(12, 0, None)}),
     "stale_partitions": ([], set()),
     "files_loaded_twice": ([], set()),
     "load_restatements": ([], set()),
