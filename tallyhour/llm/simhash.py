@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -95,13 +95,17 @@ def drop_near_duplicates(
     text_col: str = "text",
 ) -> DataFrame:
     """Keep exactly one row, with all its columns, of each group of `near_duplicates`: one with the smallest id."""
-    members = _members(docs, shingle_words, max_distance, id_col, text_col)
-    key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
-    leaders = members.where(F.col("key.id").eqNullSafe(F.col("component_id")))
-    kept = leaders.groupBy("root").agg(F.min("key").alias(key)).select(key)
-    keyed = docs.withColumn(key, row_key(id_col, text_col))
-    once = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key))).where(F.col(copy) == 1)
-    return once.join(kept, key, "left_semi").drop(key, copy)
+    members = materialize(_members(docs, shingle_words, max_distance, id_col, text_col), "members")
+    first = F.min(F.when(F.col("key.id").eqNullSafe(F.col("component_id")), F.col("key"))).alias("first")
+    groups = members.groupBy("root").agg(first, F.count("*").alias("rows")).where(F.col("rows") > 1)
+    key, stays = unused_name(docs, "key"), (F.col("key") == F.col("first")).alias("stays")
+    fates = materialize(lookup(members, groups, ["root"]).groupBy(F.col("key").alias(key), stays).count(), "fates")
+
+    # A row that stays but occurs several times is taken out with the others, and put back once.
+    keyed, is_repeated = docs.withColumn(key, row_key(id_col, text_col)), F.col("count") > 1
+    untouched = lookup(keyed, fates.where(~F.col("stays") | is_repeated).select(key), [key], "left_anti")
+    repeated = lookup(keyed, fates.where(F.col("stays") & is_repeated).select(key), [key], "left_semi")
+    return untouched.union(repeated.dropDuplicates([key])).drop(key)
 
 
 def hamming_links(
