@@ -20,18 +20,15 @@ FILE_FORMAT = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
-# A call to a remote file system is mostly waiting.
-_CONCURRENT_CALLS = 16
+# A call to a remote file system is mostly waiting. The threads are kept, since each needs a connection to the JVM.
+_CALLERS = ThreadPoolExecutor(16, thread_name_prefix="file-system")
 
 _PART_FILE = re.compile(r"part-[^=]*\.parquet")
 
 
 def in_parallel[Item, Result](call: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
-    """Make a file system call for each item, several at a time, and return the results in order."""
-    if len(items) <= 1:
-        return [call(item) for item in items]
-    with ThreadPoolExecutor(_CONCURRENT_CALLS) as pool:
-        return list(pool.map(call, items))
+    """Make a file system call for each item, several at a time, and return the results in order. Don't nest it."""
+    return list(_CALLERS.map(call, items))
 
 
 def escape_glob(path: str) -> str:
