@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from functools import cached_property, lru_cache
 
 from pyspark.sql import Column, SparkSession
@@ -28,7 +28,9 @@ _PART_FILE = re.compile(r"part-[^=]*\.parquet")
 
 def in_parallel[Item, Result](call: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
     """Make a file system call for each item, several at a time, and return the results in order. Don't nest it."""
-    return list(_CALLERS.map(call, items))
+    calls = [_CALLERS.submit(call, item) for item in items]
+    wait(calls)
+    return [each.result() for each in calls]
 
 
 def escape_glob(path: str) -> str:
@@ -60,7 +62,7 @@ class Location:
 
     @cached_property
     def _system(self):
-        return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return self._handle.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
 
     @property
     def name(self) -> str:

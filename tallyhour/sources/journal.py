@@ -5,8 +5,8 @@ loses them. So a change first saves all its rows beside the table and then write
 after that are the tables touched, in steps that can be repeated. The next job that writes to the
 table finishes a change that has a manifest, and never sees one that hasn't.
 
-One job at a time may change a table through its journal, or one for each origin if all of them
-name their origins. Side tables, such as a ledger, change through the journal of the table they describe.
+One job at a time may change a table through its journal, or several that each keep to a different
+origin. Side tables, such as a ledger, change through the journal of the table they describe.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ class Change:
 
     def __init__(self, folder: Location, origins: Origins) -> None:
         self._folder = folder
-        self._has_company = origins is not None
+        self._has_company = bool(_scope(origins))
         self.steps: list[dict] = []
         self.tables: list[Table] = []
 

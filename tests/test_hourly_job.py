@@ -6,8 +6,8 @@ from functools import partial
 
 import pytest
 
-from tallyhour.deployment import ROLLUP_TABLE
-from tallyhour.execution import run_together
+from tallyhour.deployment import ROLLUP_TABLE, Deployment
+from tallyhour.execution import run_together, session_settings
 from tallyhour.plans import hourly
 from tallyhour.plans.hourly import run_hour
 from tallyhour.plans.loading import load_stage
@@ -110,6 +110,18 @@ def test_the_job_skips_a_staged_file_that_is_damaged_and_says_so(deployment, mon
     assert rows_of(deployment.load_history.read(), "status", "outcome") == {("LOAD_FAILED", "unreadable"): 1}
 
 
+def test_the_sessions_storage_settings_serve_bucket_lake_and_stage(spark, tmp_path):
+    local = Deployment(spark, str(tmp_path), str(tmp_path / "landing"))
+    deliver(local, "a.json.gz", [line()])
+    deliver(local, "_b", [line()])
+
+    # Nothing but a Hadoop file system with this setting can open these paths.
+    with session_settings(spark, {"fs.viewfs.mounttable.remote.link./data": tmp_path.as_uri()}):
+        run_hour(Deployment(spark, "viewfs://remote/data", "viewfs://remote/data/landing"), KEY, "prod-app")
+
+    assert totals(local.rollups) == {TEN: 2}
+
+
 def test_no_files_skip_the_run(deployment):
     assert run_hour(deployment, KEY, "prod-app").status == "SKIPPED"
     assert logged(deployment, "status", "total_target_files", "query_duration_seconds") == [("SKIPPED", 0, None)]

@@ -73,6 +73,11 @@ def test_a_line_must_be_exactly_one_strict_object(spark):
     assert {row["line_text"]: row["verdict"] for row in parse(spark, expected)} == expected
 
 
+def test_a_line_may_hold_megabytes_of_numbers_and_escapes(spark):
+    payload = json.dumps([*range(100_000), '\\"' * 100_000, *[0.5] * 100_000], separators=(",", ":"))
+    assert outcomes(spark, "raw", [payload]) == {payload: payload}
+
+
 def test_the_first_field_that_fails_is_blamed(spark):
     parsed = parse(spark, [line("x", who="x", another_id="x"), line("x", another_id="x")])
     assert [row["verdict"] for row in parsed] == ["bad_identifier", "bad_another_id"]
