@@ -34,8 +34,12 @@ def unit_hash(*values: Column | str) -> Column:
 
 
 def sample_of(rows: DataFrame, key: Column | str, max_rows: int, seed: int) -> DataFrame:
-    """The `max_rows` rows whose key hashes lowest: a uniform sample that every rerun and retry draws alike."""
-    return rows.orderBy(F.xxhash64(F.lit(seed), key)).limit(max_rows)
+    """At most `max_rows` rows, those whose key hashes lowest: a uniform sample that every rerun draws alike.
+
+    Only about twice as many are put in order, however many tasks read `rows`.
+    """
+    luck = unit_hash(F.lit(seed), key)
+    return rows.where(luck * rows.count() < 2 * max_rows + 20).orderBy(luck).limit(max_rows)
 
 
 def with_position(rows: DataFrame, order: Column, name: str) -> DataFrame:

@@ -51,6 +51,7 @@ def fit_toxicity_model(
     both ways is toxic. Without examples of both classes the model gives every text the same score.
     """
     known = _marks(labels, id_col, label_col).join(docs.select(F.col(id_col).alias("id")), "id", "left_semi")
+    known = materialize(known, "labels")
     clean, toxic = (sample_of(known.where(F.col("label") == label), "id", max_examples, seed) for label in (0, 1))
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     sample = texts.join(F.broadcast(clean.union(toxic)), "id").withColumn("place", F.xxhash64("id", "text"))
