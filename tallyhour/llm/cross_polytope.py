@@ -7,6 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 
 _MIN_DIMENSIONS = 32
+_BUCKETS_AT_ONCE = 1 << 18
 
 # Three sign flips, each followed by a Hadamard transform, behave like a random rotation.
 _TRANSFORMS = 3
@@ -50,6 +51,10 @@ class CrossPolytopeTables:
 
         A bucket costs the more, the less the vector points along its axes.
         """
+        step = max(_BUCKETS_AT_ONCE // (self.count * count), 1)
+        return np.vstack([self._best_buckets(units[at : at + step], count) for at in range(0, len(units), step)])
+
+    def _best_buckets(self, units: np.ndarray, count: int) -> np.ndarray:
         shape = len(units), self.count, -1
         buckets = np.tile(np.arange(self.count), (len(units), 1)).reshape(shape)
         costs = np.zeros(buckets.shape, np.float32)

@@ -105,15 +105,16 @@ def build_index(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     tables: int = 16,
-    bucket_rows: int = 256,
+    bucket_rows: int | None = None,
     target_recall: float = 0.98,
     tuning_rows: int = 256,
     seed: int = 0,
 ) -> NeighbourIndex:
     """Hash all `vectors`, which have integer ids, into tables with about `bucket_rows` to a bucket.
 
-    At most `tuning_rows` of them are compared with all others by brute force, to find how many
-    probes reach `target_recall`.
+    By default that is the square root of their number, which keeps both the probes to shuffle and
+    the candidates to rank few. At most `tuning_rows` vectors are compared with all others by brute
+    force, to find how many probes reach `target_recall`.
 
     A row takes no part if its id is null, or its vector is null, empty or zero or holds a null or
     non-finite component. Shorter vectors count as padded with zeros, and repeated rows count once.
@@ -128,8 +129,8 @@ def build_index(
     contenders = materialize(contenders.drop("place").distinct(), "vectors")
     size, longest = contenders.agg(F.count("*"), F.max(F.size("vector"))).first()
 
-    dimensions, bits = longest or 1, round(math.log2(max(size / bucket_rows, 1)))
-    family = CrossPolytopeTables.draw(dimensions, tables, bits, seed)
+    dimensions, buckets = longest or 1, size / bucket_rows if bucket_rows else math.sqrt(size)
+    family = CrossPolytopeTables.draw(dimensions, tables, round(math.log2(max(buckets, 1))), seed)
     rows = materialize(contenders.withColumn("buckets", _hashed(family.buckets, dimensions)), "neighbour-index")
     units, true_buckets = _true_neighbours(rows, dimensions, k, tuning_rows, seed)
     return NeighbourIndex(rows, size, dimensions, family, k, *_fit_probes(family, units, true_buckets, target_recall))
