@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -34,11 +34,12 @@ _MIN_SPREAD = 0.05
 
 _SCORE_BINS = 1000
 _PRIOR_LIMITS = 0.01, 0.99
+_STANDARD_ERRORS = 3
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A logistic model of whether a text is good. `prior` is the share of good text that it was fitted for."""
+    """A logistic model of whether a text is good. `prior` is the share of good text in its corpus."""
 
     weights: np.ndarray
     bias: float
@@ -81,7 +82,10 @@ def fit_quality_model(
         return QualityModel(np.zeros(SHAPE_FEATURES), math.log(prior / (1 - prior)), prior)
     if prior is None:
         prior = _estimate_prior(marked, tell_apart(positives, unlabelled))
-    return minimise_risk(positives, unlabelled, prior)
+    # By chance the sample may hold less good text than the corpus, and the model would make up for that by accepting
+    # a whole kind of bad text. Assuming a little less does no harm.
+    cautious = max(prior - _STANDARD_ERRORS * math.sqrt(prior * (1 - prior) / max_examples), prior / 2)
+    return replace(minimise_risk(positives, unlabelled, cautious), prior=prior)
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float, text_col: str = "text") -> DataFrame:

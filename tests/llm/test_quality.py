@@ -53,6 +53,12 @@ def test_the_prior_is_estimated_and_unseen_junk_rejected(spark, model):
     assert max(evaluate(spark, model.score, [*map(junk, range(2000, 2100)), prose(1, 2000) + junk(0) * 300])) < 0.3
 
 
+def test_a_prior_slightly_above_the_samples_share_lets_no_junk_through(spark):
+    docs = documents(spark, [(n, prose(n) if n < 850 else junk(n)) for n in range(1000)])
+    model = fit_quality_model(docs, trusted(spark, range(0, 850, 2)), prior=0.88, max_examples=1000)
+    assert max(evaluate(spark, model.score, map(junk, range(2000, 2100)))) < 0.3
+
+
 def test_odd_rows_are_learnt_from_and_scored_by_their_text_alone(spark, model):
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, (1, junk(1))]), "trusted")
     assert np.isfinite(fit_quality_model(docs, trusted(spark, [905, 905, 900, None, 12345])).weights).all()
