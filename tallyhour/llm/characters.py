@@ -48,10 +48,7 @@ def lower_point(character: str) -> int:
 
 def word_hashes(characters: Ragged) -> Ragged:
     """A 64-bit hash for each word: a run of letters, marks and digits, whatever their case."""
-    folded = _word_characters().take(characters.values)
-    inside = folded != 0
-    inside[1:] &= ~inside[:-1]
-    starts = np.flatnonzero(inside)
+    folded, starts = _folded_words(characters)
     hashes, spans = np.empty(len(starts), np.uint64), np.diff(starts, append=len(folded))
     for run in runs_within(spans, _USUAL_LENGTH):
         # A polynomial in each word's characters, found by scaling the sum over its positions back to position 0.
@@ -61,6 +58,20 @@ def word_hashes(characters: Ragged) -> Ragged:
     return Ragged(mix(hashes), np.searchsorted(starts, characters.bounds))
 
 
+def stem_hashes(characters: Ragged, lengths: Sequence[int]) -> list[np.ndarray]:
+    """For each of the ascending `lengths`, a hash of that many first characters of each word of `word_hashes`."""
+    folded, places = _folded_words(characters)
+    running, found = np.zeros(len(places), np.uint64), []
+    for length in range(1, max(lengths) + 1):
+        letters = folded.take(places)
+        # A shorter word stays on the gap behind it.
+        places += letters != 0
+        running = running * _HASH_BASE + letters
+        if length in lengths:
+            found.append(mix(running))
+    return found
+
+
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """The Karp-Rabin hash of every `width` consecutive values, each derived from a running sum in constant time."""
     count = max(len(values) - width + 1, 0)
@@ -70,6 +81,14 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     return (running[width:] - running[:count]) * falling[:count]
 
 
+def _folded_words(characters: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """The characters in lower case, with 0 for those outside words, and where the words start."""
+    folded = _word_characters().take(characters.values)
+    inside = folded != 0
+    inside[1:] &= ~inside[:-1]
+    return folded, np.flatnonzero(inside)
+
+
 def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     """The first `count` powers of the hash base and of its inverse, modulo 2**64."""
     rising, falling = _power_table(max(count, _USUAL_LENGTH))

@@ -1,4 +1,8 @@
-"""A convolutional text classifier in NumPy (Kim, 2014), on hashed word embeddings."""
+"""A convolutional text classifier in NumPy (Kim, 2014), on hashed word embeddings.
+
+A word's embedding is a sum over its forms: the word itself and its stems of several lengths
+(after Bojanowski et al., 2017). So an inflection that no example had still resembles its relatives.
+"""
 
 from __future__ import annotations
 
@@ -9,19 +13,22 @@ from dataclasses import dataclass
 import numpy as np
 
 from tallyhour.llm.arrays import bounds_of, owners, ranges, sigmoid
-from tallyhour.llm.characters import Ragged
+from tallyhour.llm.characters import Ragged, code_points, stem_hashes, word_hashes
 from tallyhour.llm.learning import Adam
 
-# A word's embedding is the sum of three rows of one table, so words that share a row stay distinguishable.
+_STEM_LENGTHS = range(4, 9)
+
+# Each form has two rows of one table, so forms that share a row stay distinguishable.
 _ROW_BITS = 17
-_ROW_SHIFTS = np.uint64([0, 21, 42])
+_ROW_SHIFTS = (0, 32 - _ROW_BITS)
 
 _WORDS_AT_ONCE = 1 << 14
 
+_FOLDS = 8
 _BATCH_TEXTS = 16
 _WORD_DROPOUT = 0.1
 _FILTER_RATE = 0.01
-_EMBEDDING_RATE = 0.05
+_EMBEDDING_RATE = 0.0125
 
 
 @dataclass(frozen=True)
@@ -36,7 +43,7 @@ class ConvNet:
     bias: np.ndarray
 
     def scores(self, words: Ragged) -> np.ndarray:
-        """The probability of class 1 for each text, given as word hashes."""
+        """The probability of class 1 for each text, given as `word_forms`."""
         hashes, bounds = self._padded(words)
         peaks = np.full((len(bounds) - 1, len(self.weights)), -np.inf, self.weights.dtype)
         for start in range(0, bounds[-1], _WORDS_AT_ONCE):
@@ -72,7 +79,8 @@ class ConvNet:
             by_place.append(np.einsum("wdf,tf->wtfd", taps, by_own_peak).reshape(windows.size, -1))
         touched, by_word = hashes[np.concatenate(places)], np.concatenate(by_place)
         dense = [*by_filter, by_peak.sum(axis=0), errors @ active, errors.sum(keepdims=True)]
-        return dense, touched[touched != 0], by_word[touched != 0]
+        is_word = touched[:, 0] != 0
+        return dense, touched[is_word], by_word[is_word]
 
     @property
     def dense_parameters(self) -> list[np.ndarray]:
@@ -86,13 +94,13 @@ class ConvNet:
         """The texts with enough zeros around each, and after the last, that no window sees two."""
         lengths = np.diff(words.bounds)
         bounds = bounds_of(lengths + 2 * self._widest)
-        hashes = np.zeros(bounds[-1] + self._widest, np.uint64)
+        hashes = np.zeros((bounds[-1] + self._widest, words.values.shape[1]), np.uint32)
         hashes[ranges(bounds[:-1] + self._widest, lengths)] = words.values
         return Ragged(hashes, bounds)
 
     def _embedded(self, hashes: np.ndarray) -> np.ndarray:
         vectors = sum(self.embeddings.take(rows, axis=0) for rows in embedding_rows(hashes))
-        vectors[hashes == 0] = 0
+        vectors[hashes[:, 0] == 0] = 0
         return vectors
 
     def _responses(self, vectors: np.ndarray) -> list[np.ndarray]:
@@ -101,8 +109,16 @@ class ConvNet:
         return [sum(tap.T @ vectors[at : at + count].T for at, tap in enumerate(taps)) for taps in self.filters]
 
 
+def word_forms(texts: Sequence[bytes]) -> Ragged:
+    """For each word of some UTF-8 texts a row of 32-bit hashes: its own, then those of its stems."""
+    characters = code_points(texts)
+    words, bounds = word_hashes(characters)
+    return Ragged(np.stack([words, *stem_hashes(characters, _STEM_LENGTHS)], axis=1, dtype=np.uint32), bounds)
+
+
 def embedding_rows(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> _ROW_SHIFTS[:, None] & (1 << _ROW_BITS) - 1).view(np.int64)
+    """The rows of the table for some forms, with a column for each word."""
+    return np.vstack([hashes.T >> shift & (1 << _ROW_BITS) - 1 for shift in _ROW_SHIFTS])
 
 
 def train_convnet(
@@ -115,21 +131,32 @@ def train_convnet(
     min_steps: int = 400,
     seed: int = 0,
 ) -> ConvNet:
-    """Fit a network to texts, given as word hashes, and their labels 0 and 1. Batches hold both classes alike.
+    """Fit a network to texts, given as `word_forms`, and their labels 0 and 1. Batches hold both classes alike.
+
+    Max pooling trains one window of a text at a time, and from a random start would learn rare words
+    by heart. So the first dimension of the embeddings is each word's association with class 1. A batch
+    sees it as counted without the batch's own fold, or the network would trust what is mere chance.
 
     Without examples of both classes it scores every text with the smoothed share of class 1.
     """
     random = np.random.default_rng(seed)
-    net = _initial(texts, labels, widths, filters, dimensions, random)
+    net = _initial(widths, filters, dimensions, random)
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
     if not all(map(len, classes)):
         net.weights[:] = 0
         net.bias[:] = math.log((len(classes[1]) + 0.5) / (len(classes[0]) + 1))
         return net
 
+    folds = np.empty(len(texts), int)
+    for members in classes:
+        folds[members] = np.arange(len(members)) % min(_FOLDS, *map(len, classes))
+    associations = _associations(texts, labels, folds)
+
     optimizer, steps = Adam(net.dense_parameters), max(epochs * len(texts) // _BATCH_TEXTS, min_steps)
     for step in range(steps):
-        chosen = np.concatenate([random.choice(members, _BATCH_TEXTS // 2) for members in classes])
+        fold = step % len(associations)
+        net.embeddings[:, 0] = associations[fold]
+        chosen = np.concatenate([random.choice(each[folds[each] == fold], _BATCH_TEXTS // 2) for each in classes])
         thinned = [texts[index][random.random(len(texts[index])) >= _WORD_DROPOUT] for index in chosen]
         batch = Ragged(np.concatenate(thinned), bounds_of([len(each) for each in thinned]))
         dense, words, by_word = net.gradients(batch, labels[chosen])
@@ -137,28 +164,14 @@ def train_convnet(
         optimizer.step(dense, _FILTER_RATE * decay)
         for rows in embedding_rows(words):
             np.subtract.at(net.embeddings, rows, _EMBEDDING_RATE * decay * by_word)
+    net.embeddings[:, 0] = associations.mean(axis=0)
     return net
 
 
-def _initial(
-    texts: Sequence[np.ndarray],
-    labels: np.ndarray,
-    widths: Sequence[int],
-    filters: int,
-    dimensions: int,
-    random: np.random.Generator,
-) -> ConvNet:
-    """Max pooling trains one window of a text at a time, and from a random start would learn rare words by heart.
-
-    So the first dimension of a word's embedding starts as its association with class 1, and the
-    filters start out attending to that dimension.
-    """
-    embeddings = np.zeros((1 << _ROW_BITS, dimensions), np.float32)
-    embeddings[:, 1:] = random.normal(0, 0.02, (len(embeddings), dimensions - 1))
-    words, association = _associations(texts, labels)
-    for rows in embedding_rows(words):
-        np.add.at(embeddings[:, 0], rows, association / len(_ROW_SHIFTS))
-
+def _initial(widths: Sequence[int], filters: int, dimensions: int, random: np.random.Generator) -> ConvNet:
+    """A network whose filters start out attending to the first dimension of the embeddings."""
+    # Noise that is any louder would let the filters tell the examples apart by it.
+    embeddings = random.normal(0, 0.002, (1 << _ROW_BITS, dimensions)).astype(np.float32)
     taps = [random.normal(0, 0.2, (width, dimensions, filters)).astype(np.float32) for width in widths]
     for each in taps:
         each[:, 0] += 1 / len(each)
@@ -166,11 +179,22 @@ def _initial(
     return ConvNet(embeddings, taps, np.zeros(count, np.float32), np.full(count, 0.1, np.float32), np.float32([-1]))
 
 
-def _associations(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's log ratio of the shares of texts of class 1 and 0 that have it, less two standard errors, or 0."""
-    distinct = [np.unique(each) for each in texts]
-    words, which = np.unique(np.concatenate([np.uint64([]), *distinct]), return_inverse=True)
-    having = np.bincount(which, labels[owners(bounds_of([len(each) for each in distinct]))]) + 0.5
-    others = np.bincount(which) + 1 - having
-    ratio = np.log(having / (labels.sum() + 1)) - np.log(others / (len(labels) - labels.sum() + 1))
-    return words, np.maximum(ratio - 2 * np.sqrt(1 / having + 1 / others), 0) / 2
+def _associations(texts: Sequence[np.ndarray], labels: np.ndarray, folds: np.ndarray) -> np.ndarray:
+    """For each fold a dimension of the embeddings that says how much a word goes with class 1 in the other folds.
+
+    That is the mean over its forms of the log ratio of the shares of texts of class 1 and 0 that
+    have the form, less two standard errors, or 0.
+    """
+    tables, forms = np.zeros((folds.max() + 1, 1 << _ROW_BITS), np.float32), 1 + len(_STEM_LENGTHS)
+    for form in range(forms):
+        distinct = [np.unique(each[:, form]) for each in texts]
+        hashes, which = np.unique(np.concatenate(distinct), return_inverse=True)
+        text_of = owners(bounds_of([len(each) for each in distinct]))
+        for fold, table in enumerate(tables):
+            seen = [(labels == label) & (folds != fold) for label in (0, 1)]
+            others, having = (np.bincount(which, members[text_of]) + 0.5 for members in seen)
+            ratio = np.log(having / (seen[1].sum() + 1)) - np.log(others / (seen[0].sum() + 1))
+            association = np.maximum(ratio - 2 * np.sqrt(1 / having + 1 / others), 0) / 2
+            for rows in embedding_rows(hashes):
+                table += np.bincount(rows, association, len(table))
+    return tables / (forms * len(_ROW_SHIFTS))

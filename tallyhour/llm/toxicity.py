@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhour.execution import materialize
-from tallyhour.llm.characters import code_points, word_hashes
-from tallyhour.llm.convnet import ConvNet, train_convnet
+from tallyhour.llm.convnet import ConvNet, train_convnet, word_forms
 from tallyhour.llm.frames import constant, sample_of
-from tallyhour.llm.tasks import map_texts
+from tallyhour.llm.tasks import map_texts, utf8
 from tallyhour.operators.joins import lookup
 
 DEFAULT_THRESHOLD = 0.5
@@ -31,7 +30,7 @@ class ToxicityModel:
         """From 0 to 1, and from nothing but the whole text. A null text scores as one without words does."""
         # The network's size is fixed by its shape, whatever it was trained on.
         net = SparkSession.active().sparkContext.broadcast(self.net)
-        return map_texts(lambda texts: net.value.scores(word_hashes(code_points(texts))), text, "double")
+        return map_texts(lambda texts: net.value.scores(word_forms(texts)), text, "double")
 
 
 def fit_toxicity_model(
@@ -63,14 +62,10 @@ def fit_toxicity_model(
         if used[label] <= max_bytes:
             last_places[label] = place
 
-    def hashed(some: list[bytes]) -> list[np.ndarray]:
-        return [words.view(np.int64) for words in word_hashes(code_points(some)).pieces()]
-
     chosen = sample.where(F.col("place") <= constant(last_places, "long")[F.col("label")])
-    examples = chosen.select("place", "label", map_texts(hashed, "text", "array<long>").alias("words")).toArrow()
-    order = np.argsort(examples["place"].to_numpy())
-    words = [examples["words"][index].values.to_numpy().view(np.uint64) for index in order]
-    return ToxicityModel(train_convnet(words, examples["label"].to_numpy()[order], seed=seed))
+    examples = chosen.select("place", "label", utf8("text").alias("text")).toArrow().sort_by("place")
+    words = [word_forms([text.as_py()]).values for text in examples["text"]]
+    return ToxicityModel(train_convnet(words, examples["label"].to_numpy(), seed=seed))
 
 
 def score_documents(

@@ -5,19 +5,18 @@ import pytest
 from pyspark.sql import types as T
 
 from tallyhour.llm import characters, convnet
-from tallyhour.llm.characters import code_points, word_hashes
-from tallyhour.llm.convnet import ConvNet, embedding_rows, train_convnet
+from tallyhour.llm.convnet import ConvNet, embedding_rows, train_convnet, word_forms
 from tallyhour.llm.queries import read_table, toxicity_scores
 from tallyhour.llm.toxicity import calibrate_thresholds, fit_toxicity_model, flag_toxic, score_documents
 from tallyhour.schemas import BIGINT, TEXT
-from tests.llm.support import ODD_ROWS, by_id, documents, prose, table, with_clashing_columns
+from tests.llm.support import ODD_ROWS, WORDS, by_id, documents, prose, table, with_clashing_columns
 from tests.support import evaluate, rows_of
 
 INSULTS = ["grumbix", "snarfle", "blörk"]
 
 
 def words(texts):
-    return word_hashes(code_points([text.encode() for text in texts]))
+    return word_forms([text.encode() for text in texts])
 
 
 def labels(spark, rows):
@@ -48,8 +47,22 @@ def test_gradients_equal_finite_differences():
     for parameter, gradient in zip(net.dense_parameters, dense):
         measured = [slope(parameter, place) for place in np.ndindex(parameter.shape)]
         assert np.allclose(measured, gradient.ravel(), atol=1e-6)
-    by_first_word = by_word[touched == touched[0], 0].sum()
-    assert slope(embeddings, (embedding_rows(touched)[0, 0], 0)) == pytest.approx(by_first_word, abs=1e-6)
+    rows = embedding_rows(touched)
+    for row in rows[:, 0]:
+        assert slope(embeddings, (row, 0)) == pytest.approx((rows == row).sum(axis=0) @ by_word[:, 0], abs=1e-6)
+
+
+def test_words_share_the_stems_that_they_begin_with_alike():
+    first, second, short, same_short = words(["Grumbix, grumbes", "", "ab cdefgh AB"]).values[[0, 1, 2, 4]]
+    assert (first == second).tolist() == [False, True, True, False, False, False]
+    assert (short == same_short).all()
+
+
+def test_an_insult_is_recognized_with_an_ending_that_no_example_had():
+    texts = [f"{prose(n, 20)} {'snarfle' if n % 2 else 'pudding'}{WORDS[n]} {prose(n + 999, 20)}" for n in range(200)]
+    marks = np.arange(200) % 2
+    net = train_convnet(words(texts[:100]).pieces(), marks[:100])
+    assert ((net.scores(words(texts[100:])) >= 0.5) == marks[100:]).all()
 
 
 def test_wide_filters_learn_a_phrase_whose_words_are_harmless_alone():
