@@ -34,7 +34,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Emit each row not at all, once or twice, so that each source, null included, gets its share of the words."""
     packed = docs.select("doc_id", "source", F.struct("*").alias("document"))
-    return mixing.mix_sources(packed, queries.mix_targets(docs, mixing.word_count("text"))).select("document.*")
+    return mixing.mix_sources(packed, queries.mix_targets(queries.document_sizes(docs))).select("document.*")
 
 
 def encode_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

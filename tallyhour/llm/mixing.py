@@ -3,6 +3,9 @@
 A source's rate is its target over its size. Each of its documents is emitted as often as the whole
 part of the rate, and once more if a hash of its id falls below the fraction. Documents are never
 sorted or grouped, and only built-in DataFrame functions are used.
+
+Chance evens out only over many documents. `with_closest_seeds` gives each source the best of
+several seeds, which brings a small one, or one with some very long documents, near its target too.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -51,8 +54,9 @@ def source_targets(
     total_share: float = 1.0,
     max_epochs: float = 4.0,
     source_col: str = "source",
+    seed: int = 0,
 ) -> DataFrame:
-    """One row per `source` with its `source_size`, `weight`, `target` size and `rate`.
+    """One row per `source` with its `source_size`, `weight`, `target` size, `rate` and the `seed` of its draws.
 
     The sources share `total_share` times the size of all documents by weight. A target stops at
     `max_epochs` times its source's size, and the excess is shared among the others until none is
@@ -61,14 +65,43 @@ def source_targets(
     """
     if total_share < 0 or max_epochs < 0:
         raise ValueError("total_share and max_epochs cannot be negative")
-    sizes = docs.select(F.col(source_col).alias("source"), F.coalesce(size, F.lit(0)).cast("long").alias("size"))
+    sizes = docs.select(F.col(source_col).alias("source"), _size(size).alias("size"))
     sources = materialize(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), "sources")
     sources = materialize(weights(sources).withColumn("weight", F.greatest("weight", F.lit(0.0))), "sources")
 
     weight, most = F.col("weight"), F.col("source_size") * float(max_epochs)
     target = F.least(most, weight * _size_per_weight(sources, most, total_share))
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    return sources.withColumn("target", target).withColumn("rate", rate)
+    return sources.withColumn("target", target).withColumns({"rate": rate, "seed": F.lit(seed).cast("long")})
+
+
+def with_closest_seeds(
+    docs: DataFrame,
+    targets: DataFrame,
+    size: Column | str,
+    tries: int = 64,
+    id_col: str = "doc_id",
+    source_col: str = "source",
+) -> DataFrame:
+    """`targets`, each with that one of `tries` seeds under which `mix_sources` comes closest to it.
+
+    This is rejective sampling (Fuller, 2009). A document's chance remains the rate's fraction, unless
+    it is so long that it decides its source's total. One total per source and seed is shuffled.
+
+    A null size counts as 0, ties go to the smaller seed, and a source without documents keeps its seed.
+    """
+    if tries < 1:
+        raise ValueError("at least one seed must be tried")
+    key = F.struct("source").alias("key")
+    sizes = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), _size(size).alias("size"))
+    planned = lookup(sizes.select(key, "id", "size"), targets.select(key, "rate", "seed"), ["key"])
+    tried = planned.withColumn("attempt", F.explode(constant(range(tries), "int")))
+    seed = F.xxhash64("seed", "attempt")
+    surplus = F.sum(F.col("size") * _copies(F.col("rate"), seed, "id")) - F.col("rate") * F.sum("size")
+    misses = tried.groupBy("key", "rate", "seed", "attempt").agg(F.abs(surplus).alias("miss"))
+    best = misses.groupBy("key").agg(F.min(F.struct("miss", seed.alias("seed"))).seed.alias("closest"))
+    chosen = targets.withColumn("key", key).join(best, "key", "left").withColumn("seed", F.coalesce("closest", "seed"))
+    return materialize(chosen.drop("key", "closest"), "sources")
 
 
 def mix_sources(
@@ -76,7 +109,6 @@ def mix_sources(
     targets: DataFrame,
     id_col: str = "doc_id",
     source_col: str = "source",
-    seed: int = 0,
     keep_unused: bool = False,
 ) -> DataFrame:
     """The documents, each as often as the rate in `source_targets` gives it, numbered from 0 by `copy`.
@@ -85,15 +117,14 @@ def mix_sources(
     replaced, and all others kept. With `keep_unused`, a document that is not taken comes once with a
     null `copy`. That is so for every document of a source that `targets` lacks.
 
-    The draw depends only on the seed and the id, so reruns and retries agree, and rows that share
-    an id, null included, share their luck. An empty table stays empty.
+    The draw depends only on the source's seed and the id, so reruns and retries agree, and a source's
+    rows that share an id, null included, share their luck. An empty table stays empty.
     """
     key, plan = unused_name(docs, "key"), unused_name(docs, "plan")
-    plans = targets.select(F.struct("source").alias(key), F.struct("source_size", "target", "rate").alias(plan))
+    plans = targets.select(F.struct("source").alias(key), F.struct("source_size", "target", "rate", "seed").alias(plan))
     planned = lookup(docs.withColumn(key, F.struct(F.col(source_col).alias("source"))), plans, [key], "left")
 
-    rate = F.col(plan).rate
-    copies = F.floor(rate) + (unit_hash(F.lit(seed), id_col) < rate - F.floor(rate)).cast("int")
+    copies = _copies(F.col(plan).rate, F.col(plan).seed, id_col)
     explode = F.explode_outer if keep_unused else F.explode
     return (
         planned.withColumn("copy", explode(F.when(copies > 0, F.sequence(F.lit(0), copies.cast("int") - 1))))
@@ -102,6 +133,14 @@ def mix_sources(
     )
 
 
+def _size(size: Column | str) -> Column:
+    return F.coalesce(size, F.lit(0)).cast("long")
+
+
+def _copies(rate: Column, seed: Column, id_col: str) -> Column:
+    return F.floor(rate) + (unit_hash(seed, id_col) < rate - F.floor(rate)).cast("int")
+
+
 def _size_per_weight(sources: DataFrame, most: Column, total_share: float) -> float:
     """Raise the size that a unit of weight gets until the sources that aren't full take up the rest."""
     level = 0.0

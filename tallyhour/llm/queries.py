@@ -67,9 +67,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of the sources by weight takes from each document, repeats counted."""
-    sized = read_table(spark, data_dir, "documents").select("doc_id", "source", mixing.word_count("text").alias("size"))
-    sized = materialize(sized, "document-sizes")
-    copies = mixing.mix_sources(sized, mix_targets(sized, F.col("size")), keep_unused=True)
+    sized = document_sizes(read_table(spark, data_dir, "documents"))
+    copies = mixing.mix_sources(sized, mix_targets(sized), keep_unused=True)
     taken = (F.count("copy") * F.col("size")).alias("taken")
     return copies.groupBy("doc_id", "size", "source_size", "target").agg(taken, F.count("copy").alias("copies"))
 
@@ -119,8 +118,14 @@ def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> qualit
     return quality.fit_quality_model(docs, _training_labels(spark, data_dir).where(F.col("quality") == 1))
 
 
-def mix_targets(docs: DataFrame, size: Column) -> DataFrame:
-    return mixing.source_targets(docs, mixing.repeating_weights(SOURCE_WEIGHTS), size, MIX_SHARE, MAX_EPOCHS)
+def document_sizes(docs: DataFrame) -> DataFrame:
+    """Each document's id, source and `size` in words, written out so that the texts are counted once."""
+    return materialize(docs.select("doc_id", "source", mixing.word_count("text").alias("size")), "document-sizes")
+
+
+def mix_targets(sized: DataFrame) -> DataFrame:
+    targets = mixing.source_targets(sized, mixing.repeating_weights(SOURCE_WEIGHTS), "size", MIX_SHARE, MAX_EPOCHS)
+    return mixing.with_closest_seeds(sized, targets, "size")
 
 
 def stored_token_digests(docs: DataFrame, tokenizer_dir: str | None = None, path: str | None = None) -> DataFrame:

@@ -6,7 +6,14 @@ from collections import Counter
 import pytest
 
 from tallyhour.execution import session_settings
-from tallyhour.llm.mixing import mix_sources, named_weights, repeating_weights, source_targets, word_count
+from tallyhour.llm.mixing import (
+    mix_sources,
+    named_weights,
+    repeating_weights,
+    source_targets,
+    with_closest_seeds,
+    word_count,
+)
 from tallyhour.llm.queries import read_table, source_mix
 from tallyhour.schemas import BIGINT, TEXT
 from tests.llm.support import ODD_ROWS, by_id, documents, table, with_clashing_columns
@@ -41,20 +48,38 @@ def test_weights_repeat_by_code_point_with_null_last(spark):
 
 def test_a_rate_gives_its_whole_part_and_one_more_copy_as_often_as_its_fraction(spark, without_broadcasts):
     docs = sized(spark, [(number, "hot" if number % 3 else None, 1) for number in range(6000)])
-    targets = source_targets(docs, named_weights({"hot": 1000, None: 5000}), "size")
+    weights = named_weights({"hot": 1000, None: 5000})
+    targets = source_targets(docs, weights, "size")
     mixed = rows_of(mix_sources(docs, targets), "source", "copy", "doc_id")
 
     taken = Counter(row[:2] for row in mixed.elements())
     assert taken == pytest.approx({("hot", 0): 1000, (None, 0): 2000, (None, 1): 2000, (None, 2): 1000}, abs=80)
     assert taken[None, 1] == 2000
     assert rows_of(mix_sources(docs.repartition(5), targets), "source", "copy", "doc_id") == mixed
-    assert rows_of(mix_sources(docs, targets, seed=1), "source", "copy", "doc_id") != mixed
+    reseeded = source_targets(docs, weights, "size", seed=1)
+    assert rows_of(mix_sources(docs, reseeded), "source", "copy", "doc_id") != mixed
+
+
+def test_the_closest_seed_brings_small_sources_of_uneven_documents_to_their_targets(spark, without_broadcasts):
+    docs = sized(spark, [(number, [None, *"abcde"][number % 6], (number % 23) ** 2 or None) for number in range(120)])
+    plain = source_targets(docs.union(sized(spark, [(0, "gone", 100)])), repeating_weights([1]), "size", 0.5)
+    targets = with_closest_seeds(docs, plain, "size")
+
+    def worst_miss(plan):
+        taken = mix_sources(docs, plan).groupBy("source", "target").sum("size").collect()
+        assert len(taken) == 6
+        return max(abs(size / target - 1) for _, target, size in taken)
+
+    assert worst_miss(targets) < 0.03 and worst_miss(plain) > 0.2
+    assert by_id(targets, "seed", "source")["gone"] == 0
+    assert rows_of(with_closest_seeds(docs.repartition(7), plain, "size")) == rows_of(targets)
 
 
 @pytest.mark.parametrize("rows", [ODD_ROWS[1:2] + ODD_ROWS[3:] + [(1, "word", None, None), ODD_ROWS[0]], []])
 def test_odd_rows_are_repeated_with_all_their_columns(spark, rows):
-    docs = with_clashing_columns(documents(spark, rows), "rate", "weight", "target")
-    mixed = mix_sources(docs, source_targets(docs, repeating_weights([1]), word_count("text"), 2, 2))
+    docs = with_clashing_columns(documents(spark, rows), "rate", "weight", "target", "seed", "attempt")
+    targets = source_targets(docs, repeating_weights([1]), word_count("text"), 2, 2)
+    mixed = mix_sources(docs, with_closest_seeds(docs, targets, word_count("text")))
     kept = docs.drop("copy", "target")
     assert rows_of(mixed, *kept.columns) == rows_of(kept.union(kept))
 
@@ -69,7 +94,7 @@ def test_the_query_takes_about_each_target_without_python(spark, large_extract,
         taken[docs[row.doc_id].source] += row.taken
         targets[docs[row.doc_id].source] = row.target
 
-    assert len(rows) == len(docs) and taken == pytest.approx(targets, rel=0.15)
+    assert len(rows) == len(docs) and taken == pytest.approx(targets, rel=0.01)
     assert sum(targets.values()) == pytest.approx(1.5 * sum(row.size for row in rows))
     result.explain()
     assert "Python" not in capsys.readouterr().out
