@@ -99,7 +99,9 @@ class ConvNet:
         return Ragged(hashes, bounds)
 
     def _embedded(self, hashes: np.ndarray) -> np.ndarray:
-        vectors = sum(self.embeddings.take(rows, axis=0) for rows in embedding_rows(hashes))
+        vectors = np.zeros((len(hashes), self.embeddings.shape[1]), self.embeddings.dtype)
+        for rows in embedding_rows(hashes):
+            vectors += self.embeddings.take(rows, axis=0)
         vectors[hashes[:, 0] == 0] = 0
         return vectors
 
@@ -162,8 +164,10 @@ def train_convnet(
         dense, words, by_word = net.gradients(batch, labels[chosen])
         decay = 1 - step / steps
         optimizer.step(dense, _FILTER_RATE * decay)
+        # NumPy scatters far quicker into a flat array of the same type.
+        change = (_EMBEDDING_RATE * decay * by_word).astype(np.float32).ravel()
         for rows in embedding_rows(words):
-            np.subtract.at(net.embeddings, rows, _EMBEDDING_RATE * decay * by_word)
+            np.subtract.at(net.embeddings.ravel(), (rows[:, None] * dimensions + np.arange(dimensions)).ravel(), change)
     net.embeddings[:, 0] = associations.mean(axis=0)
     return net
 
@@ -187,9 +191,10 @@ def _associations(texts: Sequence[np.ndarray], labels: np.ndarray, folds: np.nda
     """
     tables, forms = np.zeros((folds.max() + 1, 1 << _ROW_BITS), np.float32), 1 + len(_STEM_LENGTHS)
     for form in range(forms):
-        distinct = [np.unique(each[:, form]) for each in texts]
-        hashes, which = np.unique(np.concatenate(distinct), return_inverse=True)
-        text_of = owners(bounds_of([len(each) for each in distinct]))
+        pairs = np.sort(np.concatenate([each[:, form].astype(np.uint64) << 32 | at for at, each in enumerate(texts)]))
+        pairs = np.delete(pairs, np.flatnonzero(pairs[1:] == pairs[:-1]))
+        hashes, counts = np.unique((pairs >> 32).astype(np.uint32), return_counts=True)
+        which, text_of = owners(bounds_of(counts)), pairs.astype(np.uint32).astype(int)
         for fold, table in enumerate(tables):
             seen = [(labels == label) & (folds != fold) for label in (0, 1)]
             others, having = (np.bincount(which, members[text_of]) + 0.5 for members in seen)
