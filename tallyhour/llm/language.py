@@ -3,7 +3,8 @@
 Spark counts the character 4-grams of all labelled texts and derives the continuation counts of the
 lower orders. Each language's model is a set of sorted hash arrays. A text gets the language under
 which its cross-entropy per character is lowest, and is rejected if that is still higher than
-nearly all of the language's own texts reach.
+nearly all of the language's own texts reach. A model too large for one broadcast stays in shared
+storage, and a text's bits are added up over its shards.
 
 Texts are read in lower case, with every run of anything but letters and marks as one space.
 """
@@ -11,8 +12,8 @@ Texts are read in lower case, with every run of anything but letters and marks a
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import cache, reduce
 from statistics import NormalDist
 from typing import NamedTuple
@@ -20,14 +21,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhour.execution import materialize, with_columns_once
 from tallyhour.llm.arrays import bounds_of, mix
 from tallyhour.llm.characters import Ragged, character_table, code_points, lower_point
-from tallyhour.llm.frames import unused_name
+from tallyhour.llm.frames import constant, unused_name, with_position
 from tallyhour.llm.tasks import map_texts, share_library, text_chunks, utf8
+from tallyhour.operators.joins import lookup
 
 UNDETERMINED = "und"
 
@@ -46,6 +48,11 @@ _MIN_CALIBRATION_TEXTS = 5
 _CHUNK_BYTES = 1 << 20
 _COUNTS_PER_TASK = 1_000_000
 
+# Multiples of this add up without rounding, so a text's bits don't depend on where the shards are cut.
+_BIT_STEP = 2.0**-20
+
+_IDENTIFIED = "lang_pred string, score double, cross_entropy double, length long, rejected boolean"
+
 
 class _HashArray(NamedTuple):
     """Values by the sorted hashes of their n-grams."""
@@ -104,6 +111,9 @@ class LanguageModel:
                 probability = level.shares.get(ends, 0)[which] + level.backoffs.get(contexts, 1)[which] * probability
             yield probability
 
+    def costs(self, grams: np.ndarray) -> Iterator[np.ndarray]:
+        return (-np.log2(each) for each in self.probabilities(grams))
+
     def identify(self, texts: list[bytes]) -> list[tuple]:
         """For each text its language, that one's probability, its cross-entropy, its length, and if it is rejected."""
         characters = code_points(texts)
@@ -113,15 +123,12 @@ class LanguageModel:
         if not self.levels:
             return results
 
-        encoded = pc.dictionary_encode(pa.array(grams))
-        which = encoded.indices.to_numpy().astype(np.intp)
-        costs = (-np.log2(each) for each in self.probabilities(encoded.dictionary.to_numpy()))
-        bits = np.array([np.add.reduceat(cost.take(which), bounds[:-1]) for cost in costs])
+        bits = _text_bits(grams, bounds, self.costs)
         best, entropies = bits.argmin(axis=0), bits.min(axis=0) / lengths
         posteriors = 1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0)
 
         names = list(self.levels)
-        for index in np.flatnonzero(np.logical_or.reduceat(_letters().take(characters.values), characters.bounds[:-1])):
+        for index in np.flatnonzero(_has_letter(characters)):
             name, entropy, length = names[best[index]], float(entropies[index]), int(lengths[index])
             limit = self.limits.get(name)
             rejected = limit is not None and entropy > limit.usual + limit.slack / length**0.5
@@ -129,6 +136,60 @@ class LanguageModel:
         return results
 
 
+@dataclass(frozen=True)
+class _Shard:
+    """Some terms of a `ShardedLanguageModel`: by language, then by order and by whether they are those of contexts."""
+
+    terms: Mapping[str, Mapping[tuple[int, int], _HashArray]]
+
+    @classmethod
+    def of(cls, table: pa.Table) -> _Shard:
+        terms = {}
+        for language, own in _by_language(table):
+            order, of_context, grams, bits = (own[name].to_numpy() for name in ("order", "of_context", "gram", "bits"))
+            kinds = {(n, kind): (order == n) & (of_context == kind) for n in range(1, ORDER + 1) for kind in (0, 1)}
+            terms[language] = {kind: _HashArray.of(grams[at], bits[at]) for kind, at in kinds.items() if at.any()}
+        return cls(terms)
+
+    def costs(self, grams: np.ndarray) -> Iterator[np.ndarray]:
+        """For each of the shard's languages, its part in the bits of each 4-gram's last character."""
+        wanted = {}
+        for order, of_context in set().union(*self.terms.values()):
+            ends = grams & np.uint64((1 << order * _SYMBOL_BITS) - 1)
+            hashes = mix(ends >> _SYMBOL_BITS if of_context else ends)
+            wanted[order, of_context] = np.unique(hashes, return_inverse=True)
+        for terms in self.terms.values():
+            cost = np.zeros(len(grams))
+            for kind, bits in terms.items():
+                hashes, which = wanted[kind]
+                cost += bits.get(hashes, 0)[which]
+            yield cost
+
+    def measure(self, texts: list[bytes]) -> list[tuple | None]:
+        """For each text with a letter, its length and the shard's part in its bits under each language."""
+        characters = code_points(texts)
+        grams, bounds = _grams(characters)
+        measured = zip(np.diff(bounds).tolist(), _text_bits(grams, bounds, self.costs).T.tolist())
+        return [each if has_letter else None for each, has_letter in zip(measured, _has_letter(characters))]
+
+
+@dataclass(frozen=True)
+class ShardedLanguageModel:
+    """The same models as a table in shared storage, of which `shard_size` rows are in memory at a time.
+
+    A character's bits are a sum of `terms`, one for each known n-gram that ends with it and one for
+    each known context before it. So the table can be cut anywhere and its shards applied one by one.
+    """
+
+    terms: DataFrame
+    shard_size: int
+    limits: Mapping[str, Limit]
+
+    def shards(self) -> Iterator[_Shard]:
+        for start in range(0, self.terms.count(), self.shard_size):
+            yield _Shard.of(self.terms.where(F.col("place").between(start, start + self.shard_size - 1)).toArrow())
+
+
 def fit_language_model(
     docs: DataFrame,
     text_col: str = "text",
@@ -136,18 +197,20 @@ def fit_language_model(
     discount: float = 0.75,
     false_rejections: float = 0.005,
     max_ngrams: int = 4_000_000,
-) -> LanguageModel:
+) -> LanguageModel | ShardedLanguageModel:
     """Learn from the whole text of every row whose language isn't null.
 
     The limits are set so that about `false_rejections` of a language's unseen texts are rejected.
-    All n-grams are counted. Should there be more than `max_ngrams`, the rarest hand their share to
-    the next lower order, which bounds the broadcast model at 24 bytes for each one kept.
+    Every n-gram is kept. `max_ngrams` only bounds how many are broadcast at a time, at 24 bytes
+    each at most: a larger model is cut into shards, and each of them takes one pass over the texts.
 
     Null and letterless texts teach nothing, repeated rows count each time, and without any rows
     the model knows no language.
     """
     if not 0 < discount < 1:
         raise ValueError("the discount must lie between 0 and 1")
+    if max_ngrams < 1:
+        raise ValueError("max_ngrams must be positive")
     share_library(docs.sparkSession)
     # Going by the text keeps a copy from vouching for its original.
     set_aside = F.pmod(F.xxhash64(text_col), F.lit(_CALIBRATION_FOLDS)) == 0
@@ -162,12 +225,14 @@ def fit_language_model(
     counts = partial_counts.groupBy("lang", "set_aside", "gram").agg(F.sum("count").alias("count"))
     counts = materialize(counts, "character-counts")
 
-    trial = LanguageModel(_smoothed(counts.where(~F.col("set_aside")), discount, max_ngrams), {})
+    trial = _smoothed(counts.where(~F.col("set_aside")), discount, max_ngrams)
     limits = _limits(labelled.where("set_aside"), trial, false_rejections)
-    return LanguageModel(_smoothed(counts, discount, max_ngrams), limits)
+    return replace(_smoothed(counts, discount, max_ngrams), limits=limits)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel | ShardedLanguageModel, text_col: str = "text"
+) -> DataFrame:
     """Add `lang_pred`, its probability `score`, its `cross_entropy` in bits per character, and `rejected`.
 
     `lang_pred` is the best language even for a rejected text, and the first by name among equals.
@@ -177,13 +242,61 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     """
     result = unused_name(docs, "identified")
     added = {name: F.col(result)[name] for name in ("lang_pred", "score", "cross_entropy", "rejected")}
-    return with_columns_once(docs, **{result: _identified(model, text_col)}).withColumns(added).drop(result)
-
-
-def _identified(model: LanguageModel, text_col: str) -> Column:
-    shared = SparkSession.active().sparkContext.broadcast(model)
-    schema = "lang_pred string, score double, cross_entropy double, length long, rejected boolean"
-    return map_texts(lambda texts: shared.value.identify(texts), text_col, schema, _CHUNK_BYTES)
+    return _with_identified(docs, model, text_col, result).withColumns(added).drop(result)
+
+
+def _with_identified(
+    docs: DataFrame, model: LanguageModel | ShardedLanguageModel, text_col: str, result: str
+) -> DataFrame:
+    """Add the struct `result`, with the fields that `LanguageModel.identify` gives."""
+    if isinstance(model, LanguageModel):
+        shared = docs.sparkSession.sparkContext.broadcast(model)
+        found = map_texts(lambda texts: shared.value.identify(texts), text_col, _IDENTIFIED, _CHUNK_BYTES)
+        return with_columns_once(docs, **{result: found})
+
+    key, digest = unused_name(docs, "digest"), F.unhex(F.sha2(utf8(text_col), 256))
+    texts = docs.select(digest.alias("digest"), F.col(text_col).alias("text"))
+    parts = reduce(lambda a, b: a.union(b), (_partial_bits(texts, shard) for shard in model.shards()))
+    verdicts = _verdicts(parts, model.limits).toDF(key, result)
+    undetermined = F.struct(*map(F.lit, (UNDETERMINED, 0.0, None, None, True))).cast(f"struct<{_IDENTIFIED}>")
+    joined = lookup(docs.withColumn(key, digest), verdicts, [key], "left")
+    return joined.withColumn(result, F.coalesce(result, undetermined)).drop(key)
+
+
+def _partial_bits(texts: DataFrame, shard: _Shard) -> DataFrame:
+    """One shard's `bits` for each distinct text and language, written out so that the shard can be released."""
+    shared = texts.sparkSession.sparkContext.broadcast(shard)
+    found = map_texts(lambda some: shared.value.measure(some), "text", "length long, bits array<double>", _CHUNK_BYTES)
+    measured = with_columns_once(texts, found=found).select("digest", "found.*")
+    written = materialize(measured.dropDuplicates(["digest"]), "partial-bits")
+    shared.destroy()
+    by_language = F.map_from_arrays(constant(shard.terms, "string"), "bits")
+    return written.select("digest", "length", F.explode(by_language).alias("lang", "bits"))
+
+
+def _verdicts(parts: DataFrame, limits: Mapping[str, Limit]) -> DataFrame:
+    """Each text's digest and what `LanguageModel.identify` gives, from the `_partial_bits` of all shards."""
+    totals = parts.groupBy("digest", "length", "lang").agg(F.sum("bits").alias("bits"))
+    texts = totals.groupBy("digest", "length").agg(F.sort_array(F.collect_list(F.struct("bits", "lang"))).alias("all"))
+    best = F.col("all")[0]
+    odds = F.aggregate("all", F.lit(0.0), lambda total, each: total + F.pow(2.0, best["bits"] - each["bits"]))
+    entropy = best["bits"] / F.col("length")
+    by_language = F.map_from_arrays(constant(limits, "string"), constant(limits.values(), "array<double>"))
+    limit = F.try_element_at(by_language, best["lang"])
+    rejected = F.coalesce(entropy > limit[0] + limit[1] / F.sqrt("length"), F.lit(False))
+    verdict = F.struct(best["lang"], 1 / odds, entropy, "length", rejected)
+    return texts.select("digest", verdict.cast(f"struct<{_IDENTIFIED}>"))
+
+
+def _text_bits(grams: np.ndarray, bounds: np.ndarray, costs: Callable) -> np.ndarray:
+    """By language and text, the sum of the `costs` of the text's 4-grams. Each distinct one is looked up once."""
+    encoded = pc.dictionary_encode(pa.array(grams))
+    which = encoded.indices.to_numpy().astype(np.intp)
+    return np.array([np.add.reduceat(cost.take(which), bounds[:-1]) for cost in costs(encoded.dictionary.to_numpy())])
+
+
+def _has_letter(characters: Ragged) -> np.ndarray:
+    return np.logical_or.reduceat(_letters().take(characters.values), characters.bounds[:-1])
 
 
 def _grams(characters: Ragged) -> Ragged:
@@ -229,7 +342,7 @@ def _added_up(counts: Sequence[pa.Table]) -> list[pa.RecordBatch]:
     return totals.select([*keys, "count_sum"]).rename_columns([*keys, "count"]).to_batches()
 
 
-def _smoothed(counts: DataFrame, discount: float, max_ngrams: int) -> dict[str, list[_Level]]:
+def _smoothed(counts: DataFrame, discount: float, max_ngrams: int) -> LanguageModel | ShardedLanguageModel:
     """The highest order counts occurrences, and each lower one the different characters seen before an n-gram."""
     orders = [counts.groupBy("lang", F.lit(ORDER).alias("order"), "gram").agg(F.sum("count").alias("count"))]
     for order in range(ORDER - 1, 0, -1):
@@ -238,33 +351,61 @@ def _smoothed(counts: DataFrame, discount: float, max_ngrams: int) -> dict[str,
 
     # A context has at most one row for each symbol.
     context = Window.partitionBy("lang", "order", F.shiftrightunsigned("gram", _SYMBOL_BITS))
-    share = (F.col("count") - discount) / F.sum("count").over(context)
-    entries = materialize(reduce(lambda a, b: a.union(b), orders).withColumn("share", share), "character-model")
-    kept = entries.where(F.col("count") > _count_to_exceed(entries, max_ngrams))
+    total = F.sum("count").over(context)
+    weights = {"share": (F.col("count") - discount) / total, "backoff": discount * F.count("*").over(context) / total}
+    entries = reduce(lambda a, b: a.union(b), orders).withColumns(weights).drop("count")
+    entries = materialize(entries, "character-model")
+    if entries.count() > max_ngrams:
+        return ShardedLanguageModel(_terms(entries), max_ngrams, {})
+
+    models = {}
+    for language, own in _by_language(entries.drop("backoff").toArrow()):
+        order, grams, shares = own["order"].to_numpy(), own["gram"].to_numpy().view(np.uint64), own["share"].to_numpy()
+        models[language] = [_Level.of(grams[order == n], shares[order == n]) for n in range(1, ORDER + 1)]
+    return LanguageModel(models, {})
+
 
-    table = kept.drop("count").toArrow().sort_by([(name, "ascending") for name in ("lang", "order", "gram")])
-    models, start = {}, 0
+def _by_language(table: pa.Table) -> Iterator[tuple[str, pa.Table]]:
+    table, start = table.sort_by([(name, "ascending") for name in ("lang", "order", "gram")]), 0
     for language, size in zip(*pc.value_counts(table["lang"]).flatten()):
-        own, start = table.slice(start, size.as_py()), start + size.as_py()
-        order, grams, shares = own["order"].to_numpy(), own["gram"].to_numpy().view(np.uint64), own["share"].to_numpy()
-        models[language.as_py()] = [_Level.of(grams[order == n], shares[order == n]) for n in range(1, ORDER + 1)]
-    return models
+        yield language.as_py(), table.slice(start, size.as_py())
+        start += size.as_py()
+
 
+def _terms(entries: DataFrame) -> DataFrame:
+    """The interpolation as a sum of `bits`, its terms numbered by `place` with those of a language side by side.
 
-def _count_to_exceed(entries: DataFrame, max_ngrams: int) -> int:
-    """The lowest count that at most `max_ngrams` entries exceed. Counts are binned by their logarithm."""
-    bins = entries.groupBy(F.floor(F.log2("count") * 16)).agg(F.max("count").alias("highest"), F.count("*").alias("n"))
-    kept = 0
-    for highest, size in sorted(bins.select("highest", "n").collect(), reverse=True):
-        kept += size
-        if kept > max_ngrams:
-            return highest
-    return 0
+    `share + backoff * lower` is `lower` times `backoff`, which depends on the context alone, times
+    `1 + share / (backoff * lower)`, which is 1 for an unknown n-gram.
+    """
+    passed_on = F.col("backoff") * F.col("lower")
+    orders = [entries.where(F.col("order") == 1).withColumn("lower", F.lit(1 / (1 << _SYMBOL_BITS)))]
+    for order in range(2, ORDER + 1):
+        below = orders[-1].select("lang", F.col("gram").alias("ending"), (F.col("share") + passed_on).alias("lower"))
+        ending = F.col("gram").bitwiseAND((1 << (order - 1) * _SYMBOL_BITS) - 1)
+        # An ending has at most one row for each symbol.
+        own = entries.where(F.col("order") == order).withColumn("ending", ending)
+        orders.append(own.join(below, ["lang", "ending"]).drop("ending"))
+
+    of_grams = reduce(lambda a, b: a.unionByName(b), orders).select(
+        "lang", "order", F.lit(False), "gram", -F.log2(1 + F.col("share") / passed_on)
+    )
+    # Every character has the empty context, so that one also carries the bits of the uniform distribution.
+    uniform = F.when(F.col("order") == 1, _SYMBOL_BITS).otherwise(0)
+    of_contexts = entries.select(
+        "lang", "order", F.lit(True), F.shiftrightunsigned("gram", _SYMBOL_BITS), uniform - F.log2("backoff")
+    )
+    terms = of_grams.union(of_contexts.distinct()).toDF("lang", "order", "of_context", "gram", "bits")
+    terms = materialize(terms.withColumn("bits", F.rint(F.col("bits") / _BIT_STEP) * _BIT_STEP), "character-terms")
+    numbered = with_position(terms, F.struct("lang", "order", "of_context", "gram"), "place")
+    return materialize(numbered, "character-terms")
 
 
-def _limits(unseen: DataFrame, model: LanguageModel, false_rejections: float) -> dict[str, Limit]:
+def _limits(
+    unseen: DataFrame, model: LanguageModel | ShardedLanguageModel, false_rejections: float
+) -> dict[str, Limit]:
     """Measure how far the cross-entropy of rightly identified texts strays, which short ones do more."""
-    scored = with_columns_once(unseen, found=_identified(model, "text")).select("lang", "found.*")
+    scored = _with_identified(unseen, model, "text", "found").select("lang", "found.*")
     right = materialize(scored.where(F.col("lang") == F.col("lang_pred")).dropna(), "cross-entropies")
     usual = right.groupBy("lang").agg(F.avg("cross_entropy").alias("usual"), F.count("*").alias("texts"))
     excess = (F.col("cross_entropy") - F.col("usual")) * F.sqrt("length")
