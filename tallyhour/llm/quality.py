@@ -4,31 +4,34 @@ Trusted texts are the positives, and the corpus itself is unlabelled. First the
 in the corpus is estimated from how much of it looks like the positives (best-bin estimation, Garg
 et al., 2021). With that prior, the loss on bad text can be estimated as the loss on the corpus less
 the positives' part in it. A linear model on `text_shape` features minimises the resulting risk, which
-is kept from going negative (Kiryo et al., 2017).
+is kept from going negative (Kiryo et al., 2017). The risk is convex, so Newton's method finds its
+minimum in a few passes over the features of the whole corpus.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhour.execution import materialize
 from tallyhour.llm.arrays import sigmoid
 from tallyhour.llm.frames import constant, sample_of
-from tallyhour.llm.learning import Adam
 from tallyhour.llm.tasks import map_texts
 from tallyhour.llm.text_shape import SHAPE_FEATURES, shape_features
 from tallyhour.operators.joins import lookup
 
-_STEPS = 400
-_RATE = 0.05
 _WEIGHT_DECAY = 1e-3
 
+# A fit ends when a further step promises to lower the risk by less than this.
+_TOLERANCE = 1e-7
+
 # Features are shares. One that varies less than this in the corpus is not magnified any further.
 _MIN_SPREAD = 0.05
 
@@ -37,6 +40,20 @@ _PRIOR_LIMITS = 0.01, 0.99
 _STANDARD_ERRORS = 3
 
 
+class _Loss(NamedTuple):
+    """A loss at some parameters, which are the weights followed by the bias, and its derivatives by them."""
+
+    value: float
+    gradient: np.ndarray
+    curvature: np.ndarray
+
+    def times(self, factor: float) -> _Loss:
+        return _Loss(*(factor * part for part in self))
+
+    def plus(self, other: _Loss) -> _Loss:
+        return _Loss(*(ours + theirs for ours, theirs in zip(self, other)))
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """A logistic model of whether a text is good. `prior` is the share of good text in its corpus."""
@@ -64,8 +81,8 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from the `docs` whose id is in `trusted` as positives, and from all `docs` as unlabelled text.
 
-    The model is fitted to at most `max_examples` of each kind. Unless the `prior` is given, it is
-    estimated over all documents.
+    The model is fitted to every document as unlabelled text and to at most `max_examples`
+    positives. Unless the `prior` is given, it is estimated over all documents.
 
     Repeated documents count each time, and repeated or unknown trusted ids change nothing. Without
     any positive, as for an empty table, every text gets the score of the prior or else 0.5.
@@ -76,16 +93,15 @@ def fit_quality_model(
     marked = materialize(lookup(described, marks, ["id"], "left"), "text-shapes")
 
     positives = _features_of(sample_of(marked.where("trusted"), "id", max_examples, seed))
-    unlabelled = _features_of(sample_of(marked, "id", max_examples, seed))
     if not len(positives):
         prior = float(np.clip(0.5 if prior is None else prior, *_PRIOR_LIMITS))
         return QualityModel(np.zeros(SHAPE_FEATURES), math.log(prior / (1 - prior)), prior)
     if prior is None:
-        prior = _estimate_prior(marked, tell_apart(positives, unlabelled))
-    # By chance the sample may hold less good text than the corpus, and the model would make up for that by accepting
+        prior = _estimate_prior(marked, tell_apart(positives, marked))
+    # The corpus may hold less good text than the prior says, and the model would make up for that by accepting
     # a whole kind of bad text. Assuming a little less does no harm.
     cautious = max(prior - _STANDARD_ERRORS * math.sqrt(prior * (1 - prior) / max_examples), prior / 2)
-    return replace(minimise_risk(positives, unlabelled, cautious), prior=prior)
+    return replace(minimise_risk(positives, marked, cautious), prior=prior)
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float, text_col: str = "text") -> DataFrame:
@@ -93,23 +109,23 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float, tex
     return docs.where(model.score(text_col) >= min_score)
 
 
-def minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> QualityModel:
+def minimise_risk(positives: np.ndarray, unlabelled: np.ndarray | DataFrame, prior: float) -> QualityModel:
     """Fit the features of both kinds of text by the non-negative risk estimator, with logistic loss."""
 
-    def slopes(of_positives: np.ndarray, of_unlabelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        as_bad = -prior * sigmoid(of_positives), sigmoid(of_unlabelled)
-        if np.logaddexp(0, of_unlabelled).mean() < prior * np.logaddexp(0, of_positives).mean():
-            # No loss can be negative, so the model has begun to overfit. It steps back.
-            return -as_bad[0], -as_bad[1]
-        return as_bad[0] - prior * sigmoid(-of_positives), as_bad[1]
+    def risks(parameters: np.ndarray, of_unlabelled: _Loss) -> tuple[_Loss, _Loss]:
+        on_bad = of_unlabelled.plus(_loss_as_bad(positives, parameters).times(-prior))
+        return _loss_as_good(positives, parameters).times(prior), on_bad
 
-    return QualityModel(*_descend(positives, unlabelled, slopes), prior)
+    return QualityModel(*_descend(unlabelled, positives.shape[1], risks), prior)
 
 
-def tell_apart(positives: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
+def tell_apart(positives: np.ndarray, unlabelled: np.ndarray | DataFrame) -> QualityModel:
     """A plain logistic regression of positive against unlabelled. It orders texts by how good they look."""
-    weights, bias = _descend(positives, unlabelled, lambda ours, others: (-sigmoid(-ours) / 2, sigmoid(others) / 2))
-    return QualityModel(weights, bias, 0.5)
+
+    def risks(parameters: np.ndarray, of_unlabelled: _Loss) -> tuple[_Loss, _Loss]:
+        return _loss_as_good(positives, parameters).times(0.5), of_unlabelled.times(0.5)
+
+    return QualityModel(*_descend(unlabelled, positives.shape[1], risks), 0.5)
 
 
 def best_bin_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
@@ -138,16 +154,73 @@ def _estimate_prior(marked: DataFrame, ranker: QualityModel) -> float:
     return best_bin_prior(positives, unlabelled)
 
 
-def _descend(positives: np.ndarray, unlabelled: np.ndarray, slopes: Callable) -> tuple[np.ndarray, float]:
-    """Weights and bias by gradient descent. `slopes` gives a risk's derivative by the logits of both kinds."""
-    centre, spread = unlabelled.mean(axis=0), np.maximum(unlabelled.std(axis=0), _MIN_SPREAD)
-    kinds = [(features - centre) / spread for features in (positives, unlabelled)]
-    weights, bias = np.zeros(len(centre), centre.dtype), np.zeros(1, centre.dtype)
-    optimizer = Adam([weights, bias])
-    for step in range(_STEPS):
-        by_logit = slopes(*(features @ weights + bias for features in kinds))
-        by_weight = sum(slope @ features / len(slope) for slope, features in zip(by_logit, kinds))
-        by_bias = sum(slope.mean() for slope in by_logit)
-        optimizer.step([by_weight + _WEIGHT_DECAY * weights, by_bias], _RATE * (1 - step / _STEPS))
-    weights = weights.astype(float) / spread
-    return weights, float(bias[0] - weights @ centre)
+def _loss_sums(features: np.ndarray, parameters: np.ndarray) -> np.ndarray:
+    """In one array: the number of rows, their total loss as bad text, and its first and second derivatives."""
+    rows = np.hstack([features, np.ones((len(features), 1))])
+    logits = rows @ parameters
+    scores = sigmoid(logits)
+    scaled = rows * np.sqrt(scores * sigmoid(-logits))[:, None]
+    return np.concatenate([[len(rows), np.logaddexp(0, logits).sum()], scores @ rows, (scaled.T @ scaled).ravel()])
+
+
+def _loss_as_bad(texts: np.ndarray | DataFrame, parameters: np.ndarray) -> _Loss:
+    """The mean logistic loss if all `texts` are bad. They are rows of features, or a table with `features`."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = _loss_sums(np.empty((0, SHAPE_FEATURES)), parameters)
+        for batch in batches:
+            total += _loss_sums(batch["features"].flatten().to_numpy().reshape(-1, SHAPE_FEATURES), parameters)
+        yield pa.record_batch({"sums": [total]})
+
+    if isinstance(texts, DataFrame):
+        # One row for each task.
+        parts = texts.select("features").mapInArrow(add_up, "sums array<double>").toArrow()
+        sums = sum(parts["sums"].to_numpy())
+    else:
+        sums = _loss_sums(texts, parameters)
+    (value,), gradient, curvature = np.split(sums[1:] / sums[0], [1, 1 + len(parameters)])
+    return _Loss(value, gradient, curvature.reshape(len(parameters), -1))
+
+
+def _loss_as_good(features: np.ndarray, parameters: np.ndarray) -> _Loss:
+    mirrored = _loss_as_bad(features, -parameters)
+    return mirrored._replace(gradient=-mirrored.gradient)
+
+
+def _descend(unlabelled: np.ndarray | DataFrame, width: int, risks: Callable) -> tuple[np.ndarray, float]:
+    """The weights and bias that minimise the risk on good text plus that on bad text, where it is above zero.
+
+    `risks` gives both from the parameters and the loss of all `unlabelled` rows as bad text.
+    """
+    parameters = np.zeros(width + 1)
+    of_unlabelled = _loss_as_bad(unlabelled, parameters)
+    # While every score is a half, the derivatives are the features' moments.
+    variances = 4 * (of_unlabelled.curvature.diagonal() - of_unlabelled.gradient**2)[:-1]
+    decay = np.diag(np.append(_WEIGHT_DECAY * np.maximum(variances, _MIN_SPREAD**2), 0))
+
+    def assessed(at: np.ndarray, loss: _Loss) -> tuple[float, _Loss, _Loss]:
+        on_good, on_bad = risks(at, loss)
+        on_good = on_good.plus(_Loss(at @ decay @ at / 2, decay @ at, decay))
+        return on_good.value + max(on_bad.value, 0), on_good, on_bad
+
+    (risk, good, bad), share = assessed(parameters, of_unlabelled), 1.0
+    while True:
+        step, share = _newton_step(good, bad, share)
+        promised = risk - (good.value + good.gradient @ step + max(bad.value + bad.gradient @ step, 0))
+        while promised > _TOLERANCE:
+            trial = assessed(parameters + step, _loss_as_bad(unlabelled, parameters + step))
+            if trial[0] <= risk - promised / 100:
+                break
+            step, promised = step / 2, promised / 2
+        else:
+            return parameters[:-1], float(parameters[-1])
+        parameters, (risk, good, bad) = parameters + step, trial
+
+
+def _newton_step(good: _Loss, bad: _Loss, share: float) -> tuple[np.ndarray, float]:
+    """A step, and the `share` that the risk on bad text has in it: all, or as much as takes that risk to zero."""
+    curvature = good.curvature + share * bad.curvature
+    for_good, for_bad = -np.linalg.lstsq(curvature, np.stack([good.gradient, bad.gradient], axis=1))[0].T
+    left, reach = bad.value + bad.gradient @ for_good, -bad.gradient @ for_bad
+    share = 0.0 if left <= 0 else 1.0 if left >= reach else left / reach
+    return for_good + share * for_bad, share

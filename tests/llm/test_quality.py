@@ -59,6 +59,15 @@ def test_a_prior_slightly_above_the_samples_share_lets_no_junk_through(spark):
     assert max(evaluate(spark, model.score, map(junk, range(2000, 2100)))) < 0.3
 
 
+def test_every_document_counts_as_unlabelled_text_whatever_the_draw(spark):
+    texts = [prose(n) if n < 700 else junk(n) for n in range(1000)]
+    docs, features = documents(spark, list(enumerate(texts))), shape_features([text.encode() for text in texts])
+    expected = minimise_risk(features[:100], features, 0.7 - 3 * (0.7 * 0.3 / 100) ** 0.5).scores(features)
+    for seed in (0, 1):
+        model = fit_quality_model(docs, trusted(spark, range(100)), prior=0.7, max_examples=100, seed=seed)
+        assert np.abs(model.scores(features) - expected).max() < 1e-3
+
+
 def test_odd_rows_are_learnt_from_and_scored_by_their_text_alone(spark, model):
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, (1, junk(1))]), "trusted")
     assert np.isfinite(fit_quality_model(docs, trusted(spark, [905, 905, 900, None, 12345])).weights).all()
