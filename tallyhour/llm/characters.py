@@ -16,6 +16,13 @@ _LETTERS_END = 0x32400
 _HASH_BASE = 0x9E3779B97F4A7C15
 _USUAL_LENGTH = 1 << 19
 
+# How the Unicode names begin in the scripts that put no spaces between words.
+_UNSPACED_SCRIPTS = (
+    *("CJK ", "IDEOGRAPHIC ", "BOPOMOFO ", "YI ", "HIRAGANA ", "KATAKANA", "HALFWIDTH KATAKANA", "COMBINING KATAKANA"),
+    *("THAI ", "LAO ", "KHMER ", "MYANMAR ", "TAI ", "NEW TAI LUE ", "JAVANESE ", "BALINESE "),
+)
+_SPACED, _UNSPACED, _UNSPACED_MARK = range(3)
+
 
 class Ragged(NamedTuple):
     """The values of several texts in one array. Those of text `i` lie from `bounds[i]` to `bounds[i + 1]`."""
@@ -48,7 +55,22 @@ def lower_point(character: str) -> int:
 
 def word_hashes(characters: Ragged) -> Ragged:
     """A 64-bit hash for each word: a run of letters, marks and digits, whatever their case."""
+    return _hashed_words(characters, *_folded_words(characters))
+
+
+def token_hashes(characters: Ragged) -> Ragged:
+    """Like `word_hashes`, but in a script without spaces each character, with its marks, stands alone."""
     folded, starts = _folded_words(characters)
+    kinds = _spacing().take(characters.values)
+    if kinds.any():
+        begins = kinds == _UNSPACED
+        begins[1:] |= (kinds[:-1] != _SPACED) & (kinds[1:] == _SPACED) & (folded[1:] != 0)
+        begins[starts] = True
+        starts = np.flatnonzero(begins)
+    return _hashed_words(characters, folded, starts)
+
+
+def _hashed_words(characters: Ragged, folded: np.ndarray, starts: np.ndarray) -> Ragged:
     hashes, spans = np.empty(len(starts), np.uint64), np.diff(starts, append=len(folded))
     for run in runs_within(spans, _USUAL_LENGTH):
         # A polynomial in each word's characters, found by scaling the sum over its positions back to position 0.
@@ -100,6 +122,17 @@ def _power_table(count: int) -> list[np.ndarray]:
     return [np.cumprod(np.full(count, factor, np.uint64)) for factor in (_HASH_BASE, pow(_HASH_BASE, -1, 1 << 64))]
 
 
+@cache
+def _spacing() -> np.ndarray:
+    def kind(character: str) -> int:
+        category = unicodedata.category(character)[0]
+        if category not in "LMN" or not unicodedata.name(character, "").startswith(_UNSPACED_SCRIPTS):
+            return _SPACED
+        return _UNSPACED_MARK if category == "M" else _UNSPACED
+
+    return character_table(kind, np.uint8)
+
+
 @cache
 def _word_characters() -> np.ndarray:
     return character_table(lambda each: lower_point(each) if unicodedata.category(each)[0] in "LMN" else 0, np.uint32)

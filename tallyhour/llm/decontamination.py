@@ -1,7 +1,8 @@
 """Finding benchmark items in documents by greedy string tiling, also if their passages were reordered.
 
-Tokens are words, whatever their case and the punctuation between them. A seed is the hash of
-`min_match` consecutive tokens, and every tile is made of seeds that both sides have. So:
+Tokens are words, whatever their case and the punctuation between them, and single characters in
+scripts without spaces. A seed is the hash of `min_match` consecutive tokens, and every tile is made
+of seeds that both sides have. So:
 
 1. A Bloom filter of the benchmark's seeds cuts each document down to the stretches that can be
    part of a tile. Most documents have none, and their text is never shuffled.
@@ -11,6 +12,7 @@ Tokens are words, whatever their case and the punctuation between them. A seed i
 """
 
 import math
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyhour.execution import materialize, with_columns_once
 from tallyhour.llm.arrays import mix, ranges
-from tallyhour.llm.characters import code_points, window_hashes, word_hashes
+from tallyhour.llm.characters import code_points, token_hashes, window_hashes
 from tallyhour.llm.frames import row_key, unused_name
 from tallyhour.llm.tasks import map_texts
 from tallyhour.llm.tiling import greedy_tiles
@@ -76,12 +78,16 @@ def benchmark_matches(
     A row has the document's `key` (see `frames.row_key`), the `item_id`, the `coverage` of the
     item's tokens, and the `tiles`, whose starts count tokens from 0.
 
-    A text of either side that is null or has fewer than `min_match` tokens matches nothing. Repeated
-    rows of either side count once, null ids are ids like others, and other columns are ignored.
+    A text of either side that is null or has fewer than `min_match` tokens matches nothing. Such
+    items raise a warning, and `unsearchable_items` lists them. Repeated rows of either side count
+    once, null ids are ids like others, and other columns are ignored.
     """
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive and min_coverage in (0, 1]")
     items = _tokenized_items(benchmark, min_match)
+    if short := _too_short(items).count():
+        problem = f"{short} benchmark item(s) have fewer than {min_match} tokens and cannot be found"
+        warnings.warn(f"{problem}; unsearchable_items() lists them", stacklevel=2)
     windows = items.select("item", F.size("tokens").alias("length"), F.posexplode("seeds").alias("start", "seed"))
     suspects = _suspects(docs, _seed_filter(windows), min_match, id_col, text_col)
 
@@ -106,6 +112,11 @@ def benchmark_matches(
     return materialize(found.where(F.col("coverage") >= min_coverage), "benchmark-matches")
 
 
+def unsearchable_items(benchmark: DataFrame, min_match: int = MIN_MATCH) -> DataFrame:
+    """The `item_id` and number of `tokens` of each distinct item that is too short for a tile of `min_match`."""
+    return _too_short(_tokenized_items(benchmark, min_match))
+
+
 def contamination_report(
     docs: DataFrame, matches: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -139,13 +150,17 @@ def _seeds(tokens: np.ndarray, min_match: int) -> np.ndarray:
 
 def _tokenized_items(benchmark: DataFrame, min_match: int) -> DataFrame:
     def tokenize(texts: list[bytes]) -> list[tuple]:
-        return [(each.view(np.int64), _seeds(each, min_match)) for each in word_hashes(code_points(texts)).pieces()]
+        return [(each.view(np.int64), _seeds(each, min_match)) for each in token_hashes(code_points(texts)).pieces()]
 
     distinct = benchmark.select(row_key("item_id", "text").alias("item"), "text").distinct()
     hashed = map_texts(tokenize, "text", "tokens array<long>, seeds array<long>")
     return materialize(with_columns_once(distinct, hashed=hashed).select("item", "hashed.*"), "benchmark-items")
 
 
+def _too_short(items: DataFrame) -> DataFrame:
+    return items.where(F.size("seeds") == 0).select(F.col("item.id").alias("item_id"), F.size("tokens").alias("tokens"))
+
+
 def _telling_seeds(windows: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
     """The seeds to join each item on, with their number of `windows`, and the tokens `granted` to it unseen.
 
@@ -197,7 +212,7 @@ def _suspects(docs: DataFrame, seed_filter: _SeedFilter, min_match: int, id_col:
 
 
 def _stretches(texts: list[bytes], seed_filter: _SeedFilter, min_match: int) -> list[tuple | None]:
-    tokens, bounds = word_hashes(code_points(texts))
+    tokens, bounds = token_hashes(code_points(texts))
     seeds = _seeds(tokens, min_match)
     hits = seed_filter.may_hold(seeds)
     firsts, lasts = np.searchsorted(hits, bounds[:-1]), np.searchsorted(hits, bounds[1:] - min_match, side="right")

@@ -79,6 +79,23 @@ def test_items_are_found_reordered_and_restyled_down_to_the_threshold(spark):
     assert by_id(report, "coverage") == {1: 1.0, 2: 1.0, 3: 1.0, 4: 0.5, 5: 0.0, 6: 0.0}
 
 
+def test_items_in_scripts_without_spaces_are_found_inside_running_text(spark):
+    # These questions and documents are made up for the test.
+    items = ["小明有三个苹果，他吃了一个还剩几个", "りんごがABC箱にいくつありますか", "แมวมีกี่ขาและกี่หาง"]
+    texts = [f"请问{items[0]}呢", f"さて{items[1].lower()}と聞いた", f"ถามว่า{items[2]}นะ", "小明有三本书，他还剩几天"]
+    docs = documents(spark, list(enumerate(texts)))
+    report = contamination_report(docs, benchmark_matches(docs, benchmark(spark, list(enumerate(items)))))
+    assert by_id(report, "item_id") == {0: 0, 1: 1, 2: 2, 3: None}
+    assert by_id(report, "coverage") == {0: 1.0, 1: 1.0, 2: 1.0, 3: 0.0}
+
+
+def test_items_too_short_for_a_tile_are_reported(spark):
+    items = benchmark(spark, [(1, None), (2, " ".join(ITEM[:4])), (3, " ".join(ITEM[:5])), (4, "ab中文cd"), (5, "กี่ขา")])
+    with pytest.warns(UserWarning, match="4 benchmark item"):
+        benchmark_matches(documents(spark, [(1, prose(1))]), items)
+    assert by_id(decontamination.unsearchable_items(items), "tokens", "item_id") == {1: 0, 2: 4, 4: 4, 5: 3}
+
+
 def test_stock_wording_counts_towards_a_match_but_makes_no_candidates(spark, monkeypatch):
     stock, sizes = " ".join(ITEM[:9]), {}
     items = [(n, f"{stock} {prose(n, 15)}") for n in range(30)] + [(30, f"{stock} indeed")]
