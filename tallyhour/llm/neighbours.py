@@ -83,7 +83,8 @@ class NeighbourIndex:
 
         Ties go to the smaller id, and a row with the query's own id is no candidate. Queries that
         `build_index` would leave out give no rows, nor do those with more components than any
-        indexed vector. Queries that share an id are answered as one.
+        indexed vector. Queries that share an id are answered as one. A query whose buckets hold
+        fewer than `k` candidates is compared with every indexed vector.
         """
         usable = _usable(queries, id_col, vector_col).where(F.size("vector") <= self.dimensions)
         tables, probes, dimensions, k = self.tables, self.probes, self.dimensions, self.k
@@ -93,10 +94,18 @@ class NeighbourIndex:
         def rerank(entries: pa.Table, visitors: pa.Table) -> pa.Table:
             return _nearest_by_bucket(entries, visitors, dimensions, k)
 
-        sides = [side.select(F.explode("buckets").alias("bucket"), "id", "vector") for side in (self.rows, asking)]
-        expected_rows = self.size * tables.count + asking.count() * probes
-        found = compare_in_buckets(*sides, rerank, _PAIR, expected_rows, block_rows or _BLOCK_VALUES // dimensions)
-        return _ranked(found, k).select("query_id", "rank", F.col("id").alias(id_col), "score")
+        def ranked(asked: DataFrame, bucket: Column, expected_rows: int) -> DataFrame:
+            sides = [side.select(bucket.alias("bucket"), "id", "vector") for side in (self.rows, asked)]
+            block = block_rows or _BLOCK_VALUES // dimensions
+            return _ranked(compare_in_buckets(*sides, rerank, _PAIR, expected_rows, block), k)
+
+        found = ranked(asking, F.explode("buckets"), self.size * tables.count + asking.count() * probes)
+        found = materialize(found, "neighbours")
+        answered = found.where(F.col("rank") == k).select("query_id")
+        isolated = materialize(asking.drop("buckets").join(answered.toDF("id"), "id", "left_anti"), "isolated-queries")
+        if count := isolated.count():
+            found = found.join(answered, "query_id", "left_semi").union(ranked(isolated, F.lit(0), self.size + count))
+        return found.select("query_id", "rank", F.col("id").alias(id_col), "score")
 
 
 def build_index(

@@ -65,6 +65,23 @@ def test_clustered_vectors_need_few_probes_and_a_crowded_bucket_is_searched_whol
     assert rows_of(index.search(rows.where("vec_id % 2 = 0"), block_rows=80)) == brute_force(vectors, range(0, 600, 2))
 
 
+def test_a_query_with_too_few_candidates_in_its_buckets_gets_its_true_neighbours(spark):
+    random = np.random.default_rng(3)
+    centres = np.repeat(random.normal(size=(20, 24)), 10, axis=0)
+    vectors = np.vstack([centres + random.normal(size=centres.shape) * 0.001, random.normal(size=(30, 24))])
+    rows = embeddings(spark, list(enumerate(vectors.tolist())))
+    index = build_index(rows.where("vec_id < 202"), tables=2, bucket_rows=1)
+    buckets = index.tables.buckets(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+    isolated = [n for n in range(200, 230) if (buckets[:202] == buckets[n]).any(axis=1).sum() < 5]
+    assert index.probes == 2 and len(isolated) > 10
+
+    found = rows_of(index.search(rows, block_rows=40))
+    assert Counter(row[0] for row in found.elements()) == dict.fromkeys(range(230), 5)
+    for query in isolated:
+        truth = brute_force(vectors[sorted({*range(202), query})], [min(query, 202)])
+        assert {row[1:] for row in found if row[0] == query} == {row[1:] for row in truth}
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [*enumerate(unusable), (None, [1.0, 0.0]), *[(number, [3.0, 4.0]) for number in (*range(10, 40), 10, 11)]]
