@@ -1,8 +1,11 @@
 """Re-Pair compression of a sequence of ids (Larsson and Moffat, 1999), with random access.
 
-Frequent pairs of adjacent symbols are replaced by new symbols until few pairs repeat. A pass
+Frequent pairs of adjacent symbols are replaced by new symbols until none pays for a rule. A pass
 replaces many pairs at once: each that is more frequent than the pairs it overlaps, which is what
 replacing them one at a time in order of frequency would begin with.
+
+No later pair across the seam of a rare pair can be more frequent than that one. So a symbol between
+two rare pairs is final, and the many late passes work only on the few stretches that still repeat.
 """
 
 from __future__ import annotations
@@ -89,37 +92,58 @@ class Grammar:
         return ids
 
 
-def compress(ids: np.ndarray, min_gain: float = 0.02) -> Grammar:
-    """The grammar of some token ids. It ends with the first pass that saves less than `min_gain` of the symbols."""
+def compress(ids: np.ndarray) -> Grammar:
+    """The grammar of some token ids. No pair is left in its sequence `MIN_USES` times without overlap."""
     present = np.bincount(ids) > 0
-    terminals, sequence = np.flatnonzero(present), (np.cumsum(present, dtype=np.int32) - 1).take(ids)
+    terminals, whole = np.flatnonzero(present), (np.cumsum(present, dtype=np.int32) - 1).take(ids)
     rules, sizes = [np.empty((0, 2), np.int64)], np.ones(len(terminals), np.int64)
-    while len(sequence) > MIN_USES:
-        before = len(sequence)
-        sequence, pairs = _replace_pairs(sequence, len(sizes))
+    # The symbols that may still change, their places in `whole`, and whether each may yet pair with the next.
+    sequence, origins = whole.copy(), np.arange(len(ids), dtype=np.int32)
+    joins = origins < len(ids) - 1
+    while len(sequence):
+        places, pairs = _replace_pairs(sequence, joins, len(sizes))
+        if not len(pairs):
+            break
         rules.append(pairs)
         sizes = np.concatenate([sizes, sizes[pairs].sum(axis=1)])
-        if before - len(sequence) <= min_gain * before:
-            break
-    return Grammar(terminals, np.concatenate(rules), sizes[len(terminals) :], sequence)
+        whole[origins.take(places)], whole[origins.take(places + 1)] = sequence.take(places), -1
 
+        undecided = joins.copy()
+        undecided[1:] |= joins[:-1]
+        undecided[places + 1] = False
+        kept = np.flatnonzero(undecided)
+        sequence, origins, joins = sequence.take(kept), origins.take(kept), joins.take(kept)
+    return Grammar(terminals, np.concatenate(rules), sizes[len(terminals) :], whole.take(np.flatnonzero(whole >= 0)))
 
-def _replace_pairs(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
-    """One pass: the shorter sequence, and the pairs that the new symbols from `symbols` on stand for."""
+
+def _replace_pairs(sequence: np.ndarray, joins: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
+    """One pass, in place: where a pair's first symbol became a new one, and the pairs that those stand for.
+
+    New symbols count from `symbols` on. The most frequent pair is always replaced if it pays.
+    """
     key_type = np.uint32 if symbols <= 1 << 16 else np.uint64
     keys = sequence[:-1].astype(key_type) * symbols + sequence[1:].astype(key_type)
-    pairs = _frequent(keys)
-    ranks = _ranks(keys, pairs)
-    places = np.flatnonzero(_non_overlapping(ranks))
+    usable = _usable(keys, joins[:-1])
+    pairs = _frequent(keys[usable])
+    ranks, waiting = _ranks(keys, pairs)
+    joins[:-1] &= (ranks > 0) | waiting
+    places = np.flatnonzero(_non_overlapping(ranks * usable))
 
     chosen = ranks[places] - 1
     pays = np.bincount(chosen, minlength=len(pairs)) >= MIN_USES
     replacements = np.where(pays, symbols - 1 + np.cumsum(pays, dtype=np.int32), -1).take(chosen)
     places, replacements = places[replacements >= 0], replacements[replacements >= 0]
-    sequence[places] = replacements
-    sequence[places + 1] = -1
-    new_rules = np.stack(np.divmod(pairs[pays].astype(np.int64), symbols), axis=1)
-    return sequence.take(np.flatnonzero(sequence >= 0)), new_rules
+    sequence[places], joins[places] = replacements, joins.take(places + 1)
+    return places, np.stack(np.divmod(pairs[pays].astype(np.int64), symbols), axis=1)
+
+
+def _usable(keys: np.ndarray, joins: np.ndarray) -> np.ndarray:
+    """In a run of one symbol the same pair overlaps itself, and only every other place can be used."""
+    repeats = np.flatnonzero((keys[1:] == keys[:-1]) & joins[1:] & joins[:-1]) + 1
+    run_starts = np.maximum.accumulate(np.where(np.diff(repeats, prepend=-1) > 1, repeats, 0))
+    usable = joins.copy()
+    usable[repeats[(repeats - run_starts) % 2 == 0]] = False
+    return usable
 
 
 def _frequent(keys: np.ndarray) -> np.ndarray:
@@ -133,8 +157,8 @@ def _frequent(keys: np.ndarray) -> np.ndarray:
     return pairs[np.lexsort((mix(pairs), surplus))]
 
 
-def _ranks(keys: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """For each key its place among `pairs`, from 1, or else 0.
+def _ranks(keys: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each key its place among `pairs`, from 1, or else 0, and whether it may be a pair that has to wait.
 
     They are looked up in a sparse hash table. Of two pairs in one slot, the rarer waits for the next pass.
     """
@@ -146,16 +170,13 @@ def _ranks(keys: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     table = np.zeros(1 << table_bits, np.min_scalar_type(len(pairs)))
     np.maximum.at(table, slots(pairs), np.arange(1, len(pairs) + 1, dtype=table.dtype))
     ranks = table.take(slots(keys))
-    return ranks * (np.insert(pairs, 0, 0).take(ranks) == keys)
+    shares_slot = np.bincount(table.take(slots(pairs)), minlength=len(pairs) + 1) > 1
+    found = ranks.astype(np.intp)
+    return ranks * (np.insert(pairs, 0, 0).take(found) == keys), shares_slot.take(found)
 
 
 def _non_overlapping(ranks: np.ndarray) -> np.ndarray:
     """Choose positions of positive rank, no two adjacent: those above their neighbours, and so again of the rest."""
-    # In a run of one symbol the same pair overlaps itself, and only every other place can be used.
-    repeats = np.flatnonzero((ranks[1:] == ranks[:-1]) & (ranks[1:] > 0)) + 1
-    run_starts = np.maximum.accumulate(np.where(np.diff(repeats, prepend=-1) > 1, repeats, 0))
-    ranks[repeats[(repeats - run_starts) % 2 == 0]] = 0
-
     chosen = np.zeros(len(ranks), bool)
     for _ in range(2):
         ranks[1:] *= ~chosen[:-1]

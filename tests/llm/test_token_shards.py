@@ -3,7 +3,7 @@
 import random
 import zlib
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from tallyhour.execution import session_settings
 from tallyhour.llm import tokenizing
-from tallyhour.llm.grammar import Grammar, compress
+from tallyhour.llm.grammar import MIN_USES, Grammar, compress
 from tallyhour.llm.queries import TOKENIZER_NAME, read_table, token_digests
 from tallyhour.llm.token_shards import write_token_shards
 from tests.llm.support import ODD_ROWS, by_id, documents, prose, with_clashing_columns
@@ -49,6 +49,30 @@ def test_the_most_frequent_pair_is_replaced_and_rules_nest():
         grammar.decode(0, 60_001)
 
 
+def most_uses(sequence):
+    uses, last = Counter(), {}
+    for place, pair in enumerate(pairwise(sequence.tolist())):
+        if last.get(pair) != place - 1:
+            uses[pair], last[pair] = uses[pair] + 1, place
+    return max(uses.values(), default=0)
+
+
+def test_a_repeated_passage_is_folded_whole_however_small_its_share():
+    chance = np.random.default_rng(4)
+    passage = chance.integers(0, 50_000, 200, dtype=np.uint32)
+    ids = np.hstack([chance.integers(0, 50_000, (5, 20_000), dtype=np.uint32), np.tile(passage, (5, 1))]).ravel()
+    grammar = compress(ids)
+    assert grammar.lengths.max() == 200 and np.array_equal(grammar.decode_all(), ids)
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.tuples(st.lists(st.integers(0, 4), max_size=5), st.integers(1, 9)), max_size=40))
+def test_no_pair_that_would_pay_for_a_rule_is_left(phrases):
+    ids = [each for phrase, times in phrases for each in phrase * times]
+    grammar = compress(np.uint32(ids))
+    assert most_uses(grammar.sequence) < MIN_USES and grammar.decode_all().tolist() == ids
+
+
 def test_a_grammar_may_have_more_symbols_than_fit_sixteen_bits():
     ids = np.tile(np.random.default_rng(2).permutation(70_000).astype(np.uint32), 5)
     assert np.array_equal(Grammar.from_bytes(compress(ids).to_bytes()).decode_all(), ids)
