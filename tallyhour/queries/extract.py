@@ -77,8 +77,8 @@ class Extract:
         self.restore(deployment, self.landing.files().where(F.col("object_key").startswith(prefix)))
         return deployment
 
-    def restore(self, deployment: Deployment, objects: DataFrame) -> dict[str, str]:
-        """Put `objects` into a trial deployment's bucket, and return the key that each has there."""
+    def restore(self, deployment: Deployment, objects: DataFrame) -> DataFrame:
+        """Put `objects` into a trial deployment's bucket, and return each `object_key` with its `stored_key` there."""
         return restore_bucket(Location(self.spark, deployment.landing_root), objects, self["raw_lines"])
 
     def stream(self, table: str, without: Sequence[str] = (), batches: int = STREAM_BATCHES) -> DataFrame:

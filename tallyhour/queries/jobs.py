@@ -5,7 +5,6 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhour.deployment import EVENTS_TABLE, ROLLUP_TABLE
-from tallyhour.execution import local_frame
 from tallyhour.operators.feeds import map_user_feed
 from tallyhour.operators.grid import named, run_outcomes
 from tallyhour.operators.joins import lookup
@@ -158,14 +157,12 @@ def ingest_listed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = Extract(spark, data_dir)
     deployment, objects = extract.trial(origins=extract.origin_names()), extract["raw_files"]
     lists = recoverable(objects, deployment.origins)
-    stored_keys = extract.restore(deployment, objects.join(lists, "object_key", "left_semi"))
-    listed = lists.collect()
+    keys = extract.restore(deployment, objects.join(lists, "object_key", "left_semi"))
+    stored_keys, listed = dict(keys.collect()), lists.collect()
     for origin in deployment.origins:
         ingest_files(deployment, [stored_keys[row.object_key] for row in listed if row[ORIGIN] == origin], origin)
 
-    keys = [{"stored_key": stored, "object_key": key} for key, stored in stored_keys.items()]
-    events = deployment.lake.read().withColumnRenamed("object_key", "stored_key")
-    events = lookup(events, local_frame(spark, keys, columns(stored_key=TEXT, object_key=TEXT)), ["stored_key"])
+    events = lookup(deployment.lake.read().withColumnRenamed("object_key", "stored_key"), keys, ["stored_key"])
     return by_name(events, columns(columns(object_key=TEXT), PARTITIONED_EVENT)).drop("raw")
 
 

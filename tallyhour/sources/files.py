@@ -7,23 +7,32 @@ Nothing is copied, and the session's storage settings apply as they do to any ot
 
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from datetime import datetime, timedelta, timezone
 from functools import reduce
+from itertools import batched
 from typing import NamedTuple
-from urllib.parse import unquote, urlsplit
+from urllib.parse import quote, unquote, urlsplit
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhour.execution import session_settings
-from tallyhour.sources.folders import Location, escape_glob, in_parallel, path_below
+from tallyhour.sources.folders import Location, in_parallel, load_paths, path_below
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _HIDDEN = re.compile(r"(?s)(.*/)?([_.][^/]*|[^/]*\._COPYING_)")
 _LINKS = "viewfs://links-"
 
+# Hadoop copies a view's settings, with all its links, for each file that it opens.
+_LINKS_PER_VIEW = 5000
+
+_ROWS_PER_BATCH = 10_000
+
 
 class StoredFile(NamedTuple):
     """A file's path below some root, its size, and when it was written."""
@@ -53,29 +62,38 @@ def list_files(
     return sorted(files)
 
 
+def listing_frame(spark: SparkSession, rows: Iterable[Iterable], schema: T.StructType) -> DataFrame:
+    """A row of values for each file as a DataFrame. A long listing goes to tasks in pieces, not into the plan."""
+    arrow = to_arrow_schema(schema)
+    batches = [pa.record_batch(list(zip(*some)), schema=arrow) for some in batched(rows, _ROWS_PER_BATCH)]
+    with session_settings(spark, {"spark.sql.execution.arrow.localRelationThreshold": "1m"}):
+        return spark.createDataFrame(pa.Table.from_batches(batches, arrow), schema)
+
+
 def scan_files(
-    root: Location, endings: Mapping[str, str], read: Callable[[DataFrameReader, list[str]], DataFrame]
+    root: Location, endings: Mapping[str, str], with_format: Callable[[DataFrameReader], DataFrameReader]
 ) -> DataFrame:
-    """The rows that `read` gives for the files with these keys, with their `file_key` and Spark's `file` metadata.
+    """The rows of the files with these keys, read `with_format`, with their `file_key` and Spark's `file` metadata.
 
     Each of the one or more files is read as if its name had the given ending.
     """
-    spark, view = root.spark, uuid.uuid4().hex
+    spark, root_uri = root.spark, root.uri().rstrip("/")
+
+    def scan(paths: Sequence[str], key: Column, options: Mapping[str, str]) -> DataFrame:
+        rows = load_paths(spark, with_format(spark.read.options(recursiveFileLookup=True, **options)), paths)
+        return rows.select("*", key.alias("file_key"), F.col("_metadata").alias("file"))
+
+    def scan_linked(keys: Sequence[str]) -> DataFrame:
+        view = uuid.uuid4().hex
+        mounts = {f"fs.viewfs.mounttable.links-{view}.link./{links[key]}": f"{root_uri}/{quote(key)}" for key in keys}
+        linked_key = F.unhex(F.substring_index("_metadata.file_name", ".", 1)).cast("string")
+        return scan([f"{_LINKS}{view}/{links[key]}" for key in keys], linked_key, mounts)
+
     links = {key: f"{key.encode().hex()}{end}" for key, end in endings.items() if _needs_link(key, end)}
-    mounts = {f"fs.viewfs.mounttable.links-{view}.link./{name}": (root / key).uri() for key, name in links.items()}
-    linked_key = F.unhex(F.substring_index("_metadata.file_name", ".", 1)).cast("string")
-    kinds = [
-        ([escape_glob((root / key).path) for key in endings if key not in links], {}, path_below(root)),
-        ([f"{_LINKS}{view}/{name}" for name in links.values()], mounts, linked_key),
-    ]
+    direct = [f"{root.path}/{key}" for key in endings if key not in links]
     with few_listing_tasks(spark):
-        scans = [
-            read(spark.read.options(recursiveFileLookup=True, **options), paths).select(
-                "*", key.alias("file_key"), F.col("_metadata").alias("file")
-            )
-            for paths, options, key in kinds
-            if paths
-        ]
+        scans = [scan(direct, path_below(root), {})] if direct else []
+        scans += map(scan_linked, batched(links, _LINKS_PER_VIEW))
     return reduce(lambda first, second: first.union(second), scans)
 
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor, wait
 from functools import cached_property, lru_cache
+from itertools import batched
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 # The options of every Parquet write. Pages carry checksums of their own, so on a mounted file system
@@ -25,6 +28,8 @@ _CALLERS = ThreadPoolExecutor(16, thread_name_prefix="file-system")
 
 _PART_FILE = re.compile(r"part-[^=]*\.parquet")
 
+_PATHS_PER_CALL = 10_000
+
 
 def in_parallel[Item, Result](call: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
     """Make a file system call for each item, several at a time, and return the results in order. Don't nest it."""
@@ -38,6 +43,15 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def load_paths(spark: SparkSession, reader: DataFrameReader, paths: Iterable[str]) -> DataFrame:
+    """Like `reader.load` for exactly these paths, but without a call into the JVM for each of them."""
+    jvm = spark._jvm
+    listed, separator = _java(jvm, "java.util.ArrayList")(), _java(jvm, "java.util.regex.Pattern", "compile")("\0")
+    for some in batched(paths, _PATHS_PER_CALL):
+        listed.addAll(_as_collection(jvm, separator.split(escape_glob("\0".join(some)))))
+    return DataFrame(reader._jreader.load(jvm.PythonUtils.toSeq(listed)), spark)
+
+
 def path_below(root: Location) -> Column:
     """For a row of a file scan, the path of its file relative to `root`."""
     encoded = F.substr("_metadata.file_path", F.lit(len(root.uri().rstrip("/")) + 2))
@@ -76,6 +90,11 @@ class Location:
         """The absolute, percent-encoded form in which Spark reports the paths of files."""
         return Location(self.spark, self._system.makeQualified(self._handle).toString())._handle.toUri().toString()
 
+    def mounted_path(self) -> str | None:
+        """The path under which Python can open this, or None unless it lies on a mounted file system."""
+        uri = urlsplit(self.uri())
+        return unquote(uri.path) if uri.scheme == "file" else None
+
     def exists(self) -> bool:
         return self._system.exists(self._handle)
 
@@ -89,14 +108,18 @@ class Location:
 
     def entries(self) -> list[tuple[str, int | None, int | None]]:
         """All that this folder holds, hidden or not: each name with a file's `size_and_time`, or None twice."""
-        listed = zip(*self._listing())
-        return [(name, *(_size_and_time(status) if status.isFile() else (None, None))) for name, status in listed]
+        names, statuses = self._listing()
+        if not names:
+            return []
+        listed = zip(names, *_of_each(self.spark._jvm, statuses, "isFile", "getLen", "getModificationTime"))
+        return [(name, size, time) if is_file else (name, None, None) for name, is_file, size, time in listed]
 
     def size_and_time(self) -> tuple[int, int]:
         """A file's bytes, and when it was written in milliseconds since 1970."""
         if not self._system.isFile(self._handle):
             raise FileNotFoundError(self.path)
-        return _size_and_time(self._system.getFileStatus(self._handle))
+        status = self._system.getFileStatus(self._handle)
+        return status.getLen(), status.getModificationTime()
 
     def set_time(self, millis: int) -> None:
         self._system.setTimes(self._handle, millis, -1)
@@ -179,8 +202,25 @@ class WorkFolder(Location):
         self._system.delete(self._handle, True)
 
 
-def _size_and_time(status) -> tuple[int, int]:
-    return status.getLen(), status.getModificationTime()
+def _as_collection(jvm, array):
+    wrapped = _java(jvm, "scala.Predef", "genericWrapArray")(array)
+    return _java(jvm, "scala.jdk.javaapi.CollectionConverters", "asJavaCollection")(wrapped)
+
+
+def _of_each(jvm, statuses, *getters: str) -> list[list]:
+    """For each getter, the numbers or flags that it gives for an array of file statuses, fetched as one text."""
+    listed = _as_collection(jvm, statuses)
+    collect = _java(jvm, "org.apache.commons.collections4.CollectionUtils", "collect")
+    return [json.loads(collect(listed, _status_getter(jvm, getter)).toString()) for getter in getters]
+
+
+@lru_cache
+def _status_getter(jvm, name: str):
+    """What Java writes as `FileStatus::name`."""
+    method = _java(jvm, "org.apache.hadoop.fs.FileStatus")._java_lang_class.getMethod(name, None)
+    handle = _java(jvm, "java.lang.invoke.MethodHandles").publicLookup().unreflect(method)
+    function = _java(jvm, "org.apache.commons.collections4.Transformer")._java_lang_class
+    return _java(jvm, "java.lang.invoke.MethodHandleProxies").asInterfaceInstance(function, handle)
 
 
 @lru_cache

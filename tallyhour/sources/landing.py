@@ -10,18 +10,20 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
-from functools import cached_property
+from functools import cached_property, partial, reduce
+from itertools import batched, compress
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhour.execution import local_frame, materialize, use_all_cores, with_columns_once
+from tallyhour.execution import local_frame, materialize, run_together, session_settings, use_all_cores, with_columns_once
 from tallyhour.functions.times import parse_date
 from tallyhour.operators.joins import lookup
 from tallyhour.schemas import BUCKET_OBJECT, LANDING_FILE, ORIGIN, RAW_LINE, TEXT, columns
 from tallyhour.sources.files import StoredFile, list_files, scan_files, unreadable_key
 from tallyhour.sources.folders import Location, escape_glob, in_parallel, path_below
+from tallyhour.sources.small_files import GZIP_SIGNATURE, damaged_key, is_plain_or_gzip, scan_small_files
 
 LANDING_PREFIX = "some-partition"
 
@@ -41,7 +43,9 @@ _LARGE_FILE_BYTES = 64 << 20
 # A carriage return ends no line. A cut-off archive is never taken in part, whatever the session allows.
 _LINE_FORMAT = {"lineSep": "\n", "recursiveFileLookup": "true", "ignoreCorruptFiles": "false"}
 
-_GZIP_SIGNATURE = b"\x1f\x8b"
+# Looking into a few files takes less time than starting a job. For very many, several jobs are planned side by side.
+_FEW_FILES = 100
+_FILES_PER_JOB = 10_000
 
 
 class Folder(NamedTuple):
@@ -159,12 +163,19 @@ class LandingBucket:
             return local_frame(self.spark, [], _LANDING_LINE).select(*LINE_COLUMNS)
         share = total_bytes // self.spark.sparkContext.defaultParallelism
         large = min(max(2 * share, _SMALL_FILE_BYTES), _LARGE_FILE_BYTES)
-        scan = self._scan_text(files).withColumns(_folder_columns())
-        return self._shared_out(scan, large) if any(file.size_bytes > large for file in files) else _as_lines(scan)
+        small = [file for file in files if 0 < file.size_bytes <= min(large, _SMALL_FILE_BYTES)]
+        small, parts = [file for file in small if is_plain_or_gzip(file.key)], []
+        if len(small) > _FEW_FILES and self._location.mounted_path():
+            parts.append(_as_lines(scan_small_files(self._location, small).withColumns(_folder_columns())))
+            files = sorted(set(files).difference(small))
+        if largest := max((file.size_bytes for file in files), default=0):
+            scan = self._scan_text(files).withColumns(_folder_columns())
+            parts.append(self._shared_out(scan, large) if largest > large else _as_lines(scan))
+        return reduce(lambda first, second: first.union(second), parts)
 
     def unreadable_key(self, error: Exception) -> str | None:
         """The file that a job on the lines of `read` failed at, such as a cut-off archive, if that is what happened."""
-        return unreadable_key(error, self._location)
+        return unreadable_key(error, self._location) or damaged_key(error)
 
     def stream(self, files_per_batch: int = 10_000) -> DataFrame:
         """The lines of the files that are there and of those that arrive, as a stream.
@@ -207,16 +218,40 @@ class LandingBucket:
         return listing.withColumn("file_id", F.xxhash64("object_key"))
 
     def _scan_text(self, files: Sequence[StoredFile]) -> DataFrame:
-        def ending(key: str) -> str:
-            if (self._location / key).read_bytes(0, len(_GZIP_SIGNATURE)) == _GZIP_SIGNATURE:
-                return ".gz"
-            return ".txt" if key.endswith(".gz") else ""
-
-        keys = [file.key for file in files if file.size_bytes]
-        endings = dict(zip(keys, in_parallel(ending, keys)))
-        scan = scan_files(self._location, endings, lambda reader, paths: reader.options(**_LINE_FORMAT).text(paths))
+        files = [file for file in files if file.size_bytes]
+        endings = {file.key: ".gz" if file.key.endswith(".gz") else "" for file in files}
+        endings |= {key: ".txt" if key.endswith(".gz") else ".gz" for key in self._misnamed(files)}
+        scan = scan_files(self._location, endings, lambda reader: reader.format("text").options(**_LINE_FORMAT))
         return _with_file_columns(scan)
 
+    def _misnamed(self, files: Sequence[StoredFile]) -> list[str]:
+        """The keys of the files that begin as gzip does but don't end in `.gz`, or the other way round.
+
+        Tasks look into the small files. They can only fetch a file whole, so the start of a large one is read here.
+        """
+
+        def is_misnamed(key: str) -> bool:
+            is_zipped = (self._location / key).read_bytes(0, len(GZIP_SIGNATURE)) == GZIP_SIGNATURE
+            return is_zipped != key.endswith(".gz")
+
+        def as_bytes(reader: DataFrameReader) -> DataFrameReader:
+            # A damaged file is left to the scan of its lines, which fails at it.
+            return reader.format("binaryFile").option("ignoreCorruptFiles", True)
+
+        def look_into(keys: Sequence[str]) -> None:
+            scan = scan_files(self._location, dict.fromkeys(keys, ""), as_bytes)
+            is_zipped = F.substring("content", 1, len(GZIP_SIGNATURE)) == F.lit(GZIP_SIGNATURE)
+            found = scan.where(is_zipped != F.col("file_key").endswith(".gz")).select("file_key").collect()
+            misnamed.extend([key for (key,) in found])
+
+        small_bytes = _SMALL_FILE_BYTES if len(files) > _FEW_FILES else 0
+        small = [file.key for file in files if file.size_bytes <= small_bytes]
+        others = [file.key for file in files if file.size_bytes > small_bytes]
+        misnamed = list(compress(others, in_parallel(is_misnamed, others)))
+        with session_settings(self.spark, READ_SETTINGS):
+            run_together(self.spark, [partial(look_into, keys) for keys in batched(small, _FILES_PER_JOB)])
+        return misnamed
+
     def _numbered_lines(self) -> DataFrame:
         """A task reads a block of a file in order, so a line's number is its place there plus the blocks before."""
         files = self._landing_files()

@@ -1,64 +1,117 @@
 """Turning an extract of the landing bucket back into gzipped objects, to rehearse the jobs that read files."""
 
-import re
+import os
 import uuid
-from itertools import accumulate
+import zlib
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhour.operators.joins import lookup
+from tallyhour.execution import fits_broadcast, materialize
+from tallyhour.functions.text import matches_whole
+from tallyhour.schemas import ORIGIN
 from tallyhour.sources.files import few_listing_tasks
 from tallyhour.sources.folders import FILE_FORMAT, Location, WorkFolder, escape_glob, in_parallel
-from tallyhour.sources.landing import Folder
+from tallyhour.sources.landing import FOLDER, input_prefix, with_folder
 
 _QUICK_GZIP = {"zlib.compress.level": "BEST_SPEED", "compression": "gzip", "lineSep": "\n"}
 
 # A name that every file system takes: printable ASCII without a colon, and not one that has a meaning there.
-_PLAIN_NAME = re.compile(r"(?!\.\.?$|\..*\.crc$)[ -9;-~]{1,200}")
+_PLAIN_NAME = r"(?!\.\.?$|\..*\.crc$)[ -9;-~]{1,200}"
 
 
-def restore_bucket(root: Location, objects: DataFrame, raw_lines: DataFrame) -> dict[str, str]:
+def restore_bucket(root: Location, objects: DataFrame, raw_lines: DataFrame) -> DataFrame:
     """Write one file for each of `objects` below a new `root`, with its lines in order and its time of arrival.
 
     An object store takes keys that are no paths, such as one that is also a folder of other keys.
-    Those get another name in the same landing folder. Returns each key with the one it was given.
+    Those get another name in the same landing folder. Returns each `object_key` with its `stored_key`.
     """
+    places = materialize(_places(objects), "restored-keys")
+    if fits_broadcast(ids := places.select("file_id")):
+        raw_lines = raw_lines.join(F.broadcast(ids), "file_id", "left_semi")
+    tasks = max(int(root.spark.conf.get("spark.sql.shuffle.partitions")), root.spark.sparkContext.defaultParallelism)
+    by_file = places.repartition(tasks, "file_id"), raw_lines.repartition(tasks, "file_id")
+
+    drafts = WorkFolder(root.parent, f"restoring-{uuid.uuid4().hex}")
+    write = _write_in_place if root.mounted_path() else _write_and_move
+    write(root, drafts, *by_file)
+    drafts.remove()
+    return places.select("object_key", "stored_key")
+
+
+def _places(objects: DataFrame) -> DataFrame:
+    """For each object the `stored_key` that it gets, and its time of arrival in `millis`."""
+
+    def is_plain(name: Column) -> Column:
+        return matches_whole(name, _PLAIN_NAME)
+
+    key, names = F.col("object_key"), F.split("object_key", "/")
+    above = F.transform(names, lambda _, depth: F.array_join(F.slice(names, 1, depth), "/"))
+    folders = objects.select(F.explode(above).alias("folder")).distinct()
+    keyed = with_folder(objects.select("file_id", key, "last_modified")).join(folders, key == F.col("folder"), "left")
+
+    prefix = F.when(is_plain(F.col(ORIGIN)), input_prefix(*map(F.col, FOLDER)))
+    renamed = F.concat_ws("", prefix, F.lit("renamed-object-"), "file_id")
+    stored_key = F.when(F.isnull("folder") & F.forall(names, is_plain), key).otherwise(renamed)
     millis = F.greatest(F.ceil(F.unix_micros("last_modified").cast("decimal(20)") / 1000), F.lit(0)).cast("long")
-    listed = objects.select("file_id", "object_key", millis.alias("millis")).collect()
-    folders = {folder for row in listed for folder in _folders_above(row.object_key)}
-    keys = {row.object_key: _path_for(row, folders) for row in listed}
+    return keyed.select("file_id", key, stored_key.alias("stored_key"), millis.alias("millis")).distinct()
 
-    written = WorkFolder(root.parent, f"restoring-{uuid.uuid4().hex}")
-    tasks = max(int(root.spark.conf.get("spark.sql.shuffle.partitions")), root.spark.sparkContext.defaultParallelism)
-    lines = lookup(raw_lines, objects.select("file_id"), ["file_id"], "left_semi").repartition(tasks, "file_id")
+
+def _write_in_place(root: Location, drafts: Location, places: DataFrame, raw_lines: DataFrame) -> None:
+    """On a mounted file system each task names and stamps its own files. A file appears whole or not at all."""
+    bucket, draft_folder = root.mounted_path(), drafts.mounted_path()
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, bytes | None]]:
+        for batch in filter(len, batches):
+            keys, millis, lines = batch.columns
+            bounds = [0, *pc.run_end_encode(keys).run_ends.to_pylist()]
+            texts = pc.binary_join(pa.ListArray.from_arrays(bounds, lines), pa.scalar(b"", lines.type))
+            yield from zip(keys.take(bounds[:-1]).to_pylist(), millis.take(bounds[:-1]).to_pylist(), texts.to_pylist())
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        draft = f"{draft_folder}/{uuid.uuid4().hex}"
+        for (key, millis), of_file in groupby(pieces(batches), itemgetter(0, 1)):
+            with open(draft, "wb") as file:
+                archive = None
+                for text in filter(None, map(itemgetter(2), of_file)):
+                    archive = archive or zlib.compressobj(zlib.Z_BEST_SPEED, wbits=16 + zlib.MAX_WBITS)
+                    file.write(archive.compress(text))
+                file.write(archive.flush() if archive else b"")
+            os.utime(draft, ns=(millis * 1_000_000,) * 2)
+            if not os.path.isdir(folder := os.path.dirname(f"{bucket}/{key}")):
+                os.makedirs(folder, exist_ok=True)
+            os.replace(draft, f"{bucket}/{key}")
+        yield from ()
+
+    line = F.concat(F.coalesce("line_text", F.lit("")), F.lit("\n")).cast("binary")
+    lines = places.join(raw_lines.withColumn("line", line).hint("merge"), "file_id", "left")
+    ordered = lines.sortWithinPartitions("file_id", "stored_key", "line_no").select("stored_key", "millis", "line")
+    ordered.mapInArrow(write, "stored_key string").collect()
+
+
+def _write_and_move(root: Location, drafts: Location, places: DataFrame, raw_lines: DataFrame) -> None:
+    """Tasks reach other file systems only through Spark's writer, which can neither name nor stamp a file."""
+    lines = raw_lines.join(places, "file_id", "left_semi")
     writer = lines.sortWithinPartitions("file_id", "line_no").select("file_id", "line_text").write
-    writer.options(**FILE_FORMAT | _QUICK_GZIP).partitionBy("file_id").mode("append").text(written.path)
+    writer.options(**FILE_FORMAT | _QUICK_GZIP).partitionBy("file_id").mode("append").text(drafts.path)
     with few_listing_tasks(root.spark):
-        files = root.spark.read.load(escape_glob(written.path), format="binaryFile", recursiveFileLookup=True)
+        files = root.spark.read.load(escape_glob(drafts.path), format="binaryFile", recursiveFileLookup=True)
     parts = dict(path.split("/")[-2:] for (path,) in files.select("path").collect())
 
-    def place(row: Row) -> None:
-        target, folder = root / keys[row.object_key], f"file_id={row.file_id}"
+    def place(row: tuple[int, str, int]) -> None:
+        file_id, key, millis = row
+        target, folder = root / key, f"file_id={file_id}"
         if folder in parts:
-            (written / f"{folder}/{parts[folder]}").rename(target)
+            (drafts / f"{folder}/{parts[folder]}").rename(target)
         else:
             target.create_text("")
-        target.set_time(row.millis)
+        target.set_time(millis)
 
-    in_parallel(Location.make_folder, [root / name for name in {key.rpartition("/")[0] for key in keys.values()}])
+    listed = places.select("file_id", "stored_key", "millis").collect()
+    in_parallel(Location.make_folder, [root / name for name in {row.stored_key.rpartition("/")[0] for row in listed}])
     in_parallel(place, listed)
-    written.remove()
-    return keys
-
-
-def _folders_above(key: str) -> list[str]:
-    return list(accumulate(key.split("/")[:-1], lambda above, name: f"{above}/{name}"))
-
-
-def _path_for(row: Row, folders: set[str]) -> str:
-    key, folder = row.object_key, Folder.of_key(row.object_key)
-    if key not in folders and all(map(_PLAIN_NAME.fullmatch, key.split("/"))):
-        return key
-    prefix = folder.prefix if folder and _PLAIN_NAME.fullmatch(folder.origin) else ""
-    return f"{prefix}renamed-object-{row.file_id}"

@@ -113,10 +113,10 @@ class ParquetStage:
     ) -> DataFrame:
         wanted = T.StructType(list(fields.values()) or [T.StructField(schema.names[0], TEXT)])
 
-        def read(reader: DataFrameReader, paths: list[str]) -> DataFrame:
-            return reader.schema(wanted).option("ignoreCorruptFiles", as_far_as_possible).parquet(*paths)
+        def as_parquet(reader: DataFrameReader) -> DataFrameReader:
+            return reader.format("parquet").schema(wanted).option("ignoreCorruptFiles", as_far_as_possible)
 
-        return scan_files(self._location, dict.fromkeys(keys, ""), read).select(
+        return scan_files(self._location, dict.fromkeys(keys, ""), as_parquet).select(
             F.xxhash64("file_key").alias("stage_file_id"),
             (F.col("file.row_index") + 1).alias("row_no"),
             # Damage shows as missing rows. This is never true, but makes a check decode all that the load will need.
