@@ -21,8 +21,9 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tallyhour.execution import session_settings
 from tallyhour.sources.folders import Location, WorkFolder, escape_glob, in_parallel
-from tallyhour.sources.tables import Table, empty_folders, write_folders
+from tallyhour.sources.tables import WRITE_SETTINGS, Table, empty_folders, write_folders, write_unshuffled
 
 # A manifest's name tells whether its change only adds files or also replaces some, or that it is over.
 _ADDS, _REWRITES, _DONE = "adds.json", "rewrites.json", "done.json"
@@ -58,6 +59,13 @@ class Change:
         """Add `rows` as new files. They are written once and later moved into the table."""
         self.move_in(table, self._write_like(table, rows).path)
 
+    def append_unshuffled(self, table: Table, rows: DataFrame) -> None:
+        """Like `append`, for `rows` that are already dealt out to tasks by folder."""
+        source = self.new_folder()
+        with session_settings(rows.sparkSession, WRITE_SETTINGS):
+            write_unshuffled(table.as_stored(rows), source, table.layout.folders)
+        self.move_in(table, source)
+
     def move_in(self, table: Table, source: str) -> None:
         """Add the files below `source`, which lies in a `new_folder` and is laid out as `table` is."""
         # The folders above an origin's own are shared with the jobs of other origins.

@@ -5,6 +5,7 @@ remembered about past events is kept in the output tables, of which a batch read
 it touches, so no state store grows with history.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,8 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhour.deployment import ROLLUP_TABLE, Deployment
-from tallyhour.execution import session_settings
-from tallyhour.operators.joins import lookup
+from tallyhour.execution import fits_broadcast, session_settings
 from tallyhour.operators.lines import good_events, parse_lines, with_partition_columns
 from tallyhour.operators.rollup import COUNTED_COLUMNS
 from tallyhour.operators.staged import FILE_VERSION, path_matches
@@ -32,6 +32,9 @@ from tallyhour.streaming.batches import start_batches, start_changes, triggers
 # Rows that agree in these are deliveries of one event.
 EVENT_IDENTITY = [*EVENT.names, ORIGIN]
 
+# About this many arrived events and stored digests are compared in one task, so that it sorts them in memory.
+_EVENTS_PER_TASK = 400_000
+
 _UNIQUE_EVENT = columns(RECEIVED_EVENT, PARTITION, event_digest=T.BinaryType())
 _RECEIPT = columns(occurred_at_hour_utc=TEXT, event_origin=TEXT, file_count=BIGINT, row_count=BIGINT, event_count=COUNT)
 _ORIGIN_STATUS = columns(
@@ -135,23 +138,53 @@ def start_dedup(deployment: Deployment, events: DataFrame, every: str | None = N
     """Append each event to `unique_events` once, however far apart its deliveries are.
 
     All deliveries of an event have its time and origin, so an earlier one can only lie in the folder
-    of that partition. Of those folders just the digests are read. They are matched against the
-    batch's own without a shuffle, unless the batch is too large to broadcast.
+    of that partition. Of those folders just the digests are read. One shuffle by hour brings them
+    together with the batch, and also lays the new events out for their folders.
     """
     table = unique_events(deployment)
 
     def write(change: Change, batch: DataFrame) -> None:
-        # Spark applies this limit in every task before it shuffles, so a flood of copies reaches no single task.
-        delivery = F.row_number().over(Window.partitionBy("event_digest").orderBy("received_at"))
-        numbered = batch.withColumn("event_digest", _event_digest()).withColumn("delivery", delivery)
-        arrived = change.keep(with_partition_columns(numbered.where(F.col("delivery") == 1)))
-        digest = ["event_digest"]
-        seen = lookup(table.read_touched(arrived).select(*digest), arrived.select(*digest), digest, "left_semi")
-        change.append(table, lookup(arrived, seen, digest, "left_anti"))
+        arrived = change.keep(with_partition_columns(batch.select(*RECEIVED_EVENT.names)))
+        seen = table.read_touched(arrived).select(HOUR, "event_digest")
+        if fits_broadcast(arrived) and arrived.count() <= _EVENTS_PER_TASK:
+            digests = arrived.select(_event_digest().alias("event_digest"))
+            seen = change.keep(seen.join(F.broadcast(digests), "event_digest", "left_semi"))
+        sizes = change.keep(arrived.select(HOUR).union(seen.select(HOUR)).groupBy(HOUR).count())
+        change.append_unshuffled(table, _first_deliveries(_dealt_by_hour(arrived, seen, sizes)))
 
     return start_changes(events, deployment.path("checkpoints/dedup"), table, write, every)
 
 
+def _dealt_by_hour(arrived: DataFrame, seen: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The `arrived` events and the digests `seen` before, in tasks by hour and `slice`; `sizes` counts both by hour.
+
+    An hour that is too large for a task is cut into slices by digest. Its copies are merged before
+    that, so a flood of them reaches no single task. Events travel without their digests, which don't compress.
+    """
+    slices = F.col("slices")
+    crowded = sizes.select(F.col(HOUR).alias("crowded"), F.ceil(F.col("count") / _EVENTS_PER_TASK).alias("slices"))
+    crowded, is_same_hour = F.broadcast(crowded.where(slices > 1)), F.col(HOUR).eqNullSafe(F.col("crowded"))
+    arrived, seen = (rows.join(crowded, is_same_hour, "left") for rows in (arrived, seen))
+
+    def sliced(rows: DataFrame, digest: Column, *names: str) -> DataFrame:
+        return rows.select(*names, HOUR, F.when(slices.isNotNull(), F.pmod(F.xxhash64(digest), slices)).alias("slice"))
+
+    copies = arrived.where(slices.isNotNull()).groupBy(*EVENT_IDENTITY, HOUR, slices)
+    parts = arrived.where(slices.isNull()), copies.agg(F.min("received_at").alias("received_at"))
+    plain, merged = (sliced(part, _event_digest(), *RECEIVED_EVENT.names) for part in parts)
+    rows = plain.union(merged).unionByName(sliced(seen, F.col("event_digest"), "event_digest"), True)
+    tasks = math.ceil((sizes.agg(F.sum("count")).first()[0] or 0) / _EVENTS_PER_TASK)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), HOUR, "slice")
+
+
+def _first_deliveries(rows: DataFrame) -> DataFrame:
+    """Of the rows of `_dealt_by_hour`, the earliest delivery of each event that wasn't seen before."""
+    marks = {"is_new": F.isnull("event_digest"), "event_digest": F.coalesce("event_digest", _event_digest())}
+    delivery = F.row_number().over(Window.partitionBy("event_digest", HOUR, "slice").orderBy("is_new", "received_at"))
+    numbered = rows.withColumns(marks).withColumn("delivery", delivery)
+    return with_partition_columns(numbered.where((F.col("delivery") == 1) & F.col("is_new")))
+
+
 def _event_digest() -> Column:
     """The SHA-256 of an event's identity. Each value is preceded by its length, so none can run into the next."""
     texts = [(F.unix_micros(name) if name == "occurred_at" else F.col(name)).cast("string") for name in EVENT_IDENTITY]

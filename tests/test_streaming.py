@@ -1,10 +1,13 @@
 """The streaming jobs across stops and restarts. The bad lines and files are made up for the tests."""
 
 import os
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
+from tallyhour.execution import session_settings
 from tallyhour.queries.extract import Extract
 from tallyhour.schemas import HOUR, IDENTIFIER, RECEIVED_EVENT
 from tallyhour.sources import journal
@@ -98,6 +101,38 @@ def test_events_are_recognized_after_a_restart(deployment, send):
     assert rows_of(jobs.unique_events(deployment).read(), *RECEIVED_EVENT.names) == rows_of(expected)
 
 
+def test_a_large_batch_writes_its_digests_once_and_is_joined_by_no_shuffle(deployment, send, monkeypatch, capsys):
+    send(event(TEN), event(ELEVEN))
+    events, plans, parquet = send(event(TEN), event(TEN, who=2)), [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **keywords):
+        if "event_digest" in writer._df.columns:
+            writer._df.explain()
+            plans.append(capsys.readouterr().out)
+        parquet(writer, *arguments, **keywords)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    with session_settings(deployment.spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        jobs.start_dedup(deployment, events).awaitTermination()
+
+    assert len(plans) == 2 and not re.search("SortMergeJoin|ShuffledHashJoin|REBALANCE", "".join(plans))
+    assert rows_of(jobs.unique_events(deployment).read(), HOUR) == {(TEN,): 2, (ELEVEN,): 1}
+
+
+def test_crowded_hours_are_shared_out_and_keep_each_first_delivery(deployment, send, monkeypatch):
+    monkeypatch.setattr(jobs, "_EVENTS_PER_TASK", 5)
+    first = [event(at, who) for at in (TEN, None) for who in range(30)] + [event(ELEVEN)]
+    second = [event(at, who, event_origin="") for at in (TEN, None) for who in range(20)]
+    later = [{**each, "received_at": utc("2030-01-01")} for each in first + second]
+    table = jobs.unique_events(deployment)
+
+    jobs.start_dedup(deployment, send(*first, *first[:1] * 50)).awaitTermination()
+    assert len(table.read_folder(TEN[:10], TEN, "prod-app").inputFiles()) > 1
+    jobs.start_dedup(deployment, send(*later, *second)).awaitTermination()
+
+    assert rows_of(table.read(), *RECEIVED_EVENT.names) == rows_of(events_frame(deployment.spark, first + second))
+
+
 def test_the_status_table_counts_a_repeated_batch_once(deployment, send):
     send(event(TEN, received="2024-01-05 11:15"), event("2038-01-01", received=TEN))
     events = send(event(TEN, received="2024-01-05 11:15:01"))
