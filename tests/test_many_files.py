@@ -8,7 +8,7 @@ import pytest
 from py4j.java_gateway import JavaMember
 
 from tallyhour.execution import local_frame, session_settings
-from tallyhour.plans.backfill import run_schedule
+from tallyhour.plans.backfill import run_backfill, run_schedule
 from tallyhour.plans.ingest import ingest_landing
 from tallyhour.schemas import BUCKET_OBJECT, RAW_LINE
 from tallyhour.sources import files, landing, small_files
@@ -65,6 +65,12 @@ def test_the_schedule_makes_no_jvm_call_for_each_file(deployment):
     assert extra_calls < 500
 
 
+def test_a_backfill_makes_no_jvm_call_for_each_file(deployment):
+    trial, extra_calls = run_on_few_and_many_files(deployment, lambda trial: run_backfill(trial, "2024-01-05-11:00"))
+    assert totals(trial.rollups) == {TEN: 2200}
+    assert extra_calls < 500
+
+
 @pytest.mark.parametrize("is_mounted", [True, False])
 def test_objects_are_restored_with_their_names_lines_and_times(spark, tmp_path, remote, is_mounted):
     texts = [f"é{number}" for number in range(10)]
