@@ -71,6 +71,14 @@ def test_a_backfill_makes_no_jvm_call_for_each_file(deployment):
     assert extra_calls < 500
 
 
+def test_an_ingest_makes_no_jvm_call_for_each_file_and_records_them_all(deployment):
+    trial, extra_calls = run_on_few_and_many_files(deployment, ingest_landing)
+    ingest_landing(trial)
+    assert trial.lake.read().count() == 2200
+    assert rows_of(trial.ingested_files.read(), "last_modified", "bad_lines") == {(ARRIVAL, 0): 2200}
+    assert extra_calls < 500
+
+
 @pytest.mark.parametrize("is_mounted", [True, False])
 def test_objects_are_restored_with_their_names_lines_and_times(spark, tmp_path, remote, is_mounted):
     texts = [f"é{number}" for number in range(10)]
