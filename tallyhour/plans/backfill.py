@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhour.deployment import Deployment
-from tallyhour.execution import materialize
+from tallyhour.execution import materialize, session_settings
 from tallyhour.functions.times import key_text, occurred_within
 from tallyhour.operators.grid import CELL, events_in, grid, in_batches, named, never_run, not_run_through, unfinished
 from tallyhour.partitions import FIRST_KEY, Hour, HourRange
@@ -28,6 +28,10 @@ from tallyhour.sources.run_log import SKIPPED, SUCCESS, new_run_id
 
 DAYS_PER_PASS = 7
 
+# Spark fills tasks with files from the largest down. At its usual cost of 4 MB for opening one, each task gets
+# about equally many, and the first gets all the busy hours.
+_SCAN_BY_SIZE = {"spark.sql.files.openCostInBytes": "256k"}
+
 # From the cells of a grid and the run log, the cells to run.
 Selection = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -130,8 +134,9 @@ def _finish_runs(deployment: Deployment, runs: DataFrame, events: DataFrame, las
     """Take the rollup and load steps for the partitions of `runs`, and count them. An empty one is logged too."""
     count = runs.count()
     if count:
-        stage_rollups(deployment, events, runs)
-        load_runs(deployment, runs, last_ended)
+        with session_settings(deployment.spark, _SCAN_BY_SIZE):
+            stage_rollups(deployment, events, runs)
+            load_runs(deployment, runs, last_ended)
     return count
 
 

@@ -54,7 +54,8 @@ def load_runs(deployment: Deployment, runs: DataFrame, last_ended: Hour, origins
     with deployment.run_log.step("load", runs, table.path) as step, changing(table, origins=origins) as change:
         files = stage.listing([f"{ROLLUP_FOLDER}/{name}/" for name in deployment.staged_rollups.folder_names(runs)])
         rows, checked = _checked_rows(deployment, change, stage, files, ROLLUP_TABLE)
-        change.rewrite_folders(table, _with_neighbours(table, rows, runs), runs)
+        laid_out_alike = table.layout == deployment.staged_rollups.layout
+        change.rewrite_folders(table, _with_neighbours(table, rows, runs), runs, dealt_out=laid_out_alike)
 
         step.total_target_files, skipped = checked.agg(F.count("*"), F.count_if(F.col("outcome") != LOADABLE)).first()
         if skipped:

@@ -90,15 +90,18 @@ class Change:
         self.move_in(table, written.path)
         return written
 
-    def rewrite_folders(self, table: Table, rows: DataFrame, covering: DataFrame) -> None:
+    def rewrite_folders(self, table: Table, rows: DataFrame, covering: DataFrame, dealt_out: bool = False) -> None:
         """Make `rows` the whole content of the folders that the rows of `covering` belong in, as `rows` all do.
 
         Folders that get no rows are emptied and no old file is kept. For that the rows are written
-        twice, unless none of the folders exists yet.
+        twice, unless none of the folders exists yet. Rows that are already `dealt_out` to tasks by
+        folder then aren't shuffled either.
         """
         names = table.folder_names(covering)
         if names:
             self._add_copy(table, rows, names=names)
+        elif dealt_out:
+            self.append_unshuffled(table, rows)
         else:
             self.append(table, rows)
 

@@ -73,8 +73,20 @@ def _write_in_place(root: Location, drafts: Location, places: DataFrame, raw_lin
             texts = pc.binary_join(pa.ListArray.from_arrays(bounds, lines), pa.scalar(b"", lines.type))
             yield from zip(keys.take(bounds[:-1]).to_pylist(), millis.take(bounds[:-1]).to_pylist(), texts.to_pylist())
 
+    def put_in_place(draft: str, target: str) -> None:
+        # Linux makes one rename between folders at a time on a file system, so all tasks would queue. Links don't.
+        try:
+            os.link(draft, target)
+        except OSError:
+            # The folder is missing, an earlier attempt left the file, or the file system has no links.
+            os.makedirs(os.path.dirname(target), exist_ok=True)
+            os.replace(draft, target)
+        else:
+            os.unlink(draft)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        draft = f"{draft_folder}/{uuid.uuid4().hex}"
+        os.mkdir(own_folder := f"{draft_folder}/{uuid.uuid4().hex}")
+        draft = f"{own_folder}/draft"
         for (key, millis), of_file in groupby(pieces(batches), itemgetter(0, 1)):
             with open(draft, "wb") as file:
                 archive = None
@@ -83,9 +95,7 @@ def _write_in_place(root: Location, drafts: Location, places: DataFrame, raw_lin
                     file.write(archive.compress(text))
                 file.write(archive.flush() if archive else b"")
             os.utime(draft, ns=(millis * 1_000_000,) * 2)
-            if not os.path.isdir(folder := os.path.dirname(f"{bucket}/{key}")):
-                os.makedirs(folder, exist_ok=True)
-            os.replace(draft, f"{bucket}/{key}")
+            put_in_place(draft, f"{bucket}/{key}")
         yield from ()
 
     line = F.concat(F.coalesce("line_text", F.lit("")), F.lit("\n")).cast("binary")

@@ -99,6 +99,15 @@ def test_objects_are_restored_with_their_names_lines_and_times(spark, tmp_path,
     assert {path.stat().st_mtime for path in stored.values()} == {ARRIVAL.timestamp()}
 
 
+def test_a_repeated_restore_replaces_its_files_and_leaves_no_draft(spark, tmp_path):
+    for attempt, count in (("first", 30), ("second", 60)):
+        restore(spark, f"{tmp_path}/landing", {f"{FOLDER}/{n}": [f"{attempt} {n}"] for n in range(count)})
+
+    stored = {path.name: gzip.decompress(path.read_bytes()) for path in tmp_path.rglob("*") if path.is_file()}
+    assert stored == {str(n): f"second {n}\n".encode() for n in range(60)}
+    assert [path.name for path in tmp_path.iterdir()] == ["landing"]
+
+
 def test_many_files_give_the_same_lines_as_few(deployment, tmp_path, remote, monkeypatch):
     mark, folder = b"\xef\xbb\xbf", tmp_path / "landing" / FOLDER
     texts = [b"", b"\n", b"a", b"a\r\n\nb\rc\n\n", mark, mark + b"\n", mark + b"a\n" + mark, b"\xff\0\n" + b"long" * 9]

@@ -10,8 +10,9 @@ from tallyhour.execution import balanced_tasks, materialize, scratch_folder, ses
 from tallyhour.operators.lines import with_partition_columns
 from tallyhour.partitions import HourRange
 from tallyhour.period import Period
+from tallyhour.plans.backfill import run_backfill
 from tallyhour.queries.registry import QUERIES
-from tests.support import event, events_frame
+from tests.support import data_files, deliver, event, events_frame, line, totals
 
 
 @pytest.fixture
@@ -97,6 +98,16 @@ def test_the_ingest_parses_and_writes_events_in_one_job(spark, awkward_extract,
     assert "from_json(" in plan and "InMemoryRelation" not in plan
 
 
+def test_a_backfill_loads_new_partitions_without_a_shuffle(deployment, written_plans):
+    hours = ["2024-01-05 10:00:00", "2024-01-05 11:00:00"]
+    deliver(deployment, "a.json.gz", [line(hour, who) for hour in hours for who in range(3)])
+    run_backfill(deployment, "2024-01-05-11:00")
+
+    (load,) = [plan for plan in written_plans if re.search(r"ReadSchema: .*_surrogate_key(?s:.*)target_hour#", plan)]
+    assert "Exchange" not in operators(load)
+    assert totals(deployment.rollups) == dict.fromkeys(hours, 3) and len(data_files(deployment.rollups)) == 2
+
+
 def test_the_top_ten_are_cut_before_they_are_shuffled(plan_of):
     assert operators(plan_of("top_identifiers_daily")).count("WindowGroupLimit") == 2
 
