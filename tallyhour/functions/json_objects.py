@@ -28,10 +28,14 @@ _WHITESPACE = " \t\r\n"
 _EMPTY_OBJECT = rf"\A[{_WHITESPACE}]*+\{{[{_WHITESPACE}]*+\}}"
 
 # From the end of the last match, pass over strings, punctuation and the integers that the parser gives back as
-# they were written, and stop at the next other number.
-_SPARED = r'[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?:-?[1-9]\d{0,17}+|0)(?![.eE\d])'
+# they were written, and stop at the next other number. Java runs `(?>x+)` in a tighter loop than `x++`.
+_SPARED = r'(?>[^"0123456789-]+)|"(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+"|(?:-?[1-9]\d{0,17}+|0)(?![.eE\d])'
 _FRAGILE_NUMBER = rf"\G((?:{_SPARED})*+)({JSON_NUMBER})(?=[{_WHITESPACE}]*+[,\]}}])"
 
+# Most texts hold no such number. Looking for one wherever a value could begin, even within strings, is quicker.
+_VALUE_START = rf"[:,\[](?=[-0123456789{_WHITESPACE}])[{_WHITESPACE}]*+"
+_FRAGILE_HINT = rf"{_VALUE_START}(?:-0|-?(?>\d+)(?:[.eE][-+eE\d]++|(?<=\d{{19}})))[{_WHITESPACE},\]}}]"
+
 _ESCAPED_PAIR = r"\\uD[89AB]\p{XDigit}{2}\\uD[C-F]\p{XDigit}{2}"
 
 
@@ -59,7 +63,8 @@ def with_checks(schema: T.StructType) -> T.StructType:
 def parse_fields(text: Column, names: Sequence[str]) -> Column:
     """Like `parse_object`, for the named top-level fields of any type. They are read with `field_text`."""
     as_strings = F.regexp_replace(sealed(text), _FRAGILE_NUMBER, f'$1"{_NUMBER_START}$2{_NUMBER_END}"')
-    return F.from_json(as_strings, with_checks(columns(**dict.fromkeys(names, TEXT))), _STRICT)
+    prepared = F.when(text.rlike(_FRAGILE_HINT), as_strings).otherwise(sealed(text))
+    return F.from_json(prepared, with_checks(columns(**dict.fromkeys(names, TEXT))), _STRICT)
 
 
 def field_text(parsed: Column, name: str) -> Column:

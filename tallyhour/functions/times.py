@@ -104,7 +104,8 @@ def parse_event_time(text: Column) -> Column:
     offset_minutes = F.substring(text, -6, 3).try_cast("long") * 60
     offset_minutes += F.concat(sign, F.substring(text, -2, 2)).try_cast("long")
     micros = F.unix_micros(_read_as_utc(wall_clock)) - F.when(has_offset, offset_minutes * 60_000_000).otherwise(0)
-    return F.when(matches_whole(text, f"{_DATE}(?:[T ]{_TIME}(?:Z|[+-]{_CLOCK})?)?"), F.timestamp_micros(micros))
+    instant = F.when(text.endswith("Z"), text.try_cast("timestamp_ltz")).otherwise(F.timestamp_micros(micros))
+    return F.when(matches_whole(text, f"{_DATE}(?:[T ]{_TIME}(?:Z|[+-]{_CLOCK})?)?"), instant)
 
 
 def hour_before_key(key: Column) -> Column:

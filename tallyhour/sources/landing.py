@@ -7,11 +7,11 @@ line has the `LINE_COLUMNS`.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import cached_property, partial, reduce
-from itertools import batched, compress
+from itertools import batched, compress, groupby
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from tallyhour.execution import local_frame, materialize, run_together, session_settings, use_all_cores, with_columns_once
 from tallyhour.functions.times import parse_date
 from tallyhour.operators.joins import lookup
-from tallyhour.schemas import BUCKET_OBJECT, LANDING_FILE, ORIGIN, RAW_LINE, TEXT, columns
-from tallyhour.sources.files import StoredFile, list_files, scan_files, unreadable_key
+from tallyhour.schemas import BIGINT, BUCKET_OBJECT, LANDING_FILE, ORIGIN, RAW_LINE, TEXT, columns
+from tallyhour.sources.files import StoredFile, list_files, listing_frame, scan_files, unreadable_key
 from tallyhour.sources.folders import Location, escape_glob, in_parallel, path_below
 from tallyhour.sources.small_files import GZIP_SIGNATURE, damaged_key, is_plain_or_gzip, scan_small_files
 
@@ -32,6 +32,7 @@ FILE_COLUMNS = ["file_id", "object_key", "last_modified", *FOLDER]
 LINE_COLUMNS = [*FILE_COLUMNS, "line_no", "line_text"]
 
 _LANDING_LINE = columns(LANDING_FILE, RAW_LINE)
+_TAKEN_FILE = columns(object_key=TEXT, size_bytes=BIGINT, millis=BIGINT, taken_for=TEXT)
 
 # A zipped byte costs far more to parse than a file costs to open, so files are dealt out to tasks by size.
 READ_SETTINGS = {"spark.sql.files.openCostInBytes": "32k", "spark.sql.files.maxPartitionBytes": "32m"}
@@ -71,6 +72,14 @@ def file_row(file: StoredFile, origin: str | None = None) -> dict:
     return dict(zip(LANDING_FILE.names[1:], (file.key, file.size_bytes, file.last_modified, origin, day)))
 
 
+def file_frame(spark: SparkSession, by_origin: Iterable[tuple[str, Sequence[StoredFile]]]) -> DataFrame:
+    """The `file_row` of each file under the origin given with it. Tasks derive the columns, not the driver."""
+    listed = listing_frame(spark, ((*file, origin) for origin, files in by_origin for file in files), _TAKEN_FILE)
+    origin = F.col("taken_for")
+    derived = F.timestamp_millis("millis"), origin, F.when(F.col(ORIGIN) == origin, F.col("folder_day"))
+    return with_folder(listed).select("object_key", "size_bytes", *derived).toDF(*LANDING_FILE.names[1:])
+
+
 def input_prefix(origin: Column, day: Column) -> Column:
     return F.concat(F.lit(f"{LANDING_PREFIX}/"), origin, F.lit("/"), day, F.lit("/"))
 
@@ -145,9 +154,10 @@ class LandingBucket:
     def list_folders(self, folders: Sequence[Folder], as_of: datetime | None = None) -> dict[Folder, list[StoredFile]]:
         """The files at any depth below each of `folders`, or those of them that were written by `as_of`."""
         listed = {folder: [] for folder in folders}
-        for file in list_files(self._location, [folder.prefix for folder in listed]):
-            if as_of is None or file.last_modified <= as_of:
-                listed[Folder.of_key(file.key)].append(file)
+        found = list_files(self._location, [folder.prefix for folder in listed])
+        for parent, files in groupby(found, lambda file: file.key.rpartition("/")[0]):
+            in_time = (file for file in files if as_of is None or file.last_modified <= as_of)
+            listed[Folder.of_key(f"{parent}/")].extend(in_time)
         return listed
 
     def look_up(self, keys: Sequence[str]) -> list[StoredFile]:
@@ -166,12 +176,13 @@ class LandingBucket:
         small = [file for file in files if 0 < file.size_bytes <= min(large, _SMALL_FILE_BYTES)]
         small, parts = [file for file in small if is_plain_or_gzip(file.key)], []
         if len(small) > _FEW_FILES and self._location.mounted_path():
-            parts.append(_as_lines(scan_small_files(self._location, small).withColumns(_folder_columns())))
+            parts.append(_as_lines(scan_small_files(self._location, small, _folder_columns())))
             files = sorted(set(files).difference(small))
         if largest := max((file.size_bytes for file in files), default=0):
             scan = self._scan_text(files).withColumns(_folder_columns())
             parts.append(self._shared_out(scan, large) if largest > large else _as_lines(scan))
-        return reduce(lambda first, second: first.union(second), parts)
+        # Tasks start in this order. A large file that came last would keep one core busy after the others are done.
+        return reduce(lambda first, second: first.union(second), reversed(parts))
 
     def unreadable_key(self, error: Exception) -> str | None:
         """The file that a job on the lines of `read` failed at, such as a cut-off archive, if that is what happened."""

@@ -7,11 +7,11 @@ costs more than parsing it. Here only the names are dealt out, and each task ope
 import math
 import re
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhour.schemas import BIGINT, TEXT, columns
@@ -37,10 +37,11 @@ def is_plain_or_gzip(key: str) -> bool:
     return not key.lower().endswith(_OTHER_CODECS)
 
 
-def scan_small_files(root: Location, files: Sequence[StoredFile]) -> DataFrame:
+def scan_small_files(root: Location, files: Sequence[StoredFile], of_file: Mapping[str, Column]) -> DataFrame:
     """Each line's `value`, as Spark's text reader gives it, with `object_key`, `file_id` and `last_modified`.
 
     A file is unzipped if it begins as gzip does. A damaged or cut-off archive fails the job.
+    The further columns `of_file` are derived from `object_key` before the file is cut into rows.
     """
     folder = root.mounted_path()
 
@@ -88,8 +89,8 @@ def scan_small_files(root: Location, files: Sequence[StoredFile]) -> DataFrame:
     waves = math.ceil(sum(file.size_bytes + _OPEN_COST_BYTES for file in files) / (_TASK_BYTES * cores))
     listing = listing_frame(root.spark, files, _LISTED).drop("size_bytes").repartition(waves * cores)
     texts = listing.mapInArrow(read, "object_key string, millis long, lines array<binary>")
-    named = texts.withColumns({"file_id": F.xxhash64("object_key"), "last_modified": F.timestamp_millis("millis")})
-    lines = named.select("object_key", "file_id", "last_modified", F.explode("lines").alias("value"))
+    derived = {"file_id": F.xxhash64("object_key"), "last_modified": F.timestamp_millis("millis"), **of_file}
+    lines = texts.withColumns(derived).select("object_key", *derived, F.explode("lines").alias("value"))
     return lines.withColumn("value", F.col("value").cast("string"))
 
 

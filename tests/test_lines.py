@@ -53,6 +53,19 @@ def test_times_honour_their_offset_and_are_utc_without_one(spark):
     assert outcomes(spark, "occurred_at", expected) == expected
 
 
+def test_a_lone_number_keeps_its_spelling_wherever_it_stands(spark):
+    numbers = ["1.50", "-0", "-0.0", "1e2", "-2E-3", "1.0e+2", "9" * 18, "9" * 19, f"-{'9' * 1200}"]
+    places = ["%s", "[%s]", "[%s,1]", "[1,%s]", '{"a":%s}', '["\\"\\\\",%s,"x"]']
+    expected = {
+        place % f"{space}{number}{space}": place % number
+        for number in numbers
+        for place in places
+        for space in ("", " ", "\t\r\n")
+    }
+    expected['"a:1.50,b"'] = "a:1.50,b"
+    assert outcomes(spark, "raw", expected) == expected
+
+
 def test_text_fields_take_other_values_as_their_json(spark):
     expected = {"12": "12", "true": "true", '""': "", '" A\\u00e9\\n"': " Aé\n", "[1,2]": "[1,2]", "null": None}
     expected |= {number: number for number in ["1.50", "-0", "1e400", "1E+2", "9" * 1200, '[1.0,{"a":-0.0},"2.0"]']}

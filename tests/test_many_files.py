@@ -6,6 +6,7 @@ from unittest import mock
 
 import pytest
 from py4j.java_gateway import JavaMember
+from pyspark.sql import functions as F
 
 from tallyhour.execution import local_frame, session_settings
 from tallyhour.plans.backfill import run_backfill, run_schedule
@@ -79,6 +80,25 @@ def test_an_ingest_makes_no_jvm_call_for_each_file_and_records_them_all(deployme
     assert extra_calls < 500
 
 
+def test_an_ingest_takes_no_key_apart_on_the_driver_for_each_file(deployment):
+    for number in range(150):
+        deliver(deployment, f"{number}.json.gz", [line(who=number)])
+    with mock.patch.object(landing.Folder, "of_key", wraps=landing.Folder.of_key) as of_key:
+        ingest_landing(deployment)
+    assert rows_of(deployment.ingested_files.read(), *landing.FOLDER) == {("prod-app", "2024-01-05"): 150}
+    assert of_key.call_count < 5
+
+
+def test_a_large_file_is_begun_before_the_small_ones(deployment, monkeypatch):
+    for number in range(150):
+        deliver(deployment, f"{number}.json.gz", [line(who=number)])
+    large = deliver(deployment, "large.json.gz", [line(who=number) for number in range(500)])
+    monkeypatch.setattr(landing, "_SMALL_FILE_BYTES", large.stat().st_size - 1)
+
+    tasks = rows_of(deployment.landing.lines().select(F.spark_partition_id(), "object_key"))
+    assert tasks[0, f"{FOLDER}/large.json.gz"] == 500 and tasks.total() == 650
+
+
 @pytest.mark.parametrize("is_mounted", [True, False])
 def test_objects_are_restored_with_their_names_lines_and_times(spark, tmp_path, remote, is_mounted):
     texts = [f"é{number}" for number in range(10)]
